@@ -1,0 +1,32 @@
+"""A many-to-many equi-join that stays balanced when a key is frequent on both sides."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyloom.plans.slices import slice_rows
+from keyloom.session import task_count
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner-join on ``key``, spreading a frequent key's matches over a square grid of tasks.
+
+    A key with few rows can still have a great many matches, which Spark's own skew handling,
+    going by input bytes, does not see. Both sides carry the key's row count in the column ``size``.
+    Each left row takes one row of the grid and each right row one column, so every match is made
+    exactly once. Rare keys get a grid of one tile and are not copied.
+    """
+    spark = left.sparkSession
+    tasks = task_count(spark)
+    side = F.least(F.ceil(F.col(size) / math.isqrt(slice_rows(spark))), F.lit(2 * math.isqrt(tasks)))
+
+    def tiles(rows: DataFrame, chosen: str, every: str) -> DataFrame:
+        placed = rows.withColumn(chosen, F.pmod(F.xxhash64(*rows.columns), side))
+        copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), side - 1)))
+        return copied.drop(size).repartition(tasks, key, "_row", "_column")
+
+    matches = tiles(left, "_row", "_column").join(tiles(right, "_column", "_row"), [key, "_row", "_column"])
+    return matches.drop("_row", "_column")
