@@ -6,3 +6,31 @@ it a new folder inside ``spark.checkpoint.dir`` and return what the job wrote th
 A module ``<name>_sql`` states the results of ``<name>`` a second time, in plain DuckDB SQL without
 any regard for scale. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = ("topics", "joins", "keyed", "membership", "kinship", "operations", "models")
+
+
+def all_queries() -> dict[str, Query]:
+    """Return every query by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """Return the DuckDB SQL that states a query's result, or ``None`` if the result is not fixed."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

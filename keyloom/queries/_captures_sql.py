@@ -87,8 +87,9 @@ factors AS (
 
 UPSERTS = f"""
 upserts AS (
-    SELECT seq, key_text, product, true AS live FROM {numbers("upsert_log", "product")}
-    UNION SELECT seq, key_text, NULL, false FROM {records("upsert_log")} WHERE record_value IS NULL
+    FROM (SELECT seq, key_text, product, true AS live FROM {numbers("upsert_log", "product")}
+          UNION SELECT seq, key_text, NULL, false FROM {records("upsert_log")} WHERE record_value IS NULL)
+    WHERE key_text IS NOT NULL
 ), upserted AS (
     FROM upserts QUALIFY seq = max(seq) OVER (PARTITION BY key_text) AND live
 )"""
