@@ -31,7 +31,7 @@ def with_segments(activity: DataFrame, n_segments: int = 5, seed: int = 7) -> Da
     activity = checkpointed(activity)
     features = array_to_vector(F.array(*(F.log1p(name) for name in _MEASURES)))
     points = checkpointed(activity.groupBy(*_MEASURES).count().orderBy(*_MEASURES))
-    if points.isEmpty():
+    if points.count() < 2:
         return activity.withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(k=n_segments, seed=seed, weightCol="count", predictionCol="cluster_id", tol=0.01)
     model = kmeans.fit(points.withColumn("features", features))

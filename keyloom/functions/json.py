@@ -1,13 +1,14 @@
 """Strict JSON reading and compact JSON writing with Spark's built-in functions.
 
 ``from_json`` with the target types is too forgiving for a topic that others write: it reads an
-object as a string, re-spells numbers and keeps an earlier value when a repeated field is bad.
-Fields are therefore parsed as variants first, which keep their JSON kind, and checked before
-they are cast.
+object as a string, re-spells numbers and keeps an earlier value when a repeated field is bad. So it
+is trusted only with values that plainly have the declared shape, which is nearly all of them. The
+rest are parsed into variants, which keep their JSON kind, and are checked field by field.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,12 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.functions.text import quoted
+from keyloom.functions.text import literal, quoted
 
-_STANDARD = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', '_malformed')"
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_malformed')"
 )
+
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN_VALUES = {
+    T.StringType(): r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    T.BooleanType(): "(?:true|false)",
+    T.IntegerType(): r"-?(?:0|[1-9]\d{0,8})",
+    T.LongType(): r"-?(?:0|[1-9]\d{0,17})",
+}
 # Group 1 runs from the previous match over strings and punctuation; group 2 is the next bare number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
@@ -40,6 +48,10 @@ class RecordType:
     closed: bool = False
     columns: Mapping[str, str] = field(default_factory=dict)
 
+    def column_of(self, declared: T.StructField) -> str:
+        """Return the name of a field's column."""
+        return self.columns.get(declared.name, declared.name)
+
 
 def compact_json(value: Column | str) -> Column:
     """Write a struct, array or map as JSON without white space, with nulls written out."""
@@ -59,45 +71,65 @@ def bind_json(rows: DataFrame, text: Column, record_type: RecordType, problem: s
     Text after the first JSON value is ignored, and of a field given twice the last counts.
     """
     declared = T.StructType.fromDDL(record_type.schema).fields
+    typed = [f"{quoted(each.name)} {each.dataType.simpleString()}" for each in declared]
+    trusted = f"from_json(_json, {literal(', '.join([*typed, '_problem STRING']))})"
+    bound = f"IF(_json RLIKE {literal(_plain_object(declared))}, {trusted}, {_checked(record_type, declared)})"
+    columns = ", ".join(map(quoted, [*map(record_type.column_of, declared), problem]))
+    # Filters on a generator's output stay above it. Without the one-row generator Spark would
+    # push them into the projection and parse each value once more for every condition.
+    return (
+        rows.withColumn("_json", text)
+        .selectExpr("*", f"{bound} AS _bound")
+        .selectExpr("*", f"inline(array(_bound)) AS ({columns})")
+        .drop("_json", "_bound")
+    )
+
+
+def _plain_object(declared: list[T.StructField]) -> str:
+    """Return a pattern for objects of nothing but declared fields with plain values of their types."""
+
+    def opening(each: T.StructField) -> str:
+        return f'"{re.escape(each.name)}"{_SPACE}:{_SPACE}'
+
+    required = "".join(f"(?=.*?{opening(each)})" for each in declared if not each.nullable)
+    entries = (f"{opening(each)}(?:{_plain_value(each.dataType)}{'|null' * each.nullable})" for each in declared)
+    return rf"(?s)\A{required}{_SPACE}\{{{_separated('(?:' + '|'.join(entries) + ')')}\}}"
+
+
+def _plain_value(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.ArrayType):
+        return rf"\[{_separated(_plain_value(data_type.elementType))}\]"
+    return _PLAIN_VALUES.get(data_type, "(?!)")
+
+
+def _separated(item: str) -> str:
+    return f"{_SPACE}(?:{item}{_SPACE}(?:,{_SPACE}{item}{_SPACE})*+)?+"
+
+
+def _checked(record_type: RecordType, declared: list[T.StructField]) -> str:
+    """Return SQL that binds any value of ``_json`` to a struct of the fields and ``_problem``."""
     checks = [("_fields IS NULL OR _fields._malformed IS NOT NULL", "not_object")]
     if record_type.closed:
-        names = ", ".join(_literal(each.name) for each in declared)
+        names = ", ".join(literal(each.name) for each in declared)
         checks.append((f"size(array_except(json_object_keys(_json), array({names}))) > 0", "unknown_field"))
     values = []
     for each in declared:
-        name, column = quoted(each.name), record_type.columns.get(each.name, each.name)
-        absent = f"(_fields.{name} IS NULL OR is_variant_null(_fields.{name}))"
+        variant, column = f"_fields.{quoted(each.name)}", record_type.column_of(each)
+        absent = f"({variant} IS NULL OR is_variant_null({variant}))"
         if not each.nullable:
             checks.append((absent, f"missing_{column}"))
-        checks.append((f"NOT ({absent} OR {_fits(f'_fields.{name}', each.dataType)})", f"bad_{column}"))
-        checked = f"IF(_problem IS NULL, {_value(f'_fields.{name}', each)}, NULL)"
-        values.append(f"IF(_plain IS NULL, {checked}, _plain.{name}) AS {quoted(column)}")
+        checks.append((f"NOT ({absent} OR {_fits(variant, each.dataType)})", f"bad_{column}"))
+        values.append(f"IF(_problem IS NULL, {_value(variant, each)}, NULL) AS {quoted(each.name)}")
 
     variants = ", ".join([*(f"{quoted(each.name)} VARIANT" for each in declared), "_malformed STRING"])
-    verdict = " ".join(f"WHEN {failed} THEN {_literal(reason)}" for failed, reason in checks)
-    # Filters on a generator's output stay above it. Without the one-row generator Spark would
-    # push them into the projections and parse each value once more for every condition.
-    return (
-        rows.withColumn("_json", text)
-        .selectExpr("*", "try_parse_json(_json) AS _document")
-        .selectExpr("*", f"{_plain_record(declared)} AS _plain")
-        .selectExpr("*", f"from_json(IF(_plain IS NULL, _json, NULL), {_literal(variants)}, {_STANDARD}) AS _fields")
-        .selectExpr("*", f"CASE WHEN _plain IS NOT NULL THEN NULL {verdict} END AS _problem")
-        .selectExpr("*", f"inline(array(struct({', '.join(values)}, _problem AS {quoted(problem)})))")
-        .drop("_json", "_document", "_plain", "_fields", "_problem")
-    )
+    verdict = " ".join(f"WHEN {failed} THEN {literal(reason)}" for failed, reason in checks)
+    result = _let("_problem", f"CASE {verdict} END", f"struct({', '.join(values)}, _problem AS _problem)")
+    return _let("_fields", f"from_json(_json, {literal(variants)}, {_STANDARD_JSON})", result)
 
 
-def _plain_record(declared: list[T.StructField]) -> str:
-    """Return SQL for the usual value, which has just the declared fields and types and no null.
-
-    It needs no further check or parse. For any other value the result is null.
-    """
-    by_name = sorted(declared, key=lambda each: each.name)
-    shape = ", ".join(f"{each.name}: {each.dataType.simpleString().upper()}" for each in by_name)
-    ddl = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in declared)
-    is_plain = f"schema_of_variant(_document) = {_literal(f'OBJECT<{shape}>')} AND NOT contains(_json, 'null')"
-    return f"IF({is_plain}, try_cast(_document AS STRUCT<{ddl}>), NULL)"
+def _let(name: str, value: str, body: str) -> str:
+    """Return SQL that computes ``value`` once and lets ``body`` use it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _fits(variant: str, data_type: T.DataType) -> str:
@@ -105,8 +137,8 @@ def _fits(variant: str, data_type: T.DataType) -> str:
     kind = f"schema_of_variant({variant})"
     in_range = f"try_cast({variant} AS {data_type.simpleString()}) IS NOT NULL"
     if isinstance(data_type, T.ArrayType):
-        element_fits = _fits("element", data_type.elementType)
-        return f"(forall(try_cast({variant} AS ARRAY<VARIANT>), element -> {element_fits}) IS TRUE)"
+        element_fits = _fits("_element", data_type.elementType)
+        return f"(forall(try_cast({variant} AS ARRAY<VARIANT>), _element -> {element_fits}) IS TRUE)"
     if isinstance(data_type, T.StringType):
         return f"(substring_index({kind}, '<', 1) NOT IN ('VOID', 'ARRAY', 'OBJECT'))"
     if isinstance(data_type, T.BooleanType):
@@ -120,18 +152,11 @@ def _fits(variant: str, data_type: T.DataType) -> str:
 
 def _value(variant: str, declared: T.StructField) -> str:
     """Return SQL for a field's typed value, given that its variant fits the type."""
-    ddl = declared.dataType.simpleString().upper()
-    cast = f"try_cast({variant} AS {ddl})"
-    if "STRING" not in ddl:
-        return cast
-    # A number where text is declared counts as written: 1.50 stays "1.50". Parsers re-spell numbers,
-    # so these rare values are parsed again with quotes around their numbers.
-    name = quoted(declared.name)
-    requoted = f"""regexp_replace(_json, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    as_written = f"from_json({requoted}, {_literal(f'{name} VARIANT')}).{name}"
-    only_text = f"replace(schema_of_variant({variant}), 'VOID', 'STRING') IN ('{ddl}', 'STRING')"
-    return f"IF(NOT ({only_text}), try_cast({as_written} AS {ddl}), {cast})"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    ddl = declared.dataType.simpleString()
+    if "string" in ddl:
+        # A number where text is declared counts as written: 1.50 stays "1.50". Parsers re-spell
+        # numbers, so text is taken from a copy of the value that has quotes around them.
+        name = quoted(declared.name)
+        requoted = f"""regexp_replace(_json, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
+        variant = f"from_json({requoted}, {literal(f'{name} VARIANT')}).{name}"
+    return f"try_cast({variant} AS {ddl})"

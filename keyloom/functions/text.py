@@ -1,4 +1,4 @@
-"""Reading bytes as text, and quoting names for SQL."""
+"""Reading bytes as text, and quoting for SQL."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Return text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def utf8_text(column: str) -> Column:
     """Read a binary column as UTF-8. Each stray byte or unfinished character becomes one U+FFFD."""
     return F.expr(f"make_valid_utf8(CAST({quoted(column)} AS STRING))")

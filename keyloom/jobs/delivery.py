@@ -22,7 +22,10 @@ from keyloom.streaming.settings import JobSettings, open_streams, start_query
 def start_copy_job(
     spark: SparkSession, topics: Mapping[str, Topic], output: Topic, settings: JobSettings
 ) -> StreamingQuery:
-    """Hand on every raw record from the start position on, with its topic's given name as ``source``."""
+    """Hand on every raw record from the start position on, with its topic's given name as ``source``.
+
+    From a broker into a folder this makes a capture: the records get their ``seq`` on the way.
+    """
     inputs = {name: Input(topic) for name, topic in topics.items()}
     return start_job(spark, inputs, lambda batch: batch.publish(output, batch.rows), settings)
 
@@ -41,6 +44,8 @@ def start_fan_in_job(
 
 def start_archive_job(spark: SparkSession, topic: Topic, folder: str, settings: JobSettings) -> StreamingQuery:
     """Append every raw record, exactly once, to a subfolder for the UTC date of its timestamp."""
+    if not topic.records_arrival:
+        raise ValueError("An archive needs the arrival order. Capture a live topic with the copy job first")
     _, streams = open_streams(spark, {"records": topic}, settings)
     dated = streams["records"].withColumn("event_date", utc_date("record_ts"))
     # Rebalancing gives each date few files, yet splits a date that is too large for one task.

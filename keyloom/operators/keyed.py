@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -98,8 +99,8 @@ def apply_keyed(
     """
     if not rows.isStreaming:
         return fold_keyed(rows, function, keys, order).output
-    processor = _StoredFold(function, T.StructType.fromDDL(function.state.schema), order)
     schema = T.StructType(_output_fields(rows, function, keys, order))
+    processor = _StoredFold(function, order, schema.names)
     return rows.groupBy(*keys).transformWithState(processor, schema, outputMode="Append", timeMode="None")
 
 
@@ -130,6 +131,11 @@ def fold_keyed(
     return Folded(fold.run(union_all([slices.rows, openers])), keys)
 
 
+def nulls_lowest(values: Iterable[Any]) -> list[tuple]:
+    """Return a Python sort key that orders values as Spark does."""
+    return [(value is not None, value) for value in values]
+
+
 def _output_fields(
     rows: DataFrame, function: KeyedFunction, keys: Sequence[str], order: Sequence[str]
 ) -> list[T.StructField]:
@@ -227,25 +233,29 @@ class _SortedFold:
 
 
 class _StoredFold(StatefulProcessor):
-    """Folds one key's rows of a micro-batch, reading and writing the state store once."""
+    """Folds one key's rows of a micro-batch, reading and writing the state store once.
+
+    The saved attributes are pickled, because PySpark's typed state does not give back nested structs
+    and timestamps as they were put in.
+    """
 
-    def __init__(self, function: KeyedFunction, state_schema: T.StructType, order: Sequence[str]):
+    def __init__(self, function: KeyedFunction, order: Sequence[str], columns: Sequence[str]):
         self._function = function
-        self._state_schema = state_schema
-        self._order = list(order)
+        self._state_names = T.StructType.fromDDL(function.state.schema).names
+        self._order, self._columns = list(order), list(columns)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = T.StructType([T.StructField("last_place", T.StringType()), T.StructField(STATE, self._state_schema)])
-        self._stored = handle.getValueState(STATE, schema)
+        self._stored = handle.getValueState(STATE, T.StructType([T.StructField(STATE, T.BinaryType())]))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        names = self._state_schema.names
-        previous, saved = self._stored.get() or (None, ())
-        state = self._function.state.factory(**dict(zip(names, saved)))
-        for record in sorted(rows, key=lambda row: [(row[name] is not None, row[name]) for name in self._order]):
+        stored = self._stored.get()
+        previous, saved = (None, ()) if stored is None else pickle.loads(stored[0])
+        state = self._function.state.factory(**dict(zip(self._state_names, saved)))
+        make_row = Row(*self._columns)
+        for record in sorted(rows, key=lambda row: nulls_lowest(row[name] for name in self._order)):
             place = [record[name] for name in self._order]
-            if repr(place) != previous:
-                previous = repr(place)
+            if place != previous:
+                previous = place
                 for row in self._function.process(state, record) or ():
-                    yield Row(*key, *place, *row)
-        self._stored.update((previous, _snapshot(state, names)))
+                    yield make_row(*key, *place, *row)
+        self._stored.update((pickle.dumps((previous, _snapshot(state, self._state_names))),))

@@ -9,7 +9,6 @@ Samples decide which keys are cut and where. They affect the balance of the work
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +29,7 @@ _DEFAULT_SLICE_ROWS = 100_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25
+_LAST_SLICE = 2**30
 
 
 @dataclass(frozen=True)
@@ -110,10 +110,9 @@ def cut_hot_keys(
     is_hot = hot_keys.include(keys)
     hot = rows.where(is_hot)
     hot = checkpointed(hot.dropDuplicates([*keys, *order]) if distinct else hot)
-    placed = hot.withColumn("_place", _place(hot.schema, keys, order))
-    cuts = _sample_cuts(placed.select("_place"))
-    number = _count_at_most(cuts, F.col("_place"))
-    cut = placed.withColumn(SLICE, len(cuts) - number if descending else number).drop("_place")
+    cut = _with_slice_numbers(hot.withColumn("_place", _place(hot.schema, keys, order)))
+    if descending:
+        cut = cut.withColumn(SLICE, F.expr(f"{_LAST_SLICE} - {SLICE}"))
     return Slices(whole.where(~is_hot), cut, keys, hot_keys)
 
 
@@ -148,22 +147,21 @@ def _place(schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> C
     return F.expr(f"array({_key_hash(keys)}, {', '.join(parts)})")
 
 
-def _sample_cuts(places: DataFrame) -> list[list[int]]:
-    """Return sorted places that divide the rows into slices of about equal size."""
-    spark = places.sparkSession
-    size = max(slice_rows(spark), places.count() // _slice_limit(spark))
+def _with_slice_numbers(placed: DataFrame) -> DataFrame:
+    """Cut the rows into slices of about equal size along ``_place``, and count the cuts up to each row."""
+    spark = placed.sparkSession
+    n_rows = placed.count()
+    size = max(slice_rows(spark), n_rows // _slice_limit(spark))
     step = min(size, _SAMPLES_PER_SLICE)
-    sample = places.sample(fraction=step / size, seed=2).collect()
-    return sorted(place for (place,) in sample)[step::step]
-
-
-def _count_at_most(cuts: list[list[int]], place: Column) -> Column:
-    """Count the cuts at or before ``place`` by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
-    strides = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(found: Column, stride: Column) -> Column:
-        probe = found + stride
-        return F.when(F.try_element_at(table, probe) <= place, probe).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    sample = placed.select("_place").sample(fraction=step / size, seed=2)
+    cuts = sample.selectExpr(f"filter(sort_array(collect_list(_place)), (place, i) -> i > 0 AND i % {step} = 0)")
+    # The cuts are stored, because every task and every retry must see the same ones.
+    cuts = checkpointed(cuts).scalar()
+
+    # A binary search, unrolled into one projection per step so that Spark compiles it.
+    numbered = placed.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range((2 * n_rows // size).bit_length())):
+        probe = F.expr(f"{SLICE} + {2**bit}")
+        passed = F.try_element_at(cuts, probe) <= F.col("_place")
+        numbered = numbered.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
+    return numbered.drop("_place")

@@ -60,6 +60,10 @@ class Captures:
         """Read a topic's raw records."""
         return self.topic(name).read(self._spark)
 
+    def decoded(self, name: str, decode: Callable[..., Checked], *arguments: object, **options: object) -> Checked:
+        """Read a topic and decode it on as many cores as its size is worth."""
+        return decode(self.topic(name).spread(self.records(name)), *arguments, **options)
+
     def pooled_records(self) -> DataFrame:
         """Read the raw records of all the jobs' inputs, labelled with their ``source_table``."""
         return pooled({name: self.records(name) for name in JOB_INPUTS})
@@ -70,7 +74,7 @@ class Captures:
 
     def snapshots(self) -> DataFrame:
         """Read the valid family snapshots."""
-        return membership.decode_snapshots(self.topic(FAMILIES).read(self._spark, spread=True)).accepted
+        return self.decoded(FAMILIES, membership.decode_snapshots).accepted
 
     def current_sets(self) -> DataFrame:
         """Read each family's newest set."""
@@ -82,7 +86,7 @@ class Captures:
 
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """Read the usable records of the two factor topics."""
-        return products.usable_factors(*map(self.records, FACTORS))
+        return products.usable_factors(*(self.topic(name).spread(self.records(name)) for name in FACTORS))
 
     def _path(self, name: str) -> str:
         return files.join(self._data_dir, f"{name}.parquet")

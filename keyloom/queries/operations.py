@@ -72,7 +72,7 @@ def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the JSON records that the jobs cannot use, and count all outcomes per day."""
     data = Captures(spark, data_dir)
-    topics = {name: decode(data.records(name)) for name, decode in _JSON_DECODERS.items()}
+    topics = {name: data.decoded(name, decode) for name, decode in _JSON_DECODERS.items()}
     topic_health.store_dead_letters(topics, Scratch(spark).path("dead_letters"))
     return topic_health.daily_outcomes(topics)
 

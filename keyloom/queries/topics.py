@@ -71,34 +71,34 @@ def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the operand topic as a typed table with its timestamp and partition."""
-    records = Captures(spark, data_dir).records(OPERANDS)
-    table = as_table(records, products.OPERANDS, metadata={"event_time": "record_ts", "partition_id": "partition_id"})
+    names = {"event_time": "record_ts", "partition_id": "partition_id"}
+    table = Captures(spark, data_dir).decoded(OPERANDS, as_table, products.OPERANDS, metadata=names)
     return Scratch(spark).set_aside_rejects(table).select("seq", "event_time", "partition_id", "key_text", "a", "b")
 
 
 def metadata_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where and when each first factor was recorded, under column names of the reader's choice."""
     names = {"origin": "topic", "shard": "partition_id", "position": "record_offset", "produced_at": "record_ts"}
-    table = as_table(Captures(spark, data_dir).records(FACTOR_A), products.FACTOR_A, key="account", metadata=names)
+    table = Captures(spark, data_dir).decoded(FACTOR_A, as_table, products.FACTOR_A, key="account", metadata=names)
     return table.accepted.select("seq", *names, "account", "a")
 
 
 def project_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the sum and the product of each operand record, null where they overflow."""
-    operands = products.with_sum(products.decode_operands(Captures(spark, data_dir).records(OPERANDS)).accepted)
+    operands = products.with_sum(Captures(spark, data_dir).decoded(OPERANDS, products.decode_operands).accepted)
     return operands.select("seq", "key_text", F.col("c").alias("total"), checked_product("a", "b").alias("product"))
 
 
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the operand records whose sum overflows, which would stop the computed-column job in strict mode."""
-    operands = products.with_sum(products.decode_operands(Captures(spark, data_dir).records(OPERANDS)).accepted)
+    operands = products.with_sum(Captures(spark, data_dir).decoded(OPERANDS, products.decode_operands).accepted)
     overflowing = operands.where("a IS NOT NULL AND b IS NOT NULL AND c IS NULL")
     return overflowing.select("seq", "partition_id", "record_offset", "key_text", "a", "b")
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the operand topic to each key's newest record."""
-    operands = products.decode_operands(Captures(spark, data_dir).records(OPERANDS)).accepted
+    operands = Captures(spark, data_dir).decoded(OPERANDS, products.decode_operands).accepted
     return latest.latest_per_key(operands.select("key_text", "seq", "record_ts", "a", "b"), ["key_text"])
 
 
@@ -200,7 +200,7 @@ def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the upsert topic into inserts, updates and deletes with the products before and after."""
     data = Captures(spark, data_dir)
-    changes = upserts.decode_upserts(data.records(UPSERTS), products.PRODUCT).accepted
+    changes = data.decoded(UPSERTS, upserts.decode_upserts, products.PRODUCT).accepted
     return upserts.changelog(changes, ["product"], hot_keys=data.hot_keys(UPSERTS))
 
 

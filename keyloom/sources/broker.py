@@ -45,13 +45,18 @@ class BrokerTopic:
 
     def stream(self, spark: SparkSession, start: Start = EARLIEST) -> DataFrame:
         """Subscribe to the topic from ``start`` on."""
-        return from_broker_rows(spark.readStream.format("kafka").options(**self.read_options(start)).load())
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_broker_rows(reader.options(**self.read_options(start)).load())
 
     def append(self, records: DataFrame, label: str | None = None) -> bool:
         """Send records to the topic, each key's in the order in which they were caused."""
         to_broker_rows(records).write.format("kafka").options(**self.write_options()).mode("append").save()
         return True
 
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Return the records as they are: the connector splits busy partitions by ``minPartitions``."""
+        return records
+
     def read_options(self, start: Start) -> dict[str, str]:
         """Return the connector options for reading from ``start`` on."""
         group = {} if self.group is None else {"kafka.group.id": self.group}

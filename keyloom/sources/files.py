@@ -30,6 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def extent_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Return the number of files at or under ``path``, and their total length in bytes."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Make a folder that does not exist yet, to be removed when the application ends."""
     system, location = _open(spark, folder)

@@ -22,11 +22,9 @@ class Start:
 
     @classmethod
     def at_offsets(cls, offsets: DataFrame) -> Start:
-        """Start each partition at its ``next_offset``. Partitions without a row are read whole."""
-        typed = offsets.selectExpr(
-            "topic", "CAST(partition_id AS BIGINT) AS partition_id", "CAST(next_offset AS BIGINT) AS next_offset"
-        )
-        return cls("offsets", offsets=typed)
+        """Start each partition at its least ``next_offset``. Partitions without a row are read whole."""
+        partitions = offsets.groupBy("topic", F.expr("CAST(partition_id AS BIGINT) AS partition_id"))
+        return cls("offsets", offsets=partitions.agg(F.expr("CAST(min(next_offset) AS BIGINT) AS next_offset")))
 
     @classmethod
     def of_group(cls, consumer_offsets: DataFrame, group: str) -> Start:

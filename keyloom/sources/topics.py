@@ -20,6 +20,9 @@ RECORD_SCHEMA = (
 
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
 
+_BYTES_WORTH_A_TASK = 2**17
+_ROW_GROUP_BYTES = 2**27
+
 
 class Topic(Protocol):
     """What a job needs from its inputs and outputs, whichever way they are stored."""
@@ -36,6 +39,9 @@ class Topic(Protocol):
     def append(self, records: DataFrame, label: str | None = None) -> bool:
         """Append records. Return false, doing nothing, if the write ``label`` is known to have happened."""
 
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Return the topic's records in enough tasks for costly decoding."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -55,15 +61,9 @@ class FolderTopic:
 
     records_arrival: ClassVar[bool] = True
 
-    def read(self, spark: SparkSession, *, spread: bool = False) -> DataFrame:
-        """Read the captured records as a batch.
-
-        With ``spread``, a capture in too few files to occupy every core is dealt out to all of them,
-        which pays off before costly decoding. Larger captures are never shuffled for this.
-        """
-        reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
-        records = self._own(reader.parquet(str(self.path)))
-        return self._spread(records, records) if spread else records
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read the captured records as a batch."""
+        return self._own(spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(str(self.path)))
 
     def read_output(self, spark: SparkSession) -> DataFrame:
         """Read back what was appended, with any columns that the writer put beside the records."""
@@ -78,7 +78,7 @@ class FolderTopic:
         reader = spark.readStream.schema(RECORD_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._spread(records_from(self._own(reader.parquet(str(self.path))), start), self.read(spark))
+        return records_from(self._own(reader.parquet(str(self.path))), start)
 
     def append(self, records: DataFrame, label: str | None = None) -> bool:
         """Add records as a subfolder named ``label``, unless that subfolder is already there."""
@@ -86,10 +86,15 @@ class FolderTopic:
         named = records if "topic" in records.columns and not self.name else records.withColumn("topic", F.lit(name))
         return files.write_once(named, files.join(self.path, label or uuid.uuid4().hex)) is not None
 
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Deal records out to more tasks if the topic is a few small files, which would leave cores idle.
+
+        A topic that Spark can split for every core is never shuffled for this.
+        """
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        n_files, size = files.extent_of(records.sparkSession, self.path)
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return records.repartition(tasks) if 2 * n_files < tasks and size < cores * _ROW_GROUP_BYTES else records
+
     def _own(self, records: DataFrame) -> DataFrame:
         return records if self.name is None else records.where(F.col("topic") == self.name)
-
-    @staticmethod
-    def _spread(records: DataFrame, stored: DataFrame) -> DataFrame:
-        cores = stored.sparkSession.sparkContext.defaultParallelism
-        return records.repartition(cores) if 0 < stored.rdd.getNumPartitions() <= cores else records

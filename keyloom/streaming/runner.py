@@ -136,7 +136,7 @@ def _decoded(name: str, records: DataFrame, source: Input, strict: bool) -> Data
     """Decode one input. Only rejects keep their raw bytes, which halves what a batch has to cache."""
     if source.decode is None:
         return records.withColumns({"source": F.lit(name), REASON: F.expr("CAST(NULL AS STRING)")})
-    checked = source.decode(records)
+    checked = source.decode(source.topic.spread(records))
     raw = {part: F.expr(f"IF({REASON} IS NULL, NULL, {part})") for part in ("record_key", "record_value")}
     return (checked.strict() if strict else checked).rows.withColumns({"source": F.lit(name), **raw})
 

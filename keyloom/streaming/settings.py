@@ -78,7 +78,7 @@ def open_streams(
         start = Start(**job["starts"][name])
         if start.mode == "offsets":
             reader = spark.read.schema(OFFSETS_SCHEMA)
-            start = Start.at_offsets(reader.parquet(_offsets_path(settings, job["id"], name)))
+            start = Start("offsets", reader.parquet(_offsets_path(settings, job["id"], name)))
         streams[name] = topic.stream(spark, start)
     return job["id"], streams
 

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed
+from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed, nulls_lowest
 
 
 @dataclass
@@ -39,9 +39,12 @@ def with_held_sides(
 ) -> DataFrame:
     """Give each arrival the record that each side holds after it: the last, or the greatest by ``newest_by``."""
 
+    def rank(row: Any) -> list[tuple]:
+        return nulls_lowest(row[name] for name in newest_by)
+
     def hold(sides: _Sides, arrival: Any) -> tuple:
         new, held = getattr(arrival, arrival.side), getattr(sides, arrival.side)
-        if held is None or _rank(*(new[name] for name in newest_by)) >= _rank(*(held[name] for name in newest_by)):
+        if held is None or rank(new) >= rank(held):
             setattr(sides, arrival.side, new)
         return sides.left, sides.right
 
@@ -73,17 +76,12 @@ def with_member_views(deltas: DataFrame) -> DataFrame:
 
 def _apply_delta(entries: _Entries, delta: Any) -> tuple:
     micros, seq, members = entries.by_family.get(delta.family_id, (None, None, None))
-    applied = _rank(delta.micros, delta.seq) > _rank(micros, seq)
+    applied = nulls_lowest([delta.micros, delta.seq]) > nulls_lowest([micros, seq])
     if applied:
         entries.by_family[delta.family_id] = (delta.micros, delta.seq, delta.members)
     view = sorted(held for _, _, held in entries.by_family.values() if held is not None)
     return delta.family_id, applied, applied and delta.members != members, view
 
 
-def _rank(*values: Any) -> list[tuple]:
-    """Return a sort key that puts nulls lowest."""
-    return [(value is not None, value) for value in values]
-
-
 def _ddl(rows: DataFrame, columns: Sequence[str]) -> str:
     return rows.select(*columns).schema.toNullable().toDDL()

@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from keyloom.plans.slices import SLICE_ROWS
 from keyloom.session import settings
+from keyloom.streaming.settings import JobSettings, start_query
 from tests.awkward_captures import write_awkward_captures
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import deliver, frame, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +57,22 @@ def any_slices(request):
     """Run a test once as it is and once with tiny slices."""
     if request.param == "sliced":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture(params=["batch", "stream"])
+def evaluate(request, spark, tmp_path):
+    """Apply an operator to records: once as a batch, and once as a stream that is restarted halfway."""
+
+    def as_batch(operator, records):
+        return operator(frame(spark, reversed(records)))
+
+    def as_stream(operator, records):
+        half = len(records) // 2
+        for piece in (records[:half], records[half:]):
+            result = operator(deliver(tmp_path / "input", reversed(piece)).stream(spark))
+            writer = result.writeStream.format("parquet").option("path", str(tmp_path / "result"))
+            start_query(spark, writer, JobSettings(tmp_path / "checkpoint"), large_state=True).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "result"))
+
+    run = as_batch if request.param == "batch" else as_stream
+    return lambda operator, records: sorted(rows_of(run(operator, records)))

@@ -41,7 +41,8 @@ def deliver(folder, records):
     """Add records to a topic folder as one new file, and return the topic."""
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(records), RECORDS), folder / name)
+    pq.write_table(pa.Table.from_pylist(list(records), RECORDS), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
     return FolderTopic(str(folder))
 
 
