@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.analytics.topic_health import with_key_text
-from keyloom.functions.sketches import distinct_sketch, set_sketch
+from keyloom.functions.sketches import LOG_SKETCH_SIZE, distinct_sketch, merge_lane, set_sketch
 from keyloom.functions.time import utc_date
 from keyloom.operators.ordering import with_newest_before
 from keyloom.plans.frames import union_all
@@ -55,7 +55,8 @@ def key_overlap(left: DataFrame, right: DataFrame) -> DataFrame:
     keys = union_all(
         with_key_text(records).selectExpr(f"key_text AS {name}") for name, records in (("l", left), ("r", right))
     )
-    return keys.agg(set_sketch("l").alias("l"), set_sketch("r").alias("r")).selectExpr(
+    lanes = keys.select("*", merge_lane()).groupBy("lane").agg(*(set_sketch(side).alias(side) for side in "lr"))
+    return lanes.agg(*(F.theta_union_agg(side, LOG_SKETCH_SIZE).alias(side) for side in "lr")).selectExpr(
         "theta_sketch_estimate(l) AS left_keys",
         "theta_sketch_estimate(r) AS right_keys",
         "theta_sketch_estimate(theta_intersection(l, r)) AS shared_keys",

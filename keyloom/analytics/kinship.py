@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.graph import connected_components, member_components, shortest_chains
+from keyloom.operators.graph import connected_components, member_components, renamed, shortest_chains
 from keyloom.plans.frames import checkpointed
+from keyloom.plans.salting import lookup_join, with_group_values
+from keyloom.plans.slices import HotKeys, hot_keys_among
 
 
 def memberships_of(sets: DataFrame) -> DataFrame:
@@ -34,22 +36,20 @@ def relatives(sets: DataFrame) -> DataFrame:
 
 def extended_families(sets: DataFrame) -> DataFrame:
     """Give each member the least id, the size and the number of families of its connected component."""
-    memberships = checkpointed(memberships_of(sets))
-    headed = memberships.groupBy("member_id").agg(F.expr("count_if(member_id = head) AS n_headed"))
-    members = checkpointed(member_components(memberships).join(headed, "member_id"))
-    sizes = members.groupBy("component_id").agg(F.expr("count(*) AS n_members"), F.expr("sum(n_headed) AS n_families"))
-    return members.join(sizes, "component_id").select("member_id", *sizes.columns)
+    memberships, hot_keys = _stored(memberships_of(sets))
+    members = checkpointed(member_components(memberships, "count_if(member_id = head) AS n_headed", hot_keys=hot_keys))
+    sizes = ["count(*) AS n_members", "sum(n_headed) AS n_families"]
+    sized = with_group_values(members, "component_id", *sizes, hot_keys=hot_keys)
+    return sized.select("member_id", "component_id", "n_members", "n_families")
 
 
 def distances_to_anchor(sets: DataFrame) -> DataFrame:
     """Give each member its shortest chain to its component's anchor, the member in most families."""
-    memberships = checkpointed(memberships_of(sets))
-    degrees = memberships.groupBy("member_id").agg(F.expr("count(*) AS n_families"))
-    members = checkpointed(member_components(memberships).join(degrees, "member_id"))
-    anchors = members.groupBy("component_id").agg(
-        F.expr("min_by(member_id, struct(-n_families, member_id)) AS anchor_id"), F.expr("sum(n_families) AS weight")
-    )
-    anchored = memberships.join(members.join(anchors, "component_id"), "member_id")
+    memberships, hot_keys = _stored(memberships_of(sets))
+    members = checkpointed(member_components(memberships, "count(*) AS n_families", hot_keys=hot_keys))
+    anchor = "min_by(member_id, struct(-n_families, member_id)) AS anchor_id"
+    anchors = with_group_values(members, "component_id", anchor, "sum(n_families) AS weight", hot_keys=hot_keys)
+    anchored = lookup_join(memberships, anchors, "member_id", hot_keys=hot_keys)
     return shortest_chains(anchored.select("member_id", "family_id", "anchor_id", "weight"))
 
 
@@ -65,21 +65,24 @@ def close_circles(sets: DataFrame, *, cohesion: float = 0.35, levels: int = 2) -
     Returns each member with its ``circle_id`` (the circle's least member), the ``circle_size``, its
     ``n_families`` and how many of those are in the circle, ``n_inside``.
     """
-    places = checkpointed(sets.selectExpr("explode(members) AS member_id", "family_id AS circle", "1L AS n_inside"))
+    places, hot_keys = _stored(
+        memberships_of(sets).selectExpr("member_id", "family_id AS circle", "1L AS n_inside", "family_size AS volume")
+    )
     for _ in range(levels):
-        merges = checkpointed(_strongest_pulls(places).where(f"share >= {cohesion}"))
-        if merges.isEmpty():
-            break
-        merged = places.join(connected_components(merges).toDF("circle", "target"), "circle", "left")
-        regrouped = merged.groupBy("member_id", F.coalesce("target", "circle").alias("circle"))
-        places = checkpointed(regrouped.agg(F.expr("sum(n_inside) AS n_inside")))
-    homes = checkpointed(_homes(_with_volume(places)))
-    circles = homes.groupBy("home").agg(F.expr("min(member_id) AS circle_id"), F.expr("count(*) AS circle_size"))
-    return homes.join(circles, "home").select("member_id", "circle_id", "circle_size", "n_families", "n_inside")
+        guests = lookup_join(places, _homes(places).select("member_id", "home"), "member_id", hot_keys=hot_keys)
+        merges = connected_components(_strongest_pulls(guests).where(F.col("share") >= cohesion))
+        merged = renamed(places, "circle", merges, hot_keys).groupBy("member_id", "circle")
+        places = checkpointed(merged.agg(F.expr("sum(n_inside) AS n_inside")))
+        places = with_group_values(places, "circle", "sum(n_inside) AS volume", hot_keys=hot_keys)
+    names = ["min(member_id) AS circle_id", "count(*) AS circle_size"]
+    circles = with_group_values(checkpointed(_homes(places)), "home", *names, hot_keys=hot_keys)
+    return circles.select("member_id", "circle_id", "circle_size", "n_families", "n_inside")
 
 
-def _with_volume(places: DataFrame) -> DataFrame:
-    return places.join(places.groupBy("circle").agg(F.expr("sum(n_inside) AS volume")), "circle")
+def _stored(memberships: DataFrame) -> tuple[DataFrame, HotKeys | None]:
+    """Store the memberships. If they are few, no later join needs to look for hot keys."""
+    memberships = checkpointed(memberships)
+    return memberships, hot_keys_among(memberships.sparkSession, memberships.count())
 
 
 def _homes(places: DataFrame) -> DataFrame:
@@ -90,10 +93,9 @@ def _homes(places: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_pulls(places: DataFrame) -> DataFrame:
+def _strongest_pulls(guests: DataFrame) -> DataFrame:
     """Return for each circle ``src`` the other circle ``dst`` at which the greatest ``share`` of it is at home."""
-    places = _with_volume(places)
-    guests = places.join(_homes(places).select("member_id", "home"), "member_id").where("home != circle")
-    pulls = guests.groupBy("circle", "home").agg(F.expr("sum(n_inside) / max(volume) AS share"))
+    away = guests.where("home != circle").groupBy("circle", "home")
+    pulls = away.agg(F.expr("sum(n_inside) / max(volume) AS share"))
     strongest = [F.expr("min_by(home, struct(-share, home)) AS dst"), F.expr("max(share) AS share")]
     return pulls.groupBy(F.col("circle").alias("src")).agg(*strongest)

@@ -11,12 +11,15 @@ from keyloom.operators.latest import latest_per_key
 from keyloom.operators.membership import ENTRY_KEY
 from keyloom.operators.records import to_records
 from keyloom.plans.frames import checkpointed, union_all
+from keyloom.plans.salting import lookup_join
+from keyloom.plans.slices import HotKeys
 
 
 def stated_views(snapshots: DataFrame) -> DataFrame:
     """Give everyone ever listed the ``family_ids`` and ``family_states`` that the newest snapshots state."""
-    stated = membership.current_sets(snapshots).selectExpr("explode(members) AS member_id", "family_id", "members")
-    everyone = snapshots.selectExpr("explode(members) AS member_id").distinct()
+    sets = checkpointed(latest_per_key(snapshots.select(*membership.SNAPSHOT_COLUMNS), ["family_id", "members"]))
+    stated = membership.current_sets(sets).selectExpr("explode(members) AS member_id", "family_id", "members")
+    everyone = sets.selectExpr("explode(members) AS member_id").distinct()
     members = union_all([stated, everyone]).groupBy("member_id")
     return members.agg(
         F.expr("sort_array(collect_list(family_id)) AS family_ids"),
@@ -24,7 +27,7 @@ def stated_views(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stale_memberships(steps: DataFrame) -> DataFrame:
+def stale_memberships(steps: DataFrame, *, hot_keys: HotKeys | None = None) -> DataFrame:
     """Find the sets that the job still shows although the family's newest snapshot lacks the member.
 
     ``steps`` are the transitions in arrival order. The newest snapshot wins for everyone it lists, so a
@@ -35,7 +38,7 @@ def stale_memberships(steps: DataFrame) -> DataFrame:
     winners = membership.winning_entries(sent.selectExpr(*ENTRY_KEY, "seq", "record_ts", "members IS NOT NULL AS shown"))
     shown = winners.where("shown").selectExpr(*ENTRY_KEY, "seq AS stale_seq", "record_ts AS stale_ts")
     newest = latest_per_key(steps.select("family_id", "seq", "record_ts"), ["family_id"])
-    compared = shown.join(newest.toDF("family_id", "current_seq", "current_ts"), "family_id")
+    compared = lookup_join(shown, newest.toDF("family_id", "current_seq", "current_ts"), "family_id", hot_keys=hot_keys)
     return compared.where("stale_seq != current_seq").select(*shown.columns, "current_seq", "current_ts")
 
 

@@ -1,18 +1,21 @@
 """Exact counts of each person's relatives by distance, without listing them person by person.
 
-Two reductions keep the work down. People in exactly the same families have the same relatives, so
-they are searched as one weighted node. And no search goes on through a *hub*, a node with very many
-links: what lies behind the hubs is searched once for all who reach the same hubs at the same distances.
+Two reductions keep the work down. *Twins*, people in exactly the same families, have the same
+relatives, so they are searched as one weighted node. And no search goes on through a *hub*, a node
+with very many links: what lies behind the hubs is searched once for all who share a *route*, that is,
+who reach the same hubs at the same distances.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.plans.frames import checkpointed, union_all
+from keyloom.plans.salting import lookup_join, tiled_join
 from keyloom.plans.slices import slice_rows
 
 
@@ -22,65 +25,68 @@ def relatives_by_distance(sets: DataFrame, max_steps: int = 3) -> DataFrame:
     ``sets`` has the families' current ``family_id`` and ``members``.
     """
     families = sets.groupBy("members").agg(F.min("family_id").alias("family_id"))
-    memberships = families.selectExpr("family_id", "explode(members) AS member_id")
-    # A 128-bit digest of a member's set of families, which needs no list of them.
-    halves = [f"hex(bit_xor(xxhash64({salt}, family_id)))" for salt in (1, 2)]
-    twins = memberships.groupBy("member_id").agg(F.expr(f"concat_ws('-', {', '.join(halves)}) AS node"))
-    placed = checkpointed(memberships.join(twins, "member_id"))
-    links = checkpointed(_links(placed))
-
-    degrees = links.groupBy("node").agg(F.expr("count(*) AS degree"))
-    hubs = degrees.where(f"degree > {math.isqrt(slice_rows(sets.sparkSession))}").select("node")
-    if hubs.isEmpty():
-        reached = _search(_first_step(links), links, 2, max_steps)
-    else:
-        reached = _search_around_hubs(links, checkpointed(hubs), max_steps)
+    memberships = checkpointed(families.selectExpr("family_id", "size(members) AS size", "explode(members) member_id"))
+    nodes = checkpointed(_nodes(memberships))
+    links = checkpointed(_links(memberships, nodes))
+
+    is_hub = f"fanout > {2 * math.isqrt(slice_rows(sets.sparkSession))}"
+    is_side_road = f"fanout > 0 AND NOT {is_hub}"
+    start = links.where(f"NOT {is_hub} OR node = target.node").selectExpr(
+        "node AS source", "target.*", "IF(node = target.node, 0, 1) AS steps"
+    )
+    near = _search(start, 2, max_steps, lambda edge: edge.where(is_side_road).join(links.where(is_side_road), "node"))
+    reached = near if nodes.where(is_hub).isEmpty() else _with_hub_routes(checkpointed(near), links, is_hub, max_steps)
 
     # A member's twins are at step 0 of its node, and one link away from the member.
     counts = reached.groupBy(F.col("source").alias("node")).agg(
         F.expr("sum(IF(steps <= 1, weight, 0)) - 1 AS n_step1"),
         *(F.expr(f"sum(IF(steps = {step}, weight, 0)) AS n_step{step}") for step in range(2, max_steps + 1)),
     )
-    return placed.select("member_id", "node").distinct().join(counts, "node").drop("node")
+    return nodes.join(counts, "node").selectExpr("explode(twins) AS member_id", *counts.columns[1:])
 
 
-def _links(placed: DataFrame) -> DataFrame:
-    """Link every node with itself and the ``other`` nodes of its families, which have ``weight`` members."""
-    nodes = placed.groupBy("family_id", "node").agg(F.expr("count(*) AS weight"))
-    families = nodes.groupBy("family_id").agg(F.expr("collect_list(struct(node AS other, weight)) AS nodes"))
-    return families.selectExpr("explode(nodes.other) AS node", "nodes").selectExpr("node", "inline(nodes)").distinct()
+def _nodes(memberships: DataFrame) -> DataFrame:
+    """Number each group of ``twins``. Its ``fanout`` bounds its links, or is 0 if it leads to no other family."""
+    # A 128-bit digest stands for a member's set of families, which may be too large to list.
+    people = memberships.groupBy("member_id").agg(
+        F.expr("bit_xor(xxhash64(1, family_id)) AS high"),
+        F.expr("bit_xor(xxhash64(2, family_id)) AS low"),
+        F.expr("IF(count(*) > 1, sum(size), 0) AS fanout"),
+    )
+    groups = people.groupBy("high", "low", "fanout").agg(F.collect_list("member_id").alias("twins"))
+    return groups.selectExpr("monotonically_increasing_id() AS node", "fanout", "twins")
 
 
-def _first_step(links: DataFrame) -> DataFrame:
-    return links.selectExpr("node AS source", "other AS node", "weight", "IF(node = other, 0, 1) AS steps")
+def _links(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link every node to each ``target`` in its families, itself included."""
+    delegates = nodes.selectExpr("twins[0] AS member_id", "struct(node, size(twins) AS weight, fanout) AS target")
+    families = lookup_join(memberships, delegates, "member_id").groupBy("family_id")
+    ends = families.agg(F.collect_list("target").alias("targets")).selectExpr("inline(targets)", "targets")
+    pairs = ends.selectExpr("node AS origin", "fanout AS origin_fanout", "inline(targets)").distinct()
+    return pairs.selectExpr("origin AS node", "origin_fanout AS fanout", "struct(node, weight, fanout) AS target")
 
 
-def _search(reached: DataFrame, links: DataFrame, first_step: int, last_step: int) -> DataFrame:
+def _search(reached: DataFrame, first_step: int, last_step: int, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Extend the nodes that each ``source`` has reached, keeping their least ``steps``."""
     for step in range(first_step, last_step + 1):
-        frontier = reached.where(f"steps = {step - 1}").select("source", "node")
-        found = frontier.join(links, "node").selectExpr("source", "other AS node", "weight", f"{step} AS steps")
-        reached = reached.unionByName(found).groupBy("source", "node", "weight").agg(F.expr("min(steps) AS steps"))
+        frontier = reached.where(f"steps = {step - 1} AND fanout > 0").select("source", "node", "fanout")
+        found = reached.unionByName(follow(frontier).selectExpr("source", "target.*", f"{step} AS steps"))
+        reached = found.groupBy("source", "node", "weight", "fanout").agg(F.expr("min(steps) AS steps"))
     return reached
 
 
-def _search_around_hubs(links: DataFrame, hubs: DataFrame, max_steps: int) -> DataFrame:
-    """Return weights per ``source`` and ``steps`` that add up to what a full search would find."""
-    side_links = links.join(hubs, "node", "anti")
-    start = _first_step(side_links.unionByName(links.where("node = other").join(hubs, "node", "semi")))
-    near = checkpointed(_search(start, side_links, 2, max_steps))
-
-    entries = near.where(f"steps < {max_steps}").join(hubs, "node", "semi")
-    hub_list = "sort_array(collect_list(struct(node, weight, steps)))"
-    routes = checkpointed(
-        entries.groupBy("source").agg(F.expr(f"{hub_list} AS hubs"), F.expr(f"sha1(to_json({hub_list})) AS route"))
-    )
+def _with_hub_routes(near: DataFrame, links: DataFrame, is_hub: str, max_steps: int) -> DataFrame:
+    """Add the weight behind each source's hubs, less that of the nodes which are counted both ways."""
+    hubs = "sort_array(collect_list(struct(node, weight, fanout, steps)))"
+    entries = near.where(f"{is_hub} AND steps < {max_steps}").groupBy("source")
+    routes = checkpointed(entries.agg(F.expr(f"{hubs} AS hubs"), F.expr(f"sha1(to_json({hubs})) AS route")))
     seeds = routes.dropDuplicates(["route"]).selectExpr("route AS source", "inline(hubs)")
-    far = checkpointed(_search(seeds, links, 1, max_steps).withColumnRenamed("source", "route"))
+    far = _search(seeds, 1, max_steps, lambda edge: tiled_join(edge, links.where("fanout > 0"), "node", "fanout"))
+    far = checkpointed(far.withColumnRenamed("source", "route"))
 
     routes = routes.select("source", "route")
-    shared = routes.join(far.groupBy("route", "steps").agg(F.expr("sum(weight) AS weight")), "route")
-    far_steps = far.selectExpr("route", "node", "steps AS far_steps")
-    twice = near.join(routes, "source").join(far_steps, ["route", "node"])
+    behind = lookup_join(routes, far.groupBy("route", "steps").agg(F.expr("sum(weight) AS weight")), "route")
+    stops = near.join(routes, "source").withColumn("stop", F.struct("route", "node"))
+    twice = lookup_join(stops, far.selectExpr("struct(route, node) AS stop", "steps AS far_steps"), "stop")
     surplus = twice.selectExpr("source", "greatest(steps, far_steps) AS steps", "-weight AS weight")
-    return union_all(part.select("source", "steps", "weight") for part in (near, shared, surplus))
+    return union_all(part.select("source", "steps", "weight") for part in (near, behind, surplus))

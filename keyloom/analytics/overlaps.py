@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from keyloom.analytics.kinship import memberships_of
 from keyloom.plans.frames import checkpointed
-from keyloom.plans.pairs import tiled_join
 from keyloom.plans.running import Running, with_running
+from keyloom.plans.salting import lookup_join, tiled_join, with_group_values
+from keyloom.plans.slices import HotKeys, hot_keys_among
 
 # Lets the candidate filters err towards keeping a pair when floating point lands on a boundary.
 _SLACK = 1e-9
@@ -17,8 +18,8 @@ _SLACK = 1e-9
 def duplicate_families(sets: DataFrame) -> DataFrame:
     """List the families whose non-empty set others have too, each with the least id among them."""
     filled = checkpointed(sets.where("size(members) > 0").select("family_id", "members"))
-    groups = filled.groupBy("members").agg(F.expr("min(family_id) AS canonical_id"), F.expr("count(*) AS n_copies"))
-    return filled.join(groups.where("n_copies > 1"), "members").selectExpr(
+    grouped = with_group_values(filled, "members", "min(family_id) AS canonical_id", "count(*) AS n_copies")
+    return grouped.where("n_copies > 1").selectExpr(
         "family_id", "canonical_id", "n_copies", "CAST(size(members) AS BIGINT) AS family_size"
     )
 
@@ -29,7 +30,7 @@ def overlapping_families(sets: DataFrame) -> DataFrame:
     Each pair that is formed is part of the result. Those of a member in very many families are
     spread over many tasks.
     """
-    shared = checkpointed(_shared_members(memberships_of(sets).drop("head")))
+    shared = _shared_members(checkpointed(memberships_of(sets).drop("head")))
     pairs = tiled_join(_as_side(shared, "a"), _as_side(shared, "b"), "member_id", "n_families")
     return _with_jaccard(pairs.where("family_a < family_b"))
 
@@ -45,12 +46,14 @@ def similar_rosters(snapshots: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     rosters = checkpointed(snapshots.selectExpr("family_id", "explode(members) AS member_id").distinct())
     sizes = rosters.groupBy("family_id").agg(F.expr("count(*) AS family_size"))
-    shared = checkpointed(_shared_members(rosters).join(sizes, "family_id"))
+    hot_keys = hot_keys_among(rosters.sparkSession, rosters.count())
+    shared = checkpointed(lookup_join(_shared_members(rosters, hot_keys), sizes, "family_id", hot_keys=hot_keys))
     ranked = with_running(
         shared.withColumn("lot", F.xxhash64("member_id")),
         ["family_id"],
         ["n_families", "lot", "member_id"],
         {"remaining": Running("sum", "1L")},
+        hot_keys=hot_keys,
         descending=True,
     )
 
@@ -72,10 +75,10 @@ def similar_rosters(snapshots: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def _shared_members(memberships: DataFrame) -> DataFrame:
+def _shared_members(memberships: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
     """Keep the memberships of people in several families, with that number as ``n_families``."""
-    degrees = memberships.groupBy("member_id").agg(F.expr("count(*) AS n_families"))
-    return memberships.join(degrees.where("n_families > 1"), "member_id")
+    counted = with_group_values(memberships, "member_id", "count(*) AS n_families", hot_keys=hot_keys)
+    return counted.where("n_families > 1")
 
 
 def _as_side(memberships: DataFrame, side: str, *more: str) -> DataFrame:

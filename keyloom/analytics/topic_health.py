@@ -10,13 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.json import fields_of, kind_of
 from keyloom.functions.text import utf8_text
 from keyloom.functions.time import utc_date
-from keyloom.operators.ordering import PARTITION, with_newest_before
+from keyloom.operators.ordering import PARTITION, message_id, with_newest_before
 from keyloom.operators.records import REASON, Checked
-from keyloom.plans.frames import union_all
+from keyloom.plans.frames import checkpointed, union_all
 from keyloom.plans.running import Running, with_running
-from keyloom.plans.slices import find_hot_keys
 from keyloom.sources.tables import KeyedTable
 
 _SOURCE_PARTITION = ("source_table", *PARTITION)
@@ -38,37 +38,58 @@ def dead_letter_table(path: str) -> KeyedTable:
     return KeyedTable(path, ["source_table", "seq"])
 
 
-def store_dead_letters(topics: Mapping[str, Checked], table: str) -> None:
-    """Store every rejected record with its bytes, position and reason. The table's key absorbs a rerun."""
-    dead_letter_table(table).upsert(pooled({name: topic.rejected for name, topic in topics.items()}).distinct())
+def store_dead_letters(topics: Mapping[str, Checked], table: str) -> DataFrame:
+    """Store every rejected record with its bytes, position and reason, and return all that the table holds.
 
+    Records that are already there are not written again.
+    """
+    letters = dead_letter_table(table)
+    rejected = pooled({name: topic.rejected for name, topic in topics.items()}).distinct()
+    stored = letters.lookup(rejected.sparkSession)
+    letters.upsert(rejected if stored is None else rejected.join(stored, letters.keys, "anti"))
+    return letters.read(rejected.sparkSession)
 
-def daily_outcomes(topics: Mapping[str, Checked]) -> DataFrame:
-    """Count each topic's records per UTC day by outcome, with all field problems under ``bad_fields``."""
+
+def daily_outcomes(records: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Count the records per UTC day by outcome: ``ok``, or their dead letter's reason.
+
+    All problems with fields count as ``bad_fields``. No value is read or decoded again.
+    """
     outcome = f"""CASE
         WHEN {REASON} IS NULL THEN 'ok'
         WHEN {REASON} IN ('null_key', 'null_value', 'not_object') THEN {REASON}
         ELSE 'bad_fields' END"""
-    verdicts = pooled({name: topic.rows.select("seq", "record_ts", REASON) for name, topic in topics.items()})
-    days = verdicts.groupBy("source_table", utc_date("record_ts").alias("event_date"), F.expr(f"{outcome} AS outcome"))
-    return days.agg(F.expr("count(DISTINCT seq) AS n_records"), F.expr("min(seq) AS first_seq"))
+    identity = ["source_table", "seq"]
+    dated = records.groupBy(*identity).agg(utc_date(F.first("record_ts")).alias("event_date"))
+    verdicts = dated.join(dead_letters.select(*identity, REASON), identity, "left")
+    days = verdicts.groupBy("source_table", "event_date", F.expr(f"{outcome} AS outcome"))
+    return days.agg(F.expr("count(*) AS n_records"), F.expr("min(seq) AS first_seq"))
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """Count per partition the rows, the distinct offsets, and the runs of offsets that no row has."""
-    offsets = records.groupBy(*_SOURCE_PARTITION, "record_offset").agg(F.expr("count(*) AS n_rows"))
-    before = {"offset_before": Running("max", "record_offset", before=True)}
-    hot_keys = find_hot_keys(records, _SOURCE_PARTITION)
-    steps = with_running(offsets, _SOURCE_PARTITION, ["record_offset"], before, hot_keys=hot_keys)
-    gaps = steps.selectExpr("*", "coalesce(record_offset - offset_before - 1, 0) AS gap")
+    """Count per partition the rows, the distinct offsets, and the runs of offsets that no row has.
+
+    Offsets are packed into 64-bit masks before the shuffle. Gaps are the runs of zeros within a mask,
+    and the distances between neighbouring masks.
+    """
+    masks = records.groupBy(*_SOURCE_PARTITION, F.expr("shiftright(record_offset, 6) AS block")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("min(record_offset) AS low"),
+        F.expr("max(record_offset) AS high"),
+        F.expr("bit_or(shiftleft(1L, INT(record_offset & 63))) AS mask"),
+    )
+    before = {"high_before": Running("max", "high", before=True)}
+    blocks = with_running(checkpointed(masks), _SOURCE_PARTITION, ["block"], before)
+    inner_gaps = "transform(regexp_extract_all(bin(mask), '0+(?=1)', 0), zeros -> BIGINT(length(zeros)))"
+    gaps = blocks.selectExpr("*", f"array_append({inner_gaps}, coalesce(low - high_before - 1, 0)) AS gaps")
     return gaps.groupBy(*_SOURCE_PARTITION).agg(
         F.expr("sum(n_rows) AS n_rows"),
-        F.expr("count(*) AS n_offsets"),
-        F.expr("min(record_offset) AS min_offset"),
-        F.expr("max(record_offset) AS max_offset"),
-        F.expr("count_if(gap > 0) AS n_gaps"),
-        F.expr("sum(gap) AS n_missing"),
-        F.expr("max(gap) AS longest_gap"),
+        F.expr("sum(bit_count(mask)) AS n_offsets"),
+        F.expr("min(low) AS min_offset"),
+        F.expr("max(high) AS max_offset"),
+        F.expr("sum(size(array_remove(gaps, 0))) AS n_gaps"),
+        F.expr("max(high) - min(low) - sum(bit_count(mask)) + 1 AS n_missing"),
+        F.expr("max(array_max(gaps)) AS longest_gap"),
     )
 
 
@@ -105,6 +126,51 @@ def split_keys(records: DataFrame) -> DataFrame:
     return keys.where("n_partitions > 1")
 
 
+def partition_loads(records: DataFrame) -> DataFrame:
+    """Compare each partition's records with its topic's mean, and name its largest key.
+
+    More partitions even out a high ``load_ratio`` only if ``top_key_share`` is low.
+    """
+    keys = records.groupBy(*_SOURCE_PARTITION, utf8_text("record_key").alias("key_text"))
+    partitions = keys.agg(F.expr("count(DISTINCT seq) AS n")).groupBy(*_SOURCE_PARTITION)
+    loads = partitions.agg(
+        F.expr("sum(n) AS n_records"),
+        F.expr("count(key_text) AS n_keys"),
+        F.expr("min_by(key_text, struct(-n, key_text)) FILTER (WHERE key_text IS NOT NULL) AS top_key"),
+        F.expr("max(IF(key_text IS NULL, 0, n)) / sum(n) AS top_key_share"),
+    )
+    topic = "OVER (PARTITION BY source_table, topic)"
+    return loads.selectExpr("*", f"n_records * count(*) {topic} / sum(n_records) {topic} AS load_ratio")
+
+
+def resend_rates(records: DataFrame) -> DataFrame:
+    """Count per UTC day the messages, those that were sent again, and the records and bytes this added."""
+    size = F.expr("octet_length(record_value) AS value_bytes")
+    messages = records.groupBy("source_table", utc_date("record_ts").alias("event_date"), message_id(), size)
+    days = messages.agg(F.expr("count(DISTINCT seq) - 1 AS n_resends")).groupBy("source_table", "event_date")
+    return days.agg(
+        F.expr("count(*) AS n_messages"),
+        F.expr("count_if(n_resends > 0) AS n_resent"),
+        F.expr("sum(n_resends) AS n_resends"),
+        F.expr("coalesce(sum(n_resends * value_bytes), 0) AS resent_bytes"),
+    )
+
+
+def field_usage(records: DataFrame) -> DataFrame:
+    """List the top-level fields and JSON kinds that producers really send, and since when.
+
+    A new field or kind shows here before, or as the reason why, records start to be rejected.
+    """
+    texts = records.select("source_table", "seq", "record_ts", utf8_text("record_value").alias("text"))
+    fields = texts.select("*", F.explode(fields_of("text")).alias("field_name", "content"))
+    return fields.groupBy("source_table", "field_name", kind_of("content").alias("json_kind")).agg(
+        F.expr("count(DISTINCT seq) AS n_records"),
+        F.expr("min(seq) AS first_seq"),
+        F.expr("min(record_ts) AS first_ts"),
+        F.expr("max(record_ts) AS last_ts"),
+    )
+
+
 def watermark_losses(records: DataFrame, sources: Sequence[str], delays: Sequence[int]) -> DataFrame:
     """Count per source the records that a per-partition watermark would drop, for each delay in seconds."""
     timed = records.where("record_ts IS NOT NULL").select(*_SOURCE_PARTITION, "seq", "record_ts")

@@ -63,6 +63,18 @@ def scalar_json(value: Column) -> Column:
     return F.to_json(value.cast("variant"))
 
 
+def fields_of(text: str) -> Column:
+    """Return the JSON object in the column ``text`` as a map from names to variants, or null if it is none."""
+    return F.expr(f"from_json({quoted(text)}, 'MAP<STRING, VARIANT>', {_STANDARD_JSON})")
+
+
+def kind_of(variant: str) -> Column:
+    """Name a variant's JSON kind, telling a 64-bit ``integer`` from any other ``number``."""
+    kind = f"lower(regexp_extract(schema_of_variant({quoted(variant)}), '^[A-Z]+', 0))"
+    names = "map('void', 'null', 'bigint', 'integer', 'decimal', 'number', 'double', 'number')"
+    return F.expr(f"coalesce({names}[{kind}], {kind})")
+
+
 def bind_json(rows: DataFrame, text: Column, record_type: RecordType, problem: str) -> DataFrame:
     """Parse ``text`` and add one column per declared field, plus the column ``problem``.
 

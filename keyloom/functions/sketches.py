@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 # 2^14 entries give both kinds of sketch a standard error of about 0.8%.
 LOG_SKETCH_SIZE = 14
+MERGE_LANES = 64
+
+
+def merge_lane() -> Column:
+    """Return a ``lane`` to group by first, so that no single task merges the sketches of all the others."""
+    return F.expr(f"spark_partition_id() % {MERGE_LANES} AS lane")
 
 
 def distinct_sketch(text: str) -> Column:

@@ -13,7 +13,9 @@ from keyloom.functions.time import micros
 from keyloom.operators import membership
 from keyloom.operators.graph import member_components
 from keyloom.operators.latest import BY_EVENT_TIME
-from keyloom.plans.frames import union_all
+from keyloom.plans.frames import checkpointed, union_all
+from keyloom.plans.salting import lookup_join, with_group_values
+from keyloom.plans.slices import hot_keys_among
 from keyloom.sources.tables import DELETED, KeyedTable
 from keyloom.sources.topics import Topic
 from keyloom.streaming.runner import Input, MicroBatch, start_job
@@ -141,10 +143,11 @@ def start_kinship_job(spark: SparkSession, families: Topic, table: str, settings
         if known is None:
             batch.upsert(components, _components_of(listings))
             return
-        nodes = listings.join(batch.keep(known), "member_id", "left")
-        labels = _components_of(nodes.selectExpr("family_id", "coalesce(component_id, member_id) AS member_id"))
+        nodes = lookup_join(listings, batch.keep(known), "member_id", "left", hot_keys=batch.hot_keys)
+        contracted = nodes.selectExpr("family_id", "coalesce(component_id, member_id) AS member_id").distinct()
+        labels = _components_of(batch.keep(contracted))
         renames = batch.keep(labels).where("member_id != component_id").toDF("component_id", "merged_into")
-        moved = batch.recall(components).join(renames, "component_id").select("member_id", "merged_into")
+        moved = lookup_join(batch.recall(components), renames, "component_id").select("member_id", "merged_into")
         newcomers = labels.join(known.selectExpr("component_id AS member_id").distinct(), "member_id", "anti")
         batch.upsert(components, newcomers.union(moved))
 
@@ -152,8 +155,9 @@ def start_kinship_job(spark: SparkSession, families: Topic, table: str, settings
 
 
 def _components_of(listings: DataFrame) -> DataFrame:
-    heads = listings.groupBy("family_id").agg(F.min("member_id").alias("head"))
-    return member_components(listings.join(heads, "family_id"))
+    hot_keys = hot_keys_among(listings.sparkSession, listings.count())
+    headed = with_group_values(listings, "family_id", "min(member_id) AS head", hot_keys=hot_keys)
+    return member_components(checkpointed(headed.select("member_id", "head").distinct()), hot_keys=hot_keys)
 
 
 def _start(

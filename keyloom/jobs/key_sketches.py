@@ -6,13 +6,15 @@ shuffle, and Spark's state store carries the merged ones across batches and rest
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.functions.sketches import distinct_sketch
+from keyloom import session
+from keyloom.functions.sketches import MERGE_LANES, distinct_sketch, merge_lane
 from keyloom.functions.text import utf8_text
 from keyloom.functions.time import utc_date
 from keyloom.plans.frames import union_all
@@ -22,7 +24,6 @@ from keyloom.streaming.settings import JobSettings, open_streams, start_writing
 
 # A frequent-items sketch that tracks n keys is off by less than 3.5 / n of all rows: here under 0.1%.
 _KEYS_TRACKED = 4096
-_KEYS_STORED = 1000
 
 
 def daily_keys_table(path: str) -> KeyedTable:
@@ -37,7 +38,7 @@ def start_distinct_keys_job(
     job_id, keys = _key_stream(spark, topics, settings)
     days = keys.where("record_ts IS NOT NULL").groupBy("source_table", utc_date("record_ts").alias("event_date"))
     sketches = days.agg(distinct_sketch("key_text").alias("sketch"))
-    return start_writing(sketches, daily_keys_table(table).upsert, job_id, settings)
+    return _start(sketches, daily_keys_table(table), job_id, settings)
 
 
 def distinct_key_estimates(spark: SparkSession, table: str) -> DataFrame:
@@ -49,30 +50,39 @@ def distinct_key_estimates(spark: SparkSession, table: str) -> DataFrame:
 
 def frequent_keys_table(path: str) -> KeyedTable:
     """Return the table that :func:`start_hot_keys_job` keeps."""
-    return KeyedTable(path, ["source_table"])
+    return KeyedTable(path, ["source_table", "lane"])
 
 
 def start_hot_keys_job(
     spark: SparkSession, topics: Mapping[str, Topic], table: str, settings: JobSettings
 ) -> StreamingQuery:
-    """Keep each topic's exact number of keyed rows and its most frequent keys with estimated counts."""
+    """Keep for each topic, in a fixed number of lanes, its exact number of keyed rows and a frequent-keys sketch."""
     job_id, keys = _key_stream(spark, topics, settings)
-    summaries = keys.groupBy("source_table").agg(
-        F.expr("count(*) AS total_rows"),
-        F.expr(f"approx_top_k(key_text, {_KEYS_STORED}, {_KEYS_TRACKED}) AS frequent"),
-    )
-    return start_writing(summaries, frequent_keys_table(table).upsert, job_id, settings)
+    lanes = keys.select("*", merge_lane()).groupBy("source_table", "lane")
+    sketch = F.expr(f"approx_top_k_accumulate(key_text, {_KEYS_TRACKED}) AS sketch")
+    return _start(lanes.agg(F.expr("count(*) AS n_rows"), sketch), frequent_keys_table(table), job_id, settings)
 
 
 def hot_key_estimates(spark: SparkSession, table: str, share: float) -> DataFrame:
     """List the keys whose estimate is at least ``share`` of their topic's rows."""
-    if share < 2 / _KEYS_STORED:
-        raise ValueError(f"The stored keys cover shares from {2 / _KEYS_STORED} up")
-    frequent = frequent_keys_table(table).read(spark)
-    keys = frequent.selectExpr("source_table", "inline(frequent) AS (key_text, estimated_rows)", "total_rows")
+    most_keys = math.ceil(2 / share)
+    if most_keys > _KEYS_TRACKED / 4:
+        raise ValueError(f"A share of {share} is too close to the sketches' error")
+    topics = frequent_keys_table(table).read(spark).groupBy("source_table")
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_KEYS_TRACKED}), {most_keys}) AS frequent"
+    merged = topics.agg(F.expr("sum(n_rows) AS total_rows"), F.expr(frequent))
+    keys = merged.selectExpr("source_table", "inline(frequent) AS (key_text, estimated_rows)", "total_rows")
     return keys.where(F.col("estimated_rows") >= F.col("total_rows") * share)
 
 
+def _start(sketches: DataFrame, table: KeyedTable, job_id: str, settings: JobSettings) -> StreamingQuery:
+    """Start the aggregation. Its state is a few rows, so it gets few state stores even on a large cluster."""
+    spark = sketches.sparkSession
+    partitions = min(spark.sparkContext.defaultParallelism, MERGE_LANES)
+    with session.settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        return start_writing(sketches, table.upsert, job_id, settings)
+
+
 def _key_stream(spark: SparkSession, topics: Mapping[str, Topic], settings: JobSettings) -> tuple[str, DataFrame]:
     job_id, streams = open_streams(spark, topics, settings)
     records = union_all(stream.withColumn("source_table", F.lit(name)) for name, stream in streams.items())

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyloom.plans.frames import checkpointed, union_all
-from keyloom.plans.slices import slice_rows
+from keyloom.plans.salting import lookup_join, with_group_values
+from keyloom.plans.slices import HotKeys, find_hot_keys, slice_rows
 from keyloom.session import task_count
 
 _CHAIN_SCHEMA = "member_id STRING, anchor_id STRING, hops BIGINT, via_member STRING"
@@ -33,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while edges.count() > limit:
         merge = checkpointed(_lowest_neighbours(edges, draw=len(merges)))
-        edges = checkpointed(_simple(_renamed(_renamed(edges, "src", merge), "dst", merge)))
+        hubs = find_hot_keys(edges.selectExpr("explode(array(src, dst)) AS node"), ["node"])
+        edges = checkpointed(_simple(renamed(renamed(edges, "src", merge, hubs), "dst", merge, hubs)))
         merges.append(merge)
 
     node_type = edges.schema["src"].dataType
@@ -42,21 +44,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not merges:
         return labels
     for merge in reversed(merges):
-        labels = checkpointed(_renamed(merge, "component", labels))
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return labels.join(least, "component").selectExpr("node", "least AS component")
+        labels = checkpointed(renamed(merge, "component", labels))
+    return with_group_values(labels, "component", "min(node) AS least").selectExpr("node", "least AS component")
 
 
-def member_components(links: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, labels: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
+    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+    labelled = lookup_join(rows, lookup, column, "left", hot_keys=hot_keys)
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+
+
+def member_components(links: DataFrame, *aggregates: str, hot_keys: HotKeys | None = None) -> DataFrame:
     """Label each ``member_id`` with the least member it is connected to, as ``component_id``.
 
-    ``links`` ties every member of a family to its ``head``, the family's least member. Only people in
-    several families join heads together, so the graph to solve is far smaller than the memberships.
+    ``links`` ties every member of a family to its ``head``, the family's least member, and is read
+    several times. Only people in several families join heads together, so the graph to solve is far
+    smaller than the memberships. Named SQL ``aggregates`` of a member's links are added to its row.
     """
-    links = checkpointed(links.select("member_id", "head").distinct())
-    nearest = links.groupBy("member_id").agg(F.min("head").alias("component_id"))
-    bridges = links.join(nearest, "member_id").selectExpr("head AS src", "component_id AS dst")
-    return _renamed(nearest, "component_id", connected_components(bridges))
+    nearest = links.groupBy("member_id").agg(*map(F.expr, ["min(head) AS component_id", *aggregates]))
+    bridges = lookup_join(links, nearest, "member_id", hot_keys=hot_keys).selectExpr("head src", "component_id dst")
+    return renamed(nearest, "component_id", connected_components(bridges), hot_keys)
 
 
 def shortest_chains(memberships: DataFrame) -> DataFrame:
@@ -90,12 +98,6 @@ def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr("min(offer).owner AS component"))
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
 def _label_remainder(edges: pa.Table) -> pa.Table:
     """Hook every tree onto the least tree next to it, and flatten, until no edge joins two trees."""
     nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
@@ -132,8 +134,9 @@ def _search_pack(memberships: pa.Table) -> pa.Table:
 def _search_by_joins(memberships: DataFrame) -> DataFrame:
     anchors = memberships.where("member_id = anchor_id").select("member_id", "anchor_id").distinct()
     levels = [checkpointed(anchors.selectExpr("*", "0L AS hops", "CAST(NULL AS STRING) AS via_member"))]
+    hubs = find_hot_keys(memberships, ["member_id"])
     while not levels[-1].isEmpty():
-        entered = memberships.join(levels[-1].select("member_id"), "member_id", "left_semi")
+        entered = lookup_join(memberships, levels[-1].select("member_id"), "member_id", "semi", hot_keys=hubs)
         doors = entered.groupBy("family_id").agg(F.min("member_id").alias("via_member"))
         linked = memberships.join(doors, "family_id").groupBy("member_id", "anchor_id")
         # A neighbour of this level that has been seen at all is in this level or the one before.

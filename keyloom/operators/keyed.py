@@ -9,17 +9,20 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from keyloom.functions.arrow import placeholder, python_values
 from keyloom.operators.latest import BY_ARRIVAL, latest_per_key
 from keyloom.plans.frames import union_all
 from keyloom.plans.slices import SLICE, WHOLE, HotKeys, cut_hot_keys
 
 STATE = "saved_state"
+_IS_RECORD = "_is_record"
 
 Handler = Callable[[Any, Any], Iterable[tuple] | None]
 """Takes a key's state and one record, may change the state, and returns or yields output rows."""
@@ -128,7 +131,7 @@ def fold_keyed(
         effects = fold.run(slices.cut).where(f"{STATE} IS NOT NULL").select(*keys, SLICE, STATE)
         hot_openers = fold.opening_states(union_all([effects, slices.of_hot_keys(openers)]))
         openers = union_all([openers, hot_openers])
-    return Folded(fold.run(union_all([slices.rows, openers])), keys)
+    return Folded(fold.run(slices.rows, openers), keys)
 
 
 def nulls_lowest(values: Iterable[Any]) -> list[tuple]:
@@ -166,11 +169,13 @@ class _SortedFold:
         self._columns, self._keys, self._order = list(columns), list(keys), list(order)
         self._groups = [*keys, SLICE]
 
-    def run(self, rows: DataFrame) -> DataFrame:
-        """Fold every key and slice, from the state in its opening row if it has one."""
-        if STATE not in rows.columns:
-            rows = rows.withColumn(STATE, F.lit(None).cast(self._schema[STATE].dataType))
-        arranged = rows.repartition(*self._groups).sortWithinPartitions(*self._groups, F.isnull(STATE), *self._order)
+    def run(self, rows: DataFrame, openers: DataFrame | None = None) -> DataFrame:
+        """Fold every key and slice, from its state in ``openers`` if it has one."""
+        blank = placeholder(self._schema[STATE].dataType)
+        if openers is not None:
+            openers = openers.withColumn(_IS_RECORD, F.lit(False))
+        rows = union_all([rows.withColumns({_IS_RECORD: F.lit(True), STATE: blank}), openers])
+        arranged = rows.repartition(*self._groups).sortWithinPartitions(*self._groups, _IS_RECORD, *self._order)
         return arranged.mapInArrow(self._fold, self._schema)
 
     def opening_states(self, effects: DataFrame) -> DataFrame:
@@ -183,17 +188,18 @@ class _SortedFold:
         process, make_state = self._function.process, self._function.state.factory
         current = state = previous = None
         for batch in batches:
-            values = batch.to_pydict(maps_as_pydicts="lossy")
-            groups, places, records = (
-                zip(*(values[name] for name in names)) for names in (self._groups, self._order, self._columns)
-            )
+            values = {name: python_values(batch[name]) for name in [*self._columns, SLICE, _IS_RECORD]}
+            openers = iter(python_values(batch[STATE].filter(pc.invert(batch[_IS_RECORD]))))
+            parts = (zip(*(values[name] for name in names)) for names in (self._groups, self._order, self._columns))
             causes, emitted, ends = [], [], []
-            for index, (group, place, record, opener) in enumerate(zip(groups, places, records, values[STATE])):
+            for index, (is_record, group, place, record) in enumerate(zip(values[_IS_RECORD], *parts)):
                 if group != current:
                     if current is not None:
                         ends.append((*current, _snapshot(state, self._state_names)))
-                    current, state, previous = group, make_state(**(opener or {})), None
-                if opener is None and place != previous:
+                    current, state, previous = group, make_state(), None
+                if not is_record:
+                    state = make_state(**next(openers))
+                elif place != previous:
                     previous = place
                     for row in process(state, make_record(record)) or ():
                         causes.append(index)

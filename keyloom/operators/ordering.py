@@ -34,16 +34,20 @@ def with_newest_before(
     )
 
 
-def first_arrivals(records: DataFrame) -> DataFrame:
-    """Keep the first copy of every message, with its ``message_id``.
+def message_id() -> Column:
+    """Return the ``message_id`` that a record shares with its resends.
 
-    Records are copies if their key bytes, value bytes and timestamp are equal, null equal to null.
+    Records are one message if their key bytes, value bytes and timestamp are equal, null equal to null.
     The id is a SHA-256 digest of the three, so remembering a message takes 32 bytes.
     """
     parts = ["sha2(record_key, 256)", "sha2(record_value, 256)", "CAST(unix_micros(record_ts) AS STRING)"]
     joined = ", ".join(f"coalesce({part}, '')" for part in parts)
-    message_id = F.expr(f"unhex(sha2(concat_ws('/', {joined}), 256)) AS message_id")
-    first = records.groupBy(message_id).agg(F.min_by(F.struct(*records.columns), "seq").alias("first"))
+    return F.expr(f"unhex(sha2(concat_ws('/', {joined}), 256)) AS message_id")
+
+
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """Keep the first record of every message, with its :func:`message_id`."""
+    first = records.groupBy(message_id()).agg(F.min_by(F.struct(*records.columns), "seq").alias("first"))
     return first.select("first.*", "message_id")
 
 

@@ -19,6 +19,7 @@ from keyloom.plans.frames import union_all
 from keyloom.plans.slices import SLICE, WHOLE, HotKeys, cut_hot_keys
 
 _OWN = "_own"
+_COPY = "_copy"
 
 
 @dataclass(frozen=True)
@@ -85,13 +86,16 @@ def with_running(
 
     arranged = union_all([slices.rows.withColumn(_OWN, F.lit(True)), earlier, openers]).repartition(*slices.groups)
     window = Window.partitionBy(*slices.groups).orderBy(_OWN, *(map(F.desc, order) if descending else order))
-    if distinct:
-        arranged = _first_copies(arranged, [_OWN, *order], window)
+    place = F.struct(_OWN, *order)
+    is_copy = place.eqNullSafe(F.lag(place).over(window)) if distinct else F.lit(False)
+    if distinct and any(running.kind == "sum" for running in columns.values()):
+        # Copies change only sums. For the other kinds they are dropped afterwards, which saves a pass.
+        arranged, is_copy = arranged.withColumn(_COPY, is_copy).where(f"NOT {_COPY}"), F.lit(False)
     results = {
-        name: running.combine(values[name]).over(_so_far(window, running.before))
-        for name, running in columns.items()
+        name: running.combine(values[name]).over(_so_far(window, running.before)) for name, running in columns.items()
     }
-    return arranged.withColumns(results).where(_OWN).drop(_OWN, SLICE, *carried)
+    marked = arranged.withColumns({**results, _COPY: is_copy})
+    return marked.where(f"{_OWN} AND NOT {_COPY}").drop(_OWN, _COPY, SLICE, *carried)
 
 
 def _carried(name: str) -> str:
@@ -118,9 +122,3 @@ def _slice_openers(
         totals.append(total.alias(_carried(name)))
         openers[_carried(name)] = running.combine(value).over(slices_before)
     return history.groupBy(*keys, SLICE).agg(*totals).withColumns(openers)
-
-
-def _first_copies(rows: DataFrame, identity: Sequence[str], window: WindowSpec) -> DataFrame:
-    """Drop rows that repeat the row before them. Copies are neighbours here, so this needs no shuffle."""
-    place = F.struct(*identity)
-    return rows.withColumn("_copy", place.eqNullSafe(F.lag(place).over(window))).where("NOT _copy").drop("_copy")

@@ -81,9 +81,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     most, least_rows = _slice_limit(spark), slice_rows(spark)
     fraction = min(1.0, _SAMPLES_PER_SLICE / least_rows)
     sample = rows.selectExpr(f"{_key_hash(keys)} AS hash").sample(fraction=fraction, seed=1)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(least_rows * fraction, counts.pop(None, 0) / most)
-    return HotKeys(tuple(value for value, count in counts.items() if count > threshold))
+    counts = sample.groupBy("hash").count()
+    # At most ``most`` keys can each hold more than that share of the sample, which bounds what is collected.
+    threshold = counts.selectExpr(f"greatest(sum(count) / {most}, {least_rows * fraction}D)").scalar()
+    return HotKeys(tuple(row.hash for row in counts.where(F.col("count") > threshold).collect()))
+
+
+def hot_keys_among(spark: SparkSession, n_rows: int) -> HotKeys | None:
+    """Return no hot keys if there are too few rows to have any, and else ``None``, for "look for them"."""
+    return HotKeys() if n_rows <= slice_rows(spark) else None
 
 
 def cut_hot_keys(

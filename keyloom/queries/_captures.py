@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -64,9 +64,9 @@ class Captures:
         """Read a topic and decode it on as many cores as its size is worth."""
         return decode(self.topic(name).spread(self.records(name)), *arguments, **options)
 
-    def pooled_records(self) -> DataFrame:
-        """Read the raw records of all the jobs' inputs, labelled with their ``source_table``."""
-        return pooled({name: self.records(name) for name in JOB_INPUTS})
+    def pooled_records(self, names: Sequence[str] = JOB_INPUTS) -> DataFrame:
+        """Read the raw records of several topics, labelled with their ``source_table``."""
+        return pooled({name: self.records(name) for name in names})
 
     def hot_keys(self, *names: str) -> HotKeys:
         """Find the hot keys of some topics taken together."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from keyloom.functions.json import RecordType, bind_json
 from keyloom.functions.numbers import checked_product
 from keyloom.jobs import products as product_jobs
 from keyloom.jobs import text_joins
+from keyloom.jobs.replay import replay_in_steps
 from keyloom.operators import joins, products
 from keyloom.operators.ordering import with_replay_rank
 from keyloom.operators.records import from_records
@@ -138,6 +141,15 @@ def latest_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.selectExpr("side", "seq", OUT_KEY, OUT_VALUE)
 
 
+def stepwise_product_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both factor topics through the product job in three steps, restarting it for each."""
+    scratch = Scratch(spark)
+    output = scratch.topic("products")
+    job = partial(product_jobs.start_latest_product_job, spark, output=output, settings=scratch.settings())
+    replay_in_steps(spark, list(Captures(spark, data_dir).topics(*FACTORS).values()), job, scratch.path("steps"), 3)
+    return output.read_output(spark).selectExpr("side", "seq", OUT_KEY, OUT_VALUE)
+
+
 def product_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a product table from the upsert topic, and merge the current products into it."""
     topics = Captures(spark, data_dir).topics(*FACTORS, UPSERTS).values()

@@ -152,6 +152,8 @@ LATEST_PRODUCT_JOB = f"""
 WITH {_CHANGES} SELECT side, seq, key_text AS out_key, to_json(struct_pack(product))::VARCHAR AS out_value FROM changes
 """
 
+STEPWISE_PRODUCT_REPLAY = LATEST_PRODUCT_JOB
+
 PRODUCT_MERGE_JOB = f"""
 WITH {FACTORS}, {UPSERTS}
 SELECT key_text, CASE WHEN a_seq IS NULL THEN upserted.product ELSE products.product END AS product,

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyloom.analytics import kinship, neighbourhoods, overlaps
 from keyloom.jobs.families import components_table, start_kinship_job
+from keyloom.plans.salting import with_group_values
 from keyloom.queries._captures import FAMILIES, Captures, Scratch
 
 
@@ -40,9 +40,8 @@ def kinship_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kinship_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshots into groups of people who were ever connected through a family."""
     table = Scratch(spark).run_to_table(start_kinship_job, Captures(spark, data_dir).topic(FAMILIES))
-    members = components_table(table).read(spark)
-    sizes = members.groupBy("component_id").agg(F.count("*").alias("n_members"))
-    return members.join(sizes, "component_id").select("member_id", *sizes.columns)
+    members = with_group_values(components_table(table).read(spark), "component_id", "count(*) AS n_members")
+    return members.select("member_id", "component_id", "n_members")
 
 
 def family_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

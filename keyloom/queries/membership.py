@@ -103,11 +103,23 @@ def membership_handover_job(spark: SparkSession, data_dir: str, handover: dateti
 
 def stale_membership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the memberships that late snapshots have left behind, and write tombstones that repair them."""
-    stale = checkpointed(membership_audits.stale_memberships(_arrival_steps(spark, data_dir)))
+    data = Captures(spark, data_dir)
+    hot_keys = data.hot_keys(FAMILIES)
+    steps = membership.transitions(data.snapshots(), hot_keys=hot_keys)
+    stale = checkpointed(membership_audits.stale_memberships(steps, hot_keys=hot_keys))
     Scratch(spark).topic("membership-repairs").append(membership_audits.repair_tombstones(stale))
     return stale
 
 
+def membership_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the membership state, remove its stale memberships, and publish the corrected views."""
+    data, scratch = Captures(spark, data_dir), Scratch(spark)
+    archive, state, output = data.topic(FAMILIES), scratch.path("state"), scratch.topic("member-views")
+    membership_jobs.backfill_state(spark, archive, state, membership_jobs.end_of(spark, archive))
+    membership_jobs.run_repair_job(spark, data.current_sets(), state, output)
+    return membership_jobs.decode_views(output.read_output(spark)).selectExpr("member_id", *_VIEW)
+
+
 def membership_fanout_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hundred families that cause the most downstream traffic."""
     return membership_audits.top_fanout(_arrival_steps(spark, data_dir), limit=100)

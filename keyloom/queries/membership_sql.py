@@ -104,6 +104,10 @@ FROM winners w JOIN current_sets c USING (family_id)
 WHERE w.members IS NOT NULL AND NOT list_contains(c.members, member_id)
 """
 
+MEMBERSHIP_REPAIR_JOB = f"""
+SELECT member_id, n_families, family_states FROM ({MEMBER_GROUPS_EVENT_TIME}) EXCEPT ({MEMBERSHIP_BACKFILL_JOB})
+"""
+
 MEMBERSHIP_FANOUT_TOP = f"""
 WITH {_DELTAS}, published AS (
     SELECT family_id, count(*) AS n_snapshots, count(*) FILTER (members = previous) AS n_unchanged

@@ -73,8 +73,8 @@ def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the JSON records that the jobs cannot use, and count all outcomes per day."""
     data = Captures(spark, data_dir)
     topics = {name: data.decoded(name, decode) for name, decode in _JSON_DECODERS.items()}
-    topic_health.store_dead_letters(topics, Scratch(spark).path("dead_letters"))
-    return topic_health.daily_outcomes(topics)
+    letters = topic_health.store_dead_letters(topics, Scratch(spark).path("dead_letters"))
+    return topic_health.daily_outcomes(data.pooled_records(list(topics)), letters)
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,21 @@ def split_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.split_keys(Captures(spark, data_dir).pooled_records())
 
 
+def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which partitions carry more than their share, and whether one key is the cause."""
+    return topic_health.partition_loads(Captures(spark, data_dir).pooled_records())
+
+
+def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per topic and day how much traffic is producers sending a message again."""
+    return topic_health.resend_rates(Captures(spark, data_dir).pooled_records())
+
+
+def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields and kinds of value that occur in each JSON topic, and when they first did."""
+    return topic_health.field_usage(Captures(spark, data_dir).pooled_records(list(_JSON_DECODERS)))
+
+
 def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what tolerating no disorder, a minute, an hour, a day or a week would drop from each topic."""
     delays = [0, 60, 3600, 86_400, 604_800]

@@ -50,6 +50,41 @@ SELECT source_table, key_text, count(DISTINCT partition_id) AS n_partitions, cou
 FROM steps GROUP BY ALL HAVING n_partitions > 1
 """
 
+PARTITION_LOAD_REPORT = f"""
+WITH {POOLED}, counted AS (
+    SELECT *, count(key_text) OVER (PARTITION BY source_table, topic, partition_id, key_text) AS n_of_key,
+           count(*) OVER whole AS n_of_topic, count(DISTINCT partition_id) OVER whole AS n_partitions
+    FROM (SELECT DISTINCT * FROM pooled) WINDOW whole AS (PARTITION BY source_table, topic)
+)
+SELECT source_table, topic, partition_id, count(*) AS n_records, count(DISTINCT key_text) AS n_keys,
+       first(key_text ORDER BY n_of_key DESC, key_text) AS top_key, max(n_of_key) / n_records AS top_key_share,
+       n_records * max(n_partitions) / max(n_of_topic) AS load_ratio
+FROM counted GROUP BY 1, 2, 3
+"""
+
+RESEND_REPORT = f"""
+WITH {POOLED}, attempts AS (
+    SELECT *, row_number() OVER (PARTITION BY source_table, record_key, record_value, record_ts ORDER BY seq) AS attempt
+    FROM (SELECT DISTINCT * FROM pooled)
+)
+SELECT source_table, record_ts::DATE AS event_date, count(*) FILTER (attempt = 1) AS n_messages,
+       count(*) FILTER (attempt = 2) AS n_resent, count(*) FILTER (attempt > 1) AS n_resends,
+       coalesce(sum(octet_length(record_value)) FILTER (attempt > 1), 0)::BIGINT AS resent_bytes
+FROM attempts GROUP BY ALL
+"""
+
+TOPIC_FIELD_DRIFT = f"""
+WITH {POOLED}
+SELECT source_table, field.key AS field_name,
+       CASE WHEN field.type = 'VARCHAR' THEN 'string'
+            WHEN field.type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN lower(field.type)
+            WHEN field.type = 'DOUBLE' OR TRY_CAST(field.value AS BIGINT) IS NULL THEN 'number'
+            ELSE 'integer' END AS json_kind,
+       count(DISTINCT seq) AS n_records, min(seq) AS first_seq, min(record_ts) AS first_ts, max(record_ts) AS last_ts
+FROM (FROM pooled WHERE source_table NOT IN ('left_text_log', 'right_text_log')), json_each(object) AS field
+GROUP BY 1, 2, 3
+"""
+
 WATERMARK_LOSS_REPORT = f"""
 WITH {POOLED}, timed AS (
     SELECT source_table, epoch_us(max(record_ts) OVER so_far) - epoch_us(record_ts) AS lateness

@@ -16,7 +16,8 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 def get_session(app_name: str = "keyloom") -> SparkSession:
     """Return the running session, or start one with the cluster's own configuration."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

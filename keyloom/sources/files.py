@@ -6,6 +6,7 @@ Like Spark's own streaming checkpoints, they rely on a rename being atomic.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def extent_of(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Return the number of files at or under ``path``, and their total length in bytes."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """Yield the length in bytes of each file at or under ``path``, listing only as far as is asked for."""
     system, location = _open(spark, path)
-    if not system.exists(location):
-        return 0, 0
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    if system.exists(location):
+        listing = system.listFiles(location, True)
+        while listing.hasNext():
+            yield listing.next().getLen()
 
 
 def make_temporary(spark: SparkSession, folder: str) -> None:

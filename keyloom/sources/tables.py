@@ -74,7 +74,7 @@ class KeyedTable:
             wanted: Some or all of the key columns. Only rows that match one of its rows are returned.
             before: The label of a write. If it has happened, the table is read as it was before.
         """
-        versions = _since_last_full(list(takewhile(lambda each: each.label != before, self._versions(spark))))
+        versions = _since_last_full(_before(self._versions(spark), before))
         return _without_deleted(self._merge(spark, versions, wanted)) if versions else None
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
@@ -85,6 +85,15 @@ class KeyedTable:
         """Make ``rows`` the table's whole content. Return false, doing nothing, if the label is used."""
         return self._write(rows, "full", label)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """List the folders that neither a reader nor a replay of the last write needs.
+
+        A writer removes only what it wrote itself, so those of earlier runs are left to housekeeping.
+        """
+        versions = self._versions(spark)
+        needed = _since_last_full(_before(versions, versions[-1].label)) if versions else []
+        return [files.join(self.path, version.name) for version in versions if needed and version < needed[0]]
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> bool:
         spark = rows.sparkSession
         versions = self._versions(spark)
@@ -125,6 +134,10 @@ class KeyedTable:
         return rows.drop("_version")
 
 
+def _before(versions: list[_Version], label: str | None) -> list[_Version]:
+    return list(takewhile(lambda version: version.label != label, versions))
+
+
 def _since_last_full(versions: list[_Version]) -> list[_Version]:
     start = max((index for index, version in enumerate(versions) if version.kind == "full"), default=0)
     return versions[start:]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from itertools import islice
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,10 @@ class FolderTopic:
         A topic that Spark can split for every core is never shuffled for this.
         """
         cores = records.sparkSession.sparkContext.defaultParallelism
-        n_files, size = files.extent_of(records.sparkSession, self.path)
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return records.repartition(tasks) if 2 * n_files < tasks and size < cores * _ROW_GROUP_BYTES else records
+        sizes = list(islice(files.file_sizes(records.sparkSession, self.path), cores))
+        tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
+        is_lumpy = 2 * len(sizes) < tasks and sum(sizes) < cores * _ROW_GROUP_BYTES
+        return records.repartition(tasks) if is_lumpy else records
 
     def _own(self, records: DataFrame) -> DataFrame:
         return records if self.name is None else records.where(F.col("topic") == self.name)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.operators.ordering import with_replay_rank
 from keyloom.operators.records import REASON, Checked
 from keyloom.plans.frames import union_all
-from keyloom.plans.slices import HotKeys, slice_rows
+from keyloom.plans.slices import HotKeys, hot_keys_among
 from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import RECORD_COLUMNS, Topic
 from keyloom.streaming.repeats import DeliveredRows
@@ -62,6 +62,7 @@ class MicroBatch:
         self._kept: list[DataFrame] = []
 
     def __enter__(self) -> MicroBatch:
+        self._kept.append(self.rows.persist())
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
@@ -77,8 +78,9 @@ class MicroBatch:
         return self.rows.where(F.col("source") == source)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the end of the batch, for use in several writes."""
+        """Compute ``rows`` now and cache them until the end of the batch, for use in several writes."""
         self._kept.append(rows.persist())
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def recall(self, table: KeyedTable, wanted: DataFrame | None = None) -> DataFrame | None:
@@ -117,13 +119,12 @@ def start_job(
             one batch are left to the operators, which drop them without a shuffle of their own.
     """
     job_id, streams = open_streams(spark, {name: each.topic for name, each in inputs.items()}, settings)
-    decoded = union_all(_decoded(name, streams[name], each, settings.strict) for name, each in inputs.items())
+    decoded = union_all(_decoded(name, streams[name], each, settings) for name, each in inputs.items())
     captured = all(each.topic.records_arrival for each in inputs.values())
     delivered = DeliveredRows(settings.state_path("delivered")) if drop_repeats and captured else None
 
     def run_batch(records: DataFrame, batch_id: int) -> None:
         with MicroBatch(records, batch_label(job_id, batch_id)) as batch:
-            batch.keep(records)
             if not captured:
                 batch.rows = batch.keep(_numbered(records, list(inputs), batch_id))
             _admit(batch, settings, delivered)
@@ -132,13 +133,14 @@ def start_job(
     return start_query(spark, decoded.writeStream.foreachBatch(run_batch), settings)
 
 
-def _decoded(name: str, records: DataFrame, source: Input, strict: bool) -> DataFrame:
+def _decoded(name: str, records: DataFrame, source: Input, settings: JobSettings) -> DataFrame:
     """Decode one input. Only rejects keep their raw bytes, which halves what a batch has to cache."""
     if source.decode is None:
         return records.withColumns({"source": F.lit(name), REASON: F.expr("CAST(NULL AS STRING)")})
-    checked = source.decode(source.topic.spread(records))
+    # What a topic holds now says nothing about the later batches of a job that keeps running.
+    checked = source.decode(source.topic.spread(records) if settings.interval is None else records)
     raw = {part: F.expr(f"IF({REASON} IS NULL, NULL, {part})") for part in ("record_key", "record_value")}
-    return (checked.strict() if strict else checked).rows.withColumns({"source": F.lit(name), **raw})
+    return (checked.strict() if settings.strict else checked).rows.withColumns({"source": F.lit(name), **raw})
 
 
 def _numbered(records: DataFrame, sources: list[str], batch_id: int) -> DataFrame:
@@ -160,5 +162,4 @@ def _admit(batch: MicroBatch, settings: JobSettings, delivered: DeliveredRows |
     if delivered is not None and size:
         batch.rows = delivered.without_repeats(usable, batch.label, first, last)
         batch.write(lambda: delivered.record(usable, batch.label, first, last))
-    if size <= slice_rows(batch.spark):
-        batch.hot_keys = HotKeys()
+    batch.hot_keys = hot_keys_among(batch.spark, size)

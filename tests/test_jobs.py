@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from keyloom.analytics import topic_health
 from keyloom.jobs import delivery, families, membership, products, sums, text_joins
+from keyloom.jobs.replay import replay_in_steps
 from keyloom.jobs.sql import TopicCatalog
 from keyloom.operators.products import decode_operands
 from keyloom.sources.offsets import EARLIEST, LATEST, OFFSETS_SCHEMA, Start
@@ -172,6 +173,34 @@ def test_the_handover_continues_from_the_backfill_without_republishing(spark, ar
     assert sorted(rows_of(views)) == [("A", 3, [["A"], ["A"]]), ("A", 4, [["A"], ["A"]]), ("B", 4, [])]
 
 
+def test_a_repair_is_published_once_and_lasts(spark, arrive, output, table, settings, tmp_path):
+    inputs = arrive([snapshot(1, "f", "AB", 200), snapshot(2, "f", "AC", 100), snapshot(3, "f", "A", 300)])
+    membership.start_membership_job(spark, *inputs, output, settings).awaitTermination()
+    families.start_family_table_job(spark, *inputs, table, JobSettings(tmp_path / "other")).awaitTermination()
+    for _ in range(2):
+        membership.run_repair_job(spark, families.family_table(table).read(spark), settings.state_folder, output)
+    membership.start_membership_job(spark, *arrive([snapshot(9, "g", "B")]), output, settings).awaitTermination()
+    views = membership.decode_views(output.read_output(spark)).where("member_id = 'B'").orderBy("seq")
+    assert [row.family_states for row in views.collect()] == [[["A", "B"]], [["A", "B"]], [], [["B"]]]
+
+
+def test_an_interrupted_replay_goes_on_where_it_stopped(spark, arrive, output, settings, tmp_path):
+    captures = arrive([record(seq, "k", {"a": seq, "b": 0}) for seq in (3, 0, 2, 1)])
+    starts = []
+
+    def start_job(topic):
+        starts.append(topic.read(spark).count())
+        if len(starts) == 2:
+            raise OSError("interrupted")
+        return sums.start_computed_column_job(spark, topic, output, settings)
+
+    with pytest.raises(OSError, match="interrupted"):
+        replay_in_steps(spark, captures, start_job, tmp_path / "steps", 2)
+    replay_in_steps(spark, captures, start_job, tmp_path / "steps", 2)
+    assert starts == [2, 4, 4]
+    assert sorted(row.seq for row in output.read_output(spark).collect()) == [0, 1, 2, 3]
+
+
 def test_a_second_backfill_replaces_the_first(spark, arrive, table, tmp_path):
     inputs = arrive([snapshot(1, "f", "AB", 1), record(2, "f", "{"), snapshot(3, "f", "B", 2)])
     for _ in range(2):

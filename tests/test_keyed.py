@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from keyloom.functions.arrow import python_values
 from keyloom.jobs.keyed import COLLECT_BACKLOG, ROSTER_CHANGES, RUNNING_TOTALS
 from keyloom.operators import joins
 from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed, fold_keyed
@@ -57,6 +59,14 @@ def test_two_handlers_share_their_state(evaluate):
     assert evaluate(collected, records) == [(2, "x", 2, "two"), (3, "y", 0, None)]
 
 
+def test_nested_arrow_values_become_the_same_python_values():
+    values = [{"n": LARGEST, "sets": [["a", None], None, []]}, None, {"n": None, "sets": None}, {"n": 1, "sets": [["b"]]}]
+    column = pa.array(values)
+    assert python_values(column) == values
+    assert python_values(column.slice(2)) == values[2:]
+    assert python_values(column.filter([False] * 4)) == []
+
+
 def test_a_function_without_merge_sees_a_hot_key_in_order_and_resumes(spark, tiny_slices):
     @dataclass
     class Checksum:

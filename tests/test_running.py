@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.plans.pairs import tiled_join
 from keyloom.plans.running import Running, with_running
+from keyloom.plans.salting import lookup_join, tiled_join, with_group_values
 from keyloom.plans.slices import SLICE, SLICE_ROWS, cut_hot_keys, find_hot_keys
 from keyloom.session import settings
 from tests.support import assert_same_rows, at, rows_of
@@ -95,6 +95,21 @@ def test_a_hot_key_cannot_be_cut_along_text(spark, tiny_slices):
         cut_hot_keys(spark.range(50).selectExpr("1 AS key", "STRING(id) AS name"), ["key"], ["name"])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_join_equals_a_plain_one(spark, tiny_slices, how):
+    rows = spark.range(120).selectExpr("IF(id < 90, nullif(id % 3, 2), id) AS key", "id")
+    lookup = spark.range(0, 120, 2).selectExpr("id AS key", "explode(array('x', 'y')) AS tag")
+    assert_same_rows(lookup_join(rows, lookup, "key", how).collect(), rows.join(lookup, "key", how).collect())
+
+
+def test_group_values_of_a_hot_key_reach_it_in_several_tasks(spark, tiny_slices):
+    rows = spark.range(300).selectExpr("IF(id < 100, 0, id) AS key", "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        found = rows_of(with_group_values(rows, "key", "count(*) AS n").select("id", "n", F.spark_partition_id()))
+    assert_same_rows([row[:2] for row in found], [(number, 100 if number < 100 else 1) for number in range(300)])
+    assert len({task for _, n, task in found if n > 1}) > 1
+
+
 def test_a_tiled_join_makes_each_match_once_and_spreads_a_frequent_key(spark, tiny_slices):
     rows = spark.range(64).selectExpr("IF(id < 60, 0, id) AS key", "IF(id < 60, 60, 1) AS n", "id")
     matches = tiled_join(rows, rows.withColumnRenamed("id", "other"), "key", "n")

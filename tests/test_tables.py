@@ -63,7 +63,7 @@ def test_compaction_keeps_ranked_deletes_and_removes_only_this_runs_folders(spar
     assert rows_of(table.read(spark)) == [("kept", 6)]
     folders = [path.name for path in tmp_path.iterdir()]
     assert len(folders) <= 6
-    assert "0000000000.changes.earlier-run" in folders
+    assert table.superseded(spark) == [str(tmp_path / "0000000000.changes.earlier-run")]
 
 
 @pytest.mark.parametrize("keys", ["array('a', 'a')", "array('a', NULL)"])
