@@ -71,4 +71,5 @@ def train(examples: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add each example's ``probability`` of departure."""
-    return model.transform(examples).select(*examples.columns, vector_to_array(F.col("outcomes"))[1].alias("probability"))
+    probability = vector_to_array(F.col("outcomes"))[1]
+    return model.transform(examples).select(*examples.columns, probability.alias("probability"))

@@ -34,8 +34,8 @@ def stale_memberships(steps: DataFrame, *, hot_keys: HotKeys | None = None) -> D
     winning set from any other snapshot is stale, and the sets themselves need not be compared.
     """
     steps = checkpointed(steps)
-    sent = membership.membership_deltas(steps)
-    winners = membership.winning_entries(sent.selectExpr(*ENTRY_KEY, "seq", "record_ts", "members IS NOT NULL AS shown"))
+    sent = membership.membership_deltas(steps).withColumn("shown", F.isnotnull("members")).drop("members")
+    winners = membership.winning_entries(sent)
     shown = winners.where("shown").selectExpr(*ENTRY_KEY, "seq AS stale_seq", "record_ts AS stale_ts")
     newest = latest_per_key(steps.select("family_id", "seq", "record_ts"), ["family_id"])
     compared = lookup_join(shown, newest.toDF("family_id", "current_seq", "current_ts"), "family_id", hot_keys=hot_keys)
@@ -77,5 +77,7 @@ def state_growth(snapshots: DataFrame) -> DataFrame:
         F.expr("count_if(member_id IS NOT NULL AND family_id IS NOT NULL) AS new_entries"),
     )
     # There is one row per calendar day, so these windows are small whatever the volume.
-    totals = [f"sum(new_{kind}) OVER (ORDER BY event_date) AS total_{kind}" for kind in ("families", "members", "entries")]
+    totals = [
+        f"sum(new_{kind}) OVER (ORDER BY event_date) AS total_{kind}" for kind in ("families", "members", "entries")
+    ]
     return days.selectExpr("event_date", *totals, "new_entries")

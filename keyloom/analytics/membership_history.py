@@ -43,12 +43,13 @@ def memberships_at(snapshots: DataFrame, instant: datetime) -> DataFrame:
         F.max(F.when(F.col("record_ts") <= F.lit(instant), F.col("snapshot"))).alias("past"),
         F.max("snapshot").alias("newest"),
     )
-    return families.selectExpr("*", "explode(past.members) AS member_id").selectExpr(
+    compared = families.selectExpr("*", "array_intersect(past.members, newest.members) AS stayed")
+    return compared.selectExpr("*", "posexplode(array_union(stayed, past.members)) AS (place, member_id)").selectExpr(
         *ENTRY_KEY,
         "past.seq",
         "past.record_ts",
         "CAST(size(past.members) AS BIGINT) AS family_size",
-        "array_contains(newest.members, member_id) AS still_member",
+        "place < size(stayed) AS still_member",
     )
 
 

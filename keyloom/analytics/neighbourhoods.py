@@ -1,9 +1,10 @@
 """Exact counts of each person's relatives by distance, without listing them person by person.
 
-Two reductions keep the work down. *Twins*, people in exactly the same families, have the same
-relatives, so they are searched as one weighted node. And no search goes on through a *hub*, a node
-with very many links: what lies behind the hubs is searched once for all who share a *route*, that is,
-who reach the same hubs at the same distances.
+The search runs on the graph of people and families, where a link between two people is two steps. Two
+reductions keep it small. *Twins*, people in exactly the same families, have the same relatives, so they
+are one weighted node. And no search goes on through a *hub*, a person with very many families or a very
+large family: what lies behind the hubs is searched once for all who share a *route*, that is, who
+reach the same hubs at the same distances.
 """
 
 from __future__ import annotations
@@ -18,75 +19,93 @@ from keyloom.plans.frames import checkpointed, union_all
 from keyloom.plans.salting import lookup_join, tiled_join
 from keyloom.plans.slices import slice_rows
 
+Links = tuple[DataFrame, DataFrame]
+"""The links out of people and out of families: ``node``, its ``degree``, and the ``target`` node's columns."""
 
-def relatives_by_distance(sets: DataFrame, max_steps: int = 3) -> DataFrame:
-    """Count each member's relatives at exactly 1 to ``max_steps`` links, as ``n_step1`` and so on.
+
+def relatives_by_distance(sets: DataFrame, max_distance: int = 3) -> DataFrame:
+    """Count each member's relatives at exactly 1 to ``max_distance`` links, as ``n_step1`` and so on.
 
     ``sets`` has the families' current ``family_id`` and ``members``.
     """
     families = sets.groupBy("members").agg(F.min("family_id").alias("family_id"))
-    memberships = checkpointed(families.selectExpr("family_id", "size(members) AS size", "explode(members) member_id"))
-    nodes = checkpointed(_nodes(memberships))
-    links = checkpointed(_links(memberships, nodes))
-
-    is_hub = f"fanout > {2 * math.isqrt(slice_rows(sets.sparkSession))}"
-    is_side_road = f"fanout > 0 AND NOT {is_hub}"
-    start = links.where(f"NOT {is_hub} OR node = target.node").selectExpr(
-        "node AS source", "target.*", "IF(node = target.node, 0, 1) AS steps"
-    )
-    near = _search(start, 2, max_steps, lambda edge: edge.where(is_side_road).join(links.where(is_side_road), "node"))
-    reached = near if nodes.where(is_hub).isEmpty() else _with_hub_routes(checkpointed(near), links, is_hub, max_steps)
+    memberships = checkpointed(families.selectExpr("family_id", "explode(members) AS member_id"))
+    people = checkpointed(_twins(memberships))
+    links = _links(memberships, people)
+
+    is_hub, last_step = f"degree > {math.isqrt(slice_rows(sets.sparkSession))}", 2 * max_distance
+
+    def around_hubs(frontier: DataFrame, onward: DataFrame) -> DataFrame:
+        return frontier.where(f"NOT {is_hub}").join(onward.where(f"NOT {is_hub}"), "node")
+
+    seeds = people.selectExpr("node AS source", "node", "weight", "degree", "0 AS steps")
+    reached, entered = _search(seeds, links, last_step, around_hubs)
+    if not union_all(links).where(is_hub).isEmpty():
+        reached = _with_hub_routes(checkpointed(reached.unionByName(entered)), links, is_hub, last_step)
 
     # A member's twins are at step 0 of its node, and one link away from the member.
     counts = reached.groupBy(F.col("source").alias("node")).agg(
-        F.expr("sum(IF(steps <= 1, weight, 0)) - 1 AS n_step1"),
-        *(F.expr(f"sum(IF(steps = {step}, weight, 0)) AS n_step{step}") for step in range(2, max_steps + 1)),
+        F.expr("sum(IF(steps <= 2, weight, 0)) - 1 AS n_step1"),
+        *(F.expr(f"sum(IF(steps = {2 * n}, weight, 0)) AS n_step{n}") for n in range(2, max_distance + 1)),
     )
-    return nodes.join(counts, "node").selectExpr("explode(twins) AS member_id", *counts.columns[1:])
+    return people.join(counts, "node").selectExpr("explode(twins) AS member_id", *counts.columns[1:])
 
 
-def _nodes(memberships: DataFrame) -> DataFrame:
-    """Number each group of ``twins``. Its ``fanout`` bounds its links, or is 0 if it leads to no other family."""
+def _twins(memberships: DataFrame) -> DataFrame:
+    """Number each group of ``twins`` as a ``node`` whose ``weight`` is their number."""
     # A 128-bit digest stands for a member's set of families, which may be too large to list.
-    people = memberships.groupBy("member_id").agg(
+    members = memberships.groupBy("member_id").agg(
         F.expr("bit_xor(xxhash64(1, family_id)) AS high"),
         F.expr("bit_xor(xxhash64(2, family_id)) AS low"),
-        F.expr("IF(count(*) > 1, sum(size), 0) AS fanout"),
+        F.expr("count(*) AS degree"),
+    )
+    groups = members.groupBy("high", "low", "degree").agg(F.collect_list("member_id").alias("twins"))
+    return groups.selectExpr("monotonically_increasing_id() AS node", "size(twins) AS weight", "degree", "twins")
+
+
+def _links(memberships: DataFrame, people: DataFrame) -> Links:
+    """Link the people's nodes with their families, which get negative numbers and no weight."""
+    delegates = people.selectExpr("twins[0] AS member_id", "struct(node, weight, degree) AS person")
+    rosters = lookup_join(memberships, delegates, "member_id").groupBy("family_id")
+    family = "struct(-1 - monotonically_increasing_id() AS node, 0 AS weight, BIGINT(size(people)) AS degree) AS family"
+    numbered = checkpointed(rosters.agg(F.collect_list("person").alias("people")).selectExpr(family, "people"))
+    ties = numbered.selectExpr("family", "explode(people) AS person")
+    return (
+        ties.selectExpr("person.node", "person.degree", "family AS target"),
+        ties.selectExpr("family.node", "family.degree", "person AS target"),
     )
-    groups = people.groupBy("high", "low", "fanout").agg(F.collect_list("member_id").alias("twins"))
-    return groups.selectExpr("monotonically_increasing_id() AS node", "fanout", "twins")
-
 
-def _links(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Link every node to each ``target`` in its families, itself included."""
-    delegates = nodes.selectExpr("twins[0] AS member_id", "struct(node, size(twins) AS weight, fanout) AS target")
-    families = lookup_join(memberships, delegates, "member_id").groupBy("family_id")
-    ends = families.agg(F.collect_list("target").alias("targets")).selectExpr("inline(targets)", "targets")
-    pairs = ends.selectExpr("node AS origin", "fanout AS origin_fanout", "inline(targets)").distinct()
-    return pairs.selectExpr("origin AS node", "origin_fanout AS fanout", "struct(node, weight, fanout) AS target")
 
+def _search(
+    seeds: DataFrame, links: Links, last_step: int, follow: Callable[[DataFrame, DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """Return the people and the families that each ``source`` reaches from its seeds, with their least ``steps``.
 
-def _search(reached: DataFrame, first_step: int, last_step: int, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Extend the nodes that each ``source`` has reached, keeping their least ``steps``."""
-    for step in range(first_step, last_step + 1):
-        frontier = reached.where(f"steps = {step - 1} AND fanout > 0").select("source", "node", "fanout")
-        found = reached.unionByName(follow(frontier).selectExpr("source", "target.*", f"{step} AS steps"))
-        reached = found.groupBy("source", "node", "weight", "fanout").agg(F.expr("min(steps) AS steps"))
+    People are reached in even steps and families in odd ones, so each step merges with one half only.
+    """
+    reached = [seeds.where("node >= 0"), seeds.where("node < 0")]
+    for step in range(1, last_step + 1):
+        here, there = (step - 1) % 2, step % 2
+        frontier = reached[here].where(f"steps = {step - 1} AND (degree > 1 OR steps = 0)")
+        found = follow(frontier.select("source", "node", "degree"), links[here])
+        merged = reached[there].unionByName(found.selectExpr("source", "target.*", f"{step} AS steps"))
+        nearest = merged.groupBy("source", "node", "weight", "degree").agg(F.expr("min(steps) AS steps"))
+        reached[there] = checkpointed(nearest) if 1 < step < last_step - 1 else nearest
     return reached
 
 
-def _with_hub_routes(near: DataFrame, links: DataFrame, is_hub: str, max_steps: int) -> DataFrame:
+def _with_hub_routes(near: DataFrame, links: Links, is_hub: str, last_step: int) -> DataFrame:
     """Add the weight behind each source's hubs, less that of the nodes which are counted both ways."""
-    hubs = "sort_array(collect_list(struct(node, weight, fanout, steps)))"
-    entries = near.where(f"{is_hub} AND steps < {max_steps}").groupBy("source")
+    hubs = "sort_array(collect_list(struct(node, weight, degree, steps)))"
+    entries = near.where(f"{is_hub} AND steps < {last_step}").groupBy("source")
     routes = checkpointed(entries.agg(F.expr(f"{hubs} AS hubs"), F.expr(f"sha1(to_json({hubs})) AS route")))
     seeds = routes.dropDuplicates(["route"]).selectExpr("route AS source", "inline(hubs)")
-    far = _search(seeds, 1, max_steps, lambda edge: tiled_join(edge, links.where("fanout > 0"), "node", "fanout"))
+    far, _ = _search(seeds, links, last_step, lambda frontier, onward: tiled_join(frontier, onward, "node", "degree"))
     far = checkpointed(far.withColumnRenamed("source", "route"))
 
     routes = routes.select("source", "route")
     behind = lookup_join(routes, far.groupBy("route", "steps").agg(F.expr("sum(weight) AS weight")), "route")
-    stops = near.join(routes, "source").withColumn("stop", F.struct("route", "node"))
+    stops = near.where("weight > 0").join(routes, "source").withColumn("stop", F.struct("route", "node"))
     twice = lookup_join(stops, far.selectExpr("struct(route, node) AS stop", "steps AS far_steps"), "stop")
     surplus = twice.selectExpr("source", "greatest(steps, far_steps) AS steps", "-weight AS weight")
     return union_all(part.select("source", "steps", "weight") for part in (near, behind, surplus))

@@ -19,7 +19,7 @@ def member_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each person's relatives at one, two and three steps."""
-    return neighbourhoods.relatives_by_distance(Captures(spark, data_dir).current_sets(), max_steps=3)
+    return neighbourhoods.relatives_by_distance(Captures(spark, data_dir).current_sets(), max_distance=3)
 
 
 def kinship_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyloom import session
 from keyloom.operators.ordering import with_replay_rank
 from keyloom.operators.records import REASON, Checked
 from keyloom.plans.frames import union_all
@@ -130,7 +131,9 @@ def start_job(
             _admit(batch, settings, delivered)
             process(batch)
 
-    return start_query(spark, decoded.writeStream.foreachBatch(run_batch), settings)
+    # Without this setting, a small batch would be cached and written in as many pieces as a large one.
+    with session.settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        return start_query(spark, decoded.writeStream.foreachBatch(run_batch), settings)
 
 
 def _decoded(name: str, records: DataFrame, source: Input, settings: JobSettings) -> DataFrame:

@@ -25,7 +25,8 @@ def assert_counts_are_close(result, sql, folder, n_key_columns):
 
 
 def test_distinct_keys(spark, folder):
-    assert_counts_are_close(operations.approx_distinct_keys(spark, folder), operations_sql.TRUE_DISTINCT_KEYS, folder, 2)
+    result = operations.approx_distinct_keys(spark, folder)
+    assert_counts_are_close(result, operations_sql.TRUE_DISTINCT_KEYS, folder, 2)
 
 
 def test_active_members(spark, folder):

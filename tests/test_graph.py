@@ -22,7 +22,8 @@ def sets_of(spark, families):
 def random_families(seed):
     rng = random.Random(seed)
     people = [f"p{number}" for number in range(70)]
-    return [{*rng.sample(people, rng.randrange(1, 4)), *rng.choice([[], [], ["hub"], ["other hub"]])} for _ in range(50)]
+    hubs = [[], [], ["hub"], ["other hub"]]
+    return [{*rng.sample(people, rng.choice([1, 1, 2, 2, 3, 5])), *rng.choice(hubs)} for _ in range(50)]
 
 
 def test_long_chains_are_contracted_by_joins(spark):
@@ -49,7 +50,7 @@ def test_relatives_by_distance_match_a_search_from_everyone(spark, any_slices):
         for _ in range(4):
             balls.append(set().union(*(family for family in families if family & balls[-1])))
         expected.append((person, *(len(outer - inner) for inner, outer in zip(balls, balls[1:]))))
-    assert_same_rows(neighbourhoods.relatives_by_distance(sets_of(spark, families), max_steps=4).collect(), expected)
+    assert_same_rows(neighbourhoods.relatives_by_distance(sets_of(spark, families), 4).collect(), expected)
 
 
 def test_relatives_of_a_person_in_very_many_families_are_not_paired_up(spark):
@@ -60,6 +61,13 @@ def test_relatives_of_a_person_in_very_many_families_are_not_paired_up(spark):
     assert overlaps.similar_rosters(sets).isEmpty()
 
 
+def test_members_of_a_very_large_family_are_not_paired_up(spark):
+    count = 20_000
+    families = [[f"p{number}" for number in range(count)], *([f"p{number}", f"q{number}"] for number in range(count))]
+    counts = neighbourhoods.relatives_by_distance(sets_of(spark, families)).groupBy("n_step1", "n_step2", "n_step3")
+    assert sorted(rows_of(counts.count())) == [(1, count - 1, count - 1, count), (count, count - 1, 0, count)]
+
+
 @pytest.mark.parametrize("threshold", [0.25, 0.5, 2 / 3])
 def test_similar_rosters_are_all_found(spark, threshold):
     families = random_families(seed=3)
@@ -76,13 +84,14 @@ def test_a_family_between_two_dense_groups_does_not_fuse_them(spark):
     groups = [[f"{name}{number}" for number in range(6)] for name in "abc"]
     families = [family for group in groups for family in itertools.combinations(group, 4)]
     circles = kinship.close_circles(sets_of(spark, [*families, ["a5", "b5"], ["b4", "c4"], ["alone"]]))
-    expected = [(person, group[0], 6) for group in groups for person in group]
-    assert_same_rows(circles.select("member_id", "circle_id", "circle_size").collect(), [*expected, ("alone", "alone", 1)])
+    expected = [(person, group[0], len(group)) for group in [*groups, ["alone"]] for person in group]
+    assert_same_rows(circles.select("member_id", "circle_id", "circle_size").collect(), expected)
 
 
 def test_circles_split_the_extended_families_and_hold_most_memberships(spark, data_root):
     folder = data_root / "sf0.01"
-    components = {member: (component, size) for member, component, size, _ in duckdb_result(KINSHIP_COMPONENTS, folder)[1]}
+    _, rows = duckdb_result(KINSHIP_COMPONENTS, folder)
+    components = {member: (component, size) for member, component, size, _ in rows}
     circles = kinship_queries.kinship_communities(spark, str(folder)).collect()
     assert sorted(row.member_id for row in circles) == sorted(components)
     assert all(components[row.member_id] == components[row.circle_id] for row in circles)

@@ -54,7 +54,9 @@ def test_computed_column_job_appends_sums_and_quarantines_the_rest(spark, arrive
     assert rows_of(quarantined) == [(b"{\xff", "not_object"), (None, "null_value")]
 
 
-@pytest.mark.parametrize(("value", "message"), [({"a": "x"}, "offset 1: bad_a"), ({"a": 2**62, "b": 2**62}, "overflow")])
+@pytest.mark.parametrize(
+    ("value", "message"), [({"a": "x"}, "offset 1: bad_a"), ({"a": 2**62, "b": 2**62}, f"{2**62} overflows")]
+)
 def test_a_strict_job_stops_without_output(spark, arrive, output, settings, tmp_path, value, message):
     inputs = arrive([record(0, "k", {"a": 1, "b": 1}), record(1, "k", value)])
     with pytest.raises(StreamingQueryException, match=message):

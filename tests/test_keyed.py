@@ -60,7 +60,8 @@ def test_two_handlers_share_their_state(evaluate):
 
 
 def test_nested_arrow_values_become_the_same_python_values():
-    values = [{"n": LARGEST, "sets": [["a", None], None, []]}, None, {"n": None, "sets": None}, {"n": 1, "sets": [["b"]]}]
+    values = [{"n": LARGEST, "sets": [["a", None], None, []]}, None, {"n": None, "sets": None}]
+    values.append({"n": 1, "sets": [["b"]]})
     column = pa.array(values)
     assert python_values(column) == values
     assert python_values(column.slice(2)) == values[2:]

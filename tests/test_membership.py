@@ -75,7 +75,8 @@ def test_repair_tombstones_remove_what_a_late_snapshot_left_behind(spark):
     tombstones = membership_audits.repair_tombstones(stale)
     schema = "family_id STRING, members ARRAY<STRING>"
     repairs = from_records(tombstones, schema, key="member_id", keep=["seq", "record_ts"])
-    views = membership.member_views(membership.winning_entries(membership.membership_deltas(steps).unionByName(repairs)))
+    entries = membership.winning_entries(membership.membership_deltas(steps).unionByName(repairs))
+    views = membership.member_views(entries)
     assert sorted(rows_of(views)) == [("A", [["A"]]), ("B", []), ("C", [])]
 
 

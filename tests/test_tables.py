@@ -48,8 +48,9 @@ def test_a_label_is_written_once_and_can_be_looked_behind(spark, tmp_path, chang
 def test_an_interrupted_write_changes_nothing(spark, tmp_path, changes):
     table = KeyedTable(tmp_path, ["key"])
     table.replace(changes(("a", 1, False)))
+    failing = spark.range(9).selectExpr("STRING(id) AS key", "IF(id < 8, 1, raise_error('interrupted')) AS number")
     with pytest.raises(PySparkException, match="interrupted"):
-        table.replace(spark.range(9).selectExpr("STRING(id) AS key", "IF(id < 8, 1, raise_error('interrupted')) number"))
+        table.replace(failing)
     assert rows_of(table.read(spark)) == [("a", 1)]
 
 
