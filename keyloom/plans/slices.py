@@ -9,6 +9,7 @@ Samples decide which keys are cut and where. They affect the balance of the work
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ _DEFAULT_SLICE_ROWS = 100_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 25
+_GLANCE_ROWS = 500
 _LAST_SLICE = 2**30
 
 
@@ -76,14 +78,20 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample ``rows`` for the keys that hold more than one slice's worth of them."""
+    """Sample ``rows`` for the keys that hold more than one slice's worth of them.
+
+    For a small input, a glance at the whole sample settles it without a shuffle.
+    """
     spark = rows.sparkSession
-    most, least_rows = _slice_limit(spark), slice_rows(spark)
-    fraction = min(1.0, _SAMPLES_PER_SLICE / least_rows)
-    sample = rows.selectExpr(f"{_key_hash(keys)} AS hash").sample(fraction=fraction, seed=1)
+    least = min(slice_rows(spark), _SAMPLES_PER_SLICE)
+    sample = rows.selectExpr(f"{_key_hash(keys)} AS hash").sample(fraction=least / slice_rows(spark), seed=1)
+    glance = sample.take(_GLANCE_ROWS)
+    if len(glance) < _GLANCE_ROWS and all(count <= least for count in Counter(glance).values()):
+        return HotKeys()
+
     counts = sample.groupBy("hash").count()
-    # At most ``most`` keys can each hold more than that share of the sample, which bounds what is collected.
-    threshold = counts.selectExpr(f"greatest(sum(count) / {most}, {least_rows * fraction}D)").scalar()
+    # Only so many keys can each hold more than this share of the sample, which bounds what is collected.
+    threshold = counts.selectExpr(f"greatest(sum(count) / {_slice_limit(spark)}, {least})").scalar()
     return HotKeys(tuple(row.hash for row in counts.where(F.col("count") > threshold).collect()))
 
 

@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from keyloom.plans.slices import SLICE_ROWS
 from keyloom.session import settings
 from keyloom.streaming.settings import JobSettings, start_query
 from tests.awkward_captures import write_awkward_captures
-from tests.support import deliver, frame, rows_of
+from tests.support import TINY_SLICES, deliver, frame, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +20,7 @@ def spark(tmp_path_factory):
     time.tzset()
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -47,8 +47,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Make a dozen rows count as too many for one task, so that small inputs take the paths of large ones."""
-    with settings(spark, {SLICE_ROWS: 12}):
+    with settings(spark, TINY_SLICES):
         yield
 
 

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,9 +11,32 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from keyloom.plans.slices import SLICE_ROWS
 from keyloom.sources.topics import FolderTopic
 from tests.awkward_captures import RECORDS
 
+# A dozen rows count as too many for one task, so that small inputs take the paths of large ones.
+TINY_SLICES = {SLICE_ROWS: 12}
+
+
+def run_ahead(request, check, options=None):
+    """Start ``check(spark, name)`` for the ``name`` of every selected test of a fixture, and yield the futures.
+
+    Small queries spend their time planning on one core, so several run at once, each in its own session.
+    """
+    spark = request.getfixturevalue("spark")
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name):
+        session = spark.newSession()
+        for option, value in (options or {}).items():
+            session.conf.set(option, value)
+        return check(session, name)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
 
 def at(millis):
     """Return the time that lies some milliseconds into 1970, or None for None."""

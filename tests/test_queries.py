@@ -1,24 +1,50 @@
 """Every query with a fixed result returns what its SQL states."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from keyloom.queries import all_queries, sql_of
-from keyloom.session import settings
-from tests.support import assert_matches_sql
+from tests.support import TINY_SLICES, assert_matches_sql, run_ahead
 
-EXACT = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
-)
+QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@EXACT
-def test_on_typical_captures(spark, data_root, query):
-    folder = data_root / "sf0.001"
-    assert_matches_sql(query(spark, str(folder)), sql_of(query), folder)
+def comparison_on(folder):
+    def compare(spark, name):
+        return assert_matches_sql(QUERIES[name](spark, str(folder)), sql_of(QUERIES[name]), folder)
 
+    return compare
 
-@EXACT
-def test_on_awkward_captures_with_hot_keys_cut_in_another_time_zone(spark, awkward_dir, tiny_slices, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        expected = assert_matches_sql(query(spark, str(awkward_dir)), sql_of(query), awkward_dir)
-    assert expected
+
+@pytest.fixture(scope="module")
+def typical(request, data_root):
+    yield from run_ahead(request, comparison_on(data_root / "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def awkward(request, awkward_dir):
+    options = {**TINY_SLICES, "spark.sql.session.timeZone": "America/New_York"}
+    yield from run_ahead(request, comparison_on(awkward_dir), options)
+
+
+@pytest.fixture(scope="module")
+def empty(request, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in awkward_dir.iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    yield from run_ahead(request, comparison_on(folder))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_typical_captures(typical, name):
+    typical[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_captures_with_hot_keys_cut_in_another_time_zone(awkward, name):
+    assert awkward[name].result(), "the captures should give every query some rows"
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_captures(empty, name):
+    empty[name].result()

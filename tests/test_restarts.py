@@ -1,13 +1,15 @@
 """Streaming jobs give the same result when their input comes in pieces, with stops and crashes between."""
 
 import random
+import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from keyloom.queries import _captures, all_queries, sql_of
 from tests.awkward_captures import TOPICS
-from tests.support import assert_matches_sql, assert_same_rows, deliver, forget_last_commit
+from tests.support import TINY_SLICES, assert_matches_sql, assert_same_rows, deliver, forget_last_commit, run_ahead
 
 IN_ARRIVAL_ORDER = [
     "event_time_watermark",
@@ -25,6 +27,8 @@ IN_ARRIVAL_ORDER = [
 ]
 IN_ANY_ORDER = [
     "append_sink",
+    "approx_distinct_keys",
+    "approx_hot_keys",
     "computed_column_job",
     "fan_in_union",
     "stream_family_edit_sessions",
@@ -55,42 +59,49 @@ def at_random(rows):
     return [rows[:40], rows[40:120], rows[120:]]
 
 
-@pytest.fixture
-def run_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def comparison_with(awkward_dir, tmp_path_factory):
     """Run a query after each piece in the same scratch folder, which restarts its job. One batch is replayed."""
-    data, scratch = tmp_path / "data", tmp_path / "scratch"
-    monkeypatch.setattr(_captures, "scratch_folder", lambda spark, purpose: str(scratch))
-    data.mkdir()
-    pq.write_table(pq.read_table(awkward_dir / "consumer_offsets.parquet"), data / "consumer_offsets.parquet")
+    scratch_of = {}
 
-    def run(query, cut):
+    def compare(cut, spark, name):
+        query, data = all_queries()[name], tmp_path_factory.mktemp(f"{name}-data")
+        scratch_of[spark] = tmp_path_factory.mktemp(f"{name}-pieces")
+        shutil.copy(awkward_dir / "consumer_offsets.parquet", data)
         pieces = {table: cut(pq.read_table(awkward_dir / f"{table}.parquet").to_pylist()) for table in TOPICS}
         for step in range(3):
             for table in TOPICS:
                 deliver(data / f"{table}.parquet", pieces[table][step])
             if step == 2:
-                forget_last_commit(scratch / "checkpoint")
+                forget_last_commit(scratch_of[spark] / "checkpoint")
             result = query(spark, str(data))
-        return result
 
-    return run
+        if sql_of(query):
+            assert_matches_sql(result, sql_of(query), awkward_dir)
+        else:
+            scratch_of[spark] = tmp_path_factory.mktemp(f"{name}-whole")
+            assert_same_rows(result.collect(), query(spark, str(awkward_dir)).collect())
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(_captures, "scratch_folder", lambda spark, purpose: str(scratch_of[spark]))
+        yield lambda cut: partial(compare, cut)
 
-@pytest.mark.parametrize("name", IN_ARRIVAL_ORDER)
-def test_pieces_in_arrival_order(run_in_pieces, awkward_dir, tiny_slices, name):
-    query = all_queries()[name]
-    assert_matches_sql(run_in_pieces(query, by_arrival), sql_of(query), awkward_dir)
 
+@pytest.fixture(scope="module")
+def ordered(request, comparison_with):
+    yield from run_ahead(request, comparison_with(by_arrival), TINY_SLICES)
 
-@pytest.mark.parametrize("name", IN_ANY_ORDER)
-def test_pieces_in_any_order(run_in_pieces, awkward_dir, name):
-    query = all_queries()[name]
-    assert_matches_sql(run_in_pieces(query, at_random), sql_of(query), awkward_dir)
 
+@pytest.fixture(scope="module")
+def shuffled(request, comparison_with):
+    yield from run_ahead(request, comparison_with(at_random), TINY_SLICES)
 
-@pytest.mark.parametrize("name", ["approx_distinct_keys", "approx_hot_keys"])
-def test_sketches_count_nothing_twice(spark, run_in_pieces, awkward_dir, monkeypatch, name):
-    query = all_queries()[name]
-    in_pieces = run_in_pieces(query, at_random).collect()
-    monkeypatch.undo()
-    assert_same_rows(in_pieces, query(spark, str(awkward_dir)).collect())
+
+@pytest.mark.parametrize("name", IN_ARRIVAL_ORDER)
+def test_pieces_in_arrival_order(ordered, name):
+    ordered[name].result()
+
+
+@pytest.mark.parametrize("name", IN_ANY_ORDER)
+def test_pieces_in_any_order(shuffled, name):
+    shuffled[name].result()
