@@ -105,4 +105,4 @@ def start_watermark_job(spark: SparkSession, topic: Topic, output: Topic, settin
         batch.publish(output, marked)
         batch.upsert(progress, latest_per_key(records.select(*ordering.PARTITION, *BY_EVENT_TIME), ordering.PARTITION))
 
-    return start_job(spark, {"records": Input(topic)}, process, settings, drop_repeats=True)
+    return start_job(spark, {"records": Input(topic)}, process, settings, in_order=True)

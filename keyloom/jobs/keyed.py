@@ -46,7 +46,7 @@ def start_keyed_job(
         batch.publish(output, to_records(folded.output, key, emitted, keep=order))
         batch.upsert(states, folded.state)
 
-    return start_job(spark, inputs, process, settings, drop_repeats=True)
+    return start_job(spark, inputs, process, settings, in_order=True)
 
 
 @dataclass

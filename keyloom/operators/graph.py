@@ -18,6 +18,9 @@ from keyloom.plans.slices import HotKeys, find_hot_keys, slice_rows
 from keyloom.session import task_count
 
 _CHAIN_SCHEMA = "member_id STRING, anchor_id STRING, hops BIGINT, via_member STRING"
+# A task searches this many slices' worth of memberships sooner than joins take a few hops.
+_SLICES_PER_SEARCH = 10
+_HOPS_PER_CLEARING = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,14 +74,14 @@ def shortest_chains(memberships: DataFrame) -> DataFrame:
     """Give each member its ``hops`` from its anchor, and the least linked member one hop nearer.
 
     ``memberships`` has ``member_id``, ``family_id``, the component's ``anchor_id`` and its number of
-    memberships, ``weight``. Components that fit one slice are packed into tasks and searched there.
-    Larger ones are searched by joins, one hop at a time.
+    memberships, ``weight``. Components of bounded weight are packed into tasks and searched there,
+    however long their chains. Larger ones are searched by joins, one hop at a time.
     """
     spark = memberships.sparkSession
-    limit = slice_rows(spark)
+    limit = _SLICES_PER_SEARCH * slice_rows(spark)
     memberships = checkpointed(memberships)
     total, heaviest = memberships.agg(F.count("*"), F.max("weight")).first()
-    pack = F.pmod(F.xxhash64("anchor_id"), F.lit(max(task_count(spark), total // limit)))
+    pack = F.pmod(F.xxhash64("anchor_id"), F.lit(max(task_count(spark), total // slice_rows(spark))))
     small = memberships.where(f"weight <= {limit}").withColumn("pack", pack)
     chains = small.groupBy("pack").applyInArrow(_search_pack, _CHAIN_SCHEMA)
     if total == 0 or heaviest <= limit:
@@ -135,12 +138,19 @@ def _search_by_joins(memberships: DataFrame) -> DataFrame:
     anchors = memberships.where("member_id = anchor_id").select("member_id", "anchor_id").distinct()
     levels = [checkpointed(anchors.selectExpr("*", "0L AS hops", "CAST(NULL AS STRING) AS via_member"))]
     hubs = find_hot_keys(memberships, ["member_id"])
+    hops = 0
     while not levels[-1].isEmpty():
+        hops += 1
         entered = lookup_join(memberships, levels[-1].select("member_id"), "member_id", "semi", hot_keys=hubs)
         doors = entered.groupBy("family_id").agg(F.min("member_id").alias("via_member"))
         linked = memberships.join(doors, "family_id").groupBy("member_id", "anchor_id")
         # A neighbour of this level that has been seen at all is in this level or the one before.
         seen = union_all(level.select("member_id") for level in levels[-2:])
-        found = linked.agg(F.min("via_member").alias("via_member")).join(seen, "member_id", "left_anti")
-        levels.append(checkpointed(found.selectExpr("member_id", "anchor_id", f"{len(levels)}L AS hops", "via_member")))
+        found = linked.agg(F.min("via_member").alias("via_member")).join(seen, "member_id", "anti")
+        levels.append(checkpointed(found.selectExpr("member_id", "anchor_id", f"{hops}L AS hops", "via_member")))
+        if hops % _HOPS_PER_CLEARING == 0:
+            # Setting settled members aside keeps the plan short, and lets a long tail run on its own rows.
+            settled = checkpointed(union_all(levels[:-2]))
+            unsettled = lookup_join(memberships, settled.select("member_id"), "member_id", "anti", hot_keys=hubs)
+            levels, memberships = [settled, *levels[-2:]], checkpointed(unsettled)
     return union_all(levels)

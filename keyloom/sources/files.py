@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def join(folder: str, *names: str) -> str:
@@ -52,7 +53,8 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
 class WrittenFolder:
     """A folder that :func:`write_once` made in this run. Nothing else can be removed."""
 
-    def __init__(self, system: JavaObject, location: JavaObject):
+    def __init__(self, system: JavaObject, location: JavaObject, schema: StructType):
+        self.schema = schema
         self._system = system
         self._location = location
 
@@ -72,7 +74,7 @@ def write_once(rows: DataFrame, folder: str) -> WrittenFolder | None:
     draft = _draft_of(folder)
     rows.write.parquet(draft)
     _rename(rows.sparkSession, draft, folder)
-    return WrittenFolder(system, location)
+    return WrittenFolder(system, location, rows.schema)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

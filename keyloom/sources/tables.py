@@ -121,11 +121,12 @@ class KeyedTable:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(spark, self.path))
         return sorted(_Version(int(match[1]), match[2], match[3]) for match in matches if match)
 
+    def _read(self, spark: SparkSession, version: _Version) -> DataFrame:
+        reader = spark.read.schema(self._written[version].schema) if version in self._written else spark.read
+        return reader.parquet(files.join(self.path, version.name)).withColumn("_version", F.lit(version.number))
+
     def _merge(self, spark: SparkSession, versions: list[_Version], wanted: DataFrame | None = None) -> DataFrame:
-        rows = union_all(
-            spark.read.parquet(files.join(self.path, version.name)).withColumn("_version", F.lit(version.number))
-            for version in versions
-        )
+        rows = union_all(self._read(spark, version) for version in versions)
         if wanted is not None:
             wanted = wanted.distinct()
             rows = rows.join(wanted, [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns], "left_semi")

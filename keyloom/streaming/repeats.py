@@ -16,7 +16,8 @@ class DeliveredRows:
     """The ``seq`` numbers that each micro-batch delivered, in folders named after their range.
 
     A batch is compared only with the batches whose range overlaps its own. While records come in
-    order that is none, or just the one before, however long the job has run.
+    order that is none, or just the one before, however long the job has run. Folders may be
+    deleted, while the job is stopped, once no repeat of their rows can come any more.
     """
 
     def __init__(self, folder: str):
@@ -28,19 +29,28 @@ class DeliveredRows:
         spark = rows.sparkSession
         overlapping = [
             self._path(other, low, high)
-            for other, (low, high) in self._known_ranges(spark).items()
-            if other != label and low <= last and first <= high
+            for other, (low, high) in self._ranges_before(spark, label).items()
+            if low <= last and first <= high
         ]
         if not overlapping:
             return rows
         delivered = spark.read.schema("source STRING, seq BIGINT").parquet(*overlapping)
         return rows.join(delivered.where(f"seq BETWEEN {first} AND {last}"), _IDENTITY, "left_anti")
 
+    def last_seq(self, spark: SparkSession, label: str) -> int | None:
+        """Return the greatest ``seq`` that a batch other than ``label`` has delivered."""
+        return max((high for _, high in self._ranges_before(spark, label).values()), default=None)
+
     def record(self, rows: DataFrame, label: str, first: int, last: int) -> None:
         """Note that the batch ``label`` has delivered ``rows``."""
         files.write_once(rows.select(*_IDENTITY), self._path(label, first, last))
         self._known_ranges(rows.sparkSession)[label] = (first, last)
 
+    def _ranges_before(self, spark: SparkSession, label: str) -> dict[str, tuple[int, int]]:
+        ranges = self._known_ranges(spark).copy()
+        ranges.pop(label, None)
+        return ranges
+
     def _known_ranges(self, spark: SparkSession) -> dict[str, tuple[int, int]]:
         if self._ranges is None:
             matches = map(_FOLDER_NAME.fullmatch, files.list_names(spark, self._folder))

@@ -10,6 +10,7 @@ Spark replays a batch after a failure, it computes the same result and only the
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from keyloom.sources.topics import RECORD_COLUMNS, Topic
 from keyloom.streaming.repeats import DeliveredRows
 from keyloom.streaming.settings import JobSettings, batch_label, open_streams, start_query
 
+_LOG = logging.getLogger(__name__)
+
 # Live records are numbered above any captured seq, so that a job can move from a capture to its broker.
 _FIRST_LIVE_SEQ = 2**62
 _SEQS_PER_BATCH = 2**36
@@ -49,6 +52,7 @@ class MicroBatch:
 
     Attributes:
         rows: The usable records of all inputs, with the input's name in ``source``.
+        first_seq: The least ``seq`` in the batch, unless it is empty.
         hot_keys: To be passed to operators. It spares them the search if the batch is too small
             to have a hot key.
     """
@@ -57,6 +61,7 @@ class MicroBatch:
         self.spark = rows.sparkSession
         self.rows = rows
         self.label = label
+        self.first_seq: int | None = None
         self.hot_keys: HotKeys | None = None
         self._pool = ThreadPoolExecutor()
         self._writes: list[Future] = []
@@ -112,23 +117,29 @@ def start_job(
     settings: JobSettings,
     *,
     drop_repeats: bool = False,
+    in_order: bool = False,
 ) -> StreamingQuery:
     """Stream the named inputs, quarantine their unusable records, and ``process`` the rest batch by batch.
 
     Args:
         drop_repeats: Whether to drop captured rows that an earlier batch has delivered. Copies within
             one batch are left to the operators, which drop them without a shuffle of their own.
+        in_order: Whether the result depends on arrival order, which implies ``drop_repeats``. A record
+            that is delivered after later ones then counts as arriving late, with a warning, or stops a
+            strict job.
     """
     job_id, streams = open_streams(spark, {name: each.topic for name, each in inputs.items()}, settings)
     decoded = union_all(_decoded(name, streams[name], each, settings) for name, each in inputs.items())
     captured = all(each.topic.records_arrival for each in inputs.values())
-    delivered = DeliveredRows(settings.state_path("delivered")) if drop_repeats and captured else None
+    delivered = DeliveredRows(settings.state_path("delivered")) if captured and (drop_repeats or in_order) else None
 
     def run_batch(records: DataFrame, batch_id: int) -> None:
         with MicroBatch(records, batch_label(job_id, batch_id)) as batch:
             if not captured:
                 batch.rows = batch.keep(_numbered(records, list(inputs), batch_id))
             _admit(batch, settings, delivered)
+            if in_order and delivered is not None:
+                _check_order(batch, delivered, settings.strict)
             process(batch)
 
     # Without this setting, a small batch would be cached and written in as many pieces as a large one.
@@ -157,7 +168,10 @@ def _numbered(records: DataFrame, sources: list[str], batch_id: int) -> DataFram
 def _admit(batch: MicroBatch, settings: JobSettings, delivered: DeliveredRows | None) -> None:
     """Quarantine the batch's rejects, and narrow its rows to those that the job should see."""
     records = batch.rows
-    size, rejects, first, last = records.selectExpr("count(*)", f"count({REASON})", "min(seq)", "max(seq)").first()
+    summary = records.selectExpr("count(*)", "count(seq)", f"count({REASON})", "min(seq)", "max(seq)")
+    size, numbered, rejects, first, last = summary.first()
+    if numbered < size:
+        raise ValueError(f"{size - numbered} captured records have no seq, so their order and copies are unknown")
     if rejects:
         rejected = records.where(f"{REASON} IS NOT NULL").select("source", *RECORD_COLUMNS, REASON)
         batch.publish(settings.quarantine_topic, rejected.hint("rebalance"))
@@ -165,4 +179,16 @@ def _admit(batch: MicroBatch, settings: JobSettings, delivered: DeliveredRows |
     if delivered is not None and size:
         batch.rows = delivered.without_repeats(usable, batch.label, first, last)
         batch.write(lambda: delivered.record(usable, batch.label, first, last))
-    batch.hot_keys = hot_keys_among(batch.spark, size)
+    batch.first_seq, batch.hot_keys = first, hot_keys_among(batch.spark, size)
+
+
+def _check_order(batch: MicroBatch, delivered: DeliveredRows, strict: bool) -> None:
+    reached = delivered.last_seq(batch.spark, batch.label)
+    if reached is None or batch.first_seq is None or batch.first_seq >= reached:
+        return
+    overtaken = batch.rows.where(F.col("seq") < reached).count()
+    if overtaken:
+        message = f"Batch {batch.label} has {overtaken} records from before seq {reached}, which was already processed"
+        if strict:
+            raise ValueError(message)
+        _LOG.warning(message)

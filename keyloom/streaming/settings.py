@@ -29,7 +29,7 @@ class JobSettings:
         start: Where to begin. Only the first start counts; restarts keep its position.
         interval: The trigger interval, such as ``"1 minute"``. Without one the job processes what
             has arrived and stops.
-        strict: Whether an unusable record or an overflow stops the job.
+        strict: Whether an unusable record, an overflow or delivery out of order stops the job.
         quarantine: Where unusable records go. By default, ``quarantine`` in the checkpoint.
         state: Where the job's state tables are. By default, ``state`` in the checkpoint.
     """

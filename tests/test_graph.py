@@ -42,6 +42,16 @@ def test_chains_have_no_length_limit(spark):
     assert_same_rows(chains.collect(), [(people[0], people[1], 1, people[1]), (people[1], people[1], 0, None), *far])
 
 
+def test_searching_a_large_component_by_joins_finds_the_same_chains(spark):
+    tail = ["hub", *(f"t{number}" for number in range(11))]
+    sets = sets_of(spark, [*random_families(seed=4), *zip(tail, tail[1:]), ["apart", "from all"]])
+    in_one_task = kinship.distances_to_anchor(sets).collect()
+    with settings(spark, {SLICE_ROWS: 5}):
+        by_joins = kinship.distances_to_anchor(sets).collect()
+    assert max(row.hops for row in by_joins) > 10
+    assert_same_rows(by_joins, in_one_task)
+
+
 def test_relatives_by_distance_match_a_search_from_everyone(spark, any_slices):
     families = random_families(seed=2)
     expected = []

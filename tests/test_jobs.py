@@ -103,6 +103,22 @@ def test_explicit_offsets_are_fixed_at_the_first_start(spark, arrive, output, se
     assert published(spark, output, "seq") == [("k", "2"), ("k", "3")]
 
 
+def test_delivery_out_of_order_stops_a_strict_job_and_is_otherwise_reported(spark, arrive, output, settings, caplog):
+    membership.start_membership_job(spark, *arrive([snapshot(5, "f", "A", 1)]), output, settings).awaitTermination()
+    inputs = arrive([snapshot(5, "f", "A", 1), snapshot(4, "g", "B", 2)])
+    with pytest.raises(StreamingQueryException, match="1 records from before seq 5"):
+        membership.start_membership_job(spark, *inputs, output, replace(settings, strict=True)).awaitTermination()
+    caplog.clear()
+    membership.start_membership_job(spark, *inputs, output, settings).awaitTermination()
+    assert "1 records from before seq 5" in caplog.text
+    assert [key for key, _ in published(spark, output)] == ["A", "B"]
+
+
+def test_captured_records_must_have_a_seq(spark, arrive, output, settings):
+    with pytest.raises(StreamingQueryException, match="1 captured records have no seq"):
+        membership.start_membership_job(spark, *arrive([snapshot(None, "f", "A")]), output, settings).awaitTermination()
+
+
 def test_a_checkpoint_serves_one_job_only(spark, arrive, output, settings):
     inputs = arrive([record(1, "k", {"a": 1})])
     sums.start_computed_column_job(spark, *inputs, output, settings).awaitTermination()
