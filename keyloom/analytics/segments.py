@@ -30,6 +30,7 @@ def with_segments(activity: DataFrame, n_segments: int = 5, seed: int = 7) -> Da
     """
     activity = checkpointed(activity)
     features = array_to_vector(F.array(*(F.log1p(name) for name in _MEASURES)))
+    # Sorted points make the seeded start, and with it the numbering, the same in every run.
     points = checkpointed(activity.groupBy(*_MEASURES).count().orderBy(*_MEASURES))
     if points.count() < 2:
         return activity.withColumn("cluster_id", F.lit(0))

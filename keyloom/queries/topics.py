@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import checked_product
+from keyloom.functions.text import utf8_text
 from keyloom.jobs import delivery, sums
 from keyloom.jobs.sql import TopicCatalog
 from keyloom.operators import latest, products, upserts
 from keyloom.operators.membership import decode_snapshots
 from keyloom.operators.records import as_table, decode_text, encode_json
+from keyloom.plans.frames import union_all
 from keyloom.queries._captures import (
     FACTOR_A,
     FACTOR_B,
@@ -62,11 +64,11 @@ def decode_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind each distinct family record to the snapshot type, and show its members or why it is rejected."""
-    decoded = decode_snapshots(Captures(spark, data_dir).records(FAMILIES).distinct())
-    Scratch(spark).set_aside_rejects(decoded)
-    shown = decoded.rows.withColumn("members", F.expr("IF(reject_reason IS NULL, members, NULL)"))
+    scratch = Scratch(spark)
+    accepted = scratch.set_aside_rejects(decode_snapshots(Captures(spark, data_dir).records(FAMILIES).distinct()))
+    rejected = scratch.topic("rejects").read_output(spark).withColumn("family_id", utf8_text("record_key"))
     members = ["to_json(members) AS members", "CAST(array_size(members) AS BIGINT) AS n_members"]
-    return shown.selectExpr("seq", "record_ts", "family_id", "reject_reason", *members)
+    return union_all([accepted, rejected]).selectExpr("seq", "record_ts", "family_id", "reject_reason", *members)
 
 
 def topic_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,12 @@ def test_a_family_between_two_dense_groups_does_not_fuse_them(spark):
     assert_same_rows(circles.select("member_id", "circle_id", "circle_size").collect(), expected)
 
 
+def test_a_person_in_many_unrelated_families_does_not_make_them_one_circle(spark, any_slices):
+    families = [["hub", f"a{number}", f"b{number}"] for number in range(40)]
+    circles = kinship.close_circles(sets_of(spark, [*families, ["a0", "b0", "c0"]])).select("circle_id", "circle_size")
+    assert_same_rows(circles.distinct().collect(), [("a0", 4), *((f"a{number}", 2) for number in range(1, 40))])
+
+
 def test_circles_split_the_extended_families_and_hold_most_memberships(spark, data_root):
     folder = data_root / "sf0.01"
     _, rows = duckdb_result(KINSHIP_COMPONENTS, folder)
