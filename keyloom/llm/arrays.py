@@ -56,6 +56,12 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Return the binary column whose row ``i`` holds the bytes of ``values[bounds[i]:bounds[i + 1]]``."""
+    byte_bounds = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, byte_bounds, pa.py_buffer(values)])
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Return the bounds of consecutive groups of the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

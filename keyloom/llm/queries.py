@@ -5,16 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.corpus import texts_of
+from keyloom.llm.bloom_lm import BloomLanguageModel
+from keyloom.llm.chat import rotate_perspectives
+from keyloom.llm.corpus import in_fold, read_table, texts_of
+from keyloom.llm.decontamination import benchmark_overlaps
 from keyloom.llm.jaccard_join import Similarity, similarity_classes
+from keyloom.llm.license_scan import scan_licenses
 from keyloom.llm.line_dedup import keep_bitmaps, kept_text
+from keyloom.llm.packing import cut_pieces, place_pieces
+from keyloom.llm.pivot_search import quantised, top_k
 from keyloom.llm.suffix_dedup import remove_repeats
-from keyloom.sources import files
+from keyloom.llm.toxicity import REJECTION_SCORE, ToxicityModel
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten highest inner products, among all embeddings, of each one whose id is divisible by 100."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=1024)
+    return top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model and by add-one unigrams, both learnt from six in seven of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = BloomLanguageModel.train(documents.where(~held_out))
+    scores = model.vocabulary.score(documents).join(model.score(documents), "doc_id")
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +40,25 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.9))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds half of a benchmark item or more, and which item it covers best."""
+    documents = read_table(spark, data_dir, "documents")
+    overlaps = benchmark_overlaps(documents, read_table(spark, data_dir, "benchmark"))
+    best = F.expr("min_by(struct(item_id, coverage, size(tiles) AS n_tiles), struct(-coverage, item_id)) AS best")
+    leaks = overlaps.groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+    report = texts_of(documents).select("doc_id").join(leaks, "doc_id", "left")
+    report = report.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "best.*")
+    return report.fillna(0, ["n_items", "coverage", "n_tiles"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of three in four of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = ToxicityModel.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= REJECTION_SCORE).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each document loses to earlier ones, and digest the text that it keeps."""
     documents = read_table(spark, data_dir, "documents")
@@ -31,6 +68,22 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def rotated_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation once per participant, with token ids and that participant's loss mask."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses whose wording it holds."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay all documents out in sequences of 1,024 tokens, and return the place of each piece."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), capacity=1024, end_id=2)
+    return place_pieces(pieces.drop("token_ids"), capacity=1024)
+
+
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes that each document has in repeats of 400 bytes or more, and digest the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(

@@ -13,6 +13,7 @@ from keyloom.sources import files
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_BROADCAST_IDS = 2_000_000
 # Once a table is written, nothing reads the shuffles that led to it again.
 _WHILE_STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -46,6 +47,11 @@ def workspace() -> Iterator[Stage]:
             folder.remove()
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a staged column of ids for broadcast if they are counted to be few. Otherwise a join shuffles them."""
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+
+
 def numbered(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``key`` from 0 in the given order, as the new column ``name``.
 

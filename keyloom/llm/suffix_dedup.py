@@ -174,8 +174,7 @@ def _margins(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
         starts = np.column_stack([first, anchors + known])
         sizes = np.column_stack([anchors, last + layout.min_bytes]) - starts
-        buffers = (arrays.bounds_of(sizes.sum(axis=1)), data[arrays.ranges(starts.ravel(), sizes.ravel())])
-        margins = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, *map(pa.py_buffer, buffers)])
+        margins = data[arrays.ranges(starts.ravel(), sizes.ravel())]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
@@ -184,7 +183,7 @@ def _margins(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
                 "start": first - bounds[rows],
                 "n_starts": last - first + 1,
                 "lead": anchors - first,
-                "margins": margins.cast(pa.binary()),
+                "margins": arrays.packed(margins, arrays.bounds_of(sizes.sum(axis=1))),
             }
         )
 
