@@ -108,10 +108,12 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     """
     # Equal demands make many pivots tie. Nudging each by a sliver of a piece breaks the ties.
     demands = demands + np.random.default_rng(0).uniform(0, 1e-4, len(sizes))
-    basis = _greedy_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(np.column_stack([np.bincount(groups, minlength=len(sizes)) for groups in basis]))
-    uses = np.maximum(inverse @ demands, 0)
-    least = demands @ sizes / capacity
+    # The inverse is built by pivots, since NumPy's threaded one can deadlock in a process that has forked.
+    basis, inverse = dict(_greedy_basis(sizes, demands, capacity)), np.eye(len(sizes))
+    for row, configuration in basis.items():
+        _pivot(inverse, inverse[:, configuration].sum(axis=1), row)
+    uses = np.maximum((inverse * demands).sum(axis=1), 0)
+    least = (demands * sizes).sum() / capacity
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
         knapsack = _Knapsack(sizes, inverse.sum(axis=0), capacity)
         least = max(least, uses.sum() / knapsack.worth_with.max())
@@ -122,26 +124,33 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
             direction = inverse[:, offer].sum(axis=1)
             if direction.sum() > 1 + _TOLERANCE / 2:
                 steps = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > _EPSILON)
-                leaving = steps.argmin()
-                pivot_row = inverse[leaving] / direction[leaving]
-                inverse -= np.outer(direction, pivot_row)
+                leaving = int(steps.argmin())
+                _pivot(inverse, direction, leaving)
                 uses = np.maximum(uses - steps[leaving] * direction, 0)
-                basis[leaving], inverse[leaving], uses[leaving] = offer, pivot_row, steps[leaving]
-    return list(zip(basis, np.floor(uses + 1e-3).astype(np.int64).tolist()))
+                basis[leaving], uses[leaving] = offer, steps[leaving]
+    return [(configuration, math.floor(uses[row] + 1e-3)) for row, configuration in basis.items()]
 
 
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[list[int]]:
-    """Return a first solution: fill up around the largest size left, until one of the sizes used runs out."""
-    basis, left = [], demands.copy()
+def _pivot(inverse: np.ndarray, direction: np.ndarray, row: int) -> None:
+    """Update the inverse of the basis for a configuration that takes the place of the one in ``row``."""
+    scaled = inverse[row] / direction[row]
+    inverse -= np.outer(direction, scaled)
+    inverse[row] = scaled
+
+
+def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> Iterator[tuple[int, list[int]]]:
+    """Yield a first solution: the tightest filling around the largest size left, with the group that it uses up."""
+    left = demands.copy()
     for _ in sizes:
         # Of two fillings that are equally tight, the one with larger pieces leaves more freedom.
         knapsack = _Knapsack(sizes, np.where(left >= 0, sizes + (sizes / capacity) ** 2, 0), capacity)
-        basis.append(knapsack.best_with(int(np.argmax(left >= 0))))
-        groups, copies = np.unique(basis[-1], return_counts=True)
+        configuration = knapsack.best_with(int(np.argmax(left >= 0)))
+        groups, copies = np.unique(configuration, return_counts=True)
         lasts = left[groups] / copies
+        spent = int(groups[lasts.argmin()])
         left[groups] = np.maximum(left[groups] - copies * lasts.min(), 0)
-        left[groups[lasts.argmin()]] = -1
-    return basis
+        left[spent] = -1
+        yield spent, configuration
 
 
 class _Knapsack:
