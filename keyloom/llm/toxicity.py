@@ -10,10 +10,10 @@ eight-byte code per word, which makes a short insult save as much as a long one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -30,10 +30,13 @@ from keyloom.plans.frames import union_all
 # Documents from this score on count as toxic.
 REJECTION_SCORE = 0.3
 
-# A word is typical of a class if it is this much more frequent there, with this log-likelihood ratio.
-_TYPICAL_RATIO, _TYPICAL_EVIDENCE = 8, 8
-# The numbers of saved bytes from which a window may count as a hit.
+# A word can be typical of a class only if it is this much more frequent there.
+_TYPICAL_RATIO = 8
+# What calibration chooses from: the log-likelihood ratio that makes a word typical, and the bytes that a hit saves.
+# Of choices whose losses differ by no more than chance, the earlier is the safer.
+_EVIDENCE_LEVELS = (16, 11, 8)
 _MARGINS = range(1, 9)
+_LOSS_BY_CHANCE = 2
 _FOLDS = 3
 _RIDGE = 0.05
 
@@ -64,7 +67,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Fit a model on a bounded sample of the whole documents for which ``labels`` has ``toxic`` 0 or 1.
 
-        The margin and the weights are calibrated on documents that the dictionaries at hand have not
+        Thresholds and weights are calibrated on documents that the dictionaries at hand have not
         seen. Null labels are ignored, and of conflicting ones 1 stands. Without examples of both
         classes, every score is 0. Odd documents follow the rules of :mod:`keyloom.llm`.
         """
@@ -75,20 +78,9 @@ class ToxicityModel:
         coded = (arrays.word_hashes(part["text"], arrays.AT_PUNCTUATION) for part in arrays.chunks(sample.to_batches()))
         texts = pa.concat_arrays([arrays.lists(*words) for words in coded])
 
-        folds = np.arange(len(texts)) % _FOLDS
-        savings = []
-        for fold in range(_FOLDS):
-            pair = _dictionaries(texts.filter(folds != fold), toxic[folds != fold], settings.dictionary_bytes)
-            unseen = arrays.flat_values(texts.filter(folds == fold))
-            savings.append(_savings(*unseen, [*map(_compressor, pair)], settings.window_words))
-        truth = toxic[np.argsort(folds, kind="stable")]
-        fits = {
-            margin: _logistic_fit(np.vstack([_features(*saved, margin) for saved in savings]), truth)
-            for margin in _MARGINS
-        }
-        margin = min(fits, key=fits.get)
-        pair = _dictionaries(texts, toxic, settings.dictionary_bytes)
-        return cls(*pair, settings.window_words, margin, fits[margin][1])
+        evidence, margin, weights = _calibrated(texts, toxic, settings)
+        (pair,) = _dictionaries(texts, toxic, [evidence], settings.dictionary_bytes)
+        return cls(*pair, settings.window_words, margin, weights)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, the ``score`` from 0 to 1, and ``n_windows`` and ``n_hits`` of the whole text.
@@ -136,30 +128,53 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: Training
         return fitting.toArrow().sort_by([("toxic", "ascending"), ("lot", "ascending")])
 
 
-def _dictionaries(texts: pa.Array, toxic: np.ndarray, size: int) -> list[bytes]:
-    """Train the ordinary and the toxic dictionary, each on its class's texts cut down to their typical words."""
+def _calibrated(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings) -> tuple[int, int, tuple[float, ...]]:
+    """Return the evidence level, margin and weights with the least cross-validated log loss."""
+    folds = np.arange(len(texts)) % _FOLDS
+    savings = {evidence: [] for evidence in _EVIDENCE_LEVELS}
+    for fold in range(_FOLDS):
+        seen, unseen = folds != fold, arrays.flat_values(texts.filter(folds == fold))
+        pairs = _dictionaries(texts.filter(seen), toxic[seen], _EVIDENCE_LEVELS, settings.dictionary_bytes)
+        for evidence, pair in zip(_EVIDENCE_LEVELS, pairs):
+            savings[evidence].append(_savings(*unseen, [*map(_compressor, pair)], settings.window_words))
+    truth = toxic[np.argsort(folds, kind="stable")]
+    fits = {
+        (evidence, margin): _logistic_fit(np.vstack([_features(*saved, margin) for saved in savings[evidence]]), truth)
+        for evidence, margin in product(_EVIDENCE_LEVELS, _MARGINS)
+    }
+    least_loss = min(loss for loss, _ in fits.values())
+    best = next(choice for choice, (loss, _) in fits.items() if loss <= least_loss + _LOSS_BY_CHANCE)
+    return *best, fits[best][1]
+
+
+def _dictionaries(texts: pa.Array, toxic: np.ndarray, levels: Sequence[int], size: int) -> list[tuple[bytes, bytes]]:
+    """Train an ordinary and a toxic dictionary per evidence level, each on its class's texts less untypical words."""
     classes = [arrays.flat_values(texts.filter(toxic == label)) for label in (False, True)]
     uses = [_uses(words, bounds) for words, bounds in classes]
-    dictionaries = []
-    for (words, bounds), own, other in zip(classes, uses, reversed(uses)):
-        kept = np.flatnonzero(pd.Series(words).isin(_typical(own, other)))
-        samples = arrays.packed(words[kept], np.searchsorted(kept, bounds)).to_pylist()
-        dictionaries.append(_trained([sample for sample in samples if sample], size))
-    return dictionaries
+    dictionaries = [], []
+    for trained, (words, bounds), own, other in zip(dictionaries, classes, uses, reversed(uses)):
+        evidence = pd.Series(words).map(_evidence(own, other))
+        for level in levels:
+            kept = np.flatnonzero(evidence > level)
+            samples = arrays.packed(words[kept], np.searchsorted(kept, bounds)).to_pylist()
+            trained.append(_trained([sample for sample in samples if sample], size))
+    return list(zip(*dictionaries))
 
 
 def _uses(words: np.ndarray, bounds: np.ndarray) -> pd.Series:
-    """Count each word once per phrase that it begins, so that a much-copied text makes no word typical."""
-    return pd.Series(words[~pd.Series(arrays.gram_hashes(words, bounds, 3)[0]).duplicated()]).value_counts()
+    """Count a word only where the phrases that it ends and begins are new, so copies make no word typical."""
+    begins_new = ~pd.Series(arrays.gram_hashes(words, bounds, 3)[0]).duplicated().to_numpy()
+    return pd.Series(words[begins_new & np.roll(begins_new, 2)]).value_counts()
 
 
-def _typical(own: pd.Series, other: pd.Series) -> pd.Index:
+def _evidence(own: pd.Series, other: pd.Series) -> pd.Series:
+    """Return the log-likelihood ratio of each word that is much more frequent in ``own`` than in ``other``."""
     if own.empty or other.empty:
-        return own.index[:0]
+        return own[:0]
     share, elsewhere = own.sum() / (own.sum() + other.sum()), other.reindex(own.index, fill_value=0)
     both = own + elsewhere
     evidence = own * np.log(own / both / share) + elsewhere * np.log(elsewhere.clip(1) / both / (1 - share))
-    return own.index[(own / share > _TYPICAL_RATIO * elsewhere / (1 - share)) & (evidence > _TYPICAL_EVIDENCE)]
+    return evidence[own / share > _TYPICAL_RATIO * elsewhere / (1 - share)]
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
@@ -171,7 +186,9 @@ def _trained(samples: list[bytes], size: int) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+    """Use a dictionary's content alone. Its code tables would make even windows without its words differ."""
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=content)
 
 
 def _savings(
