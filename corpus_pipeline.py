@@ -16,7 +16,7 @@ from keyloom.llm.decontamination import benchmark_overlaps
 from keyloom.llm.jaccard_join import Similarity, similarity_classes
 from keyloom.llm.line_dedup import keep_bitmaps, kept_text
 from keyloom.llm.packing import cut_pieces, place_pieces
-from keyloom.llm.staging import broadcast_if_few, staged, workspace
+from keyloom.llm.staging import broadcast_if_small, staged, workspace
 from keyloom.llm.toxicity import REJECTION_SCORE, ToxicityModel
 
 
@@ -32,7 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document goes if this leaves it nothing but white space.
     """
     rows = one_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(keep_bitmaps(docs).where("n_dropped > 0"), "doc_id", "left")
+    rows = rows.join(broadcast_if_small(keep_bitmaps(docs).where("n_dropped > 0"), "keep_bitmap"), "doc_id", "left")
     changed = F.col("keep_bitmap").isNotNull()
     rows = rows.withColumn("kept", F.when(changed, kept_text(F.col("row.text"), F.col("keep_bitmap"))))
     columns = {name: F.col("row")[name] for name in docs.columns}
@@ -57,8 +57,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids, and give each its place in a sequence of 1,024 tokens."""
     pieces = staged(cut_pieces(docs))
-    places = place_pieces(pieces.select("doc_id", "piece", "length")).drop("length")
-    return pieces.join(places, ["doc_id", "piece"])
+    places = staged(place_pieces(pieces.select("doc_id", "piece", "length")).drop("length"))
+    return pieces.join(broadcast_if_small(places), ["doc_id", "piece"])
 
 
 STAGES = [
@@ -81,6 +81,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    gone = broadcast_if_few(staged(rejected.select("doc_id")))
+    gone = broadcast_if_small(staged(rejected.select("doc_id")))
     kept = one_per_id(docs, "doc_id", "text")
     return kept.join(gone, kept["doc_id"] == gone["doc_id"], "anti")

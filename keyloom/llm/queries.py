@@ -14,6 +14,7 @@ from keyloom.llm.license_scan import scan_licenses
 from keyloom.llm.line_dedup import keep_bitmaps, kept_text
 from keyloom.llm.packing import cut_pieces, place_pieces
 from keyloom.llm.pivot_search import quantised, top_k
+from keyloom.llm.staging import broadcast_if_small
 from keyloom.llm.suffix_dedup import remove_repeats
 from keyloom.llm.toxicity import REJECTION_SCORE, ToxicityModel
 
@@ -64,7 +65,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     text = F.col("text").cast("string")
     kept = F.when(F.col("n_dropped") > 0, kept_text(text, F.col("keep_bitmap"))).otherwise(text)
-    marked = texts_of(documents).join(keep_bitmaps(documents), "doc_id")
+    marked = texts_of(documents).join(broadcast_if_small(keep_bitmaps(documents), "keep_bitmap"), "doc_id")
     return marked.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
 
 

@@ -13,7 +13,7 @@ from keyloom.sources import files
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_BROADCAST_IDS = 2_000_000
+_BROADCAST_ENTRIES = 2_000_000
 # Once a table is written, nothing reads the shuffles that led to it again.
 _WHILE_STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -47,9 +47,13 @@ def workspace() -> Iterator[Stage]:
             folder.remove()
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a staged column of ids for broadcast if they are counted to be few. Otherwise a join shuffles them."""
-    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+def broadcast_if_small(rows: DataFrame, *lists: str) -> DataFrame:
+    """Mark staged rows for broadcast if they are counted to be small. Otherwise a join shuffles them.
+
+    Their columns must be numbers, but for the named ``lists`` of small entries.
+    """
+    (entries,) = rows.agg(F.sum(sum(map(F.size, lists), F.lit(1)))).first()
+    return F.broadcast(rows) if (entries or 0) <= _BROADCAST_ENTRIES else rows
 
 
 def numbered(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
