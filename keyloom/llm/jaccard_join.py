@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import arrays
 from keyloom.llm.corpus import texts_of
-from keyloom.llm.staging import Stage, staged, workspace
+from keyloom.llm.staging import Stage, broadcast_if_small, staged, workspace
 from keyloom.operators.graph import connected_components
 from keyloom.plans.salting import tiled_join
 
@@ -126,7 +126,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity, keep: Stage) -> tup
     """Return each document's ``set_id``, and the distinct sets that may have a link."""
     sizes = _sizes(texts, similarity, keep)
     with workspace() as stage:
-        hopeful = texts.join(sizes.where("may_link"), "doc_id", "semi")
+        hopeful = texts.join(broadcast_if_small(sizes.where("may_link").select("doc_id")), "doc_id", "semi")
         shingled = stage(hopeful.mapInArrow(partial(_shingle_sets, similarity.shingle_words, 1), _SET_SCHEMA))
         firsts = stage(shingled.groupBy("digest").agg(F.min("doc_id").alias("set_id")))
         sets = shingled.selectExpr("doc_id AS set_id", "size", "shingles").join(firsts, "set_id", "semi")
