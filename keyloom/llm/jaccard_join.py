@@ -36,8 +36,6 @@ from keyloom.plans.salting import tiled_join
 _SET_SCHEMA = "doc_id LONG, size LONG, digest BINARY, shingles ARRAY<LONG>"
 # The cost of reading one entry of an inverted list, where shuffling one key costs 1.
 _SCAN_COST = 1 / 256
-# Lists longer than this hold near copies, which their leader settles without a scan.
-_LONGEST_SCAN = 4096
 # The part of the hash range, beyond the least that could suffice, in which unshared shingles are looked for.
 _WITNESS_MARGIN = 0.15
 
@@ -207,13 +205,29 @@ def _prefixes(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFram
 
 
 def _costs(prefixes: DataFrame, overlap: int) -> DataFrame:
-    """Estimate both costs for classes of sizes that grow geometrically, so that there are few of them."""
-    subsets = math.prod((F.size("prefix") - taken) / (taken + 1) for taken in range(overlap))
-    scans = F.aggregate(
-        "prefix.holders", F.lit(0.0), lambda cost, length: cost + 1 + F.least(length, F.lit(_LONGEST_SCAN)) * _SCAN_COST
+    """Estimate both costs for classes of sizes that grow geometrically, so that there are few of them.
+
+    Subsets pay off as far as they tell apart the sets on one inverted list, which among near copies
+    they hardly do. This is measured on the list of each set's first shingle.
+    """
+    sets = prefixes.select(
+        "size",
+        F.floor(F.log2("size") * 8).alias("size_class"),
+        F.col("prefix.shingle")[0].alias("first_shingle"),
+        F.slice("prefix.shingle", 1, overlap).alias("first_subset"),
+        F.size("prefix").alias("lists"),
+        math.prod((F.size("prefix") - taken) / (taken + 1) for taken in range(overlap)).alias("subsets"),
+        F.aggregate("prefix.holders", F.lit(0.0), lambda total, holders: total + holders).alias("scanned"),
+    )
+    carried = [F.max("size").alias("size"), *(F.sum(name).alias(name) for name in ("lists", "subsets", "scanned"))]
+    subsets = sets.groupBy("size_class", "first_shingle", "first_subset").agg(*carried, F.expr("sum(1D) AS n"))
+    lists = subsets.groupBy("size_class", "first_shingle").agg(
+        *carried, F.expr("sum(n * (n - 1)) AS subset_pairs"), F.expr("sum(n) * (sum(n) - 1) AS list_pairs")
     )
-    classes = prefixes.groupBy(F.floor(F.log2("size") * 8).alias("size_class"))
-    return classes.agg(F.max("size"), F.sum(subsets), F.sum(scans)).drop("size_class")
+    scan = _SCAN_COST * F.sum("scanned") / F.sum("lists")
+    still_met = (F.sum("subset_pairs") + 1) / (F.sum("list_pairs") + 1)
+    light, heavy = F.sum("subsets") * (1 + still_met * scan), F.sum("lists") * (1 + scan)
+    return lists.groupBy("size_class").agg(F.max("size"), light, heavy).drop("size_class")
 
 
 def _subsets(prefixes: DataFrame, count: int, probes: Column) -> DataFrame:
