@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyloom.functions.text import quoted
 from keyloom.plans.frames import checkpointed, union_all
@@ -111,8 +110,8 @@ def cut_hot_keys(
 ) -> Slices:
     """Give every row a slice number that never falls along its key's ``order``.
 
-    Cuts are made along the leading integer and time columns of ``order``. With ``distinct``, hot
-    rows that are equal in keys and order are merged first, since no cut can separate them.
+    The columns of ``order`` may have any type that Spark can sort. With ``distinct``, hot rows
+    that are equal in keys and order are merged first, since no cut can separate them.
     ``hot_keys`` is found from ``rows`` if it is not given.
     """
     if hot_keys is None:
@@ -124,7 +123,7 @@ def cut_hot_keys(
     is_hot = hot_keys.include(keys)
     hot = rows.where(is_hot)
     hot = checkpointed(hot.dropDuplicates([*keys, *order]) if distinct else hot)
-    cut = _with_slice_numbers(hot.withColumn("_place", _place(hot.schema, keys, order)))
+    cut = _with_slice_numbers(hot.withColumn("_place", _place(keys, order)))
     if descending:
         cut = cut.withColumn(SLICE, F.expr(f"{_LAST_SLICE} - {SLICE}"))
     return Slices(whole.where(~is_hot), cut, keys, hot_keys)
@@ -139,26 +138,9 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 
 
-def _place(schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Return an array of integers that sorts rows by key hash and then like ``order``, nulls first."""
-    parts = []
-    for name in order:
-        data_type, column = schema[name].dataType, quoted(name)
-        if isinstance(data_type, T.IntegralType):
-            number = f"CAST({column} AS BIGINT)"
-        elif isinstance(data_type, T.TimestampType):
-            number = f"unix_micros({column})"
-        elif isinstance(data_type, T.TimestampNTZType):
-            seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6))"
-            number = f"CAST({seconds} * 1000000 AS BIGINT)"
-        elif isinstance(data_type, T.DateType):
-            number = f"CAST(unix_date({column}) AS BIGINT)"
-        else:
-            break
-        parts += [f"CAST({column} IS NOT NULL AS BIGINT)", f"coalesce({number}, 0L)"]
-    if not parts:
-        raise TypeError(f"Hot keys can only be cut along an integer or time column, not {order[0]}")
-    return F.expr(f"array({_key_hash(keys)}, {', '.join(parts)})")
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Return a value that sorts rows by key hash and then like ``order``, nulls first."""
+    return F.expr(f"struct({_key_hash(keys)} AS _hash, {', '.join(map(quoted, order))})")
 
 
 def _with_slice_numbers(placed: DataFrame) -> DataFrame:

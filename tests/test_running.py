@@ -9,7 +9,7 @@ from keyloom.plans.running import Running, with_running
 from keyloom.plans.salting import lookup_join, tiled_join, with_group_values
 from keyloom.plans.slices import SLICE, SLICE_ROWS, cut_hot_keys, find_hot_keys
 from keyloom.session import settings
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import TINY_SLICES, assert_same_rows, at, rows_of
 
 SCHEMA = "key STRING, moment TIMESTAMP, seq BIGINT, value BIGINT"
 KINDS = {"first": lambda seen: seen[0], "last": lambda seen: seen[-1], "max": max, "sum": sum}
@@ -90,9 +90,15 @@ def test_keys_below_a_tasks_share_are_not_hot_however_large(spark):
         assert not find_hot_keys(spark.range(200_000).selectExpr("id % 200 AS key"), ["key"])
 
 
-def test_a_hot_key_cannot_be_cut_along_text(spark, tiny_slices):
-    with pytest.raises(TypeError, match="integer or time column"):
-        cut_hot_keys(spark.range(50).selectExpr("1 AS key", "STRING(id) AS name"), ["key"], ["name"])
+@pytest.mark.parametrize(
+    "order", ["STRING(id)", "BINARY(STRING(id))", "CAST(id / 7 AS DECIMAL(9, 3))", "IF(id = 9, DOUBLE('NaN'), -id / 7)"]
+)
+def test_a_hot_key_gives_the_same_rows_cut_along_any_type_as_whole(spark, order):
+    rows = spark.range(120).selectExpr("1 AS key", f"IF(id = 5, NULL, {order}) AS place", "id AS value")
+    whole = with_running(rows, ["key"], ["place"], COLUMNS).collect()
+    with settings(spark, TINY_SLICES):
+        assert cut_hot_keys(rows, ["key"], ["place"]).cut.select(SLICE).distinct().count() > 5
+        assert_same_rows(with_running(rows, ["key"], ["place"], COLUMNS).collect(), whole)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
