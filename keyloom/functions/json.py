@@ -80,7 +80,8 @@ def bind_json(rows: DataFrame, text: Column, record_type: RecordType, problem: s
 
     The problem is null for a good value. Otherwise it is the first of ``not_object``,
     ``unknown_field``, ``missing_<column>`` and ``bad_<column>`` that applies, and the fields are null.
-    Text after the first JSON value is ignored, and of a field given twice the last counts.
+    Text after the first JSON value is ignored, and of a field given twice the last counts. The one
+    exception: if the overridden value holds an object that itself repeats a field, the problem is ``not_object``.
     """
     declared = T.StructType.fromDDL(record_type.schema).fields
     typed = [f"{quoted(each.name)} {each.dataType.simpleString()}" for each in declared]
@@ -89,12 +90,23 @@ def bind_json(rows: DataFrame, text: Column, record_type: RecordType, problem: s
     columns = ", ".join(map(quoted, [*map(record_type.column_of, declared), problem]))
     # Filters on a generator's output stay above it. Without the one-row generator Spark would
     # push them into the projection and parse each value once more for every condition.
-    return (
+    parsed = (
         rows.withColumn("_json", text)
         .selectExpr("*", f"{bound} AS _bound")
         .selectExpr("*", f"inline(array(_bound)) AS ({columns})")
         .drop("_json", "_bound")
     )
+    return _with_required(parsed, record_type, declared, problem)
+
+
+def _with_required(rows: DataFrame, record_type: RecordType, declared: list[T.StructField], problem: str) -> DataFrame:
+    """Give a problem to the values that were read well but lack a required field."""
+    required = [record_type.column_of(each) for each in declared if not each.nullable]
+    if not required:
+        return rows
+    verdict = F.coalesce(problem, *(F.when(F.isnull(quoted(name)), f"missing_{name}") for name in required))
+    fields = {name: F.when(F.isnull(verdict), F.col(quoted(name))) for name in map(record_type.column_of, declared)}
+    return rows.withColumns({**fields, problem: verdict})
 
 
 def _plain_object(declared: list[T.StructField]) -> str:
@@ -103,9 +115,8 @@ def _plain_object(declared: list[T.StructField]) -> str:
     def opening(each: T.StructField) -> str:
         return f'"{re.escape(each.name)}"{_SPACE}:{_SPACE}'
 
-    required = "".join(f"(?=.*?{opening(each)})" for each in declared if not each.nullable)
     entries = (f"{opening(each)}(?:{_plain_value(each.dataType)}{'|null' * each.nullable})" for each in declared)
-    return rf"(?s)\A{required}{_SPACE}\{{{_separated('(?:' + '|'.join(entries) + ')')}\}}"
+    return rf"\A{_SPACE}\{{{_separated('(?:' + '|'.join(entries) + ')')}\}}"
 
 
 def _plain_value(data_type: T.DataType) -> str:
@@ -120,10 +131,22 @@ def _separated(item: str) -> str:
 
 def _checked(record_type: RecordType, declared: list[T.StructField]) -> str:
     """Return SQL that binds any value of ``_json`` to a struct of the fields and ``_problem``."""
-    checks = [("_fields IS NULL OR _fields._malformed IS NOT NULL", "not_object")]
+
+    def fields_as(kind: str) -> str:
+        fields = ", ".join([*(f"{quoted(each.name)} {kind}" for each in declared), "_malformed STRING"])
+        return f"from_json(_json, {literal(fields)}, {_STANDARD_JSON})"
+
+    # A variant refuses an object with a repeated field, which is valid JSON. Reading fields as text does not.
+    refused, texts = "_fields._malformed IS NOT NULL", fields_as("STRING")
+    checks = [(f"_fields IS NULL OR {refused} AND {texts}._malformed IS NOT NULL", "not_object")]
     if record_type.closed:
         names = ", ".join(literal(each.name) for each in declared)
         checks.append((f"size(array_except(json_object_keys(_json), array({names}))) > 0", "unknown_field"))
+    for each in declared:
+        content = f"{texts}.{quoted(each.name)}"
+        is_culprit = f"{refused} AND left({content}, 1) IN ('[', '{{') AND try_parse_json({content}) IS NULL"
+        checks.append((is_culprit, f"bad_{record_type.column_of(each)}"))
+    checks.append((refused, "not_object"))
     values = []
     for each in declared:
         variant, column = f"_fields.{quoted(each.name)}", record_type.column_of(each)
@@ -133,10 +156,9 @@ def _checked(record_type: RecordType, declared: list[T.StructField]) -> str:
         checks.append((f"NOT ({absent} OR {_fits(variant, each.dataType)})", f"bad_{column}"))
         values.append(f"IF(_problem IS NULL, {_value(variant, each)}, NULL) AS {quoted(each.name)}")
 
-    variants = ", ".join([*(f"{quoted(each.name)} VARIANT" for each in declared), "_malformed STRING"])
     verdict = " ".join(f"WHEN {failed} THEN {literal(reason)}" for failed, reason in checks)
     result = _let("_problem", f"CASE {verdict} END", f"struct({', '.join(values)}, _problem AS _problem)")
-    return _let("_fields", f"from_json(_json, {literal(variants)}, {_STANDARD_JSON})", result)
+    return _let("_fields", fields_as("VARIANT"), result)
 
 
 def _let(name: str, value: str, body: str) -> str:

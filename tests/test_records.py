@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
@@ -50,6 +50,8 @@ SNAPSHOT_CASES = [
     ('{"m":["a",null]}', "bad_members"),
     ('{"m":[["a"]]}', "bad_members"),
     ('{"m":[{"z":1}]}', "bad_members"),
+    ('{"m":[{"z":1,"z":2}]}', "bad_members"),
+    ('{}{"m":["a"]}', "missing_members"),
 ]
 
 OPERAND_CASES = [
@@ -87,6 +89,44 @@ def test_snapshots_are_bound_strictly(spark):
     assert [(case[0], row.reject_reason or row.members) for case, row in zip(SNAPSHOT_CASES, rows)] == SNAPSHOT_CASES
 
 
+def snapshot_by_python(value):
+    try:
+        parsed, _ = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode(value.lstrip(" \n"))
+    except ValueError:
+        return "not_object"
+    if not isinstance(parsed, dict):
+        return "not_object"
+    members = parsed.pop("familyMemberRefs", None)
+    if parsed or members is None:
+        return "unknown_field" if parsed else "missing_members"
+    if not isinstance(members, list) or not all(isinstance(member, (str, bool)) for member in members):
+        return "bad_members"
+    return sorted({json.dumps(member) if isinstance(member, bool) else member for member in members})
+
+
+def json_objects(values, n_fields=1):
+    fields = st.tuples(st.sampled_from(['"familyMemberRefs"'] * 7 + ['"z"']), values).map(" :".join)
+    return st.lists(fields, max_size=n_fields).map(lambda parts: f"{{{','.join(parts)}}}")
+
+
+def json_containers(values):
+    return st.lists(values, max_size=3).map(lambda parts: f"[{', '.join(parts)}]") | json_objects(values)
+
+
+SCALARS = st.sampled_from(['"a"', '"b"', '"}\\""', "1.50", "7", "true", "null"])
+OBJECTS = json_objects(st.recursive(SCALARS, json_containers, max_leaves=4) | json_containers(SCALARS), n_fields=2)
+TAILS = OBJECTS | st.text('{}[]",: \nx', max_size=4)
+
+
+@given(st.lists(st.tuples(OBJECTS, st.sampled_from([None, None, None, -1, -2]), TAILS), min_size=40, max_size=40))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=HealthCheck, phases=[Phase.generate])
+def test_snapshots_with_trailing_text_are_read_as_python_reads_them(spark, parts):
+    values = [value[:cut] + tail for value, cut, tail in parts]
+    rows = decode_snapshots(numbered(spark, values)).rows.orderBy("seq").collect()
+    for value, row in zip(values, rows):
+        assert (row.reject_reason or row.members) == snapshot_by_python(value), value
+
+
 def test_numbers_must_be_64_bit_integers(spark):
     table = as_table(numbered(spark, (value for value, _ in OPERAND_CASES)), "a BIGINT, b BIGINT")
     rows = table.rows.orderBy("seq").collect()
