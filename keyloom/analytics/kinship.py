@@ -53,15 +53,16 @@ def distances_to_anchor(sets: DataFrame) -> DataFrame:
     return shortest_chains(anchored.select("member_id", "family_id", "anchor_id", "weight"))
 
 
-def close_circles(sets: DataFrame, *, cohesion: float = 0.05, levels: int = 2) -> DataFrame:
+def close_circles(sets: DataFrame, *, cohesion: float = 0.05) -> DataFrame:
     """Split the extended families into circles of families that are bound together by shared members.
 
     Every family starts as a circle, and a person is at home in the circle that holds most of their
     families, or else in the larger. A circle's members who are at home elsewhere pull it there, each by
     the share of their other families that their home holds, so someone in many unrelated families binds
-    none of them. A circle follows its strongest pull if that is at least ``cohesion`` per membership. As
-    it follows only one, a family between two dense groups joins one without fusing the two. The merged
-    circles are then merged again, ``levels`` times in all.
+    none of them. A circle follows its strongest pull if that is at least ``cohesion`` per membership.
+    Towards a larger circle, the geometric mean of both sizes counts, so large circles do not snowball. As
+    a circle follows only one pull, a family between two dense groups joins one without fusing the two.
+    The merged circles are then merged again, until no pull is strong enough.
 
     Returns each member with its ``circle_id`` (the circle's least member), the ``circle_size``, its
     ``n_families`` and how many of those are in the circle, ``n_inside``.
@@ -69,10 +70,8 @@ def close_circles(sets: DataFrame, *, cohesion: float = 0.05, levels: int = 2) -
     places, hot_keys = _stored(
         memberships_of(sets).selectExpr("member_id", "family_id AS circle", "1L AS n_inside", "family_size AS volume")
     )
-    for _ in range(levels):
-        guests = lookup_join(places, _homes(places), "member_id", hot_keys=hot_keys)
-        merges = connected_components(_strongest_pulls(guests).where(F.col("share") >= cohesion))
-        merged = renamed(places, "circle", merges, hot_keys).groupBy("member_id", "circle")
+    while not (pulls := _binding_pulls(places, cohesion, hot_keys)).isEmpty():
+        merged = renamed(places, "circle", connected_components(pulls), hot_keys).groupBy("member_id", "circle")
         places = checkpointed(merged.agg(F.expr("sum(n_inside) AS n_inside")))
         places = with_group_values(places, "circle", "sum(n_inside) AS volume", hot_keys=hot_keys)
     names = ["min(member_id) AS circle_id", "count(*) AS circle_size"]
@@ -89,16 +88,23 @@ def _stored(memberships: DataFrame) -> tuple[DataFrame, HotKeys | None]:
 def _homes(places: DataFrame) -> DataFrame:
     return places.groupBy("member_id").agg(
         F.expr("min_by(circle, struct(-n_inside, -volume, circle)) AS home"),
+        F.expr("max(struct(n_inside, volume)).volume AS home_volume"),
         F.expr("sum(n_inside) AS n_families"),
         F.expr("max(n_inside) AS n_at_home"),
     )
 
 
+def _binding_pulls(places: DataFrame, cohesion: float, hot_keys: HotKeys | None) -> DataFrame:
+    guests = lookup_join(places, _homes(places), "member_id", hot_keys=hot_keys)
+    return checkpointed(_strongest_pulls(guests).where(F.col("share") >= cohesion))
+
+
 def _strongest_pulls(guests: DataFrame) -> DataFrame:
     """Return for each circle ``src`` the other circle ``dst`` that pulls it most, with the pull's ``share``."""
     away = guests.where("home != circle").groupBy("circle", "home")
     # Whole thousandths add up to the same in any order, so ties break the same way in every run.
     pull = "1000 * n_inside * n_at_home DIV (n_families - n_inside)"
-    pulls = away.agg(F.expr(f"sum({pull}) / (1000 * max(volume)) AS share"))
+    size = "sqrt(DOUBLE(volume) * greatest(volume, home_volume))"
+    pulls = away.agg(F.expr(f"sum({pull}) / (1000 * max({size})) AS share"))
     strongest = [F.expr("min_by(home, struct(-share, home)) AS dst"), F.expr("max(share) AS share")]
     return pulls.groupBy(F.col("circle").alias("src")).agg(*strongest)

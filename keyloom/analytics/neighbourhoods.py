@@ -1,16 +1,18 @@
 """Exact counts of each person's relatives by distance, without listing them person by person.
 
-The search runs on the graph of people and families, where a link between two people is two steps. Two
+The search runs on the graph of people and families, where a link between two people is two steps. Three
 reductions keep it small. *Twins*, people in exactly the same families, have the same relatives, so they
 are one weighted node. And no search goes on through a *hub*, a person with very many families or a very
 large family: what lies behind the hubs is searched once for all who share a *route*, that is, who
-reach the same hubs at the same distances.
+reach the same hubs at the same distances. Lastly, the people within reach of a node are carried as
+bitmaps of 64 each, and counted by their bits.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,21 +35,14 @@ def relatives_by_distance(sets: DataFrame, max_distance: int = 3) -> DataFrame:
     people = checkpointed(_twins(memberships))
     links = _links(memberships, people)
 
-    is_hub, last_step = f"degree > {math.isqrt(slice_rows(sets.sparkSession))}", 2 * max_distance
+    hub_degree = math.isqrt(slice_rows(sets.sparkSession))
+    near = _within_reach(links, hub_degree, max_distance)
+    if not union_all(links).where(F.col("degree") > hub_degree).isEmpty():
+        near = _with_hub_routes(checkpointed(near), links, hub_degree, max_distance)
 
-    def around_hubs(frontier: DataFrame, onward: DataFrame) -> DataFrame:
-        return frontier.where(f"NOT {is_hub}").join(onward.where(f"NOT {is_hub}"), "node")
-
-    seeds = people.selectExpr("node AS source", "node", "weight", "degree", "0 AS steps")
-    reached, entered = _search(seeds, links, last_step, around_hubs)
-    if not union_all(links).where(is_hub).isEmpty():
-        reached = _with_hub_routes(checkpointed(reached.unionByName(entered)), links, is_hub, last_step)
-
-    # A member's twins are at step 0 of its node, and one link away from the member.
-    counts = reached.groupBy(F.col("source").alias("node")).agg(
-        F.expr("sum(IF(steps <= 2, weight, 0)) - 1 AS n_step1"),
-        *(F.expr(f"sum(IF(steps = {2 * n}, weight, 0)) AS n_step{n}") for n in range(2, max_distance + 1)),
-    )
+    within = [f"sum(IF(distance = {n}, n_people, 0))" for n in range(1, max_distance + 1)]
+    steps = (f"{outer} - {inner} AS n_step{n}" for n, (inner, outer) in enumerate(pairwise(["1", *within]), start=1))
+    counts = near.groupBy("node").agg(*map(F.expr, steps))
     return people.join(counts, "node").selectExpr("explode(twins) AS member_id", *counts.columns[1:])
 
 
@@ -60,7 +55,8 @@ def _twins(memberships: DataFrame) -> DataFrame:
         F.expr("count(*) AS degree"),
     )
     groups = members.groupBy("high", "low", "degree").agg(F.collect_list("member_id").alias("twins"))
-    return groups.selectExpr("monotonically_increasing_id() AS node", "size(twins) AS weight", "degree", "twins")
+    weighed = groups.withColumn("weight", F.size("twins")).sortWithinPartitions("weight")
+    return weighed.selectExpr("monotonically_increasing_id() AS node", "weight", "degree", "twins")
 
 
 def _links(memberships: DataFrame, people: DataFrame) -> Links:
@@ -76,6 +72,36 @@ def _links(memberships: DataFrame, people: DataFrame) -> Links:
     )
 
 
+def _bitmaps(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Turn the ``target`` people of each key into ``bits`` by ``word``. The people of a word have one weight."""
+    word = "struct(shiftright(target.node, 6) AS number, target.weight AS weight) AS word"
+    return pairs.selectExpr(*keys, word, "shiftleft(1L, INT(target.node & 63)) AS bits")
+
+
+def _united(bitmaps: DataFrame, *keys: str) -> DataFrame:
+    united = bitmaps.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
+    return united.withColumn("n_people", F.expr("BIGINT(word.weight) * bit_count(bits)"))
+
+
+def _within_reach(links: Links, hub_degree: int, max_distance: int) -> DataFrame:
+    """Return the bitmaps of the people within each ``distance`` of each ``node``, by chains through no hub."""
+
+    def taken_over(ties: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        offered = bitmaps.selectExpr("node AS neighbour", "word", "bits")
+        asking = ties.where(F.col("target.degree") <= hub_degree).selectExpr("node", "target.node AS neighbour")
+        return asking.join(offered, "neighbour").drop("neighbour")
+
+    of_people, of_families = (ties.where(F.col("degree") <= hub_degree) for ties in links)
+    own_members = _bitmaps(of_families, "node")
+    reached = []
+    for distance in range(1, max_distance + 1):
+        families = own_members.union(taken_over(of_families, reached[-1])) if reached else own_members
+        people = _united(taken_over(of_people, _united(families, "node")), "node")
+        people = people.withColumn("distance", F.lit(distance))
+        reached.append(checkpointed(people) if distance < max_distance else people)
+    return union_all(reached)
+
+
 def _search(
     seeds: DataFrame, links: Links, last_step: int, follow: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> list[DataFrame]:
@@ -94,18 +120,33 @@ def _search(
     return reached
 
 
-def _with_hub_routes(near: DataFrame, links: Links, is_hub: str, last_step: int) -> DataFrame:
-    """Add the weight behind each source's hubs, less that of the nodes which are counted both ways."""
-    hubs = "sort_array(collect_list(struct(node, weight, degree, steps)))"
-    entries = near.where(f"{is_hub} AND steps < {last_step}").groupBy("source")
-    routes = checkpointed(entries.agg(F.expr(f"{hubs} AS hubs"), F.expr(f"sha1(to_json({hubs})) AS route")))
+def _with_hub_routes(near: DataFrame, links: Links, hub_degree: int, max_distance: int) -> DataFrame:
+    """Add the people behind each node's hubs, less those who are counted both ways."""
+    last_step = 2 * max_distance
+    routes = checkpointed(_routes(links, hub_degree, last_step))
     seeds = routes.dropDuplicates(["route"]).selectExpr("route AS source", "inline(hubs)")
-    far, _ = _search(seeds, links, last_step, lambda frontier, onward: tiled_join(frontier, onward, "node", "degree"))
-    far = checkpointed(far.withColumnRenamed("source", "route"))
-
-    routes = routes.select("source", "route")
-    behind = lookup_join(routes, far.groupBy("route", "steps").agg(F.expr("sum(weight) AS weight")), "route")
-    stops = near.where("weight > 0").join(routes, "source").withColumn("stop", F.struct("route", "node"))
-    twice = lookup_join(stops, far.selectExpr("struct(route, node) AS stop", "steps AS far_steps"), "stop")
-    surplus = twice.selectExpr("source", "greatest(steps, far_steps) AS steps", "-weight AS weight")
-    return union_all(part.select("source", "steps", "weight") for part in (near, behind, surplus))
+    found, _ = _search(seeds, links, last_step, lambda frontier, onward: tiled_join(frontier, onward, "node", "degree"))
+    distances = f"explode(sequence(greatest(INT(steps / 2), 1), {max_distance})) AS distance"
+    targets = found.selectExpr("source AS route", "struct(node, weight) AS target", distances)
+    far = checkpointed(_united(_bitmaps(targets, "route", "distance"), "route", "distance"))
+
+    routes, stop = routes.select("node", "route"), "struct(route, distance, word) AS stop"
+    behind = lookup_join(routes, far.groupBy("route", "distance").agg(F.expr("sum(n_people) AS n_people")), "route")
+    twice = lookup_join(near.join(routes, "node").selectExpr("*", stop), far.selectExpr(stop, "bits far_bits"), "stop")
+    surplus = twice.withColumn("n_people", F.expr("-BIGINT(word.weight) * bit_count(bits & far_bits)"))
+    return union_all(part.select("node", "distance", "n_people") for part in (near, behind, surplus))
+
+
+def _routes(links: Links, hub_degree: int, last_step: int) -> DataFrame:
+    """Give each person the ``hubs`` that it reaches first, with their ``steps``, by searching outwards from them."""
+
+    def around_hubs(frontier: DataFrame, onward: DataFrame) -> DataFrame:
+        return frontier.join(onward.where(F.col("target.degree") <= hub_degree), "node")
+
+    hubs = union_all(links).where(F.col("target.degree") > hub_degree).select("target").distinct()
+    # The search expects families at odd steps, so those from a family run one ahead.
+    seeds = hubs.selectExpr("target AS source", "target.*", "INT(target.node < 0) AS steps")
+    people, _ = _search(checkpointed(seeds), links, last_step, around_hubs)
+    entries = people.selectExpr("node", "struct(source.*, steps - INT(source.node < 0) AS steps) AS hub")
+    listed = entries.where(F.col("hub.steps") < last_step).groupBy("node")
+    return listed.agg(F.expr("sort_array(collect_list(hub)) AS hubs")).withColumn("route", F.sha1(F.to_json("hubs")))

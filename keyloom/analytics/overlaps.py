@@ -65,10 +65,9 @@ def similar_rosters(snapshots: DataFrame, threshold: float = 0.5) -> DataFrame:
         "(size_a < size_b OR size_a = size_b AND family_a < family_b)"
         f" AND least(remaining_a, remaining_b) >= {overlap_share}D * (size_a + size_b)"
     )
-    candidates = proposals.select("family_a", "family_b", "size_a", "size_b").distinct()
-    common = candidates.join(shared.selectExpr("family_id AS family_a", "member_id"), "family_a").join(
-        shared.selectExpr("family_id AS family_b", "member_id"), ["family_b", "member_id"]
-    )
+    candidates = checkpointed(proposals.select("family_a", "family_b", "size_a", "size_b").distinct())
+    members_a, members_b = (shared.selectExpr(f"family_id AS family_{side}", "member_id") for side in "ab")
+    common = lookup_join(candidates, members_a, "family_a").join(members_b, ["family_b", "member_id"])
     similar = _with_jaccard(common).where(F.col("jaccard") >= threshold)
     return similar.selectExpr(
         "least(family_a, family_b) AS family_a", "greatest(family_a, family_b) AS family_b", "jaccard"

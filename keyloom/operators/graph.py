@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +13,10 @@ from pyspark.sql import types as T
 
 from keyloom.plans.frames import checkpointed, union_all
 from keyloom.plans.salting import lookup_join, with_group_values
-from keyloom.plans.slices import HotKeys, find_hot_keys, slice_rows
+from keyloom.plans.slices import HotKeys, find_hot_keys, hot_keys_among, slice_rows
 from keyloom.session import task_count
 
-_CHAIN_SCHEMA = "member_id STRING, anchor_id STRING, hops BIGINT, via_member STRING"
-# A task searches this many slices' worth of memberships sooner than joins take a few hops.
-_SLICES_PER_SEARCH = 10
-_HOPS_PER_CLEARING = 8
+_DISTANCE_SCHEMA = "member_id STRING, hops BIGINT"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -74,19 +70,38 @@ def shortest_chains(memberships: DataFrame) -> DataFrame:
     """Give each member its ``hops`` from its anchor, and the least linked member one hop nearer.
 
     ``memberships`` has ``member_id``, ``family_id``, the component's ``anchor_id`` and its number of
-    memberships, ``weight``. Components of bounded weight are packed into tasks and searched there,
-    however long their chains. Larger ones are searched by joins, one hop at a time.
+    memberships, ``weight``. Families are dealt once into blocks of about one slice, each component
+    into as few as it needs. In every pass, a block searches on from the members whose distance has
+    fallen, however long its own chains, and the members that blocks share pass the news on. So a
+    component in one block takes one pass, and a larger one at most one per hop.
     """
     spark = memberships.sparkSession
-    limit = _SLICES_PER_SEARCH * slice_rows(spark)
     memberships = checkpointed(memberships)
-    total, heaviest = memberships.agg(F.count("*"), F.max("weight")).first()
-    pack = F.pmod(F.xxhash64("anchor_id"), F.lit(max(task_count(spark), total // slice_rows(spark))))
-    small = memberships.where(f"weight <= {limit}").withColumn("pack", pack)
-    chains = small.groupBy("pack").applyInArrow(_search_pack, _CHAIN_SCHEMA)
-    if total == 0 or heaviest <= limit:
-        return chains
-    return chains.unionByName(_search_by_joins(memberships.where(f"weight > {limit}")))
+    total, size = memberships.count(), slice_rows(spark)
+    hot_keys, n_blocks = hot_keys_among(spark, total), max(task_count(spark), total // size)
+    part = F.pmod(F.xxhash64("family_id"), F.ceil(F.col("weight") / size))
+    placed = memberships.withColumn("block", F.pmod(F.xxhash64("anchor_id", part), F.lit(n_blocks)))
+    visits = placed.where(F.col("weight") > size).select("member_id", "block").distinct()
+    doors = checkpointed(with_group_values(visits, "member_id", "count(*) n", hot_keys=hot_keys).where("n > 1"))
+    blocks = placed.select("block", "member_id", "family_id").repartition(task_count(spark), "block").persist()
+    seeds = placed.where("member_id = anchor_id").selectExpr("block AS target", "member_id AS seed", "0L AS hops")
+    passes, known = [], spark.createDataFrame([], _DISTANCE_SCHEMA).limit(0)
+    try:
+        while not passes or not seeds.isEmpty():
+            met = blocks.groupBy("block").cogroup(seeds.groupBy("target"))
+            passes.append(checkpointed(_nearest(met.applyInArrow(_search_block, _DISTANCE_SCHEMA))))
+            at_doors = passes[-1].join(doors, "member_id", "semi")
+            fallen = at_doors.join(known.toDF("member_id", "before"), "member_id", "left")
+            told = doors.join(fallen.where("before IS NULL OR hops < before"), "member_id")
+            seeds = checkpointed(told.selectExpr("block AS target", "member_id AS seed", "hops"))
+            known = checkpointed(_nearest(known.union(at_doors)))
+    finally:
+        blocks.unpersist()
+
+    measured = checkpointed(lookup_join(memberships, _nearest(union_all(passes)), "member_id", hot_keys=hot_keys))
+    entered = with_group_values(measured, "family_id", "min(struct(hops, member_id)) door", hot_keys=hot_keys)
+    members = entered.groupBy("member_id", "anchor_id", "hops")
+    return members.agg(F.expr("min(door.member_id) FILTER (WHERE door.hops < hops) AS via_member"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -113,44 +128,38 @@ def _label_remainder(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "component": nodes.take(root)})
 
 
-def _search_pack(memberships: pa.Table) -> pa.Table:
-    """Search breadth-first from all anchors. Visiting each level in order makes ``via_member`` the least."""
-    families_of, members_of = defaultdict(list), defaultdict(list)
-    for member, family in zip(memberships["member_id"].to_pylist(), memberships["family_id"].to_pylist()):
-        families_of[member].append(family)
-        members_of[family].append(member)
-    level = pc.unique(memberships["anchor_id"]).to_pylist()
-    chains = {anchor: (anchor, 0, None) for anchor in level}
-    while level:
-        nearer, level = sorted(level), []
-        for via in nearer:
-            anchor, hops, _ = chains[via]
-            for member in itertools.chain.from_iterable(members_of.pop(family, ()) for family in families_of[via]):
-                if member not in chains:
-                    chains[member] = (anchor, hops + 1, via)
-                    level.append(member)
-    anchors, hops, vias = zip(*chains.values())
-    columns = [pa.array(list(chains)), pa.array(anchors), pa.array(hops), pa.array(vias, pa.string())]
-    return pa.table(columns, names=["member_id", "anchor_id", "hops", "via_member"])
-
-
-def _search_by_joins(memberships: DataFrame) -> DataFrame:
-    anchors = memberships.where("member_id = anchor_id").select("member_id", "anchor_id").distinct()
-    levels = [checkpointed(anchors.selectExpr("*", "0L AS hops", "CAST(NULL AS STRING) AS via_member"))]
-    hubs = find_hot_keys(memberships, ["member_id"])
-    hops = 0
-    while not levels[-1].isEmpty():
-        hops += 1
-        entered = lookup_join(memberships, levels[-1].select("member_id"), "member_id", "semi", hot_keys=hubs)
-        doors = entered.groupBy("family_id").agg(F.min("member_id").alias("via_member"))
-        linked = memberships.join(doors, "family_id").groupBy("member_id", "anchor_id")
-        # A neighbour of this level that has been seen at all is in this level or the one before.
-        seen = union_all(level.select("member_id") for level in levels[-2:])
-        found = linked.agg(F.min("via_member").alias("via_member")).join(seen, "member_id", "anti")
-        levels.append(checkpointed(found.selectExpr("member_id", "anchor_id", f"{hops}L AS hops", "via_member")))
-        if hops % _HOPS_PER_CLEARING == 0:
-            # Setting settled members aside keeps the plan short, and lets a long tail run on its own rows.
-            settled = checkpointed(union_all(levels[:-2]))
-            unsettled = lookup_join(memberships, settled.select("member_id"), "member_id", "anti", hot_keys=hubs)
-            levels, memberships = [settled, *levels[-2:]], checkpointed(unsettled)
-    return union_all(levels)
+def _nearest(distances: DataFrame) -> DataFrame:
+    return distances.groupBy("member_id").agg(F.min("hops").alias("hops"))
+
+
+def _search_block(memberships: pa.Table, seeds: pa.Table) -> pa.Table:
+    """Search breadth-first, a whole level at a time. Each seed joins in at the level of its own distance."""
+    members, families = (memberships[name].combine_chunks().dictionary_encode() for name in ("member_id", "family_id"))
+    families_of, members_of = _neighbours(members, families), _neighbours(families, members)
+    seeds = seeds.sort_by("hops")
+    waiting, due = pc.index_in(seeds["seed"], members.dictionary).to_numpy(), seeds["hops"].to_numpy()
+    hops, entered = np.full(len(members.dictionary), -1), np.zeros(len(families.dictionary), bool)
+    frontier, level = waiting[:0], 0
+    while len(frontier) or len(waiting):
+        level = level + 1 if len(frontier) else due[0]
+        joining = np.searchsorted(due, level, "right")
+        frontier, waiting, due = np.union1d(frontier, waiting[:joining]), waiting[joining:], due[joining:]
+        frontier = frontier[hops[frontier] < 0]
+        hops[frontier] = level
+        opened = np.unique(families_of(frontier))
+        frontier = members_of(opened[~entered[opened]])
+        entered[opened] = True
+    return pa.table({"member_id": members.dictionary, "hops": hops}).filter(hops >= 0)
+
+
+def _neighbours(sources: pa.DictionaryArray, targets: pa.DictionaryArray) -> Callable[[np.ndarray], np.ndarray]:
+    """Return a function from the codes of some sources to the codes of all their targets."""
+    codes = sources.indices.to_numpy()
+    grouped, degrees = targets.indices.to_numpy()[np.argsort(codes)], np.bincount(codes)
+    ends = np.cumsum(degrees)
+
+    def of(nodes: np.ndarray) -> np.ndarray:
+        sizes = degrees[nodes]
+        return grouped[np.repeat(ends[nodes] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+
+    return of

@@ -7,6 +7,7 @@ import pytest
 
 from keyloom.analytics import kinship, neighbourhoods, overlaps
 from keyloom.operators.graph import connected_components
+from keyloom.plans.frames import checkpointed
 from keyloom.plans.slices import SLICE_ROWS
 from keyloom.queries import kinship as kinship_queries
 from keyloom.queries.kinship_sql import KINSHIP_COMPONENTS
@@ -42,14 +43,14 @@ def test_chains_have_no_length_limit(spark):
     assert_same_rows(chains.collect(), [(people[0], people[1], 1, people[1]), (people[1], people[1], 0, None), *far])
 
 
-def test_searching_a_large_component_by_joins_finds_the_same_chains(spark):
+def test_a_component_spread_over_blocks_has_the_same_chains(spark):
     tail = ["hub", *(f"t{number}" for number in range(11))]
     sets = sets_of(spark, [*random_families(seed=4), *zip(tail, tail[1:]), ["apart", "from all"]])
-    in_one_task = kinship.distances_to_anchor(sets).collect()
+    in_one_block = kinship.distances_to_anchor(sets).collect()
     with settings(spark, {SLICE_ROWS: 5}):
-        by_joins = kinship.distances_to_anchor(sets).collect()
-    assert max(row.hops for row in by_joins) > 10
-    assert_same_rows(by_joins, in_one_task)
+        spread = kinship.distances_to_anchor(sets).collect()
+    assert max(row.hops for row in spread) > 10
+    assert_same_rows(spread, in_one_block)
 
 
 def test_relatives_by_distance_match_a_search_from_everyone(spark, any_slices):
@@ -63,6 +64,16 @@ def test_relatives_by_distance_match_a_search_from_everyone(spark, any_slices):
     assert_same_rows(neighbourhoods.relatives_by_distance(sets_of(spark, families), 4).collect(), expected)
 
 
+def test_a_well_mixed_graph_takes_far_fewer_rows_than_it_has_related_pairs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbourhoods, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    rng = random.Random(5)
+    families = [[f"p{number}" for number in rng.sample(range(1000), 5)] for _ in range(1000)]
+    counts = neighbourhoods.relatives_by_distance(sets_of(spark, families))
+    (n_pairs,) = counts.selectExpr("sum(n_step1 + n_step2 + n_step3)").first()
+    assert sum(rows.count() for rows in stored) < n_pairs / 20
+
+
 def test_relatives_of_a_person_in_very_many_families_are_not_paired_up(spark):
     count = 30_000
     sets = spark.range(count).selectExpr("STRING(id) AS family_id", "array('hub', concat('p', id)) AS members")
@@ -104,11 +115,14 @@ def test_a_person_in_many_unrelated_families_does_not_make_them_one_circle(spark
     assert_same_rows(circles.distinct().collect(), [("a0", 4), *((f"a{number}", 2) for number in range(1, 40))])
 
 
-def test_circles_split_the_extended_families_and_hold_most_memberships(spark, data_root):
+def test_circles_split_the_extended_families_hold_most_memberships_and_merge_to_the_end(spark, data_root, monkeypatch):
+    pulls, binding_pulls = [], kinship._binding_pulls
+    monkeypatch.setattr(kinship, "_binding_pulls", lambda *given: pulls.append(binding_pulls(*given)) or pulls[-1])
     folder = data_root / "sf0.01"
     _, rows = duckdb_result(KINSHIP_COMPONENTS, folder)
     components = {member: (component, size) for member, component, size, _ in rows}
     circles = kinship_queries.kinship_communities(spark, str(folder)).collect()
+    assert [each.isEmpty() for each in pulls[-2:]] == [False, True]
     assert sorted(row.member_id for row in circles) == sorted(components)
     assert all(components[row.member_id] == components[row.circle_id] for row in circles)
     assert max(row.circle_size for row in circles) < max(size for _, size in components.values()) / 2
