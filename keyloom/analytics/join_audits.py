@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import checked_product
+from keyloom.functions.time import micros
 from keyloom.operators import joins, products
+from keyloom.operators.latest import BY_EVENT_TIME
+from keyloom.operators.ordering import with_steady_clock
 from keyloom.operators.products import KEY
-from keyloom.plans.frames import union_all
+from keyloom.plans.frames import checkpointed, union_all
 from keyloom.plans.running import Running, with_running
-from keyloom.plans.slices import HotKeys
+from keyloom.plans.slices import HotKeys, find_hot_keys
 
 
 def unmatched_keys(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -59,3 +63,36 @@ def unpaired_records(
     return union_all([replaced.where("record IS NOT NULL"), waiting]).selectExpr(
         "side", *on, "record.*", "replaced_by", "IF(replaced_by IS NULL, 'waiting', 'replaced') AS fate"
     )
+
+
+def idle_limit_costs(left: DataFrame, right: DataFrame, on: Sequence[str], hours: Sequence[int]) -> DataFrame:
+    """Count for each idle limit the pairs that the expiring join makes and loses, and the most keys that it holds.
+
+    Both sides need ``seq`` and ``record_ts``. All limits are judged in the same passes over the records.
+    """
+    order, limits = ("seq", "side"), {each: micros(timedelta(hours=each)) for each in hours}
+    arrivals = joins.interleave(left, right, on, BY_EVENT_TIME).drop(*joins.SIDES)
+    timed = checkpointed(with_steady_clock(arrivals, order).select(*on, *order, "clock"))
+    timed = timed.fillna(timed.agg(F.min("clock")).first()[0] or 0, ["clock"])
+    hot_keys = find_hot_keys(timed, on)
+    spaced = with_running(timed, on, order, {"clock_before": Running("last", "clock", before=True)}, hot_keys=hot_keys)
+
+    # A pair survives if its partner came no earlier than the arrival that last reopened the key.
+    conditions = {f"last_{side}": f"side = '{side}'" for side in joins.SIDES}
+    conditions |= {f"opened_{each}": f"(clock - clock_before <= {limits[each]}) IS NOT TRUE" for each in hours}
+    lasts = {name: Running("last", f"IF({holds}, struct(seq, side), NULL)") for name, holds in conditions.items()}
+    marked = checkpointed(with_running(spaced, on, order, lasts, hot_keys=hot_keys))
+    by_limit = ", ".join(f"struct({each}L idle_hours, {limits[each]}L span, opened_{each} opened)" for each in hours)
+    judged = marked.selectExpr("*", "IF(side = 'left', last_right, last_left) partner", f"inline(array({by_limit}))")
+    pairs = judged.selectExpr("idle_hours", "BIGINT(partner >= opened) n_pairs", "BIGINT(partner < opened) n_lost")
+
+    openings = judged.where("opened = struct(seq, side)")
+    ends = judged.groupBy("idle_hours", *on).agg(F.expr("max(clock + span) + 1 AS moment"), F.expr("-1L AS change"))
+    opens = openings.selectExpr("idle_hours", "clock AS moment", "1L AS change")
+    lapses = openings.selectExpr("idle_hours", "clock_before + span + 1 AS moment", "-1L AS change").dropna()
+    changes = union_all([opens, lapses, ends]).groupBy("idle_hours", "moment").agg(F.sum("change").alias("change"))
+    held = with_running(checkpointed(changes), ["idle_hours"], ["moment"], {"n_held": Running("sum", "change")})
+
+    every_limit = left.sparkSession.range(1).select(F.explode(F.lit(list(hours))).alias("idle_hours"))
+    totals = ("sum(n_pairs) AS n_pairs", "sum(n_lost) AS n_lost", "max(n_held) AS peak_keys")
+    return union_all([pairs, held, every_limit]).groupBy("idle_hours").agg(*map(F.expr, totals)).fillna(0)

@@ -44,6 +44,7 @@ _JOBS = {
     "watermark": _Job(delivery.start_watermark_job, 1, True),
     "archive": _Job(delivery.start_archive_job, 1, False),
     "product-table": _Job(partial(delivery.start_upsert_sink_job, schema=PRODUCT), 1, False),
+    "product-counts": _Job(partial(delivery.start_counting_sink_job, schema=PRODUCT), 1, False),
     "hourly-totals": _Job(sums.start_hourly_totals_job, 1, False),
     "product-totals": _Job(products.start_product_totals_job, 2, False),
     "join-timeouts": _Job(products.start_join_timeouts_job, 2, False),
@@ -80,20 +81,44 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--checkpoint", required=True, help="the job's own folder on shared storage")
     job.add_argument("--brokers", help="bootstrap servers, to use broker topics instead of folders")
     job.add_argument("--start", default="earliest", help="earliest, latest, or a Parquet table of saved offsets")
-    job.add_argument("--group", help="the consumer group to read as, and whose saved offsets to use")
+    job.add_argument("--group", help="the consumer group to read as, whose positions are used and saved")
     job.add_argument("--interval", help="keep running with this trigger interval, such as '1 minute'")
     job.add_argument("--quarantine", help="a folder for unusable records")
     job.add_argument("--strict", action="store_true", help="stop on an unusable record or an overflow")
+    job.add_argument("--step-rows", type=int, help="work through a backlog in steps of about this many records")
+    job.add_argument("--state-store", action="store_true", help="keep the state in Spark's state store, not in tables")
     job.set_defaults(run=_run_job)
 
     together = commands.add_parser("live", help="run the four main jobs between broker topics")
     together.add_argument("--brokers", required=True, help="bootstrap servers")
     together.add_argument("--checkpoints", required=True, help="a folder on shared storage for the jobs' checkpoints")
     together.add_argument("--interval", default="1 minute", help="the trigger interval")
+    together.add_argument("--offsets", help="a Parquet table of saved offsets, to take in place of the latest ones")
     together.set_defaults(run=_run_live)
+
+    for command in (job, together):
+        repeatable = {"action": "append", "default": [], "type": _assignment}
+        command.add_argument("--partitions", metavar="TOPIC=N", help="a broker topic's partition count", **repeatable)
+        command.add_argument("--option", metavar="NAME=VALUE", help="an option for the broker connector", **repeatable)
     return parser
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _broker_topics(arguments: argparse.Namespace, started_at_offsets: Sequence[str]) -> live.OpenTopic:
+    """Open broker topics. The connector wants an offset for every partition, so it must know how many there are."""
+    partitions = {topic: int(count) for topic, count in arguments.partitions}
+    uncounted = [topic for topic in started_at_offsets if topic not in partitions]
+    if uncounted:
+        raise SystemExit(f"Starting at saved offsets needs --partitions for {', '.join(uncounted)}")
+    return live.on_broker(arguments.brokers, partitions, dict(arguments.option))
+
+
 def _list_queries(arguments: argparse.Namespace) -> None:
     for name, query in sorted(all_queries().items()):
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
@@ -113,14 +138,16 @@ def _run_job(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.name} takes {job.n_inputs} input(s), not {len(arguments.input)}")
 
     def open_topic(name: str, group: str | None) -> Topic:
-        return live.on_broker(arguments.brokers)(name, group) if arguments.brokers else FolderTopic(name)
+        at_offsets = () if arguments.start in ("earliest", "latest") else arguments.input
+        return _broker_topics(arguments, at_offsets)(name, group) if arguments.brokers else FolderTopic(name)
 
     spark = get_session()
     topics = [open_topic(name, arguments.group) for name in arguments.input]
     inputs = [dict(zip(arguments.input, topics))] if job.n_inputs is None else topics
     output = open_topic(arguments.output, None) if job.writes_topic else arguments.output
     start = _start_position(spark, arguments.start, arguments.group)
-    settings = JobSettings(arguments.checkpoint, start, arguments.interval, arguments.strict, arguments.quarantine)
+    options = ("interval", "strict", "quarantine", "group", "step_rows", "state_store")
+    settings = JobSettings(arguments.checkpoint, start, **{name: getattr(arguments, name) for name in options})
     job.start(spark, *inputs, output, settings).awaitTermination()
 
 
@@ -132,5 +159,8 @@ def _start_position(spark: SparkSession, start: str, group: str | None) -> Start
 
 
 def _run_live(arguments: argparse.Namespace) -> None:
-    topics = live.on_broker(arguments.brokers)
-    live.await_all(live.start_all(get_session(), topics, arguments.checkpoints, interval=arguments.interval))
+    taking_over = [name for job in live.DEPLOYMENTS if job.start is LATEST for name in job.inputs]
+    topics, spark = _broker_topics(arguments, taking_over if arguments.offsets else ()), get_session()
+    offsets = spark.read.parquet(arguments.offsets) if arguments.offsets else None
+    jobs = live.start_all(spark, topics, arguments.checkpoints, interval=arguments.interval, consumer_offsets=offsets)
+    live.await_all(jobs)

@@ -6,14 +6,17 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from keyloom.functions.text import literal
 from keyloom.functions.time import utc_date
 from keyloom.operators import ordering, upserts
 from keyloom.operators.latest import BY_ARRIVAL, BY_EVENT_TIME, latest_per_key
-from keyloom.operators.records import decode_text
-from keyloom.sources.tables import KeyedTable
+from keyloom.operators.records import decode_text, positioned
+from keyloom.plans.frames import union_all
+from keyloom.sources.tables import DELETED, KeyedTable
 from keyloom.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, Topic
 from keyloom.streaming.runner import Input, MicroBatch, start_job
 from keyloom.streaming.settings import JobSettings, open_streams, start_query
@@ -27,7 +30,7 @@ def start_copy_job(
     From a broker into a folder this makes a capture: the records get their ``seq`` on the way.
     """
     inputs = {name: Input(topic) for name, topic in topics.items()}
-    return start_job(spark, inputs, lambda batch: batch.publish(output, batch.rows), settings)
+    return start_job(spark, inputs, lambda batch: batch.publish(output, batch.rows), settings, interleaved=True)
 
 
 def start_fan_in_job(
@@ -37,7 +40,8 @@ def start_fan_in_job(
 
     def process(batch: MicroBatch) -> None:
         parts = ["CAST(key_text AS BINARY) AS record_key", "CAST(value_text AS BINARY) AS record_value"]
-        batch.publish(output, batch.rows.selectExpr("source", "seq", "record_ts", *parts))
+        own_seq = f"{len(topics)} * seq + array_position(array({', '.join(map(literal, topics))}), source) - 1"
+        batch.publish(output, positioned(batch.rows.selectExpr("source", "seq", "record_ts", *parts), own_seq))
 
     return start_job(spark, {name: Input(topic, decode_text) for name, topic in topics.items()}, process, settings)
 
@@ -77,6 +81,33 @@ def start_upsert_sink_job(
     return start_job(spark, {"upserts": Input(topic, decode)}, process, settings)
 
 
+def counted_upsert_table(path: str) -> KeyedTable:
+    """Return the table that :func:`start_counting_sink_job` keeps."""
+    return KeyedTable(path, ["key_text"])
+
+
+def start_counting_sink_job(
+    spark: SparkSession, topic: Topic, table: str, settings: JobSettings, *, schema: str
+) -> StreamingQuery:
+    """Apply an upsert topic to a table that also counts each key's ``n_upserts``.
+
+    A deleted key keeps its row and its count, with ``is_live`` false.
+    """
+    target = counted_upsert_table(table)
+    values = StructType.fromDDL(schema).names
+
+    def process(batch: MicroBatch) -> None:
+        changes = batch.rows.select("key_text", *values, "seq", (~F.col(DELETED)).alias("is_live")).distinct()
+        counted = changes.withColumn("n_upserts", F.col("is_live").cast("long"))
+        keys = union_all([counted, batch.recall(target, batch.rows.select("key_text"))]).groupBy("key_text")
+        last = F.max_by(F.struct(*values, "seq", "is_live"), "seq").alias("last")
+        totals = keys.agg(last, F.sum("n_upserts").alias("n_upserts"))
+        batch.upsert(target, totals.select("key_text", "last.*", "n_upserts"))
+
+    decode = partial(upserts.decode_upserts, schema=schema)
+    return start_job(spark, {"upserts": Input(topic, decode)}, process, settings, drop_repeats=True)
+
+
 def start_resend_filter_job(spark: SparkSession, topic: Topic, output: Topic, settings: JobSettings) -> StreamingQuery:
     """Hand on only the first arrival of each message, however much later it is sent again."""
     passed = KeyedTable(settings.state_path("passed_messages"), ["message_id"])
@@ -88,7 +119,7 @@ def start_resend_filter_job(spark: SparkSession, topic: Topic, output: Topic, se
         batch.publish(output, unseen.drop("message_id"))
         batch.upsert(passed, unseen.select("message_id"))
 
-    return start_job(spark, {"records": Input(topic)}, process, settings)
+    return start_job(spark, {"records": Input(topic)}, process, settings, in_order=True)
 
 
 def start_watermark_job(spark: SparkSession, topic: Topic, output: Topic, settings: JobSettings) -> StreamingQuery:

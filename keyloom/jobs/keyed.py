@@ -7,12 +7,13 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from keyloom.operators.keyed import KeyedFunction, KeyedState, fold_keyed
 from keyloom.operators.latest import BY_ARRIVAL
-from keyloom.operators.records import to_records
+from keyloom.operators.records import positioned, to_records
 from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import Topic
 from keyloom.streaming.runner import Input, MicroBatch, start_job
@@ -43,8 +44,10 @@ def start_keyed_job(
         saved = batch.recall(states, rows.select(key))
         folded = fold_keyed(rows, function, [key], order, saved=saved, hot_keys=batch.hot_keys)
         batch.keep(folded.rows)
-        batch.publish(output, to_records(folded.output, key, emitted, keep=order))
         batch.upsert(states, folded.state)
+        records = to_records(folded.output, key, emitted, keep=order)
+        as_emitted = records.withColumn("_turn", F.monotonically_increasing_id())
+        batch.publish(output, positioned(batch.number(as_emitted, [*order, "record_key", "_turn"])).drop("_turn"))
 
     return start_job(spark, inputs, process, settings, in_order=True)
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.plans.frames import union_all
 from keyloom.sources import files
 from keyloom.sources.topics import FolderTopic
+from keyloom.streaming.steps import in_steps
 
 
 def replay_in_steps(
@@ -22,41 +21,19 @@ def replay_in_steps(
     folder: str,
     steps: int,
 ) -> None:
-    """Feed finished captures to a job in about equal ranges of ``seq``, running it after each.
+    """Feed finished captures to any job in about equal ranges of ``seq``, running it after each.
 
-    A job takes a whole archive as one micro-batch, and has to redo all of it if the application dies.
-    Limiting its files per batch does not help, since files are not in arrival order and two inputs would
-    drift apart. Here every step is a range of arrival order across all inputs, staged in ``folder``. Called
-    again with that folder, the replay skips the steps that are done.
+    The captures are read once, and staged in ``folder``. Called again with that folder, the replay
+    skips the steps that are done. The jobs with state tables can do the same on their own, given
+    ``step_rows`` in their settings; this also serves those on Spark's state store.
 
     Args:
         start_job: Takes one topic per capture and starts the job, always with the same checkpoint and
             without a trigger interval.
     """
-    records = [capture.read(spark) for capture in captures]
-    staged = [FolderTopic(files.join(folder, f"input-{place}")) for place in range(len(captures))]
-    for step, (after, until) in enumerate(pairwise([None, *_boundaries(records, folder, steps), None])):
-        label = f"step-{step:06d}"
-        done = files.join(folder, f"{label}.done")
-        if files.exists(spark, done):
-            continue
-        for topic, rows in zip(staged, records):
-            topic.append(_between(rows, after, until), label)
-        start_job(*staged).awaitTermination()
-        files.write_text(spark, done, "")
-
-
-def _between(records: DataFrame, after: int | None, until: int | None) -> DataFrame:
-    if after is not None:
-        records = records.where(F.col("seq") > after)
-    return records if until is None else records.where(F.col("seq") <= until)
-
-
-def _boundaries(records: Sequence[DataFrame], folder: str, steps: int) -> list[int]:
-    """Return the seq numbers at which the steps end. They are saved, since estimates can differ between runs."""
-    spark, path = records[0].sparkSession, files.join(folder, "boundaries.json")
-    if not files.exists(spark, path):
-        shares = [step / steps for step in range(1, steps + 1)]
-        (ends,) = union_all(records).agg(F.percentile_approx("seq", shares)).first()
-        files.write_text(spark, path, json.dumps((ends or [])[:-1]))
-    return json.loads(files.read_text(spark, path))
+    records = union_all(capture.read(spark).withColumn("input", F.lit(place)) for place, capture in enumerate(captures))
+    inputs = [FolderTopic(files.join(folder, f"input-{place}")) for place in range(len(captures))]
+    for name, step in in_steps(records, lambda: steps, folder):
+        for place, topic in enumerate(inputs):
+            topic.append(step.where(F.col("input") == place).drop("input"), name)
+        start_job(*inputs).awaitTermination()

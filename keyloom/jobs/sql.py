@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from keyloom.operators.records import as_table, from_records, to_records
-from keyloom.sources.topics import FolderTopic, Topic
-from keyloom.streaming.settings import JobSettings, open_streams, start_writing
+from keyloom.operators.latest import latest_per_key
+from keyloom.operators.ordering import with_own_seq
+from keyloom.operators.records import REASON, Checked, as_table, from_records, positioned, to_records
+from keyloom.operators.upserts import check_primary_key
+from keyloom.plans.frames import checkpointed, union_all
+from keyloom.sources import files
+from keyloom.sources.tables import DELETED, KeyedTable
+from keyloom.sources.topics import RECORD_SCHEMA, FolderTopic, Topic
+from keyloom.streaming.runner import Input, MicroBatch, start_job, start_stream_job
+from keyloom.streaming.settings import JobSettings
+
+_LOG = logging.getLogger(__name__)
 
 _METADATA = {"seq": "seq", "event_time": "record_ts", "partition_id": "partition_id"}
 
@@ -20,77 +31,213 @@ class _Table(NamedTuple):
     topic: Topic
     schema: str
     metadata: Mapping[str, str]
+    newest_by: Sequence[str]
+
+    @property
+    def columns(self) -> list[str]:
+        return ["key_text", *StructType.fromDDL(self.schema).names, *self.metadata]
+
+    def decode(self, records: DataFrame) -> Checked:
+        return as_table(records, self.schema, metadata=self.metadata, require_key=bool(self.newest_by))
+
+    def retained(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["key_text"], self.newest_by) if self.newest_by else rows
+
+    def store(self, path: str) -> KeyedTable:
+        return KeyedTable(path, ["key_text"] if self.newest_by else ["key_text", "_record"], self.newest_by)
 
 
 class _Sink(NamedTuple):
     topic: Topic
     columns: StructType
     key: str
+    primary_key: bool
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        missing = [name for name in self.columns.names if name not in rows.columns]
+        if missing:
+            raise ValueError(f"The query lacks the sink's columns {missing}")
+        return to_records(rows.to(self.columns), self.key, [name for name in self.columns.names if name != self.key])
 
 
 class TopicCatalog:
-    """Named source tables and sinks over JSON topics. The tables become temporary views of the session."""
+    """Named source tables and sinks over JSON topics. The tables become temporary views of the session.
+
+    Args:
+        quarantine: Where batch inserts put unreadable records and rows with a null primary key.
+            Without one, their number is logged. Streams use the quarantine of their settings.
+        strict: Whether these stop a batch query instead.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, *, quarantine: Topic | None = None, strict: bool = False):
         self._spark = spark
+        self._quarantine, self._strict = quarantine, strict
         self._tables: dict[str, _Table] = {}
         self._sinks: dict[str, _Sink] = {}
 
-    def register_table(self, name: str, topic: Topic, schema: str, metadata: Mapping[str, str] | None = None) -> None:
+    def register_table(
+        self,
+        name: str,
+        topic: Topic,
+        schema: str,
+        metadata: Mapping[str, str] | None = None,
+        newest_by: Sequence[str] = (),
+    ) -> None:
         """Declare a table of a topic's readable records: ``key_text``, the fields of ``schema``, and metadata.
 
-        ``metadata`` maps column names to record columns. By default they are ``seq``, ``event_time``
-        and ``partition_id``.
+        Args:
+            metadata: Column names for record columns. By default they are ``seq``, ``event_time`` and
+                ``partition_id``.
+            newest_by: Columns by which only each key's greatest row is kept. Null keys are then
+                unusable. This bounds the state of a stream that wants no other rows anyway.
         """
-        self._tables[name] = _Table(topic, schema, _METADATA if metadata is None else metadata)
+        self._tables[name] = _Table(topic, schema, _METADATA if metadata is None else metadata, newest_by)
 
-    def register_sink(self, name: str, topic: Topic, schema: str, key: str) -> None:
-        """Declare a sink with the columns of ``schema``: ``key`` is the raw key, the rest one JSON object."""
+    def register_sink(self, name: str, topic: Topic, schema: str, key: str, primary_key: bool = False) -> None:
+        """Declare a sink with the columns of ``schema``: ``key`` is the raw key, the rest one JSON object.
+
+        With ``primary_key`` the key must be unique and not null, and the topic is one of upserts and deletes.
+        """
         columns = StructType.fromDDL(schema)
         if key not in columns.names:
             raise ValueError(f"The key {key} is not among the sink's columns")
-        self._sinks[name] = _Sink(topic, columns, key)
+        self._sinks[name] = _Sink(topic, columns, key, primary_key)
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL over what the registered topics hold now."""
-        return self._run(query, {name: _folder(table.topic).read(self._spark) for name, table in self._tables.items()})
+        """Run SQL over what the registered topics hold now. :meth:`rejects` has the records that it cannot see."""
+        tables = {name: self._tables[name].retained(records.accepted) for name, records in self._read().items()}
+        return self._run(self._spark, query, tables)
+
+    def rejects(self) -> DataFrame:
+        """Return the unusable records of all tables, with the table's name as ``source`` and a reason."""
+        return union_all(each.rejected.select(F.lit(name).alias("source"), "*") for name, each in self._read().items())
 
     def insert_into(self, sink: str, query: str | DataFrame) -> None:
         """Append the rows of a SQL query or a DataFrame to a sink. Columns are matched by name."""
-        rows = self.sql(query) if isinstance(query, str) else query
-        self._sinks[sink].topic.append(self._encode(sink, rows))
+        target = self._sinks[sink]
+        records = target.encode(self.sql(query) if isinstance(query, str) else query)
+        records = checkpointed(records.withColumn("place", F.monotonically_increasing_id()))
+        if isinstance(query, str) and self._tables and not self._strict:
+            self._set_aside(self.rejects())
+        if target.primary_key:
+            records, keyless = _by_primary_key(records, sink, self._strict)
+            self._set_aside(keyless)
+        numbered = with_own_seq(records, ["place"], _end_of(self._spark, target.topic))
+        target.topic.append(positioned(numbered).drop("place"))
+
+    def stream_into(self, sink: str, query: str, settings: JobSettings, *, by_key: bool = False) -> StreamingQuery:
+        """Write the rows of a SQL query to a sink as records arrive.
+
+        A sink with a primary key is kept equal to the result of any batch query, rankings and joins
+        included. Each micro-batch runs it over the rows retained so far, and appends an upsert for every
+        key whose row has changed and a delete for every key that has left the result.
+
+        Any other sink takes what Spark can stream in update mode. An aggregation then appends a key's
+        new row after each batch that touches it.
+
+        Args:
+            by_key: Promises that a result row depends only on the records whose key is its primary key.
+                A batch then reads and recomputes its own keys and no others.
+        """
+        target = self._sinks[sink]
+        inputs = {name: Input(table.topic, table.decode) for name, table in self._tables.items()}
+        if target.primary_key:
+            return self._maintain(sink, query, inputs, settings, by_key)
 
-    def stream_into(self, sink: str, query: str, settings: JobSettings) -> StreamingQuery:
-        """Append the rows of a SQL query to a sink as records arrive.
+        def results(rows: DataFrame) -> DataFrame:
+            tables = {name: rows.where(F.col("source") == name) for name in inputs}
+            retained = {name: table.retained(tables[name]) for name, table in self._tables.items()}
+            return target.encode(self._run(self._spark, query, retained))
 
-        The query may be anything that Spark can stream in update mode. An aggregation appends a key's
-        new row after each batch that touches it, which makes the sink an upsert topic. Spark cannot
-        rank a stream; write ``max_by`` for the newest row per key.
-        """
-        topics = {name: table.topic for name, table in self._tables.items()}
-        job_id, streams = open_streams(self._spark, topics, settings)
-        records = self._encode(sink, self._run(query, streams, settings.strict))
-        return start_writing(records, self._sinks[sink].topic.append, job_id, settings, large_state=True)
+        def publish(batch: MicroBatch, records: DataFrame) -> None:
+            numbered = batch.number(records.withColumn("place", F.monotonically_increasing_id()), ["place"])
+            batch.publish(target.topic, positioned(numbered).drop("place"))
+
+        return start_stream_job(self._spark, inputs, results, publish, settings, mode="update")
 
     def read_sink(self, sink: str) -> DataFrame:
-        """Read a sink's records back as rows."""
-        topic, columns, key = self._sinks[sink]
+        """Read a sink's records back as rows. With a primary key, these are the keys' current rows."""
+        _, columns, key, _ = self._sinks[sink]
         values = StructType([column for column in columns if column.name != key])
-        rows = from_records(_folder(topic).read_output(self._spark), values.toDDL(), key=key)
+        rows = from_records(self.sink_records(sink), values.toDDL(), key=key)
         return rows.withColumn(key, rows[key].cast(columns[key].dataType)).select(*columns.names)
 
-    def _run(self, query: str, records: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
-        for name, (_, schema, metadata) in self._tables.items():
-            table = as_table(records[name], schema, metadata=metadata, strict=strict).accepted
-            table.select("key_text", *StructType.fromDDL(schema).names, *metadata).createOrReplaceTempView(name)
-        return self._spark.sql(query)
-
-    def _encode(self, sink: str, rows: DataFrame) -> DataFrame:
-        _, columns, key = self._sinks[sink]
-        missing = [name for name in columns.names if name not in rows.columns]
-        if missing:
-            raise ValueError(f"The query lacks the sink's columns {missing}")
-        return to_records(rows.to(columns), key, [name for name in columns.names if name != key])
+    def sink_records(self, sink: str) -> DataFrame:
+        """Read a sink's raw records. With a primary key, these are the last of each key that is not deleted."""
+        records = _folder(self._sinks[sink].topic).read(self._spark)
+        if not self._sinks[sink].primary_key:
+            return records
+        return latest_per_key(records, ["record_key"], ["seq"]).where("record_value IS NOT NULL")
+
+    def _maintain(
+        self, sink: str, query: str, inputs: Mapping[str, Input], settings: JobSettings, by_key: bool
+    ) -> StreamingQuery:
+        target, tables = self._sinks[sink], dict(self._tables)
+        published = KeyedTable(settings.state_path("result"), ["key_text"])
+        stores = {name: table.store(settings.state_path(f"table-{name}")) for name, table in tables.items()}
+
+        def process(batch: MicroBatch) -> None:
+            touched = batch.rows.select("key_text") if by_key else None
+            retained = {}
+            for name, table in tables.items():
+                arrived = batch.rows_of(name).select(*table.columns, F.col("seq").alias("_record"))
+                arrived = table.retained(arrived) if table.newest_by else arrived.dropDuplicates(["_record"])
+                retained[name] = table.retained(union_all([arrived, batch.recall(stores[name], touched)]))
+                batch.upsert(stores[name], arrived)
+            result = batch.keep(target.encode(self._run(batch.spark, query, retained)))
+            records, keyless = _by_primary_key(result, sink, settings.strict)
+            if not keyless.isEmpty():
+                batch.write(lambda: settings.quarantine_topic.append(keyless, f"{batch.label}-result"))
+            changes = batch.number(_changes(records, batch.recall(published, touched)), ["key_text"])
+            batch.publish(target.topic, positioned(changes.drop("key_text", DELETED)))
+            batch.upsert(published, changes.select("key_text", "record_value", DELETED))
+
+        return start_job(self._spark, inputs, process, settings, drop_repeats=True)
+
+    def _read(self) -> dict[str, Checked]:
+        tables = {name: table.decode(_folder(table.topic).read(self._spark)) for name, table in self._tables.items()}
+        return {name: records.strict() if self._strict else records for name, records in tables.items()}
+
+    def _run(self, spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+        for name, rows in tables.items():
+            rows.select(*self._tables[name].columns).createOrReplaceTempView(name)
+        return spark.sql(query)
+
+    def _set_aside(self, rejects: DataFrame) -> None:
+        if self._quarantine is not None:
+            self._quarantine.append(rejects)
+        elif n_rejects := rejects.count():
+            _LOG.warning("%d unusable records were left out, and the catalog has no quarantine for them", n_rejects)
+
+
+def _by_primary_key(records: DataFrame, sink: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """Return the records with a key, which must be unique, and those without one as rejects."""
+    keyed = records.where("record_key IS NOT NULL")
+    check_primary_key(records if strict else keyed, ["record_key"])
+    verdict = {"source": F.lit(sink), REASON: F.lit("null_primary_key")}
+    keyless = records.where("record_key IS NULL").withColumns(verdict)
+    return keyed, keyless.to(StructType.fromDDL(f"source STRING, {RECORD_SCHEMA}, {REASON} STRING"))
+
+
+def _changes(records: DataFrame, published: DataFrame | None) -> DataFrame:
+    """Return an upsert for each record that differs from the published one, and a delete for each that is gone."""
+    new = records.selectExpr("CAST(record_key AS STRING) AS key_text", "record_value")
+    old = (new.limit(0) if published is None else published).withColumnRenamed("record_value", "old_value")
+    changed = new.join(old, "key_text", "full").where("NOT record_value <=> old_value")
+    return changed.selectExpr(
+        "key_text",
+        "current_timestamp() AS record_ts",
+        "CAST(key_text AS BINARY) AS record_key",
+        "record_value",
+        f"record_value IS NULL AS {DELETED}",
+    )
+
+
+def _end_of(spark: SparkSession, topic: Topic) -> int:
+    """Return the ``seq`` after the last of a topic in a folder. A broker keeps none."""
+    if not isinstance(topic, FolderTopic) or not files.exists(spark, topic.path):
+        return 0
+    return topic.read(spark).selectExpr("coalesce(max(seq) + 1, 0)").first()[0]
 
 
 def _folder(topic: Topic) -> FolderTopic:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.time import utc_hour
 from keyloom.operators.products import decode_operands, with_sum
-from keyloom.operators.records import to_records
+from keyloom.operators.records import positioned, to_records
 from keyloom.plans.frames import union_all
 from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import Topic
@@ -19,11 +19,11 @@ from keyloom.streaming.settings import JobSettings
 def start_computed_column_job(
     spark: SparkSession, operands: Topic, output: Topic, settings: JobSettings
 ) -> StreamingQuery:
-    """Append ``{"a":A,"b":B,"c":A+B}`` for every readable record, under the same key."""
+    """Append ``{"a":A,"b":B,"c":A+B}`` for every readable record, under the same key, byte for byte."""
 
     def process(batch: MicroBatch) -> None:
         sums = with_sum(batch.rows, settings.strict)
-        batch.publish(output, to_records(sums, "key_text", ["a", "b", "c"], keep=["seq"]))
+        batch.publish(output, positioned(to_records(sums, "record_key", ["a", "b", "c"], keep=["seq"]), "seq"))
 
     return start_job(spark, {"operands": Input(operands, decode_operands)}, process, settings)
 

@@ -26,6 +26,9 @@ Combiner = Callable[[Column, Column], Mapping[str, Column]]
 SIDES = ("left", "right")
 BOTH_SIDES = "`left` IS NOT NULL AND `right` IS NOT NULL"
 
+ARRIVAL_SEQ = "(2 * seq + IF(side = 'left', 0, 1))"
+"""SQL for one number that orders the arrivals of both sides, even where they share a ``seq``."""
+
 
 def interleave(left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence[str] = BY_ARRIVAL) -> DataFrame:
     """Stack two logs into one log of arrivals, leaving out null keys, which match nothing.

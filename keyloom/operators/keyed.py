@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -134,6 +134,25 @@ def fold_keyed(
     return Folded(fold.run(slices.rows, openers), keys)
 
 
+def stored_states(spark: SparkSession, checkpoint: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Read, without changing it, the state that a streaming query keeps for the function keyed by ``keys``.
+
+    ``schema`` lists all saved attributes in order. Its structs may leave fields out.
+    """
+    attributes = T.StructType.fromDDL(schema)
+
+    @F.udf(attributes, useArrow=False)
+    def restored(content: bytes) -> tuple:
+        return tuple(value.asDict() if isinstance(value, Row) else value for value in pickle.loads(content)[1])
+
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName LIKE 'transformWithState%'")
+    for operator in operators.select("operatorId").distinct().collect():
+        states = spark.read.load(checkpoint, "statestore", operatorId=operator.operatorId, stateVarName=STATE)
+        if states.schema["key"].dataType.names == list(keys):
+            return states.select("key.*", F.inline(F.array(restored(f"value.{STATE}"))))
+    raise ValueError(f"{checkpoint} holds no state by {keys}")
+
+
 def nulls_lowest(values: Iterable[Any]) -> list[tuple]:
     """Return a Python sort key that orders values as Spark does."""
     return [(value is not None, value) for value in values]

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.json import RecordType
 from keyloom.operators.latest import BY_ARRIVAL, BY_EVENT_TIME, latest_per_key
-from keyloom.operators.records import Checked, decode_json
+from keyloom.operators.records import OWN_SEQ, Checked, decode_json
 from keyloom.plans.frames import union_all
 from keyloom.plans.running import Running, with_running
-from keyloom.plans.slices import SLICE, WHOLE, HotKeys, Slices, cut_hot_keys
+from keyloom.plans.slices import SLICE, WHOLE, HotKeys, Slices, cut_hot_keys, slice_rows
+from keyloom.session import task_count
 from keyloom.streaming import state_store
 
 SNAPSHOT = RecordType("familyMemberRefs ARRAY<STRING> NOT NULL", closed=True, columns={"familyMemberRefs": "members"})
 SNAPSHOT_COLUMNS = ("family_id", "seq", "record_ts", "members")
 ENTRY_KEY = ("member_id", "family_id")
+N_DELTAS = "size(array_union(members, previous_members))"
 
 
 def decode_snapshots(records: DataFrame) -> Checked:
@@ -77,10 +79,15 @@ def joins_and_leaves(steps: DataFrame) -> DataFrame:
 
 
 def membership_deltas(steps: DataFrame) -> DataFrame:
-    """Return what each of the :func:`transitions` sends: its set to members, null to those it drops."""
-    receivers = "posexplode(concat(members, array_except(previous_members, members))) AS (place, member_id)"
-    sent = "IF(place < size(members), members, NULL) AS members"
-    return steps.selectExpr("*", receivers).selectExpr(*ENTRY_KEY, "seq", "record_ts", sent)
+    """Return what each of the :func:`transitions` sends: its set to members, null to those it drops.
+
+    If a step has the ``own_seq`` of the first of its :data:`N_DELTAS` deltas, each of them gets its own.
+    """
+    steps = steps.withColumn("dropped", F.array_except("previous_members", "members"))
+    receivers = "posexplode(concat(dropped, members)) AS (place, member_id)"
+    sent = "IF(place < size(dropped), NULL, members) AS members"
+    numbers = [f"{OWN_SEQ} + place AS {OWN_SEQ}"] if OWN_SEQ in steps.columns else []
+    return steps.selectExpr("*", receivers).selectExpr(*ENTRY_KEY, "seq", "record_ts", sent, *numbers)
 
 
 def winning_entries(deltas: DataFrame) -> DataFrame:
@@ -102,7 +109,8 @@ def member_view_history(
     delta won, and ``changed`` whether the view differs from the one before.
 
     A member's deltas are numbered, and each winning set is copied to just the steps during which it
-    holds. The work therefore grows with the output, not with the square of a member's history.
+    holds, so the work is that of writing the views out. It is dealt over the tasks in blocks of steps,
+    which are the shorter the more families a member has. An ``own_seq`` of the deltas is carried along.
 
     Args:
         earlier: The winning entries before these deltas.
@@ -127,22 +135,38 @@ def member_view_history(
     held = f"max(struct(record_ts, seq, members)) OVER ({entry} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     applied = "held IS NULL OR struct(record_ts, seq) > struct(held.record_ts, held.seq)"
     contested = numbered.selectExpr("*", f"{held} AS held").selectExpr("*", f"{applied} AS applied")
+    cause = ["seq", "family_id", "applied", "applied AND NOT members <=> held.members AS changed"]
     spans = contested.selectExpr(
         *slices.groups,
         "step",
-        "struct(seq, family_id, applied, applied AND NOT members <=> held.members AS changed) AS cause",
+        "last_step",
+        f"struct({', '.join(cause + [OWN_SEQ] * (OWN_SEQ in deltas.columns))}) AS cause",
         "IF(applied, members, NULL) AS members",
         f"coalesce(lead(IF(applied, step, NULL)) IGNORE NULLS OVER ({entry}) - 1, last_step) AS holds_until",
+        f"count_if(held IS NULL) OVER (PARTITION BY {member}) AS n_families",
     )
-    visible = spans.selectExpr("*", "explode(sequence(step, IF(members IS NULL, step, holds_until))) AS shown_at")
-    views = visible.where("shown_at > 0").selectExpr(
-        "member_id",
-        "IF(shown_at = step, cause, NULL) AS cause",
-        f"collect_list(members) OVER (PARTITION BY {member}, shown_at) AS family_states",
-    )
-    return views.where("cause IS NOT NULL").selectExpr(
-        "member_id", "cause.*", "sort_array(family_states) AS family_states"
+    return _views_of(spans, slices.groups)
+
+
+def _views_of(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Gather, for each step of each group, its ``cause`` and the sets whose spans reach it."""
+    spark = spans.sparkSession
+    sized = spans.selectExpr(
+        *groups,
+        "step",
+        "cause",
+        "members",
+        "IF(members IS NULL, step, holds_until) AS until",
+        f"greatest({slice_rows(spark)} DIV n_families, ceil(sqrt(last_step + 1))) AS width",
     )
+    blocks = sized.selectExpr("*", "explode(sequence(step DIV width, until DIV width)) AS block")
+    within_block = "sequence(greatest(step, block * width), least(until, (block + 1) * width - 1))"
+    dealt = blocks.repartition(task_count(spark), *groups, "block")
+    visible = dealt.selectExpr("*", f"explode({within_block}) AS shown_at")
+    views = visible.where("shown_at > 0").groupBy(*groups, "block", "shown_at")
+    own_cause = F.expr("any_value(IF(shown_at = step, cause, NULL), true) AS cause")
+    gathered = views.agg(own_cause, F.expr("sort_array(collect_list(members)) AS family_states"))
+    return gathered.select("member_id", "cause.*", "family_states")
 
 
 def _entries_at_cuts(slices: Slices, earlier: DataFrame | None) -> DataFrame:

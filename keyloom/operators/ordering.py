@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.records import OWN_SEQ
 from keyloom.plans.running import Running, with_running
 from keyloom.plans.slices import HotKeys, find_hot_keys
 
@@ -67,3 +68,40 @@ def with_replay_rank(
     timed = with_running(records, [*keys, *lanes], position, effective, hot_keys=hot_lanes, distinct=True)
     rank = {"replay_rank": Running("sum", "1L")}
     return with_running(timed, keys, ["effective_ts", *lanes, *position], rank, hot_keys=hot_keys)
+
+
+def with_own_seq(
+    rows: DataFrame, order: Sequence[str], start: int, count: str = "1L", hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Number output records in ``order`` from ``start``. A row that will give ``count`` of them gets the first's."""
+    ends = with_running(rows, [], order, {OWN_SEQ: Running("sum", count)}, hot_keys=hot_keys)
+    return ends.withColumn(OWN_SEQ, F.expr(f"{start} + {OWN_SEQ} - {count}"))
+
+
+def with_steady_clock(
+    arrivals: DataFrame, order: Sequence[str], *, earlier: DataFrame | None = None, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Add a ``clock`` of event time, in microseconds, that one or two wrong timestamps in a row cannot move.
+
+    It is the greatest minimum of three consecutive non-null ``record_ts`` so far, and null until there
+    are three. Copies count once. To go on from an earlier result, pass its :func:`clock_state` as ``earlier``.
+    """
+    rows = arrivals.withColumns({"stamp": F.unix_micros("record_ts"), "clock": F.lit(None).cast("long")})
+    steps = {
+        "stamp_before": Running("last", "stamp", before=True),
+        "pair_before": Running("last", _lesser("stamp", "stamp_before"), before=True),
+        "clock": Running("max", f"greatest(clock, {_lesser('stamp', 'pair_before')})"),
+    }
+    hot_keys = find_hot_keys(rows, []) if hot_keys is None else hot_keys
+    for name, running in steps.items():
+        rows = with_running(rows, [], order, {name: running}, earlier=earlier, hot_keys=hot_keys, distinct=True)
+    return rows
+
+
+def clock_state(timed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Return the one row of :func:`with_steady_clock`, if any, that later arrivals depend on."""
+    return timed.where("stamp IS NOT NULL").orderBy(*map(F.desc, order)).limit(1)
+
+
+def _lesser(one: str, other: str) -> str:
+    return f"CASE WHEN {one} <= {other} THEN {one} WHEN {other} < {one} THEN {other} END"

@@ -16,6 +16,14 @@ from keyloom.plans.slices import HotKeys, find_hot_keys
 
 REASON = "reject_reason"
 
+CAUSE = "cause_seq"
+"""The column of an output record that holds the ``seq`` of the input record behind it."""
+
+OWN_SEQ = "own_seq"
+"""The column in which a row may bring the ``seq`` for its output record."""
+
+_OUTPUT_PARTITIONS = 12
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -39,6 +47,11 @@ class Checked:
         """The other rows exactly as they came in, with their reason."""
         return self.rows.where(f"{REASON} IS NOT NULL").select(*self.input_columns, REASON)
 
+    def without_accepted_values(self) -> Checked:
+        """Return the same decoded records with a raw value for the rejects only, which halves what is stored."""
+        value = F.expr(f"IF({REASON} IS NULL, NULL, record_value)")
+        return Checked(self.rows.withColumn("record_value", value), self.input_columns)
+
     def strict(self) -> Checked:
         """Return the same records, except that computing a rejected one stops the query."""
         message = F.format_string(
@@ -97,8 +110,9 @@ def as_table(
     key: str = "key_text",
     metadata: Mapping[str, str] | None = None,
     strict: bool = False,
+    require_key: bool = False,
 ) -> Checked:
-    """Expose a JSON topic as a typed table: the raw key, which may be null, and the declared fields.
+    """Expose a JSON topic as a typed table: the raw key, which by default may be null, and the declared fields.
 
     Args:
         schema: The value's fields in DDL. Other fields are ignored.
@@ -106,7 +120,7 @@ def as_table(
             ``{"event_time": "record_ts"}``.
         strict: Whether an unreadable record stops the query instead of being rejected.
     """
-    decoded = decode_json(records, RecordType(schema), key=key, require_key=False)
+    decoded = decode_json(records, RecordType(schema), key=key, require_key=require_key)
     columns = {name: F.col(source) for name, source in (metadata or {}).items()}
     table = Checked(decoded.rows.withColumns(columns), records.columns)
     return table.strict() if strict else table
@@ -146,6 +160,24 @@ def to_records(rows: DataFrame, key: str, value: str | Sequence[str], keep: Sequ
     return encoded.select(*keep, "record_ts", "record_key", "record_value")
 
 
+def positioned(records: DataFrame, own_seq: str = OWN_SEQ) -> DataFrame:
+    """Give output records a ``seq``, partition and offset of their own, so that any job can read them as input.
+
+    ``own_seq`` is SQL for a number that differs between records and rises with their order. It is the
+    offset too, so offsets have gaps. A key keeps to one partition. The ``seq`` that the records came
+    with, if any, becomes ``cause_seq``.
+    """
+    cause = {CAUSE: F.col("seq")} if "seq" in records.columns else {}
+    partition = F.expr(f"pmod(IF(record_key IS NULL, {own_seq}, xxhash64(record_key)), {_OUTPUT_PARTITIONS})")
+    position = {"seq": F.expr(own_seq), "partition_id": partition, "record_offset": F.expr(own_seq)}
+    return records.withColumns(cause | position).drop(OWN_SEQ)
+
+
+def by_cause(records: DataFrame) -> DataFrame:
+    """Let ``seq`` name the input record behind each output record again, undoing that part of :func:`positioned`."""
+    return records.withColumn("seq", F.col(CAUSE)).drop(CAUSE) if CAUSE in records.columns else records
+
+
 def from_records(records: DataFrame, schema: str, *, key: str = "key_text", keep: Sequence[str] = ()) -> DataFrame:
     """Undo :func:`to_records` for objects that this library wrote, failing on any other value."""
     fields = F.from_json(F.col("record_value").cast("string"), schema, {"mode": "FAILFAST"})

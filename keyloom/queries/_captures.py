@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.analytics.topic_health import pooled
 from keyloom.operators import membership, products
-from keyloom.operators.records import Checked, decode_text, hot_record_keys
+from keyloom.operators.records import REASON, Checked, by_cause, decode_text, hot_record_keys
 from keyloom.plans.slices import HotKeys
 from keyloom.session import scratch_folder
 from keyloom.sources import files
@@ -80,9 +81,9 @@ class Captures:
         """Read each family's newest set."""
         return membership.current_sets(self.snapshots())
 
-    def texts(self) -> list[DataFrame]:
-        """Read the usable records of the left and the right text topic."""
-        return [decode_text(self.records(name)).accepted.select("key_text", "seq", "value_text") for name in TEXTS]
+    def texts(self, content: str = "value_text") -> list[DataFrame]:
+        """Read the usable records of the left and the right text topic, each with one column of ``content``."""
+        return [decode_text(self.records(name)).accepted.select("key_text", "seq", content) for name in TEXTS]
 
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """Read the usable records of the two factor topics."""
@@ -108,17 +109,22 @@ class Scratch:
         return FolderTopic(self.path(name))
 
     def set_aside_rejects(self, checked: Checked) -> DataFrame:
-        """Write the rejected rows to the topic ``rejects`` and return the accepted ones."""
-        self.topic("rejects").append(checked.rejected)
-        return checked.accepted
+        """Store the rejected rows apart from the accepted ones, and return the latter."""
+        return self.split(checked).accepted
+
+    def split(self, checked: Checked) -> Checked:
+        """Write the accepted and the rejected rows to a folder each, in one pass, and read both back."""
+        rows, folder = checked.rows.withColumn("rejected", F.isnotnull(REASON).cast("int")), self.path("checked")
+        files.write_once(rows, folder, ["rejected"])
+        return Checked(self._spark.read.schema(rows.schema).parquet(folder).drop("rejected"), checked.input_columns)
 
     def run_to_topic(
         self, start_job: Callable[..., StreamingQuery], *inputs: object, start: Start = EARLIEST, **options: object
     ) -> DataFrame:
-        """Run a streaming job over all there is, and read back its output topic."""
+        """Run a streaming job over all there is, and read back its output with the ``seq`` of each record's cause."""
         output = self.topic("output")
         start_job(self._spark, *inputs, output, self.settings(start), **options).awaitTermination()
-        return output.read_output(self._spark)
+        return by_cause(output.read_output(self._spark))
 
     def run_to_table(self, start_job: Callable[..., StreamingQuery], *inputs: object, **options: object) -> str:
         """Run a streaming job over all there is, and return the path of the table it kept."""

@@ -11,15 +11,16 @@ from keyloom.analytics import join_audits
 from keyloom.analytics.topic_health import with_key_text
 from keyloom.functions.json import RecordType, bind_json
 from keyloom.functions.numbers import checked_product
+from keyloom.jobs import delivery, text_joins
 from keyloom.jobs import products as product_jobs
-from keyloom.jobs import text_joins
 from keyloom.jobs.replay import replay_in_steps
 from keyloom.operators import joins, products
 from keyloom.operators.ordering import with_replay_rank
-from keyloom.operators.records import from_records
+from keyloom.operators.records import by_cause, from_records
 from keyloom.plans.frames import union_all
 from keyloom.queries._captures import FACTORS, OUT_KEY, OUT_VALUE, TEXTS, UPSERTS, Captures, Scratch
 from keyloom.sources.tables import KeyedTable
+from keyloom.streaming.settings import JobSettings
 
 
 def latest_event_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,12 @@ def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(output, text_joins.PAIR_SCHEMA, keep=["side", "seq"])
 
 
+def idle_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the pairs that the expiring join would lose, and the keys it would hold, at five idle limits."""
+    texts = Captures(spark, data_dir).texts("record_ts")
+    return join_audits.idle_limit_costs(*texts, ["key_text"], hours=[1, 6, 24, 168, 672])
+
+
 def latest_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiply each key's newest factors."""
     return products.current_products(*Captures(spark, data_dir).factors())
@@ -147,7 +154,16 @@ def stepwise_product_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch.topic("products")
     job = partial(product_jobs.start_latest_product_job, spark, output=output, settings=scratch.settings())
     replay_in_steps(spark, list(Captures(spark, data_dir).topics(*FACTORS).values()), job, scratch.path("steps"), 3)
-    return output.read_output(spark).selectExpr("side", "seq", OUT_KEY, OUT_VALUE)
+    return by_cause(output.read_output(spark)).selectExpr("side", "seq", OUT_KEY, OUT_VALUE)
+
+
+def product_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the product job's output topic, by a second job, into a table of each key's product and upserts."""
+    scratch, factors = Scratch(spark), Captures(spark, data_dir).topics(*FACTORS).values()
+    upserts, table, second = scratch.topic("products"), scratch.path("table"), JobSettings(scratch.path("second-job"))
+    product_jobs.start_latest_product_job(spark, *factors, upserts, scratch.settings()).awaitTermination()
+    delivery.start_counting_sink_job(spark, upserts, table, second, schema=products.PRODUCT).awaitTermination()
+    return delivery.counted_upsert_table(table).read(spark).select("key_text", "product", "n_upserts")
 
 
 def product_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,17 +92,37 @@ SELECT side, seq, key_text, value_text,
 FROM partners
 """
 
-STREAM_STATE_EXPIRY = f"""
-WITH {_PARTNERS}, timed AS (
-    SELECT *, max(coalesce(record_ts, TIMESTAMP '1970-01-01')) OVER (ORDER BY seq, side) AS clock FROM texts
+_LIVES = f"""{_PARTNERS},
+triples AS (
+    SELECT side, seq, min(record_ts) OVER three AS low FROM texts WHERE record_ts IS NOT NULL
+    WINDOW three AS (ORDER BY seq, side ROWS 2 PRECEDING) QUALIFY count(*) OVER three = 3
+), timed AS (
+    SELECT side, seq, key_text, coalesce(reading, min(reading) OVER (), TIMESTAMP '1970-01-01') AS clock
+    FROM (SELECT *, max(low) OVER (ORDER BY seq, side) AS reading FROM texts LEFT JOIN triples USING (side, seq))
+), limits AS (
+    SELECT unnest([1, 6, 24, 168, 672])::BIGINT AS idle_hours
 ), lives AS (
-    SELECT side, seq, count(*) FILTER (reopens) OVER (PARTITION BY key_text ORDER BY seq, side) AS life
-    FROM (SELECT *, clock > lag(clock) OVER (PARTITION BY key_text ORDER BY seq, side) + INTERVAL 7 DAYS AS reopens
-          FROM timed)
+    SELECT *, count(*) FILTER (reopens) OVER (PARTITION BY idle_hours, key_text ORDER BY seq, side) AS life
+    FROM (SELECT *, clock > lag(clock) OVER own + to_hours(idle_hours) AS reopens, lead((seq, side)) OVER own AS next
+          FROM timed, limits WINDOW own AS (PARTITION BY idle_hours, key_text ORDER BY seq, side))
+), fates AS (
+    SELECT pairs.*, own.idle_hours, own.life = other.life AS kept FROM pairs
+    JOIN lives own ON own.side = pairs.side AND own.seq = pairs.seq
+    JOIN lives other ON other.side != pairs.side AND other.seq = pairs.partner_seq AND other.idle_hours = own.idle_hours
+)"""
+
+STREAM_STATE_EXPIRY = f"WITH {_LIVES} SELECT * EXCLUDE (idle_hours, kept) FROM fates WHERE idle_hours = 168 AND kept"
+
+IDLE_LIMIT_REPORT = f"""
+WITH {_LIVES}, held AS (
+    SELECT now.idle_hours, count(*) AS n_keys FROM lives now JOIN lives last USING (idle_hours)
+    WHERE (last.seq, last.side) <= (now.seq, now.side) AND (last.next IS NULL OR last.next > (now.seq, now.side))
+      AND now.clock <= last.clock + to_hours(idle_hours)
+    GROUP BY now.idle_hours, now.seq, now.side
 )
-SELECT pairs.* FROM pairs
-JOIN lives own ON own.side = pairs.side AND own.seq = pairs.seq
-JOIN lives other ON other.side != pairs.side AND other.seq = pairs.partner_seq AND other.life = own.life
+SELECT idle_hours, count(*) FILTER (kept) AS n_pairs, count(*) FILTER (NOT kept) AS n_lost,
+       (SELECT coalesce(max(n_keys), 0) FROM held WHERE held.idle_hours = limits.idle_hours) AS peak_keys
+FROM limits LEFT JOIN fates USING (idle_hours) GROUP BY limits.idle_hours
 """
 
 LATEST_TABLE_JOIN = f"WITH {FACTORS} SELECT * EXCLUDE (changed_at) FROM products"
@@ -154,6 +174,11 @@ WITH {_CHANGES} SELECT side, seq, key_text AS out_key, to_json(struct_pack(produ
 
 STEPWISE_PRODUCT_REPLAY = LATEST_PRODUCT_JOB
 
+PRODUCT_CHAIN_JOB = f"""
+WITH {_CHANGES} SELECT key_text, product, change_no AS n_upserts FROM changes
+QUALIFY change_no = max(change_no) OVER (PARTITION BY key_text)
+"""
+
 PRODUCT_MERGE_JOB = f"""
 WITH {FACTORS}, {UPSERTS}
 SELECT key_text, CASE WHEN a_seq IS NULL THEN upserted.product ELSE products.product END AS product,

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.analytics import estimates, topic_health
-from keyloom.jobs import key_sketches, live
+from keyloom.functions.text import utf8_text
+from keyloom.jobs import key_sketches, live, maintenance, text_joins
+from keyloom.jobs import membership as membership_jobs
+from keyloom.jobs import products as product_jobs
 from keyloom.operators import products
 from keyloom.operators.membership import decode_snapshots
+from keyloom.operators.records import by_cause
 from keyloom.plans.frames import union_all
 from keyloom.queries._captures import (
     FACTOR_A,
@@ -18,14 +25,19 @@ from keyloom.queries._captures import (
     JOB_INPUTS,
     LEFT_TEXT,
     OPERANDS,
+    OUT_KEY,
+    OUT_VALUE,
     RIGHT_TEXT,
     TEXTS,
     Captures,
     Scratch,
 )
+from keyloom.sources.offsets import EARLIEST, Start, records_from
 from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import Topic
+from keyloom.streaming.settings import JobSettings
 
+_REWIND = datetime(2025, 2, 17, tzinfo=timezone.utc)
 _CAPTURE_OF_TOPIC = {
     "families": FAMILIES,
     "notes-left": LEFT_TEXT,
@@ -42,31 +54,88 @@ _JSON_DECODERS = {
 }
 
 
-def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the live deployment on the captures, and sum up what each job publishes.
-
-    The four jobs run at once from their groups' saved offsets, exactly as on a broker, except that
-    the topics are folders. For a broker, give :func:`keyloom.jobs.live.start_all` the result of
-    :func:`keyloom.jobs.live.on_broker`.
-    """
-    data, scratch = Captures(spark, data_dir), Scratch(spark)
+def _run_deployment(spark: SparkSession, data: Captures, **options: object) -> Scratch:
+    """Run the four jobs at once over the captures, exactly as on a broker except that the topics are folders."""
+    scratch = Scratch(spark)
 
     def open_topic(name: str, group: str | None) -> Topic:
         return scratch.topic(name) if group is None else data.topic(_CAPTURE_OF_TOPIC[name])
 
-    checkpoints, offsets = scratch.path("checkpoints"), data.consumer_offsets()
-    live.await_all(live.start_all(spark, open_topic, checkpoints, interval=None, consumer_offsets=offsets))
-    totals = [
-        F.expr("count(*) AS n_records"),
-        F.expr("count(DISTINCT record_key) AS n_keys"),
-        F.expr("coalesce(sum(octet_length(record_value)), 0) AS value_bytes"),
-        F.expr("max(seq) AS last_seq"),
-    ]
+    live.await_all(live.start_all(spark, open_topic, scratch.path("checkpoints"), interval=None, **options))
+    return scratch
+
+
+def live_broker_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the live deployment on the captures, and return every record that each job publishes.
+
+    Products and sums start at the earliest offset. The other two jobs would start at the latest, after
+    which a finished capture has nothing, so they take over at their groups' saved offsets. For a
+    broker, give :func:`keyloom.jobs.live.start_all` the result of :func:`keyloom.jobs.live.on_broker`.
+    """
+    data = Captures(spark, data_dir)
+    scratch = _run_deployment(spark, data, consumer_offsets=data.consumer_offsets())
     published = union_all(
-        scratch.topic(job.output).read_output(spark).withColumn("consumer_group", F.lit(job.group))
+        by_cause(scratch.topic(job.output).read_output(spark)).withColumn("consumer_group", F.lit(job.group))
         for job in live.DEPLOYMENTS
     )
-    return published.groupBy("consumer_group", "topic").agg(*totals)
+    return published.selectExpr("consumer_group", "topic", "seq", OUT_KEY, OUT_VALUE)
+
+
+def consumer_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four jobs from the earliest offset, and return the positions and counts that their groups saved."""
+    deployments = [replace(job, start=EARLIEST) for job in live.DEPLOYMENTS]
+    scratch = _run_deployment(spark, Captures(spark, data_dir), deployments=deployments)
+    return live.saved_positions(spark, scratch.path("checkpoints")).drop("committed_at")
+
+
+def keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three stateful jobs on Spark's state store, and export the state that they end with."""
+    data, scratch = Captures(spark, data_dir), Scratch(spark)
+    jobs = {
+        "mirror": (text_joins.start_mirrored_join_job, TEXTS),
+        "products": (product_jobs.start_latest_product_job, FACTORS),
+        "membership": (membership_jobs.start_membership_job, [FAMILIES]),
+    }
+    settings = {name: JobSettings(scratch.path(f"checkpoints/{name}"), state_store=True) for name in jobs}
+    for name, (start, tables) in jobs.items():
+        start(spark, *data.topics(*tables).values(), scratch.topic(name), settings[name]).awaitTermination()
+
+    sets, entries = membership_jobs.held_sets(spark, settings["membership"])
+    held_set = ("family_id AS key_text", "to_json(members) AS held_value")
+    parts = [
+        text_joins.held_texts(spark, settings["mirror"]).selectExpr("*", "value_text AS held_value"),
+        product_jobs.held_factors(spark, settings["products"]).selectExpr("*", "STRING(number) AS held_value"),
+        sets.selectExpr("'family' AS side", *held_set),
+        entries.selectExpr("'member' AS side", "member_id", *held_set),
+    ]
+    return union_all(parts).selectExpr("side AS state_name", "key_text", "member_id", "held_value")
+
+
+def topic_repartition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the family topic into 16 partitions, and show what the group ``membership`` has left to read there."""
+    data, scratch = Captures(spark, data_dir), Scratch(spark)
+    output, table, offsets = scratch.topic("repartitioned"), scratch.path("offsets"), data.consumer_offsets()
+    maintenance.run_repartition_job(spark, data.topic(FAMILIES), offsets, output, table, partitions=16)
+
+    unread = records_from(data.records(FAMILIES), Start.of_group(offsets, "membership")).select("seq").distinct()
+    resumed = Start.of_group(maintenance.offsets_table(table).read(spark), "membership").offsets
+    records = output.read(spark).join(unread.selectExpr("seq", "true AS unread"), "seq", "left")
+    return records.join(resumed, ["topic", "partition_id"], "left").select(
+        "seq",
+        "topic",
+        utf8_text("record_key").alias("key_text"),
+        F.col("partition_id").alias("new_partition"),
+        F.col("record_offset").alias("new_offset"),
+        F.expr("IF(unread, 'unread', IF(record_offset >= next_offset, 'again', 'done')) AS read_state"),
+    )
+
+
+def consumer_rewind(
+    spark: SparkSession, data_dir: str, instant: datetime = _REWIND, group: str = "replay"
+) -> DataFrame:
+    """Find the offsets from which a ``group`` rereads everything since an ``instant``, and how much that is."""
+    records = Captures(spark, data_dir).pooled_records()
+    return maintenance.run_rewind_job(records, instant, group, Scratch(spark).path("offsets"))
 
 
 def dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:

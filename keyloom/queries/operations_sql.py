@@ -1,21 +1,57 @@
 """The results of :mod:`keyloom.queries.operations` in DuckDB SQL, and the true values behind its estimates."""
 
 from keyloom.queries._captures import JOB_INPUTS
-from keyloom.queries._captures_sql import POOLED, SNAPSHOTS, are_integers
+from keyloom.queries._captures_sql import FACTORS, POOLED, SNAPSHOTS, TEXTS, are_integers
+from keyloom.queries.membership_sql import LAST_WRITE_WINS
+
+_HAS_GOOD_FIELDS = f"""
+CASE source_table WHEN 'family_log' THEN seq IN (SELECT seq FROM snapshots)
+                  WHEN 'operand_log' THEN {are_integers("a", "b")}
+                  WHEN 'factor_a_log' THEN {are_integers("a")}
+                  ELSE {are_integers("b")} END"""
+
+_OUTCOME = f"""
+CASE WHEN record_key IS NULL AND source_table != 'operand_log' THEN 'null_key'
+     WHEN record_value IS NULL THEN 'null_value'
+     WHEN source_table LIKE '%text_log' THEN 'ok'
+     WHEN object IS NULL THEN 'not_object'
+     WHEN {_HAS_GOOD_FIELDS} THEN 'ok'
+     ELSE 'bad_fields' END"""
 
 DEAD_LETTER_REPORT = f"""
 WITH {POOLED}, {SNAPSHOTS}
-SELECT source_table, record_ts::DATE AS event_date,
-       CASE WHEN record_key IS NULL AND source_table != 'operand_log' THEN 'null_key'
-            WHEN record_value IS NULL THEN 'null_value'
-            WHEN object IS NULL THEN 'not_object'
-            WHEN CASE source_table WHEN 'family_log' THEN seq IN (SELECT seq FROM snapshots)
-                                   WHEN 'operand_log' THEN {are_integers("a", "b")}
-                                   WHEN 'factor_a_log' THEN {are_integers("a")}
-                                   ELSE {are_integers("b")} END THEN 'ok'
-            ELSE 'bad_fields' END AS outcome,
+SELECT source_table, record_ts::DATE AS event_date, {_OUTCOME} AS outcome,
        count(DISTINCT seq) AS n_records, min(seq) AS first_seq
-FROM pooled WHERE source_table NOT IN ('left_text_log', 'right_text_log') GROUP BY 1, 2, 3
+FROM pooled WHERE source_table NOT LIKE '%text_log' GROUP BY 1, 2, 3
+"""
+
+CONSUMER_PROGRESS_JOB = f"""
+WITH {POOLED}, {SNAPSHOTS}
+SELECT CASE WHEN source_table = 'family_log' THEN 'membership' WHEN source_table = 'operand_log' THEN 'sums'
+            WHEN source_table LIKE '%text_log' THEN 'mirror' ELSE 'products' END AS consumer_group,
+       topic, partition_id, max(record_offset) + 1 AS next_offset, count(*) AS n_rows,
+       count(DISTINCT (source_table, seq)) FILTER (outcome != 'ok') AS n_rejected
+FROM (SELECT *, {_OUTCOME} AS outcome FROM pooled) GROUP BY 1, 2, 3
+"""
+
+KEYED_STATE_JOB = f"""
+WITH {TEXTS}, {FACTORS}, {SNAPSHOTS}
+SELECT side AS state_name, key_text, NULL::VARCHAR AS member_id, arg_max(value_text, seq) AS held_value
+FROM texts GROUP BY side, key_text
+UNION ALL SELECT side, key_text, NULL, number::VARCHAR FROM newest_factors
+UNION ALL SELECT 'family', family_id, NULL, to_json(arg_max(members, seq))::VARCHAR FROM snapshots GROUP BY family_id
+UNION ALL SELECT 'member', family_id, member_id, members FROM ({LAST_WRITE_WINS})
+"""
+
+CONSUMER_REWIND = f"""
+WITH {POOLED}, marked AS (
+    SELECT *, coalesce(min(record_offset) FILTER (is_due) OVER log, max(record_offset) OVER log + 1) AS next_offset
+    FROM (SELECT DISTINCT *, record_ts >= TIMESTAMP '2025-02-17' AS is_due FROM pooled)
+    WINDOW log AS (PARTITION BY source_table, topic, partition_id)
+)
+SELECT source_table, topic, partition_id, next_offset, count(*) FILTER (record_offset >= next_offset) AS n_replayed,
+       count(*) FILTER (record_offset >= next_offset AND is_due IS NOT TRUE) AS n_older
+FROM marked GROUP BY ALL
 """
 
 PARTITION_OFFSET_AUDIT = f"""

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.numbers import checked_product
-from keyloom.functions.text import utf8_text
 from keyloom.jobs import delivery, sums
 from keyloom.jobs.sql import TopicCatalog
 from keyloom.operators import latest, products, upserts
 from keyloom.operators.membership import decode_snapshots
 from keyloom.operators.records import as_table, decode_text, encode_json
-from keyloom.plans.frames import union_all
 from keyloom.queries._captures import (
     FACTOR_A,
     FACTOR_B,
@@ -44,6 +42,15 @@ FROM newest_operands o JOIN newest_a x USING (key_text) JOIN newest_b y USING (k
 WHERE o.place = 1 AND x.place = 1 AND y.place = 1
 """
 
+NEWEST_FACTORS_MULTIPLIED = """
+WITH x AS (
+    SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY event_time DESC, seq DESC) AS place FROM factors_a
+), y AS (
+    SELECT *, row_number() OVER (PARTITION BY key_text ORDER BY event_time DESC, seq DESC) AS place FROM factors_b
+)
+SELECT key_text AS account, try_multiply(a, b) AS product FROM x JOIN y USING (key_text, place) WHERE place = 1
+"""
+
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the two text topics, raw, from the offsets that the group ``mirror`` has saved."""
@@ -64,11 +71,10 @@ def decode_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind each distinct family record to the snapshot type, and show its members or why it is rejected."""
-    scratch = Scratch(spark)
-    accepted = scratch.set_aside_rejects(decode_snapshots(Captures(spark, data_dir).records(FAMILIES).distinct()))
-    rejected = scratch.topic("rejects").read_output(spark).withColumn("family_id", utf8_text("record_key"))
+    decoded = Scratch(spark).split(decode_snapshots(Captures(spark, data_dir).records(FAMILIES).distinct()))
     members = ["to_json(members) AS members", "CAST(array_size(members) AS BIGINT) AS n_members"]
-    return union_all([accepted, rejected]).selectExpr("seq", "record_ts", "family_id", "reject_reason", *members)
+    shown = decoded.rows.withColumn("members", F.expr("IF(reject_reason IS NULL, members, NULL)"))
+    return shown.selectExpr("seq", "record_ts", "family_id", "reject_reason", *members)
 
 
 def topic_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +156,28 @@ def table_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the newest rows of the three number topics in SQL, and insert the result into a sink."""
-    data, catalog = Captures(spark, data_dir), TopicCatalog(spark)
+    data, scratch = Captures(spark, data_dir), Scratch(spark)
+    catalog = TopicCatalog(spark, quarantine=scratch.topic("quarantine"))
     catalog.register_table("operands", data.topic(OPERANDS), products.OPERANDS)
     catalog.register_table("factors_a", data.topic(FACTOR_A), products.FACTOR_A)
     catalog.register_table("factors_b", data.topic(FACTOR_B), products.FACTOR_B)
     columns = "key_text STRING, operand_sum BIGINT, product BIGINT"
-    catalog.register_sink("accounts", Scratch(spark).topic("accounts"), columns, key="key_text")
+    catalog.register_sink("accounts", scratch.topic("accounts"), columns, key="key_text")
     catalog.insert_into("accounts", _NEWEST_ROWS_JOINED)
     return catalog.read_sink("accounts")
 
 
+def stream_sql_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a sink with a primary key equal to a SQL join of each key's newest factors, as the factors stream in."""
+    data, scratch, catalog = Captures(spark, data_dir), Scratch(spark), TopicCatalog(spark)
+    catalog.register_table("factors_a", data.topic(FACTOR_A), products.FACTOR_A, newest_by=["event_time", "seq"])
+    catalog.register_table("factors_b", data.topic(FACTOR_B), products.FACTOR_B, newest_by=["event_time", "seq"])
+    columns = f"account STRING, {products.PRODUCT}"
+    catalog.register_sink("products", scratch.topic("products"), columns, key="account", primary_key=True)
+    catalog.stream_into("products", NEWEST_FACTORS_MULTIPLIED, scratch.settings(), by_key=True).awaitTermination()
+    return catalog.sink_records("products").selectExpr(OUT_KEY, OUT_VALUE)
+
+
 def fan_in_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both text topics into one."""
     data = Captures(spark, data_dir)

@@ -83,6 +83,10 @@ SELECT key_text, c AS operand_sum, product FROM operands JOIN products USING (ke
 QUALIFY row_number() OVER (PARTITION BY key_text ORDER BY {NEWEST_FIRST}) = 1
 """
 
+STREAM_SQL_JOIN_JOB = f"""
+WITH {FACTORS} SELECT key_text AS out_key, to_json(struct_pack(product))::VARCHAR AS out_value FROM products
+"""
+
 FAN_IN_UNION = f"""
 WITH {TEXTS}
 SELECT side, seq, key_text, value_text FROM text_rows WHERE key_text IS NOT NULL AND value_text IS NOT NULL

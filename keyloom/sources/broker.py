@@ -107,8 +107,7 @@ def to_broker_rows(records: DataFrame) -> DataFrame:
     A key's records reach one broker partition in order only if one producer sends them, so this is
     the one step that cannot spread a key over several tasks.
     """
-    order = [name for name in ("seq", "side", "direction") if name in records.columns]
-    if order:
-        keyless_lane = F.when(F.isnull("record_key"), F.col(order[0]))
-        records = records.repartition("record_key", keyless_lane).sortWithinPartitions(*order)
+    if "seq" in records.columns:
+        keyless_lane = F.when(F.isnull("record_key"), F.col("seq"))
+        records = records.repartition("record_key", keyless_lane).sortWithinPartitions("seq")
     return records.selectExpr("record_key AS key", "record_value AS value", "record_ts AS `timestamp`")

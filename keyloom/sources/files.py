@@ -6,7 +6,7 @@ Like Spark's own streaming checkpoints, they rely on a rename being atomic.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +63,9 @@ class WrittenFolder:
         self._system.delete(self._location, True)
 
 
-def write_once(rows: DataFrame, folder: str) -> WrittenFolder | None:
+def write_once(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping[str, object] | None = None
+) -> WrittenFolder | None:
     """Write ``rows`` as a Parquet folder that appears whole or not at all.
 
     If the folder exists, an earlier attempt has finished; it is left alone and ``None`` is returned.
@@ -72,7 +74,7 @@ def write_once(rows: DataFrame, folder: str) -> WrittenFolder | None:
     if system.exists(location):
         return None
     draft = _draft_of(folder)
-    rows.write.parquet(draft)
+    rows.write.options(**(options or {})).parquet(draft, partitionBy=list(partition_by) or None)
     _rename(rows.sparkSession, draft, folder)
     return WrittenFolder(system, location, rows.schema)
 

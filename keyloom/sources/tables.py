@@ -3,6 +3,10 @@
 Plain Parquet can neither update a row nor replace a table atomically. Here every write adds one
 folder, holding either changed rows or the full content, and a reader keeps each key's winning row.
 An interrupted write leaves the table as it was. A table has one writer at a time.
+
+Files are sorted by a hash of the first key column and have small pages, so Parquet skips nearly all
+of them when a few keys are looked up. Compaction merges folders of similar size only, so small
+writes seldom cause a large one.
 """
 
 from __future__ import annotations
@@ -13,9 +17,10 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.text import quoted
 from keyloom.operators.latest import latest_per_key
 from keyloom.plans.frames import union_all
 from keyloom.sources import files
@@ -23,7 +28,14 @@ from keyloom.sources import files
 DELETED = "is_deleted"
 """An optional boolean column of upserted rows. Where it is true, the row deletes its key."""
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(full|changes)\.(.+)")
+# A folder of the kind "since<number>" holds the changes of all folders from that number on.
+_FOLDER_NAME = re.compile(r"(\d+)\.(full|changes|since\d+)\.(.+)")
+_BUCKET = "_bucket"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
+# Folders up to this size all cost about the same to rewrite.
+_SMALL_FOLDER_BYTES = 2**18
+# The most keys that a lookup names to Parquet one by one.
+_NAMED_KEYS = 512
 
 
 class _Version(NamedTuple):
@@ -44,20 +56,29 @@ class KeyedTable:
         keys: The primary key. Each write must hold at most one row per key.
         rank: Columns by which the greatest row of a key wins, whenever it was written. Without
             them, and on a tie, the last write wins.
-        compact_after: How many folders a reader may have to merge before they are rewritten as one.
+        compact_after: How many folders a reader may have to merge before some are rewritten as one.
+        ranged: Whether the first key column is an integer that is read by ranges, and so is not hashed.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], rank: Sequence[str] = (), compact_after: int = 12):
+    def __init__(
+        self, path: str, keys: Sequence[str], rank: Sequence[str] = (), compact_after: int = 12, ranged: bool = False
+    ):
         self.path = str(path)
         self.keys = list(keys)
         self.rank = list(rank)
         self._compact_after = compact_after
+        first_key = quoted(self.keys[0]) if self.keys else "0"
+        self._bucket_sql = first_key if ranged else f"xxhash64(CAST({first_key} AS STRING))"
         self._written: dict[_Version, files.WrittenFolder] = {}
 
     def exists(self, spark: SparkSession) -> bool:
         """Tell whether anything has been written to the table."""
         return bool(self._versions(spark))
 
+    def labels(self, spark: SparkSession) -> list[str]:
+        """List the labels of the recent writes, oldest first. The last two are always among them."""
+        return [version.label for version in self._versions(spark)]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the table's current rows."""
         rows = self.lookup(spark)
@@ -74,7 +95,7 @@ class KeyedTable:
             wanted: Some or all of the key columns. Only rows that match one of its rows are returned.
             before: The label of a write. If it has happened, the table is read as it was before.
         """
-        versions = _since_last_full(_before(self._versions(spark), before))
+        versions = _in_force(_before(self._versions(spark), before))
         return _without_deleted(self._merge(spark, versions, wanted)) if versions else None
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
@@ -91,29 +112,43 @@ class KeyedTable:
         A writer removes only what it wrote itself, so those of earlier runs are left to housekeeping.
         """
         versions = self._versions(spark)
-        needed = _since_last_full(_before(versions, versions[-1].label)) if versions else []
-        return [files.join(self.path, version.name) for version in versions if needed and version < needed[0]]
+        earlier = _before(versions, versions[-1].label) if versions else []
+        return [files.join(self.path, version.name) for version in sorted({*earlier} - {*_in_force(earlier)})]
+
+    @property
+    def _bucket(self) -> Column:
+        return F.expr(self._bucket_sql).alias(_BUCKET)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> bool:
         spark = rows.sparkSession
         versions = self._versions(spark)
         if any(version.label == label for version in versions):
             return False
-        current = _since_last_full(versions)
+        current = _in_force(versions)
         number = versions[-1].number + 1 if versions else 0
         if kind == "changes" and len(current) >= self._compact_after:
-            # With a rank, a delete must stay: it still beats older rows that are yet to come.
-            merged = self._merge(spark, current)
-            self._add(merged if self.rank else _without_deleted(merged), _Version(number, "full", current[-1].label))
+            self._compact(spark, current, number)
             number += 1
         self._add(rows, _Version(number, kind, label or uuid.uuid4().hex))
         # What was current until now stays, for running readers and for a replay of this write.
-        for version in [each for each in self._written if current and each < current[0]]:
+        for version in [each for each in self._written if each.number < number and each not in current]:
             self._written.pop(version).remove()
         return True
 
+    def _compact(self, spark: SparkSession, current: list[_Version], number: int) -> None:
+        """Merge the newest folders, back to the first that is not much larger than those after it together."""
+        folders = (files.join(self.path, version.name) for version in current)
+        sizes = [max(sum(files.file_sizes(spark, folder)), _SMALL_FOLDER_BYTES) for folder in folders]
+        first = next(at for at in range(len(sizes)) if at >= len(sizes) - 2 or sizes[at] <= 2 * sum(sizes[at + 1 :]))
+        merged = self._merge(spark, current[first:]).repartitionByRange(self._bucket)
+        # A delete must stay while it hides a row of an older folder, or outranks rows that are yet to come.
+        needed = merged if first or self.rank else _without_deleted(merged)
+        kind = f"since{current[first - 1].number + 1}" if first else "full"
+        self._add(needed, _Version(number, kind, current[-1].label))
+
     def _add(self, rows: DataFrame, version: _Version) -> None:
-        written = files.write_once(rows, files.join(self.path, version.name))
+        arranged = rows.select("*", self._bucket).sortWithinPartitions(_BUCKET)
+        written = files.write_once(arranged, files.join(self.path, version.name), options=_SMALL_PAGES)
         if written is not None:
             self._written[version] = written
 
@@ -123,25 +158,42 @@ class KeyedTable:
 
     def _read(self, spark: SparkSession, version: _Version) -> DataFrame:
         reader = spark.read.schema(self._written[version].schema) if version in self._written else spark.read
-        return reader.parquet(files.join(self.path, version.name)).withColumn("_version", F.lit(version.number))
+        rows = reader.parquet(files.join(self.path, version.name)).withColumn("_version", F.lit(version.number))
+        return rows if _BUCKET in rows.columns else rows.select("*", self._bucket)
 
     def _merge(self, spark: SparkSession, versions: list[_Version], wanted: DataFrame | None = None) -> DataFrame:
         rows = union_all(self._read(spark, version) for version in versions)
         if wanted is not None:
             wanted = wanted.distinct()
+            rows = self._near(rows, wanted)
             rows = rows.join(wanted, [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns], "left_semi")
+        rows = rows.drop(_BUCKET)
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, [*self.rank, "_version"])
         return rows.drop("_version")
 
+    def _near(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Narrow the scan to the pages that can hold the wanted keys, unless these are many."""
+        if self.keys[0] not in wanted.columns:
+            return rows
+        buckets = wanted.select(self._bucket).distinct().take(_NAMED_KEYS + 1)
+        if len(buckets) > _NAMED_KEYS:
+            return rows
+        # Parquet checks pages against each equality, but against a long IN list only by its range.
+        return rows.where(" OR ".join(f"{_BUCKET} = {bucket}L" for (bucket,) in buckets) or "false")
+
 
 def _before(versions: list[_Version], label: str | None) -> list[_Version]:
     return list(takewhile(lambda version: version.label != label, versions))
 
 
-def _since_last_full(versions: list[_Version]) -> list[_Version]:
-    start = max((index for index, version in enumerate(versions) if version.kind == "full"), default=0)
-    return versions[start:]
+def _in_force(versions: list[_Version]) -> list[_Version]:
+    """Return the versions that no later one has taken in."""
+    current = []
+    for version in versions:
+        since = {"full": 0, "changes": version.number}.get(version.kind, version.kind.removeprefix("since"))
+        current = [*(each for each in current if each.number < int(since)), version]
+    return current
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:

@@ -53,12 +53,15 @@ class FolderTopic:
         name: The topic's name. If it is given, rows of other topics in the folder are skipped.
             Written records get the folder's name otherwise.
         files_per_batch: The most files to take into one micro-batch, oldest first. By default a
-            batch takes all that have arrived.
+            batch takes all that have arrived. A job that depends on arrival order makes as many
+            batches, but cuts them at ``seq`` numbers that all its inputs share.
+        name_files: Whether a stream says in the column ``file`` which file each record is from.
     """
 
     path: str
     name: str | None = None
     files_per_batch: int | None = None
+    name_files: bool = False
 
     records_arrival: ClassVar[bool] = True
 
@@ -79,7 +82,10 @@ class FolderTopic:
         reader = spark.readStream.schema(RECORD_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return records_from(self._own(reader.parquet(str(self.path))), start)
+        records = reader.parquet(str(self.path))
+        if self.name_files:
+            records = records.withColumn("file", F.col("_metadata.file_path"))
+        return records_from(self._own(records), start)
 
     def append(self, records: DataFrame, label: str | None = None) -> bool:
         """Add records as a subfolder named ``label``, unless that subfolder is already there."""

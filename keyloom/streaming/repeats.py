@@ -2,60 +2,41 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.sources import files
+from keyloom.sources.tables import KeyedTable
 
-_IDENTITY = ["source", "seq"]
-_FOLDER_NAME = re.compile(r"([^_.].*)\.(-?\d+)\.(-?\d+)")
+IDENTITY = ["seq", "source"]
 
 
 class DeliveredRows:
-    """The ``seq`` numbers that each micro-batch delivered, in folders named after their range.
+    """A table of the ``seq`` numbers that a job has delivered. Each write's label ends in the greatest so far.
 
-    A batch is compared only with the batches whose range overlaps its own. While records come in
-    order that is none, or just the one before, however long the job has run. Folders may be
-    deleted, while the job is stopped, once no repeat of their rows can come any more.
+    While records come in order, a batch therefore reads nothing of it, however long the job has run.
+    A batch that overlaps earlier ones reads only the pages of its own range.
     """
 
     def __init__(self, folder: str):
-        self._folder = folder
-        self._ranges: dict[str, tuple[int, int]] | None = None
+        self._table = KeyedTable(folder, IDENTITY, ranged=True)
 
     def without_repeats(self, rows: DataFrame, label: str, first: int, last: int) -> DataFrame:
-        """Drop the rows, numbered ``first`` to ``last``, that a batch other than ``label`` has delivered."""
+        """Drop the rows, numbered ``first`` to ``last``, that a batch before ``label`` has delivered."""
         spark = rows.sparkSession
-        overlapping = [
-            self._path(other, low, high)
-            for other, (low, high) in self._ranges_before(spark, label).items()
-            if low <= last and first <= high
-        ]
-        if not overlapping:
+        reached = self.last_seq(spark, label)
+        if reached is None or reached < first:
             return rows
-        delivered = spark.read.schema("source STRING, seq BIGINT").parquet(*overlapping)
-        return rows.join(delivered.where(f"seq BETWEEN {first} AND {last}"), _IDENTITY, "left_anti")
+        delivered = self._table.lookup(spark, before=self._write_label(spark, label, last))
+        return rows.join(delivered.where(f"seq BETWEEN {first} AND {last}"), IDENTITY, "left_anti").select(rows.columns)
 
     def last_seq(self, spark: SparkSession, label: str) -> int | None:
-        """Return the greatest ``seq`` that a batch other than ``label`` has delivered."""
-        return max((high for _, high in self._ranges_before(spark, label).values()), default=None)
-
-    def record(self, rows: DataFrame, label: str, first: int, last: int) -> None:
-        """Note that the batch ``label`` has delivered ``rows``."""
-        files.write_once(rows.select(*_IDENTITY), self._path(label, first, last))
-        self._known_ranges(rows.sparkSession)[label] = (first, last)
-
-    def _ranges_before(self, spark: SparkSession, label: str) -> dict[str, tuple[int, int]]:
-        ranges = self._known_ranges(spark).copy()
-        ranges.pop(label, None)
-        return ranges
-
-    def _known_ranges(self, spark: SparkSession) -> dict[str, tuple[int, int]]:
-        if self._ranges is None:
-            matches = map(_FOLDER_NAME.fullmatch, files.list_names(spark, self._folder))
-            self._ranges = {match[1]: (int(match[2]), int(match[3])) for match in matches if match}
-        return self._ranges
-
-    def _path(self, label: str, first: int, last: int) -> str:
-        return files.join(self._folder, f"{label}.{first}.{last}")
+        """Return the greatest ``seq`` that a batch before ``label`` has delivered."""
+        writes = (each.rpartition(".") for each in self._table.labels(spark))
+        return max((int(reached) for batch, _, reached in writes if batch != label), default=None)
+
+    def record(self, rows: DataFrame, label: str, last: int) -> None:
+        """Note that the batch ``label`` has delivered ``rows``, of which none is numbered above ``last``."""
+        self._table.upsert(rows.select(*IDENTITY), self._write_label(rows.sparkSession, label, last))
+
+    def _write_label(self, spark: SparkSession, label: str, last: int) -> str:
+        reached = self.last_seq(spark, label)
+        return f"{label}.{last if reached is None else max(last, reached)}"

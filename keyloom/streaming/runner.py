@@ -11,30 +11,37 @@ Spark replays a batch after a failure, it computes the same result and only the
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom import session
-from keyloom.operators.ordering import with_replay_rank
-from keyloom.operators.records import REASON, Checked
+from keyloom.operators.ordering import with_own_seq, with_replay_rank
+from keyloom.operators.records import OWN_SEQ, REASON, Checked
 from keyloom.plans.frames import union_all
 from keyloom.plans.slices import HotKeys, hot_keys_among
+from keyloom.sources import files
 from keyloom.sources.tables import KeyedTable
-from keyloom.sources.topics import RECORD_COLUMNS, Topic
-from keyloom.streaming.repeats import DeliveredRows
+from keyloom.sources.topics import RECORD_COLUMNS, FolderTopic, Topic
+from keyloom.streaming.positions import Positions
+from keyloom.streaming.repeats import IDENTITY, DeliveredRows
 from keyloom.streaming.settings import JobSettings, batch_label, open_streams, start_query
+from keyloom.streaming.steps import in_steps
 
 _LOG = logging.getLogger(__name__)
 
 # Live records are numbered above any captured seq, so that a job can move from a capture to its broker.
-_FIRST_LIVE_SEQ = 2**62
+_FIRST_LIVE_SEQ = 2**58
 _SEQS_PER_BATCH = 2**36
+# Without this setting, a small batch would be cached and written in as many pieces as a large one.
+_SMALL_BATCHES_IN_FEW_PIECES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}
 
 
 @dataclass(frozen=True)
@@ -57,12 +64,13 @@ class MicroBatch:
             to have a hot key.
     """
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, counter: KeyedTable):
         self.spark = rows.sparkSession
         self.rows = rows
         self.label = label
         self.first_seq: int | None = None
         self.hot_keys: HotKeys | None = None
+        self._counter = counter
         self._pool = ThreadPoolExecutor()
         self._writes: list[Future] = []
         self._kept: list[DataFrame] = []
@@ -76,8 +84,7 @@ class MicroBatch:
         for rows in reversed(self._kept):
             rows.unpersist()
         if error_type is None:
-            for write in self._writes:
-                write.result()
+            self.await_writes()
 
     def rows_of(self, source: str) -> DataFrame:
         """Return the usable records of one input."""
@@ -89,6 +96,18 @@ class MicroBatch:
         rows.select().write.format("noop").mode("append").save()
         return rows
 
+    def number(self, rows: DataFrame, order: Sequence[str], count: str = "1L") -> DataFrame:
+        """Give rows the ``own_seq`` of their ``count`` output records, after all earlier ones, and keep them.
+
+        A batch may do this once.
+        """
+        start = next_output_seq(self.spark, self._counter, self.label)
+        sampled_too = self.hot_keys is None
+        numbered = with_own_seq(self.keep(rows) if sampled_too else rows, order, start, count, self.hot_keys)
+        numbered = self.keep(numbered.repartition(session.task_count(self.spark), OWN_SEQ))
+        self.replace(self._counter, numbered.selectExpr(f"{start} + coalesce(sum({count}), 0) AS next_seq"))
+        return numbered
+
     def recall(self, table: KeyedTable, wanted: DataFrame | None = None) -> DataFrame | None:
         """Return the table's rows for the ``wanted`` keys as of before this batch, or ``None`` if it is new."""
         return table.lookup(self.spark, wanted, before=self.label)
@@ -109,6 +128,22 @@ class MicroBatch:
         """Run a write beside the others. It must be safe to repeat."""
         self._writes.append(self._pool.submit(inheritable_thread_target(self.spark)(action)))
 
+    def await_writes(self) -> None:
+        """Wait for the writes so far, and raise the error of one that has failed."""
+        for write in self._writes:
+            write.result()
+
+
+def output_counter(state: str) -> KeyedTable:
+    """Return the table in a job's state folder that has the ``next_seq`` for its numbered output."""
+    return KeyedTable(files.join(state, "output_counter"), [])
+
+
+def next_output_seq(spark: SparkSession, counter: KeyedTable, label: str) -> int:
+    """Return the first ``seq`` that was unused before the write ``label``."""
+    saved = counter.lookup(spark, before=label)
+    return 0 if saved is None else saved.first().next_seq
+
 
 def start_job(
     spark: SparkSession,
@@ -118,51 +153,141 @@ def start_job(
     *,
     drop_repeats: bool = False,
     in_order: bool = False,
+    interleaved: bool = False,
 ) -> StreamingQuery:
     """Stream the named inputs, quarantine their unusable records, and ``process`` the rest batch by batch.
 
     Args:
         drop_repeats: Whether to drop captured rows that an earlier batch has delivered. Copies within
             one batch are left to the operators, which drop them without a shuffle of their own.
-        in_order: Whether the result depends on arrival order, which implies ``drop_repeats``. A record
-            that is delivered after later ones then counts as arriving late, with a warning, or stops a
-            strict job.
+        in_order: Whether the result depends on arrival order, which implies the other two options.
+            Limits on the size of a batch then cut all inputs at the same ``seq``. A record that is
+            delivered after later ones counts as arriving late, with a warning, or stops a strict job.
+        interleaved: Whether live records of different partitions must be numbered by time, which
+            takes a sort. Otherwise only each partition's own order is kept.
     """
-    job_id, streams = open_streams(spark, {name: each.topic for name, each in inputs.items()}, settings)
-    decoded = union_all(_decoded(name, streams[name], each, settings) for name, each in inputs.items())
-    captured = all(each.topic.records_arrival for each in inputs.values())
+    if settings.state_store:
+        raise ValueError("This job cannot keep its state in Spark's state store")
+    topics = {name: each.topic for name, each in inputs.items()}
+    captured = all(topic.records_arrival for topic in topics.values())
+    stepped = captured and in_order and bool(settings.step_rows or _file_limits(topics))
+    job_id, streams = open_streams(spark, _unlimited(topics) if stepped else topics, settings)
     delivered = DeliveredRows(settings.state_path("delivered")) if captured and (drop_repeats or in_order) else None
+    counter, positions = output_counter(settings.state_folder), Positions(settings)
 
-    def run_batch(records: DataFrame, batch_id: int) -> None:
-        with MicroBatch(records, batch_label(job_id, batch_id)) as batch:
+    def run(records: DataFrame, label: str, batch_id: int) -> None:
+        with MicroBatch(records, label, counter) as batch:
             if not captured:
-                batch.rows = batch.keep(_numbered(records, list(inputs), batch_id))
+                records = batch.rows = batch.keep(_numbered(records, list(inputs), batch_id, in_order or interleaved))
             _admit(batch, settings, delivered)
             if in_order and delivered is not None:
                 _check_order(batch, delivered, settings.strict)
             process(batch)
+            if settings.group is not None:
+                batch.await_writes()
+                positions.save(records, label)
+
+    def run_whole(records: DataFrame, batch_id: int) -> None:
+        run(records, batch_label(job_id, batch_id), batch_id)
+
+    def run_in_steps(raw: DataFrame, batch_id: int) -> None:
+        label = batch_label(job_id, batch_id)
+        count_steps = partial(_count_steps, raw, _file_limits(topics), settings.step_rows)
+        for name, step in in_steps(raw.drop("file"), count_steps, files.join(settings.checkpoint, "steps", label)):
+            parts = {source: step.where(F.col("source") == source).drop("source") for source in inputs}
+            run(_decoded(parts, inputs, settings), f"{label}-{name}", batch_id)
+
+    if stepped:
+        raw = union_all(stream.withColumn("source", F.lit(name)) for name, stream in streams.items())
+        writer = raw.writeStream.foreachBatch(run_in_steps)
+    else:
+        writer = _decoded(streams, inputs, settings).writeStream.foreachBatch(run_whole)
+    with session.settings(spark, _SMALL_BATCHES_IN_FEW_PIECES):
+        return start_query(spark, writer, settings)
+
+
+def start_stream_job(
+    spark: SparkSession,
+    inputs: Mapping[str, Input],
+    operator: Callable[[DataFrame], DataFrame],
+    publish: Callable[[MicroBatch, DataFrame], None],
+    settings: JobSettings,
+    *,
+    mode: str = "append",
+    in_order: bool = False,
+) -> StreamingQuery:
+    """Like :func:`start_job`, but apply ``operator`` to the stream itself, with its state in Spark's state store.
+
+    The operator gets the usable records of all inputs, and ``publish`` each batch with the operator's
+    results in it. With ``in_order``, copies are dropped first, and a batch takes all files that have arrived.
+    """
+    topics = {name: each.topic for name, each in inputs.items()}
+    captured = all(topic.records_arrival for topic in topics.values())
+    if in_order and not captured:
+        raise ValueError("The state store needs the arrival order. Capture live topics with the copy job first")
+    job_id, streams = open_streams(spark, _unlimited(topics) if in_order else topics, settings)
+    counter, positions = output_counter(settings.state_folder), Positions(settings)
+    decoded = _decoded(streams, inputs, settings)
+    usable = decoded.where(f"{REASON} IS NULL").drop(REASON)
+    results = operator(usable.dropDuplicates(IDENTITY) if in_order else usable).select(F.struct("*").alias("result"))
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with MicroBatch(rows, batch_label(job_id, batch_id), counter) as batch:
+            records = rows.where("result IS NULL").drop("result")
+            records = batch.rows = records if captured else _numbered(records, list(inputs), batch_id, False)
+            _admit(batch, settings, None)
+            publish(batch, rows.where("result IS NOT NULL").select("result.*"))
+            if settings.group is not None:
+                batch.await_writes()
+                positions.save(records, batch.label)
+
+    # The records travel beside the results, so that one query sees to the quarantine and the positions too.
+    writer = union_all([decoded.select("source", *RECORD_COLUMNS, REASON), results]).writeStream
+    with session.settings(spark, _SMALL_BATCHES_IN_FEW_PIECES):
+        return start_query(spark, writer.outputMode(mode).foreachBatch(run), settings, large_state=True)
+
+
+def _file_limits(topics: Mapping[str, Topic]) -> dict[str, int]:
+    folders = {name: topic for name, topic in topics.items() if isinstance(topic, FolderTopic)}
+    return {name: topic.files_per_batch for name, topic in folders.items() if topic.files_per_batch}
+
+
+def _unlimited(topics: Mapping[str, Topic]) -> dict[str, Topic]:
+    lifted = {name: replace(topics[name], files_per_batch=None, name_files=True) for name in _file_limits(topics)}
+    return {**topics, **lifted}
+
+
+def _count_steps(raw: DataFrame, file_limits: Mapping[str, int], step_rows: int | None) -> int:
+    """Return the number of steps that keeps to every limit on files and rows."""
+    shares = [F.count_distinct(F.when(F.col("source") == name, F.col("file"))) / n for name, n in file_limits.items()]
+    return math.ceil(max(raw.agg(F.count("*") / (step_rows or math.inf), *shares).first()))
+
 
-    # Without this setting, a small batch would be cached and written in as many pieces as a large one.
-    with session.settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
-        return start_query(spark, decoded.writeStream.foreachBatch(run_batch), settings)
+def _decoded(topics: Mapping[str, DataFrame], inputs: Mapping[str, Input], settings: JobSettings) -> DataFrame:
+    """Decode and stack the inputs, each with its name in ``source``."""
 
+    def decode(records: DataFrame, source: Input) -> DataFrame:
+        if source.decode is None:
+            return records.withColumn(REASON, F.expr("CAST(NULL AS STRING)"))
+        # What a topic holds now says nothing about the later batches of a job that keeps running.
+        checked = source.decode(source.topic.spread(records) if settings.interval is None else records)
+        return (checked.strict() if settings.strict else checked).without_accepted_values().rows
 
-def _decoded(name: str, records: DataFrame, source: Input, settings: JobSettings) -> DataFrame:
-    """Decode one input. Only rejects keep their raw bytes, which halves what a batch has to cache."""
-    if source.decode is None:
-        return records.withColumns({"source": F.lit(name), REASON: F.expr("CAST(NULL AS STRING)")})
-    # What a topic holds now says nothing about the later batches of a job that keeps running.
-    checked = source.decode(source.topic.spread(records) if settings.interval is None else records)
-    raw = {part: F.expr(f"IF({REASON} IS NULL, NULL, {part})") for part in ("record_key", "record_value")}
-    return (checked.strict() if settings.strict else checked).rows.withColumns({"source": F.lit(name), **raw})
+    return union_all(decode(topics[name], source).withColumn("source", F.lit(name)) for name, source in inputs.items())
 
 
-def _numbered(records: DataFrame, sources: list[str], batch_id: int) -> DataFrame:
-    """Give live records a ``seq``: by time across partitions, by offset within one, the same on a replay."""
+def _numbered(records: DataFrame, sources: list[str], batch_id: int, interleaved: bool) -> DataFrame:
+    """Give live records a ``seq`` that follows each partition's offsets and is the same on a replay."""
     lanes = records.withColumn("_lane", F.array_position(F.lit(sources), F.col("source")))
-    ranked = with_replay_rank(lanes, [], ["_lane", "partition_id"], ["record_offset"])
-    seq = F.lit(_FIRST_LIVE_SEQ + batch_id * _SEQS_PER_BATCH) + F.col("replay_rank")
-    return ranked.withColumn("seq", seq).select(*records.columns)
+    lane = ["_lane", "partition_id"]
+    if interleaved:
+        ranked, rank = with_replay_rank(lanes, [], lane, ["record_offset"]), F.col("replay_rank")
+    else:
+        # Each partition gets a range of numbers as long as its offsets. That is one row per partition.
+        spans = lanes.groupBy(*lane).agg(F.min("record_offset").alias("_first"), F.max("record_offset").alias("_last"))
+        ends = spans.withColumn("_end", F.sum(F.expr("_last - _first + 1")).over(Window.orderBy(*lane)))
+        ranked, rank = lanes.join(F.broadcast(ends), lane), F.expr("_end - (_last - record_offset)")
+    return ranked.withColumn("seq", rank + (_FIRST_LIVE_SEQ + batch_id * _SEQS_PER_BATCH)).select(*records.columns)
 
 
 def _admit(batch: MicroBatch, settings: JobSettings, delivered: DeliveredRows | None) -> None:
@@ -178,7 +303,7 @@ def _admit(batch: MicroBatch, settings: JobSettings, delivered: DeliveredRows |
     usable = batch.rows = records.where(f"{REASON} IS NULL").drop(REASON)
     if delivered is not None and size:
         batch.rows = delivered.without_repeats(usable, batch.label, first, last)
-        batch.write(lambda: delivered.record(usable, batch.label, first, last))
+        batch.write(lambda: delivered.record(usable, batch.label, last))
     batch.first_seq, batch.hot_keys = first, hot_keys_among(batch.spark, size)
 
 

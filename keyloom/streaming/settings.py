@@ -32,6 +32,11 @@ class JobSettings:
         strict: Whether an unusable record, an overflow or delivery out of order stops the job.
         quarantine: Where unusable records go. By default, ``quarantine`` in the checkpoint.
         state: Where the job's state tables are. By default, ``state`` in the checkpoint.
+        group: The consumer group under which the job saves its read positions after every batch.
+        step_rows: About how many captured records a job that depends on arrival order takes at once.
+            A larger backlog is cut into ranges of ``seq``, and a restart goes on with the next of them.
+        state_store: Whether the product, mirrored-join and membership jobs keep their state in Spark's
+            state store instead of in tables. A checkpoint cannot change from one to the other.
     """
 
     checkpoint: str
@@ -40,6 +45,9 @@ class JobSettings:
     strict: bool = False
     quarantine: str | None = None
     state: str | None = None
+    group: str | None = None
+    step_rows: int | None = None
+    state_store: bool = False
 
     @property
     def quarantine_topic(self) -> FolderTopic:
@@ -51,6 +59,11 @@ class JobSettings:
         """The folder of the job's state tables."""
         return self.state or files.join(self.checkpoint, "state")
 
+    @property
+    def stream_folder(self) -> str:
+        """Spark's own checkpoint of the job, with its state store."""
+        return files.join(self.checkpoint, "stream")
+
     def state_path(self, name: str) -> str:
         """Return the path of one state table."""
         return files.join(self.state_folder, name)
@@ -68,11 +81,13 @@ def open_streams(
             if start.mode == "offsets":
                 files.write_once(start.offsets, _offsets_path(settings, job_id, name))
         saved = {name: {"mode": start.mode, "seq": start.seq} for name, start in starts.items()}
-        files.write_text(spark, path, json.dumps({"id": job_id, "starts": saved}))
+        files.write_text(spark, path, json.dumps({"id": job_id, "starts": saved, "state_store": settings.state_store}))
 
     job = json.loads(files.read_text(spark, path))
     if list(job["starts"]) != list(topics):
         raise ValueError(f"{settings.checkpoint} belongs to a job with the inputs {list(job['starts'])}")
+    if job.get("state_store", False) != settings.state_store:
+        raise ValueError(f"{settings.checkpoint} belongs to a job that keeps its state elsewhere")
     streams = {}
     for name, topic in topics.items():
         start = Start(**job["starts"][name])
@@ -118,7 +133,7 @@ def start_query(
     are applied to a streaming DataFrame. The session's own settings stay as they are.
     """
     trigger = {"availableNow": True} if settings.interval is None else {"processingTime": settings.interval}
-    writer = writer.option("checkpointLocation", files.join(settings.checkpoint, "stream")).trigger(**trigger)
+    writer = writer.option("checkpointLocation", settings.stream_folder).trigger(**trigger)
     with session.settings(spark, {_STATE_STORE: _ROCKSDB, _CHANGELOGS: True} if large_state else {}):
         return writer.start()
 

@@ -3,7 +3,7 @@
 Each is a small keyed function whose state lives in Spark's state store, so the result is again a
 streaming DataFrame that can be combined and written like any other. A micro-batch touches only the
 state of its own keys, which suits triggers of a few seconds. One key's share of a batch is handled
-by one task, so keep the batches bounded; the jobs in :mod:`keyloom.jobs` have no such limit.
+by one task, so keep the batches bounded; jobs that keep their state in tables have no such limit.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed, nulls_lowest
+from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed, nulls_lowest, stored_states
+
+_LAST_SET = "seq BIGINT, members ARRAY<STRING>"
+_ENTRIES = "by_family MAP<STRING, STRUCT<micros: BIGINT, seq: BIGINT, members: ARRAY<STRING>>>"
 
 
 @dataclass
@@ -60,7 +63,7 @@ def with_previous_set(snapshots: DataFrame, order: Sequence[str]) -> DataFrame:
         yield *(getattr(snapshot, name) for name in others), last.seq, last.members
         last.seq, last.members = snapshot.seq, snapshot.members
 
-    state = KeyedState(_LastSet, "seq BIGINT, members ARRAY<STRING>")
+    state = KeyedState(_LastSet, _LAST_SET)
     schema = f"{_ddl(snapshots, others)}, previous_seq BIGINT, previous_members ARRAY<STRING>"
     linked = apply_keyed(snapshots, KeyedFunction(remember, state, schema), ["family_id"], order)
     return linked.select(*snapshots.columns, "previous_seq", "previous_members")
@@ -68,12 +71,31 @@ def with_previous_set(snapshots: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def with_member_views(deltas: DataFrame) -> DataFrame:
     """Return the receiver's view after every delta."""
-    state = KeyedState(_Entries, "by_family MAP<STRING, STRUCT<micros: BIGINT, seq: BIGINT, members: ARRAY<STRING>>>")
+    state = KeyedState(_Entries, _ENTRIES)
     schema = "family_id STRING, applied BOOLEAN, changed BOOLEAN, family_states ARRAY<ARRAY<STRING>>"
     timed = deltas.selectExpr("member_id", "family_id", "seq", "unix_micros(record_ts) AS micros", "members")
     return apply_keyed(timed, KeyedFunction.map(_apply_delta, state, schema), ["member_id"])
 
 
+def stored_sides(spark: SparkSession, checkpoint: str, on: Sequence[str], left: str, right: str) -> DataFrame:
+    """Read the state of :func:`with_held_sides` as a row per key and ``side``, with the fields given in DDL."""
+    sides = stored_states(spark, checkpoint, on, f"`left` STRUCT<{left}>, `right` STRUCT<{right}>")
+    both = sides.selectExpr("*", "explode(array('left', 'right')) AS side")
+    return both.where("IF(side = 'left', `left` IS NOT NULL, `right` IS NOT NULL)")
+
+
+def stored_sets(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Read the state of :func:`with_previous_set`: each family's last ``seq`` and ``members``."""
+    return stored_states(spark, checkpoint, ["family_id"], _LAST_SET)
+
+
+def stored_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Read the state of :func:`with_member_views`: the winning ``seq`` and ``members`` per member and family."""
+    members = stored_states(spark, checkpoint, ["member_id"], _ENTRIES)
+    entries = members.selectExpr("member_id", "explode(by_family) AS (family_id, entry)")
+    return entries.select("member_id", "family_id", "entry.seq", "entry.members")
+
+
 def _apply_delta(entries: _Entries, delta: Any) -> tuple:
     micros, seq, members = entries.by_family.get(delta.family_id, (None, None, None))
     applied = nulls_lowest([delta.micros, delta.seq]) > nulls_lowest([micros, seq])

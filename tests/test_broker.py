@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.jobs import delivery, live, products
+from keyloom.jobs import delivery, live, products, sums
 from keyloom.queries import operations, sql_of
 from keyloom.queries.joins import latest_product_job, mirrored_join_job
 from keyloom.queries.membership import membership_job
@@ -14,8 +14,9 @@ from keyloom.queries.topics import computed_column_job
 from keyloom.sources.broker import BrokerTopic, from_broker_rows, to_broker_rows
 from keyloom.sources.offsets import EARLIEST, LATEST, OFFSETS_SCHEMA, Start
 from keyloom.sources.topics import FolderTopic
+from keyloom.streaming import runner
 from keyloom.streaming.settings import JobSettings
-from tests.support import deliver, duckdb_result, forget_last_commit, published, record, rows_of
+from tests.support import assert_same_rows, deliver, duckdb_result, forget_last_commit, published, record, rows_of
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,16 @@ def test_live_records_are_interleaved_by_time_but_keep_their_partitions_order(sp
     assert [json.loads(value)["product"] for _, value in published(spark, output, "seq")] == [10, 20, 200]
 
 
+def test_a_stateless_job_numbers_live_records_without_ranking_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(runner, "with_replay_rank")
+    places = [(0, 7), (0, 9), (1, 2**40), (1, 2**40 + 1), (2, 7)]
+    records = [record(offset, "k", {"a": n, "b": 0}, -n, partition) for n, (partition, offset) in enumerate(places)]
+    source, output = ConnectorRows("", deliver(tmp_path / "live", records).path), FolderTopic(str(tmp_path / "output"))
+    sums.start_computed_column_job(spark, source, output, JobSettings(tmp_path / "checkpoint")).awaitTermination()
+    assert [json.loads(value)["c"] for _, value in published(spark, output, "seq")] == list(range(5))
+    assert output.read(spark).select("seq").distinct().count() == 5
+
+
 def test_copying_a_live_topic_makes_a_capture_that_can_be_archived(spark, tmp_path):
     source = ConnectorRows("", deliver(tmp_path / "live", [record(7, "k", "x", 5), record(8, "k", "y", 1)]).path)
     with pytest.raises(ValueError, match="copy job"):
@@ -93,7 +104,7 @@ def test_copying_a_live_topic_makes_a_capture_that_can_be_archived(spark, tmp_pa
     assert rows_of(capture.read(spark).where("seq IS NOT NULL").orderBy("seq").select("record_offset")) == [(7,), (8,)]
 
 
-def test_the_deployment_publishes_what_each_job_does_alone_from_its_offsets(spark, awkward_dir, tmp_path):
+def test_the_deployment_publishes_what_each_job_does_alone_from_its_start(spark, awkward_dir, tmp_path):
     jobs = {
         "membership": (membership_job, ["family_log"]),
         "mirror": (mirrored_join_job, ["left_text_log", "right_text_log"]),
@@ -106,10 +117,10 @@ def test_the_deployment_publishes_what_each_job_does_alone_from_its_offsets(spar
             f"""{table} AS (
                 SELECT log.* FROM main.{table} log
                 LEFT JOIN (FROM consumer_offsets WHERE consumer_group = '{group}') USING (topic, partition_id)
-                WHERE record_offset >= coalesce(next_offset, 0))"""
+                WHERE record_offset >= coalesce(next_offset, 0) OR '{group}' IN ('products', 'sums'))"""
             for table in tables
         )
-        totals = "count(*), count(DISTINCT out_key), sum(strlen(out_value)), max(seq)"
-        expected += duckdb_result(f"WITH {unread} SELECT '{group}', {totals} FROM ({sql_of(query)})", awkward_dir)[1]
-    assert sorted(rows_of(operations.live_broker_jobs(spark, str(awkward_dir)).drop("topic"))) == expected
+        records = f"WITH {unread} SELECT '{group}', seq, out_key, out_value FROM ({sql_of(query)})"
+        expected += duckdb_result(records, awkward_dir)[1]
+    assert_same_rows(operations.live_broker_jobs(spark, str(awkward_dir)).drop("topic").collect(), expected)
     assert not spark.streams.active

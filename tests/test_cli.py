@@ -5,6 +5,8 @@ import pytest
 from keyloom.cli import main
 from keyloom.jobs.families import size_counts_table
 from keyloom.queries import all_queries
+from keyloom.sources.broker import BrokerTopic
+from keyloom.sources.offsets import OFFSETS_SCHEMA
 from keyloom.sources.topics import FolderTopic
 from tests.support import deliver, published, record, rows_of, snapshot
 
@@ -36,3 +38,19 @@ def test_a_job_between_topics(spark, tmp_path):
 def test_a_job_into_a_table(spark, tmp_path):
     run_job("family-sizes", tmp_path, deliver(tmp_path / "families", [snapshot(1, "f", "AB")]))
     assert rows_of(size_counts_table(tmp_path / "output").read(spark)) == [(2, 1)]
+
+
+def test_a_broker_job_at_saved_offsets_gets_every_partition_and_its_options(spark, tmp_path, monkeypatch):
+    def connect(topic, spark, start):
+        raise ConnectionError(topic.read_options(start))
+
+    monkeypatch.setattr(BrokerTopic, "stream", connect)
+    spark.createDataFrame([("in", 0, 7)], OFFSETS_SCHEMA).write.parquet(str(tmp_path / "offsets"))
+    command = ["job", "computed-column", "--brokers", "broker:9092", "--input", "in", "--output", "out"]
+    command += ["--checkpoint", str(tmp_path / "checkpoint"), "--start", str(tmp_path / "offsets")]
+    with pytest.raises(SystemExit, match="needs --partitions for in"):
+        main(command)
+    with pytest.raises(ConnectionError) as refusal:
+        main([*command, "--partitions", "in=2", "--option", "maxOffsetsPerTrigger=9"])
+    expected = {"startingOffsets": '{"in": {"0": 7, "1": -2}}', "maxOffsetsPerTrigger": "9"}
+    assert expected.items() <= refusal.value.args[0].items()

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +14,7 @@ from keyloom.jobs.replay import replay_in_steps
 from keyloom.jobs.sql import TopicCatalog
 from keyloom.operators.products import decode_operands
 from keyloom.sources.offsets import EARLIEST, LATEST, OFFSETS_SCHEMA, Start
+from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import FolderTopic
 from keyloom.streaming.settings import JobSettings
 from tests.support import at, deliver, forget_last_commit, frame, published, record, rows_of, snapshot
@@ -54,6 +57,12 @@ def test_computed_column_job_appends_sums_and_quarantines_the_rest(spark, arrive
     assert rows_of(quarantined) == [(b"{\xff", "not_object"), (None, "null_value")]
 
 
+def test_computed_column_job_keeps_keys_byte_for_byte(spark, arrive, output, settings):
+    inputs = arrive([record(1, b"\xff", {}), record(2, b"\xfe", {})])
+    sums.start_computed_column_job(spark, *inputs, output, settings).awaitTermination()
+    assert rows_of(output.read(spark).orderBy("seq").select("record_key")) == [(b"\xff",), (b"\xfe",)]
+
+
 @pytest.mark.parametrize(
     ("value", "message"), [({"a": "x"}, "offset 1: bad_a"), ({"a": 2**62, "b": 2**62}, f"{2**62} overflows")]
 )
@@ -192,13 +201,20 @@ def test_the_handover_continues_from_the_backfill_without_republishing(spark, ar
 
 
 def test_a_repair_is_published_once_and_lasts(spark, arrive, output, table, settings, tmp_path):
+    def crash(*arguments):
+        raise OSError("interrupted")
+
     inputs = arrive([snapshot(1, "f", "AB", 200), snapshot(2, "f", "AC", 100), snapshot(3, "f", "A", 300)])
     membership.start_membership_job(spark, *inputs, output, settings).awaitTermination()
     families.start_family_table_job(spark, *inputs, table, JobSettings(tmp_path / "other")).awaitTermination()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(KeyedTable, "upsert", crash)
+        membership.run_repair_job(spark, families.family_table(table).read(spark), settings.state_folder, output)
     for _ in range(2):
         membership.run_repair_job(spark, families.family_table(table).read(spark), settings.state_folder, output)
-    membership.start_membership_job(spark, *arrive([snapshot(9, "g", "B")]), output, settings).awaitTermination()
-    views = membership.decode_views(output.read_output(spark)).where("member_id = 'B'").orderBy("seq")
+    membership.start_membership_job(spark, *arrive([snapshot(4, "g", "B")]), output, settings).awaitTermination()
+    views = membership.decode_views(output.read_output(spark).orderBy("seq")).where("member_id = 'B'")
+    assert sorted(row.seq for row in output.read(spark).collect()) == list(range(9))
     assert [row.family_states for row in views.collect()] == [[["A", "B"]], [["A", "B"]], [], [["B"]]]
 
 
@@ -275,16 +291,45 @@ def test_a_late_snapshot_merges_two_sessions(spark, arrive, table, settings):
     assert sessions_after(snapshot(3, "f", "B", HOUR // 2)) == [(at(0), at(HOUR), 3, ["C"])]
 
 
-def test_an_idle_key_leaves_the_state_and_pairs_no_more(spark, arrive, output, settings):
+def test_an_idle_key_leaves_the_state_and_a_record_from_the_far_future_moves_nothing(spark, arrive, output, settings):
+    active = text_joins.active_keys_table(settings)
+
     def active_after(left, right):
         job = text_joins.start_expiring_join_job
         job(spark, *arrive(left, right), output, settings, idle_limit=timedelta(hours=2)).awaitTermination()
-        return sorted(row.key_text for row in text_joins.active_keys_table(settings).read(spark).collect())
+        return sorted(row.key_text for row in active.read(spark).collect())
+
+    def last_written():
+        return sorted(row.key_text for row in spark.read.parquet(str(max(Path(active.path).iterdir()))).collect())
 
     assert active_after([record(1, "idle", "x", 0), record(2, "busy", "x", 0)], []) == ["busy", "idle"]
-    assert active_after([], [record(3, "busy", "y", 2 * HOUR), record(4, "busy", "z", 4 * HOUR)]) == ["busy"]
-    assert active_after([], [record(5, "idle", "y", 0)]) == ["busy", "idle"]
-    assert [key for key, _ in published(spark, output, "seq")] == ["busy", "busy"]
+    assert active_after([], [record(3, "busy", "future", 10**6 * HOUR)]) == ["busy", "idle"]
+    assert last_written() == ["busy"]
+    later = [record(seq, "busy", "y", hours * HOUR) for seq, hours in enumerate([2, 2, 4, 4, 4], start=4)]
+    assert active_after([record(9, "new", "x")], later) == ["busy", "new"]
+    assert last_written() == ["busy", "idle", "new"]
+    assert active_after([], [record(10, "idle", "y", 0)]) == ["busy", "idle", "new"]
+    assert [key for key, _ in published(spark, output, "seq")] == ["busy"] * 6
+
+
+def test_a_backlog_taken_in_steps_goes_on_at_the_step_that_failed(spark, arrive, output, settings):
+    appended = []
+
+    @dataclass(frozen=True)
+    class FailingOnce(FolderTopic):
+        def append(self, records, label=None):
+            appended.append(label[-1])
+            if len(appended) == 2:
+                raise OSError("the output is unreachable")
+            return super().append(records, label)
+
+    inputs = arrive([record(seq, "k", {"a": seq}) for seq in (5, 3, 1)], [record(seq, "k", {"b": 1}) for seq in (2, 4)])
+    job = partial(products.start_latest_product_job, spark, *inputs, FailingOnce(output.path))
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        job(replace(settings, step_rows=2)).awaitTermination()
+    job(replace(settings, step_rows=2)).awaitTermination()
+    assert appended == ["0", "1", "1", "2"]
+    assert [value for _, value in published(spark, output, "seq")] == [f'{{"product":{a}}}' for a in (1, 3, 3, 5)]
 
 
 def test_the_archive_has_a_folder_per_date(spark, arrive, table, settings, tmp_path):

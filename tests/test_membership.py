@@ -59,6 +59,16 @@ def test_a_late_snapshot_loses_but_still_becomes_the_previous_one(evaluate):
     ]
 
 
+def test_the_views_of_a_member_in_thousands_of_families_are_spread_over_the_tasks(spark):
+    deltas = spark.range(3000).selectExpr(
+        "'hub' member_id", "STRING(id) family_id", "id seq", "timestamp_seconds(id) record_ts", "array('hub') members"
+    )
+    views = membership.member_view_history(deltas)
+    sizes = views.selectExpr("seq", "size(family_states) AS size", "spark_partition_id() AS task").toPandas()
+    assert sizes.sort_values("seq")["size"].tolist() == list(range(1, 3001))
+    assert sizes.groupby("task")["size"].sum().max() < 0.4 * sizes["size"].sum()
+
+
 def test_an_invalid_record_is_never_read_as_an_empty_family(evaluate):
     def removals(records):
         return membership.removed_members(steps_of(records)).select("seq", "member_id", "previous_seq")

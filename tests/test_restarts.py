@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyloom.queries import _captures, all_queries, sql_of
+from keyloom.session import scratch_folder
+from keyloom.sources.topics import FolderTopic
 from tests.awkward_captures import TOPICS
 from tests.support import TINY_SLICES, assert_matches_sql, assert_same_rows, deliver, forget_last_commit, run_ahead
 
@@ -20,6 +22,7 @@ IN_ARRIVAL_ORDER = [
     "membership_job",
     "membership_late_start_job",
     "mirrored_join_job",
+    "product_chain_job",
     "stream_fresh_value_join",
     "stream_membership_changes",
     "stream_resend_filter",
@@ -38,10 +41,18 @@ IN_ANY_ORDER = [
     "stream_join_timeouts",
     "stream_kinship_components",
     "stream_product_totals",
+    "stream_sql_join_job",
     "table_append_sink",
     "topic_scan",
     "upsert_sink",
 ]
+WITH_TWO_INPUTS = [
+    "keyed_co_process",
+    "latest_product_job",
+    "mirrored_join_job",
+    "stream_fresh_value_join",
+    "stream_state_expiry",
+]
 
 
 def by_arrival(rows):
@@ -105,3 +116,28 @@ def test_pieces_in_arrival_order(ordered, name):
 @pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_pieces_in_any_order(shuffled, name):
     shuffled[name].result()
+
+
+@pytest.fixture(scope="module")
+def file_by_file(request, awkward_dir, tmp_path_factory):
+    """Cut the two inputs of each job into files at different seq numbers, and allow one file per batch."""
+    data = tmp_path_factory.mktemp("uneven-files")
+    for table, size in zip([*_captures.TEXTS, *_captures.FACTORS], [110, 250, 200, 120]):
+        rows = pq.read_table(awkward_dir / f"{table}.parquet").sort_by("seq").to_pylist()
+        for start in range(0, len(rows), size):
+            deliver(data / f"{table}.parquet", rows[start : start + size])
+
+    def compare(spark, name):
+        result = all_queries()[name](spark, str(data))
+        assert_matches_sql(result, sql_of(all_queries()[name]), awkward_dir)
+        return {path.split("/")[-2] for path in result.inputFiles()}
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(_captures, "FolderTopic", partial(FolderTopic, files_per_batch=1))
+        patch.setattr(_captures, "scratch_folder", scratch_folder)
+        yield from run_ahead(request, compare)
+
+
+@pytest.mark.parametrize("name", WITH_TWO_INPUTS)
+def test_one_file_per_batch_gives_the_rows_of_a_single_batch(file_by_file, name):
+    assert len(file_by_file[name].result()) == 3

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keyloom.operators.upserts import compact_topic, merge_into
+from keyloom.session import settings
 from keyloom.sources.tables import KeyedTable
 from tests.support import frame, record, rows_of
 
@@ -20,6 +21,11 @@ def changes(spark):
     return make
 
 
+def rows_scanned(collected):
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def test_the_last_write_of_a_key_wins_and_a_delete_removes_it(spark, tmp_path, changes):
     table = KeyedTable(tmp_path, ["key"])
     table.upsert(changes(("a", 9, False), ("b", 1, False), ("c", 1, False)))
@@ -67,6 +73,20 @@ def test_compaction_keeps_ranked_deletes_and_removes_only_this_runs_folders(spar
     assert table.superseded(spark) == [str(tmp_path / "0000000000.changes.earlier-run")]
 
 
+def test_a_few_keys_of_a_large_table_are_read_and_changed_without_touching_the_rest(spark, tmp_path, changes):
+    table = KeyedTable(tmp_path, ["key"], compact_after=4)
+    table.upsert(spark.range(500_000).selectExpr("STRING(id) AS key", "INT(id) AS number"), "large")
+    for number in range(6):
+        table.upsert(changes(("7", number, False), (str(100 + number), 0, True)))
+    assert not list(tmp_path.glob("*.full.*"))
+    assert len(list(tmp_path.iterdir())) <= 6
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.exchange.reuse": False}):
+        found = table.lookup(spark, spark.sql("SELECT explode(array('7', '100', '499999')) AS key"))
+        assert sorted(rows_of(found)) == [("499999", 499_999), ("7", 5)]
+    assert rows_scanned(found) < 0.05 * 500_000
+
+
 @pytest.mark.parametrize("keys", ["array('a', 'a')", "array('a', NULL)"])
 def test_a_merge_refuses_repeated_and_null_keys(spark, tmp_path, keys):
     table = KeyedTable(tmp_path, ["key"])
