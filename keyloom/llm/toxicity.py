@@ -59,7 +59,7 @@ class ToxicityModel:
     toxic: bytes
     window_words: int
     margin: int
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
 
     @classmethod
     def train(
@@ -74,7 +74,7 @@ class ToxicityModel:
         sample = _labelled_sample(documents, labels, settings)
         toxic = sample["toxic"].to_numpy() == 1
         if toxic.all() or not toxic.any():
-            return cls(b"", b"", settings.window_words, _MARGINS[0], (-np.inf, 0.0, 0.0))
+            return cls(b"", b"", settings.window_words, _MARGINS[0], (-np.inf, 0.0, 0.0, 0.0))
         coded = (arrays.word_hashes(part["text"], arrays.AT_PUNCTUATION) for part in arrays.chunks(sample.to_batches()))
         texts = pa.concat_arrays([arrays.lists(*words) for words in coded])
 
@@ -97,7 +97,7 @@ def _score_texts(
     toxic: bytes,
     window_words: int,
     margin: int,
-    weights: tuple[float, float, float],
+    weights: tuple[float, ...],
 ) -> Iterator[pa.RecordBatch]:
     compressors = [_compressor(ordinary), _compressor(toxic)]
     for batch in arrays.chunks(batches):
@@ -209,8 +209,9 @@ def _hits(savings: np.ndarray, bounds: np.ndarray, margin: int) -> np.ndarray:
 
 
 def _features(savings: np.ndarray, bounds: np.ndarray, margin: int) -> np.ndarray:
+    """Describe each text's hits. The first gets a weight of its own, since a lone one is often chance."""
     hits = _hits(savings, bounds, margin)
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.sqrt(hits / (np.diff(bounds) + 1))])
+    return np.column_stack([np.ones(len(hits)), hits > 0, np.log1p(hits), np.sqrt(hits / (np.diff(bounds) + 1))])
 
 
 def _logistic_fit(features: np.ndarray, truth: np.ndarray) -> tuple[float, tuple[float, ...]]:
