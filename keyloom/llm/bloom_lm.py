@@ -29,6 +29,7 @@ from keyloom.session import task_count
 
 # A task counts or probes at most about this many n-grams at once.
 _SHARD_GRAMS = 1 << 21
+_COUNTED = np.dtype([("gap", "<u8"), ("count", "<u4")])
 _SCORE_SCHEMA = "doc_id LONG, score DOUBLE"
 
 
@@ -79,7 +80,7 @@ class BloomLanguageModel:
         vocabulary = Vocabulary.of(documents)
         n_shards = max(1, math.ceil(vocabulary.n_tokens * settings.order / _SHARD_GRAMS))
         count = partial(_count_grams, settings.order, n_shards)
-        counts = texts_of(documents).mapInArrow(count, "shard LONG, grams BINARY, counts BINARY")
+        counts = texts_of(documents).mapInArrow(count, "shard LONG, counts BINARY")
         by_shard = counts.repartition(task_count(documents.sparkSession), "shard").groupBy("shard")
         shards = by_shard.applyInArrow(lambda parts: _build_shard(parts, settings), "shard LONG, bits BINARY")
         return cls(staged(shards), n_shards, vocabulary, settings)
@@ -173,15 +174,28 @@ def _count_grams(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -
         grams, counts = np.unique(grams[grams != 0], return_counts=True)
         shards = _shard_of(grams, n_shards)
         starts = arrays.run_starts(shards)
-        bounds = np.append(starts, len(grams))
-        packed = {"grams": arrays.packed(grams, bounds), "counts": arrays.packed(counts.astype(np.uint32), bounds)}
-        yield pa.record_batch({"shard": shards[starts], **packed})
+        packed = map(_packed, np.split(grams, starts[1:]), np.split(counts, starts[1:]))
+        yield pa.record_batch({"shard": shards[starts], "counts": list(packed)})
+
+
+def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """Write the gaps between sorted n-grams, and their counts, byte place by byte place.
+
+    That puts the many zero bytes together, where the shuffle's compression removes them.
+    """
+    entries = np.rec.fromarrays([np.diff(grams, prepend=np.uint64(0)), counts], _COUNTED)
+    return np.frombuffer(entries, np.uint8).reshape(-1, _COUNTED.itemsize).T.tobytes()
+
+
+def _unpacked(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    entries = np.frombuffer(np.frombuffer(content, np.uint8).reshape(_COUNTED.itemsize, -1).T.tobytes(), _COUNTED)
+    return np.cumsum(entries["gap"]), entries["count"]
 
 
 def _build_shard(parts: pa.Table, settings: ModelSettings) -> pa.Table:
-    grams, counts = (arrays.flat_bytes(parts[name].combine_chunks())[0] for name in ("grams", "counts"))
-    order = np.argsort(grams.view(np.uint64))
-    grams, counts = grams.view(np.uint64)[order], counts.view(np.uint32)[order]
+    grams, counts = map(np.concatenate, zip(*(_unpacked(part.as_py()) for part in parts["counts"])))
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
     starts = arrays.run_starts(grams)
     grams, counts = grams[starts], np.add.reduceat(counts, starts, dtype=np.int64)
     levels = np.searchsorted(settings.level_floors(), counts, "right")
