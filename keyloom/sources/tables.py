@@ -131,7 +131,7 @@ class KeyedTable:
             number += 1
         self._add(rows, _Version(number, kind, label or uuid.uuid4().hex))
         # What was current until now stays, for running readers and for a replay of this write.
-        for version in [each for each in self._written if each.number < number and each not in current]:
+        for version in [each for each in self._written if each in versions and each not in current]:
             self._written.pop(version).remove()
         return True
 
