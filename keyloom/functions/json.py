@@ -104,9 +104,9 @@ def _with_required(rows: DataFrame, record_type: RecordType, declared: list[T.St
     required = [record_type.column_of(each) for each in declared if not each.nullable]
     if not required:
         return rows
-    verdict = F.coalesce(problem, *(F.when(F.isnull(quoted(name)), f"missing_{name}") for name in required))
-    fields = {name: F.when(F.isnull(verdict), F.col(quoted(name))) for name in map(record_type.column_of, declared)}
-    return rows.withColumns({**fields, problem: verdict})
+    outcome = F.coalesce(problem, *(F.when(F.isnull(quoted(name)), f"missing_{name}") for name in required))
+    fields = {name: F.when(F.isnull(outcome), F.col(quoted(name))) for name in map(record_type.column_of, declared)}
+    return rows.withColumns({**fields, problem: outcome})
 
 
 def _plain_object(declared: list[T.StructField]) -> str:
@@ -156,8 +156,8 @@ def _checked(record_type: RecordType, declared: list[T.StructField]) -> str:
         checks.append((f"NOT ({absent} OR {_fits(variant, each.dataType)})", f"bad_{column}"))
         values.append(f"IF(_problem IS NULL, {_value(variant, each)}, NULL) AS {quoted(each.name)}")
 
-    verdict = " ".join(f"WHEN {failed} THEN {literal(reason)}" for failed, reason in checks)
-    result = _let("_problem", f"CASE {verdict} END", f"struct({', '.join(values)}, _problem AS _problem)")
+    outcome = " ".join(f"WHEN {failed} THEN {literal(reason)}" for failed, reason in checks)
+    result = _let("_problem", f"CASE {outcome} END", f"struct({', '.join(values)}, _problem AS _problem)")
     return _let("_fields", fields_as("VARIANT"), result)
 
 

@@ -214,8 +214,8 @@ def _by_primary_key(records: DataFrame, sink: str, strict: bool) -> tuple[DataFr
     """Return the records with a key, which must be unique, and those without one as rejects."""
     keyed = records.where("record_key IS NOT NULL")
     check_primary_key(records if strict else keyed, ["record_key"])
-    verdict = {"source": F.lit(sink), REASON: F.lit("null_primary_key")}
-    keyless = records.where("record_key IS NULL").withColumns(verdict)
+    rejection = {"source": F.lit(sink), REASON: F.lit("null_primary_key")}
+    keyless = records.where("record_key IS NULL").withColumns(rejection)
     return keyed, keyless.to(StructType.fromDDL(f"source STRING, {RECORD_SCHEMA}, {REASON} STRING"))
 
 

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom import session
 from keyloom.analytics import estimates, topic_health
 from keyloom.functions.text import utf8_text
 from keyloom.jobs import key_sketches, live, maintenance, text_joins
@@ -97,8 +98,10 @@ def keyed_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "membership": (membership_jobs.start_membership_job, [FAMILIES]),
     }
     settings = {name: JobSettings(scratch.path(f"checkpoints/{name}"), state_store=True) for name in jobs}
-    for name, (start, tables) in jobs.items():
-        start(spark, *data.topics(*tables).values(), scratch.topic(name), settings[name]).awaitTermination()
+    # Every shuffle partition gets a store of its own, so more of them than cores only add overhead.
+    with session.settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+        for name, (start, tables) in jobs.items():
+            start(spark, *data.topics(*tables).values(), scratch.topic(name), settings[name]).awaitTermination()
 
     sets, entries = membership_jobs.held_sets(spark, settings["membership"])
     held_set = ("family_id AS key_text", "to_json(members) AS held_value")
