@@ -1,12 +1,12 @@
 """Removal of long repeated byte strings, by prefix doubling over a sparse suffix array.
 
-Prefix doubling (Manber and Myers, 1993) ranks suffixes by a short prefix and then, round after round,
+Prefix doubling (Manber and Myers, 1993) ranks suffixes by a short prefix and then, pass after pass,
 by the pair of their own rank and the rank further on. A suffix whose rank is unique leaves the game
 (Dementiev et al., 2008).
 
-One row per byte would make every round dozens of times larger than the corpus. So only the suffixes
+One row per byte would make every pass dozens of times larger than the corpus. So only the suffixes
 at *anchors* are ranked: the positions with the least hash among some ``spacing`` consecutive ones.
-Equal text has equal anchors, so no repeat is missed. A last round widens the tied prefixes to exactly
+Equal text has equal anchors, so no repeat is missed. A last pass widens the tied prefixes to exactly
 the threshold at every byte position. With a spacing of 1 this is the textbook algorithm.
 """
 
@@ -46,14 +46,14 @@ class _Layout:
         return max(1, min(8, self.min_bytes // 6))
 
     @property
-    def rounds(self) -> int:
-        """The doublings that cannot pass the threshold."""
+    def doublings(self) -> int:
+        """How often a prefix can be doubled without passing the threshold."""
         return (self._room // self.spacing).bit_length() - 1
 
     @property
     def longest_hop(self) -> int:
         """The greatest offset from an anchor to the one that it is paired with first."""
-        return self._room >> self.rounds
+        return self._room >> self.doublings
 
     @property
     def block(self) -> int:
@@ -70,7 +70,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, spacing: int = 64
 
     Texts are read as UTF-8 bytes. The other place may lie in the same document and may overlap, no
     string crosses a document's end, and all occurrences go, the first included. ``spacing`` trades
-    the number of ranked suffixes against the work of the last round and never changes the result.
+    the number of ranked suffixes against the work of the last pass and never changes the result.
     Odd rows follow the rules of :mod:`keyloom.llm`, so a row that is merely repeated loses nothing.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as ``start`` and exclusive ``end``,
@@ -93,7 +93,7 @@ def _tied_suffixes(texts: DataFrame, layout: _Layout, keep: Stage) -> DataFrame:
     with workspace() as stage:
         anchors = stage(texts.mapInArrow(partial(_anchors, layout), _SUFFIX_SCHEMA))
         suffixes = keep(_reranked(anchors, ["rank"], stage).withColumn("known", F.lit(layout.block).cast("long")))
-    for _ in range(layout.rounds):
+    for _ in range(layout.doublings):
         if suffixes.isEmpty():
             break
         with workspace() as stage:
