@@ -13,13 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm import arrays
@@ -40,6 +40,8 @@ _LOSS_BY_CHANCE = 2
 _FOLDS = 3
 _RIDGE = 0.05
 
+Texts = list[np.ndarray]
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -71,15 +73,12 @@ class ToxicityModel:
         seen. Null labels are ignored, and of conflicting ones 1 stands. Without examples of both
         classes, every score is 0. Odd documents follow the rules of :mod:`keyloom.llm`.
         """
-        sample = _labelled_sample(documents, labels, settings)
-        toxic = sample["toxic"].to_numpy() == 1
+        texts, toxic = _coded(_labelled_sample(documents, labels, settings))
+        pa.default_memory_pool().release_unused()
         if toxic.all() or not toxic.any():
             return cls(b"", b"", settings.window_words, _MARGINS[0], (-np.inf, 0.0, 0.0, 0.0))
-        coded = (arrays.word_hashes(part["text"], arrays.AT_PUNCTUATION) for part in arrays.chunks(sample.to_batches()))
-        texts = pa.concat_arrays([arrays.lists(*words) for words in coded])
-
         evidence, margin, weights = _calibrated(texts, toxic, settings)
-        (pair,) = _dictionaries(texts, toxic, [evidence], settings.dictionary_bytes)
+        (pair,) = _dictionaries(texts, [~toxic, toxic], [evidence], settings.dictionary_bytes)
         return cls(*pair, settings.window_words, margin, weights)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -122,19 +121,30 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, settings: Training
         classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
         drawn = union_all(rows.orderBy("lot").limit(settings.max_documents) for rows in classes)
         sample = stage(texts.join(F.broadcast(drawn), "doc_id").where(F.length("text") <= settings.max_bytes))
-        sizes = sample.select("doc_id", "toxic", "lot", F.length("text").alias("size"))
-        totals = sizes.select("doc_id", F.sum("size").over(Window.partitionBy("toxic").orderBy("lot")).alias("total"))
-        fitting = sample.join(F.broadcast(totals.where(F.col("total") <= settings.max_bytes)), "doc_id", "semi")
-        return fitting.toArrow().sort_by([("toxic", "ascending"), ("lot", "ascending")])
+        sizes = sample.select("toxic", "lot", F.length("text").cast("long").alias("size")).toPandas().sort_values("lot")
+        last_lots = sizes[sizes.groupby("toxic")["size"].cumsum() <= settings.max_bytes].groupby("toxic")["lot"].max()
+        fitting = " OR ".join(f"toxic = {label} AND lot <= {lot}" for label, lot in last_lots.items())
+        return sample.where(fitting or "false").toArrow().sort_by([("toxic", "ascending"), ("lot", "ascending")])
+
+
+def _coded(sample: pa.Table) -> tuple[Texts, np.ndarray]:
+    """Return each text as the codes of its words, and whether it is toxic."""
+    coded = (arrays.word_hashes(part["text"], arrays.AT_PUNCTUATION) for part in arrays.chunks(sample.to_batches()))
+    return [text for words, bounds in coded for text in np.split(words, bounds[1:-1])], sample["toxic"].to_numpy() == 1
+
+
+def _joined(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([np.zeros(0, np.uint64), *texts]), arrays.bounds_of(list(map(len, texts)))
 
 
-def _calibrated(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings) -> tuple[int, int, tuple[float, ...]]:
+def _calibrated(texts: Texts, toxic: np.ndarray, settings: TrainingSettings) -> tuple[int, int, tuple[float, ...]]:
     """Return the evidence level, margin and weights with the least cross-validated log loss."""
     folds = np.arange(len(texts)) % _FOLDS
     savings = {evidence: [] for evidence in _EVIDENCE_LEVELS}
     for fold in range(_FOLDS):
-        seen, unseen = folds != fold, arrays.flat_values(texts.filter(folds == fold))
-        pairs = _dictionaries(texts.filter(seen), toxic[seen], _EVIDENCE_LEVELS, settings.dictionary_bytes)
+        seen = folds != fold
+        pairs = _dictionaries(texts, [seen & ~toxic, seen & toxic], _EVIDENCE_LEVELS, settings.dictionary_bytes)
+        unseen = _joined(texts[fold::_FOLDS])
         for evidence, pair in zip(_EVIDENCE_LEVELS, pairs):
             savings[evidence].append(_savings(*unseen, [*map(_compressor, pair)], settings.window_words))
     truth = toxic[np.argsort(folds, kind="stable")]
@@ -147,15 +157,15 @@ def _calibrated(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings)
     return *best, fits[best][1]
 
 
-def _dictionaries(texts: pa.Array, toxic: np.ndarray, levels: Sequence[int], size: int) -> list[tuple[bytes, bytes]]:
-    """Train an ordinary and a toxic dictionary per evidence level, each on its class's texts less untypical words."""
-    classes = [arrays.flat_values(texts.filter(toxic == label)) for label in (False, True)]
-    uses = [_uses(words, bounds) for words, bounds in classes]
+def _dictionaries(texts: Texts, classes: list[np.ndarray], levels: Sequence[int], size: int) -> list[tuple[bytes, ...]]:
+    """Train a dictionary per class and evidence level, on the class's texts less their untypical words."""
+    members = [list(compress(texts, chosen)) for chosen in classes]
+    uses = [_uses(*_joined(own_texts)) for own_texts in members]
     dictionaries = [], []
-    for trained, (words, bounds), own, other in zip(dictionaries, classes, uses, reversed(uses)):
-        evidence = pd.Series(words).map(_evidence(own, other))
+    for trained, own_texts, own, other in zip(dictionaries, members, uses, reversed(uses)):
+        evidence, (words, bounds) = _evidence(own, other), _joined(own_texts)
         for level in levels:
-            kept = np.flatnonzero(evidence > level)
+            kept = np.flatnonzero(pd.Index(words, copy=False).isin(evidence.index[evidence > level]))
             samples = arrays.packed(words[kept], np.searchsorted(kept, bounds)).to_pylist()
             trained.append(_trained([sample for sample in samples if sample], size))
     return list(zip(*dictionaries))
@@ -163,8 +173,13 @@ def _dictionaries(texts: pa.Array, toxic: np.ndarray, levels: Sequence[int], siz
 
 def _uses(words: np.ndarray, bounds: np.ndarray) -> pd.Series:
     """Count a word only where the phrases that it ends and begins are new, so copies make no word typical."""
-    begins_new = ~pd.Series(arrays.gram_hashes(words, bounds, 3)[0]).duplicated().to_numpy()
-    return pd.Series(words[begins_new & np.roll(begins_new, 2)]).value_counts()
+    phrases = arrays.gram_hashes(words, bounds, 3)[0]
+    order = np.argsort(phrases, kind="stable")
+    phrases.sort()
+    begins_new = np.ones(len(words), bool)
+    begins_new[order[1:]] = phrases[1:] != phrases[:-1]
+    distinct, counts = np.unique(words[begins_new & np.roll(begins_new, 2)], return_counts=True)
+    return pd.Series(counts, distinct)
 
 
 def _evidence(own: pd.Series, other: pd.Series) -> pd.Series:
