@@ -35,6 +35,9 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[p
         starts = flat_bytes(batch["text"])[1][:-1]
         for first, end in pairwise([*run_starts(starts // size).tolist(), len(batch)]):
             yield batch.slice(first, end - first)
+    # Spark keeps the worker for later tasks, and the allocators would hold on to this one's memory all that time.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,10 +14,13 @@ from keyloom.sources import files
 Stage = Callable[[DataFrame], DataFrame]
 
 _BROADCAST_ENTRIES = 2_000_000
-# Once a table is written, nothing reads the shuffles that led to it again.
 _WHILE_STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Once a table is written, nothing reads the shuffles that led to it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 22,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 4096,
 }
 
 
