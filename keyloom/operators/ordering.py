@@ -25,9 +25,12 @@ def with_newest_before(
 
     It is a watermark that tolerates no disorder and drops nothing: ``is_late`` and
     ``lateness_micros`` tell whether and how far a record trails it. Copies count once.
+
+    A topic has few partitions, so at scale all of them are hot. Their cuts and the maxima of their
+    slices come from the narrow columns alone, and the payloads are shuffled once.
     """
     newest = {"newest_before": Running("max", "record_ts", before=True)}
-    marked = with_running(records, keys, ["seq"], newest, earlier=earlier, hot_keys=hot_keys, distinct=True)
+    marked = with_running(records, keys, ["seq"], newest, earlier=earlier, hot_keys=hot_keys, distinct=True, stored=True)
     return marked.selectExpr(
         "*",
         "(record_ts < newest_before) IS TRUE AS is_late",

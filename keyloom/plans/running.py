@@ -60,6 +60,7 @@ def with_running(
     hot_keys: HotKeys | None = None,
     distinct: bool = False,
     descending: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Add or replace ``columns`` with running values over each key's rows in ``order``.
 
@@ -70,8 +71,13 @@ def with_running(
         hot_keys: The keys to cut into slices, if they are already known.
         distinct: Whether rows that are equal in keys and order are copies, to be counted once.
         descending: Whether to run from the last row to the first, so that values look ahead.
+        stored: Whether ``rows`` are cheap to read again by column, as files and caches are. The rows
+            of hot keys are then shuffled only once, unless copies must be kept out of a sum.
     """
-    slices = cut_hot_keys(rows, keys, order, hot_keys, distinct=distinct, descending=descending)
+    copies_matter = distinct and any(running.kind == "sum" for running in columns.values())
+    slices = cut_hot_keys(
+        rows, keys, order, hot_keys, distinct=distinct, descending=descending, stored=stored and not copies_matter
+    )
     values = {name: F.expr(running.value) for name, running in columns.items()}
     carried = {_carried(name): value for name, value in values.items()}
 
@@ -88,7 +94,7 @@ def with_running(
     window = Window.partitionBy(*slices.groups).orderBy(_OWN, *(map(F.desc, order) if descending else order))
     place = F.struct(_OWN, *order)
     is_copy = place.eqNullSafe(F.lag(place).over(window)) if distinct else F.lit(False)
-    if distinct and any(running.kind == "sum" for running in columns.values()):
+    if copies_matter:
         # Copies change only sums. For the other kinds they are dropped afterwards, which saves a pass.
         arranged, is_copy = arranged.withColumn(_COPY, is_copy).where(f"NOT {_COPY}"), F.lit(False)
     results = {

@@ -107,12 +107,17 @@ def cut_hot_keys(
     *,
     distinct: bool = False,
     descending: bool = False,
+    stored: bool = False,
 ) -> Slices:
     """Give every row a slice number that never falls along its key's ``order``.
 
     The columns of ``order`` may have any type that Spark can sort. With ``distinct``, hot rows
     that are equal in keys and order are merged first, since no cut can separate them.
     ``hot_keys`` is found from ``rows`` if it is not given.
+
+    Hot rows are checkpointed, because they are read several times. Rows that are ``stored`` already,
+    in files or a cache, are read by column instead, and ``distinct`` then merges only the copies that
+    would overfill a slice. So their other columns are neither written nor shuffled here.
     """
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, keys)
@@ -122,13 +127,24 @@ def cut_hot_keys(
 
     is_hot = hot_keys.include(keys)
     hot = rows.where(is_hot)
-    hot = checkpointed(hot.dropDuplicates([*keys, *order]) if distinct else hot)
+    if not stored:
+        hot = checkpointed(hot.dropDuplicates([*keys, *order]) if distinct else hot)
+    elif distinct:
+        hot = _without_mass_copies(hot, [*keys, *order])
     cut = _with_slice_numbers(hot.withColumn("_place", _place(keys, order)))
     if descending:
         cut = cut.withColumn(SLICE, F.expr(f"{_LAST_SLICE} - {SLICE}"))
     return Slices(whole.where(~is_hot), cut, keys, hot_keys)
 
 
+def _without_mass_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    copied = find_hot_keys(rows, identity)
+    if not copied:
+        return rows
+    is_copied = copied.include(identity)
+    return union_all([rows.where(~is_copied), rows.where(is_copied).dropDuplicates(list(identity))])
+
+
 def _slice_limit(spark: SparkSession) -> int:
     """Return the bound on the number of slices, and so of hot keys. It does not grow with the data."""
     return min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)

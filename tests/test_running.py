@@ -1,6 +1,7 @@
 """Running values are those of a plain loop, wherever hot keys are cut, and the cuts balance the work."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,34 @@ def test_running_values_match_a_loop(spark, any_slices, descending, n_earlier):
     assert_same_rows(result.collect(), by_loop(rows, earlier, descending))
 
 
+@pytest.mark.parametrize("n_columns", [len(COLUMNS) - 2, len(COLUMNS)], ids=["without_sums", "with_sums"])
+def test_stored_rows_with_copies_match_a_loop(spark, tiny_slices, n_columns):
+    rows = random_rows(3, 150)
+    rows += rows[:20] + [rows[0]] * 80
+    columns = dict(list(COLUMNS.items())[:n_columns])
+    stored = spark.createDataFrame(rows, SCHEMA)
+    result = with_running(stored, ["key"], ["moment", "seq"], columns, distinct=True, stored=True)
+    assert_same_rows(result.collect(), [row[: len(result.columns)] for row in by_loop(rows, [], False)])
+
+
+def test_mass_copies_of_a_stored_row_fill_no_slice(spark):
+    rows = spark.range(90_000).selectExpr("0 AS key", "IF(id % 3 = 0, -1, id) AS seq")
+    with settings(spark, {SLICE_ROWS: 2000}):
+        sizes = cut_hot_keys(rows, ["key"], ["seq"], distinct=True, stored=True).cut.groupBy(SLICE).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert total == 60_001
+    assert largest < 9000
+
+
+def test_the_payloads_of_stored_hot_rows_are_shuffled_once_and_not_checkpointed(spark, tiny_slices, capsys):
+    rows = spark.range(200).selectExpr("id % 2 AS key", "id AS seq", "md5(STRING(id)) AS payload")
+    result = with_running(rows, ["key"], ["seq"], {"top": Running("max", "seq")}, distinct=True, stored=True)
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*payload", plan)) == 1
+    assert not re.search(r"ExistingRDD.*\nOutput .*payload", plan)
+
+
 def test_running_values_over_all_rows_need_no_key(spark, any_slices):
     result = with_running(spark.range(100), [], ["id"], {"total": Running("sum", "id")})
     assert_same_rows(result.collect(), [(n, n * (n + 1) // 2) for n in range(100)])
