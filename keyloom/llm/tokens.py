@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,9 +19,11 @@ from keyloom.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 1 << 20
-_LONGEST_REMEMBERED_WORD = 64
-_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 1 << 24
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_WORDS_PER_TEXT = 256
+# The tokenizer's answer takes about a hundred bytes per token, so it gets only a few texts at a time.
+_TEXTS_PER_CALL = 16
 # A word with a cut on both sides gets the same ids next to any other such word.
 _SELF_CONTAINED = re.compile(rb"[ \n].*(?:[!-~]|[\xc3-\xdf].)", re.DOTALL)
 
@@ -47,7 +50,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _WORD_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of valid UTF-8 texts end to end, and the bounds of each text's ids."""
@@ -56,31 +59,37 @@ class Encoder:
         data, bounds = arrays.flat_bytes(texts)
         cuts = _cuts(data, bounds)
         words = arrays.packed(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = arrays.flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, word_bounds = arrays.flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(np.int32), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._remembered.get, words))
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Return the packed ids of distinct words. Only those that are not remembered go to the tokenizer."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        learnt = self._learn(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        kept = known if self._remembered.nbytes > _REMEMBERED_BYTES else self._remembered
+        self._remembered = pa.concat_tables([kept, learnt]).combine_chunks()
+        both = pa.concat_tables([known, learnt])
+        return both["ids"].combine_chunks().cast(pa.large_binary()).take(pc.index_in(words, both["word"]))
+
+    def _learn(self, words: pa.Array) -> pa.Table:
         together, alone = [], []
-        for word, ids in zip(words, known):
-            if ids is None:
-                (together if _SELF_CONTAINED.fullmatch(word) else alone).append(word)
-        calls = [b"".join(together[at : at + _WORDS_PER_CALL]) for at in range(0, len(together), _WORDS_PER_CALL)]
-        new, (ids, _) = together + alone, self._ask(calls + alone)
+        for word in words.to_numpy(zero_copy_only=False):
+            (together if _SELF_CONTAINED.fullmatch(word) else alone).append(word)
+        texts = [b"".join(together[at : at + _WORDS_PER_TEXT]) for at in range(0, len(together), _WORDS_PER_TEXT)]
+        new, (ids, _) = together + alone, self._ask(texts + alone)
         bounds = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), arrays.bounds_of(list(map(len, new))))
-        learnt = dict(zip(new, arrays.packed(ids, bounds).to_numpy(zero_copy_only=False).tolist()))
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        self._remembered.update(pair for pair in learnt.items() if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        return [ids or learnt[word] for word, ids in zip(words, known)]
+        return pa.table([pa.array(new, pa.binary()), arrays.packed(ids, bounds)], schema=_WORD_IDS)
 
     def _ask(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # Spark gives a task one core, so the tokenizer must not start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.int32), arrays.bounds_of(list(map(len, ids)))
+        ids, bounds = array("i"), [0]
+        for at in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [text.decode() for text in texts[at : at + _TEXTS_PER_CALL]]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.array(ids, np.int32), np.array(bounds, np.int64)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

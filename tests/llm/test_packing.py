@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keyloom.llm import arrays, queries
+from keyloom.llm import arrays, queries, tokens
 from keyloom.llm.packing import cut_pieces, place_pieces, sequences_of
 from keyloom.llm.packing_plan import best_fit, plan_sequences
 from keyloom.llm.tokens import DEFAULT_TOKENIZER, Encoder
@@ -51,6 +51,15 @@ def test_ids_are_those_of_the_tokenizer(encoders, texts):
         assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_forgetting_words_bounds_the_memory_and_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
+    encoder, tokenizer = encoders[0]
+    for start in range(0, 2000, 20):
+        text = " ".join(f"word{number} and" for number in range(start, start + 30))
+        assert encoder.encode(pa.array([text.encode()]))[0].tolist() == tokenizer.encode(text).ids
+    assert encoder._remembered.nbytes < 4000
+
+
 @given(st.data(), st.integers(1, 80), st.integers(1, 12), st.sampled_from([0, 0.1, 0.25, 1]))
 @settings(deadline=None, max_examples=300)
 def test_a_plan_holds_every_piece_once_and_overfills_nothing(data, capacity, n_groups, small_share):
