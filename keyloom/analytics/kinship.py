@@ -25,12 +25,17 @@ def memberships_of(sets: DataFrame) -> DataFrame:
 
 
 def relatives(sets: DataFrame) -> DataFrame:
-    """Give each member its number of families and the sorted array of everyone else in them."""
+    """Give each member its number of families and the sorted array of everyone else in them.
+
+    Relatives are gathered into sets, before the shuffle too, so a member never takes more memory than
+    its result, however much its families overlap.
+    """
     distinct_sets = sets.groupBy("members").agg(F.expr("count(*) AS n_copies"))
-    members = distinct_sets.selectExpr("explode(members) AS member_id", "members", "n_copies").groupBy("member_id")
-    return members.agg(
-        F.expr("sum(n_copies) AS n_families"),
-        F.expr("sort_array(array_except(flatten(collect_list(members)), array(member_id))) AS relatives"),
+    members = distinct_sets.selectExpr("explode(members) AS member_id", "members", "n_copies")
+    met = members.selectExpr("member_id", "n_copies", "explode(members) AS other")
+    return met.groupBy("member_id").agg(
+        F.expr("sum(IF(other = member_id, n_copies, 0)) AS n_families"),
+        F.expr("sort_array(collect_set(nullif(other, member_id))) AS relatives"),
     )
 
 
