@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keyloom.llm import arrays, bloom
@@ -27,9 +27,14 @@ from keyloom.llm.staging import staged, workspace
 from keyloom.llm.vocabulary import END, Vocabulary, tokens_of
 from keyloom.session import task_count
 
-# A task counts or probes at most about this many n-grams at once.
+# A task counts or probes at most about this many n-grams at once, and lists those of this much text.
 _SHARD_GRAMS = 1 << 21
+_PORTION_BYTES = 1 << 22
+# A guess that only sizes tasks. No text has more than four times as many tokens.
+_BYTES_PER_TOKEN = 8
 _COUNTED = np.dtype([("gap", "<u8"), ("count", "<u4")])
+_ASKED = np.dtype([("gap", "<u8")])
+_MESSAGE_SCHEMA = "portion LONG, shard LONG, content BINARY"
 _SCORE_SCHEMA = "doc_id LONG, score DOUBLE"
 
 
@@ -55,6 +60,10 @@ class ModelSettings:
         """Return the least count of each level from 1 on."""
         return np.unique(np.ceil(self.level_ratio ** np.arange(math.log(2**63, self.level_ratio) + 2)))
 
+    def level_type(self) -> np.dtype:
+        """Return the narrowest integer type that holds every level."""
+        return np.min_scalar_type(len(self.level_floors()))
+
     def level_counts(self) -> np.ndarray:
         """Return the count that each level from 0 on stands for: the geometric middle of its range."""
         floors = self.level_floors()
@@ -91,38 +100,49 @@ class BloomLanguageModel:
         A filter of up to ``broadcast_bytes`` is broadcast. A larger one stays where it is, and the
         n-grams travel to their shards. The scores are the same either way.
         """
-        sizes = np.ones(self.n_shards, np.int64)
-        for shard, n_bytes in self.shards.select("shard", F.length("bits")).collect():
-            sizes[shard] = n_bytes // 8
         smoother = _Smoother(self.settings, self.vocabulary.smoothed_total)
-        if 8 * sizes.sum() > broadcast_bytes:
+        (filter_bytes,) = self.shards.agg(F.sum(F.length("bits"))).first()
+        if (filter_bytes or 0) > broadcast_bytes:
             return self._score_at_shards(texts_of(documents), smoother)
-        whole = documents.sparkSession.sparkContext.broadcast(self._gathered(arrays.bounds_of(sizes)))
+        whole = documents.sparkSession.sparkContext.broadcast(self._gathered())
         scores = staged(texts_of(documents).mapInArrow(partial(_score_texts, whole, smoother), _SCORE_SCHEMA))
         whole.destroy()
         return scores
 
-    def _gathered(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _gathered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the bits of all shards end to end, and the bounds of each shard."""
+        sizes = np.ones(self.n_shards, np.int64)
+        for shard, n_bytes in self.shards.select("shard", F.length("bits")).collect():
+            sizes[shard] = n_bytes // 8
+        bounds = arrays.bounds_of(sizes)
         bits = np.zeros(bounds[-1], np.uint64)
         for shard, content in self.shards.toLocalIterator(prefetchPartitions=True):
             bits[bounds[shard] : bounds[shard + 1]] = np.frombuffer(content, np.uint64)
         return bits, bounds
 
     def _score_at_shards(self, texts: DataFrame, smoother: _Smoother) -> DataFrame:
-        settings = self.settings
+        """Deal the texts into portions, which each send one packed question to a shard and get one answer.
+
+        A portion asks about an n-gram once, however often it has it, so frequent ones make no shard hot.
+        Where the texts are much larger than the model, copies of a shard share its questions in lanes.
+        """
+        settings, n_shards, n_tasks = self.settings, self.n_shards, task_count(texts.sparkSession)
+        n_bytes = texts.agg(F.sum(F.length("text") + _BYTES_PER_TOKEN)).first()[0] or 1
+        n_lanes = math.ceil(n_bytes / _BYTES_PER_TOKEN * settings.order / n_shards / _SHARD_GRAMS)
+
+        def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+            return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+        portion = F.pmod(F.xxhash64("doc_id"), math.ceil(n_bytes / _PORTION_BYTES))
+        portions = grouped(texts.withColumn("portion", portion), "portion")
+        questions = portions.applyInArrow(lambda rows: _ask(rows, settings.order, n_shards), _MESSAGE_SCHEMA)
+        questions = questions.withColumn("lane", F.col("portion") % n_lanes)
+        copies = self.shards.withColumn("lane", F.expr(f"explode(sequence(0L, {n_lanes - 1}L))"))
+        met = grouped(questions, "shard", "lane").cogroup(grouped(copies, "shard", "lane"))
         with workspace() as stage:
-            listed = stage(texts.mapInArrow(partial(_list_grams, settings.order), "doc_id LONG, grams ARRAY<LONG>"))
-            slots = listed.select("doc_id", F.posexplode("grams").alias("slot", "gram"))
-            wanted = stage(slots.select("gram").distinct())
-            lanes = max(1, math.ceil(wanted.count() / self.n_shards / _SHARD_GRAMS))
-            shard = F.shiftright(F.shiftrightunsigned("gram", 32) * self.n_shards, 32)
-            routed = wanted.select(shard.alias("shard"), F.pmod("gram", lanes).cast("int").alias("lane"), "gram")
-            copies = self.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-            met = routed.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-            levels = met.applyInArrow(lambda grams, bits: _probe_shard(grams, bits, settings), "gram LONG, level INT")
-            in_order = F.sort_array(F.collect_list(F.struct("slot", "level")))["level"].alias("levels")
-            answered = slots.join(stage(levels), "gram").groupBy("doc_id").agg(in_order)
-            return staged(answered.mapInArrow(partial(_score_levels, smoother), _SCORE_SCHEMA))
+            answers = stage(met.applyInArrow(lambda asked, shard: _answer(asked, shard, settings), _MESSAGE_SCHEMA))
+            answered = portions.cogroup(grouped(answers, "portion"))
+            return staged(answered.applyInArrow(lambda rows, told: _score_portion(rows, told, smoother), _SCORE_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -168,32 +188,34 @@ def _shard_of(grams: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _count_grams(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield the distinct n-grams of some megabytes of text with their counts, packed into one row per shard."""
-    for portion in arrays.chunks(batches, 1 << 22):
+    for portion in arrays.chunks(batches, _PORTION_BYTES):
         listed = (_grams(chunk["text"], order) for chunk in arrays.chunks([portion]))
         grams = np.concatenate([np.delete(grams, bounds[:-1], axis=1).ravel() for grams, bounds in listed])
         grams, counts = np.unique(grams[grams != 0], return_counts=True)
-        shards = _shard_of(grams, n_shards)
-        starts = arrays.run_starts(shards)
-        packed = map(_packed, np.split(grams, starts[1:]), np.split(counts, starts[1:]))
-        yield pa.record_batch({"shard": shards[starts], "counts": list(packed)})
+        shards, packed = _packed(_COUNTED, n_shards, grams, counts)
+        yield pa.record_batch({"shard": shards, "counts": packed})
 
 
-def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    """Write the gaps between sorted n-grams, and their counts, byte place by byte place.
+def _packed(kind: np.dtype, n_shards: int, grams: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Return the shards of sorted n-grams, and for each the gaps between its n-grams with their ``values``.
 
-    That puts the many zero bytes together, where the shuffle's compression removes them.
+    They are written byte place by byte place. That puts the many zero bytes together, where the
+    shuffle's compression removes them.
     """
-    entries = np.rec.fromarrays([np.diff(grams, prepend=np.uint64(0)), counts], _COUNTED)
-    return np.frombuffer(entries, np.uint8).reshape(-1, _COUNTED.itemsize).T.tobytes()
+    shards = _shard_of(grams, n_shards)
+    starts, gaps = arrays.run_starts(shards), np.diff(grams, prepend=np.uint64(0))
+    gaps[starts] = grams[starts]
+    entries = np.frombuffer(np.rec.fromarrays([gaps, *values], kind), np.uint8).reshape(-1, kind.itemsize)
+    return shards[starts], [part.T.tobytes() for part in np.split(entries, starts[1:])]
 
 
-def _unpacked(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    entries = np.frombuffer(np.frombuffer(content, np.uint8).reshape(_COUNTED.itemsize, -1).T.tobytes(), _COUNTED)
-    return np.cumsum(entries["gap"]), entries["count"]
+def _unpacked(kind: np.dtype, content: bytes) -> tuple[np.ndarray, ...]:
+    entries = np.frombuffer(np.frombuffer(content, np.uint8).reshape(kind.itemsize, -1).T.tobytes(), kind)
+    return np.cumsum(entries["gap"]), *(entries[name] for name in kind.names[1:])
 
 
 def _build_shard(parts: pa.Table, settings: ModelSettings) -> pa.Table:
-    grams, counts = map(np.concatenate, zip(*(_unpacked(part.as_py()) for part in parts["counts"])))
+    grams, counts = map(np.concatenate, zip(*(_unpacked(_COUNTED, part.as_py()) for part in parts["counts"])))
     order = np.argsort(grams)
     grams, counts = grams[order], counts[order]
     starts = arrays.run_starts(grams)
@@ -227,22 +249,27 @@ def _score_texts(whole: Broadcast, smoother: _Smoother, batches: Iterable[pa.Rec
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": smoother.scores(levels, bounds)})
 
 
-def _list_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.chunks(batches):
-        grams, bounds = _grams(batch["text"], order)
-        listed = arrays.lists(grams.T.ravel().view(np.int64), bounds * order)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "grams": listed})
+def _ask(portion: pa.Table, order: int, n_shards: int) -> pa.Table:
+    """Return a portion's distinct n-grams, in rising order, as one question per shard."""
+    grams = np.sort(_grams(portion["text"].combine_chunks(), order)[0], axis=None)
+    shards, packed = _packed(_ASKED, n_shards, grams[arrays.run_starts(grams)])
+    return pa.table({"portion": pa.repeat(portion["portion"][0], len(shards)), "shard": shards, "content": packed})
 
 
-def _probe_shard(wanted: pa.Table, shard: pa.Table, settings: ModelSettings) -> pa.Table:
+def _answer(questions: pa.Table, shard: pa.Table, settings: ModelSettings) -> pa.Table:
+    """Replace the n-grams of each question by their levels. A shard that was never built holds nothing."""
+    if not len(questions):
+        return questions.drop_columns("lane")
     bits = np.frombuffer(shard["bits"][0].as_py() if len(shard) else bytes(8), np.uint64)
-    levels = _probe(wanted["gram"].to_numpy().view(np.uint64), bits, np.array([0, len(bits)]), settings)
-    return pa.table({"gram": wanted["gram"], "level": levels})
-
-
-def _score_levels(smoother: _Smoother, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    order = smoother.settings.order
-    for batch in batches:
-        levels, bounds = arrays.flat_values(batch["levels"])
-        scores = smoother.scores(levels.reshape(-1, order).T, bounds // order)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+    asked = [_unpacked(_ASKED, content.as_py())[0] for content in questions["content"]]
+    levels = _probe(np.concatenate(asked), bits, np.array([0, len(bits)]), settings).astype(settings.level_type())
+    answers = arrays.packed(levels, arrays.bounds_of(list(map(len, asked))))
+    return questions.select(["portion", "shard"]).append_column("content", answers)
+
+
+def _score_portion(portion: pa.Table, answers: pa.Table, smoother: _Smoother) -> pa.Table:
+    """Score a portion. Shards cover rising ranges of n-grams, so their answers line up with the sorted n-grams."""
+    grams, bounds = _grams(portion["text"].combine_chunks(), smoother.settings.order)
+    levels = np.frombuffer(b"".join(answers.sort_by("shard")["content"].to_pylist()), smoother.settings.level_type())
+    ranks = np.unique(grams, return_inverse=True)[1].reshape(grams.shape)
+    return pa.table({"doc_id": portion["doc_id"], "score": smoother.scores(levels[ranks], bounds)})

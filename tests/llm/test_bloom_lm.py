@@ -77,6 +77,18 @@ def test_a_roomy_filter_scores_as_exact_counts_do_whether_it_is_broadcast_or_not
     assert sorted(map(tuple, joined.collect())) == sorted(unigram_scores(TRAINING.values(), SCORED))
 
 
+@pytest.mark.parametrize("level_ratio", [1.5, 1.01])
+def test_many_portions_get_the_scores_of_a_broadcast_filter_false_positives_included(spark, monkeypatch, level_ratio):
+    monkeypatch.setattr(bloom_lm, "_SHARD_GRAMS", 9000)
+    monkeypatch.setattr(bloom_lm, "_PORTION_BYTES", 20_000)
+    model = BloomLanguageModel.train(frame_of(spark, TRAINING), ModelSettings(level_ratio=level_ratio))
+    copies = {1000 + copy: "the " * 500 for copy in range(300)}
+    for texts in (SCORED | copies, {1: None}, {}):
+        documents = frame_of(spark, texts)
+        expected = pytest.approx(dict(model.score(documents).collect()))
+        assert dict(model.score(documents, broadcast_bytes=0).collect()) == expected
+
+
 def test_a_model_of_nothing_gives_every_text_the_probability_one(spark):
     model = BloomLanguageModel.train(frame_of(spark, []))
     assert model.vocabulary.n_tokens == 0
