@@ -6,6 +6,8 @@ are one weighted node. And no search goes on through a *hub*, a person with very
 large family: what lies behind the hubs is searched once for all who share a *route*, that is, who
 reach the same hubs at the same distances. Lastly, the people within reach of a node are carried as
 bitmaps of 64 each, and counted by their bits.
+
+Every step multiplies its rows by the degrees of their nodes, so it works out first how many tasks that takes.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.plans.frames import checkpointed, union_all
+from keyloom.plans.frames import checkpointed, partitioned, union_all
 from keyloom.plans.salting import lookup_join, tiled_join
 from keyloom.plans.slices import slice_rows
 
 Links = tuple[DataFrame, DataFrame]
 """The links out of people and out of families: ``node``, its ``degree``, and the ``target`` node's columns."""
 
+# A row here is a few numbers, so a task can take this many of them in place of one record.
+_ROWS_PER_RECORD = 5
+
 
 def relatives_by_distance(sets: DataFrame, max_distance: int = 3) -> DataFrame:
     """Count each member's relatives at exactly 1 to ``max_distance`` links, as ``n_step1`` and so on.
@@ -83,20 +88,35 @@ def _united(bitmaps: DataFrame, *keys: str) -> DataFrame:
     return united.withColumn("n_people", F.expr("BIGINT(word.weight) * bit_count(bits)"))
 
 
+def _load(rows: DataFrame, count: str) -> int:
+    """Return how many records it is worth if each of ``rows`` gives ``count`` rows."""
+    return (rows.selectExpr(f"sum({count})").first()[0] or 0) // _ROWS_PER_RECORD
+
+
 def _within_reach(links: Links, hub_degree: int, max_distance: int) -> DataFrame:
     """Return the bitmaps of the people within each ``distance`` of each ``node``, by chains through no hub."""
 
-    def taken_over(ties: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    def taken_over(ties: DataFrame, bitmaps: DataFrame, load: int) -> DataFrame:
         offered = bitmaps.selectExpr("node AS neighbour", "word", "bits")
         asking = ties.where(F.col("target.degree") <= hub_degree).selectExpr("node", "target.node AS neighbour")
-        return asking.join(offered, "neighbour").drop("neighbour")
+        return partitioned(asking, load, "neighbour").hint("shuffle_hash").join(offered, "neighbour").drop("neighbour")
+
+    def per_node(bitmaps: DataFrame, load: int) -> DataFrame:
+        return _united(partitioned(bitmaps, load, "node"), "node")
 
     of_people, of_families = (ties.where(F.col("degree") <= hub_degree) for ties in links)
     own_members = _bitmaps(of_families, "node")
+    audiences = of_families.selectExpr("target.node", "degree")
+    first_load = _load(audiences, "degree")
     reached = []
     for distance in range(1, max_distance + 1):
-        families = own_members.union(taken_over(of_families, reached[-1])) if reached else own_members
-        people = _united(taken_over(of_people, _united(families, "node")), "node")
+        families, load = own_members, first_load
+        if reached:
+            # Each of a person's bitmaps goes to every member of each of their families.
+            n_bitmaps = reached[-1].groupBy("node").agg(F.expr("count(*) AS n_bitmaps"))
+            load += _load(audiences.join(n_bitmaps, "node"), "degree * n_bitmaps")
+            families = own_members.union(taken_over(of_families, partitioned(reached[-1], load, "node"), load))
+        people = per_node(taken_over(of_people, per_node(families, load), load), load)
         people = people.withColumn("distance", F.lit(distance))
         reached.append(checkpointed(people) if distance < max_distance else people)
     return union_all(reached)
@@ -115,6 +135,8 @@ def _search(
         frontier = reached[here].where(f"steps = {step - 1} AND (degree > 1 OR steps = 0)")
         found = follow(frontier.select("source", "node", "degree"), links[here])
         merged = reached[there].unionByName(found.selectExpr("source", "target.*", f"{step} AS steps"))
+        sizes = frontier.select("degree").union(reached[there].selectExpr("1L"))
+        merged = partitioned(merged, _load(sizes, "degree"), "source", "node")
         nearest = merged.groupBy("source", "node", "weight", "degree").agg(F.expr("min(steps) AS steps"))
         reached[there] = checkpointed(nearest) if 1 < step < last_step - 1 else nearest
     return reached
@@ -132,7 +154,9 @@ def _with_hub_routes(near: DataFrame, links: Links, hub_degree: int, max_distanc
 
     routes, stop = routes.select("node", "route"), "struct(route, distance, word) AS stop"
     behind = lookup_join(routes, far.groupBy("route", "distance").agg(F.expr("sum(n_people) AS n_people")), "route")
-    twice = lookup_join(near.join(routes, "node").selectExpr("*", stop), far.selectExpr(stop, "bits far_bits"), "stop")
+    load = _load(near, "1L")
+    routed = partitioned(near, load, "node").join(routes, "node").selectExpr("*", stop)
+    twice = lookup_join(routed, far.selectExpr(stop, "bits far_bits"), "stop", n_rows=load)
     surplus = twice.withColumn("n_people", F.expr("-BIGINT(word.weight) * bit_count(bits & far_bits)"))
     return union_all(part.select("node", "distance", "n_people") for part in (near, behind, surplus))
 

@@ -80,6 +80,11 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def largest_task(result):
+    """Return the most rows that one task gives when the whole result is computed."""
+    return max(Counter(row[-1] for row in result.selectExpr("*", "spark_partition_id()").collect()).values())
+
+
 def forget_last_commit(checkpoint):
     """Leave a job's checkpoint as if it had crashed just before finishing its last batch."""
     commits = Path(checkpoint) / "stream" / "commits"

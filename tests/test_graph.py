@@ -11,8 +11,8 @@ from keyloom.plans.frames import checkpointed
 from keyloom.plans.slices import SLICE_ROWS
 from keyloom.queries import kinship as kinship_queries
 from keyloom.queries.kinship_sql import KINSHIP_COMPONENTS
-from keyloom.session import settings
-from tests.support import assert_same_rows, duckdb_result, rows_of
+from keyloom.session import TASK_ROWS, settings
+from tests.support import assert_same_rows, duckdb_result, largest_task, rows_of
 
 
 def sets_of(spark, families):
@@ -74,6 +74,17 @@ def test_a_well_mixed_graph_takes_far_fewer_rows_than_it_has_related_pairs(spark
     assert sum(rows.count() for rows in stored) < n_pairs / 20
 
 
+def test_more_relatives_take_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbourhoods, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    count = 2000
+    ring = [[f"p{number}", f"p{(number + 1) % count}"] for number in range(count)]
+    with settings(spark, {TASK_ROWS: 200}):
+        counts = neighbourhoods.relatives_by_distance(sets_of(spark, ring))
+        assert rows_of(counts.groupBy("n_step1", "n_step2", "n_step3").count()) == [(2, 2, 2, count)]
+    assert max(largest_task(rows) for rows in stored if "bits" in rows.columns) < 1000
+
+
 def test_relatives_of_a_person_in_very_many_families_are_not_paired_up(spark):
     count = 30_000
     sets = spark.range(count).selectExpr("STRING(id) AS family_id", "array('hub', concat('p', id)) AS members")

@@ -1,6 +1,7 @@
 """User functions with per-key state."""
 
-from dataclasses import dataclass
+import random
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrow import python_values
 from keyloom.jobs.keyed import COLLECT_BACKLOG, ROSTER_CHANGES, RUNNING_TOTALS
 from keyloom.operators import joins
-from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed, fold_keyed
+from keyloom.operators.keyed import KeyedFunction, KeyedState, apply_keyed, fold_keyed, stored_states
 from keyloom.operators.membership import decode_snapshots
 from keyloom.operators.products import decode_operands
 from keyloom.operators.records import decode_text
+from keyloom.plans.lanes import Pages
 from keyloom.session import settings
-from tests.support import assert_same_rows, record, snapshot
+from keyloom.streaming.settings import JobSettings, start_query
+from tests.support import assert_same_rows, deliver, record, snapshot
 
 LARGEST = 2**63 - 1
 
@@ -86,3 +89,57 @@ def test_a_function_without_merge_sees_a_hot_key_in_order_and_resumes(spark, tin
 
     states = {None: Checksum(), False: Checksum()}
     assert_same_rows(actual, [(*row, *update(states[row.key], row)) for row in rows.collect()])
+
+
+def test_a_stream_of_many_keys_takes_far_fewer_state_writes_than_it_has_keys(spark, tmp_path):
+    count, job = 20_000, JobSettings(tmp_path / "checkpoint")
+    topic = deliver(tmp_path / "input", (record(seq, f"k{seq}", {"a": seq}) for seq in range(count)))
+    operands = decode_operands(topic.stream(spark)).accepted.select("key_text", "seq", "a", "b")
+    writer = apply_keyed(operands, RUNNING_TOTALS, ["key_text"]).writeStream.format("noop")
+    query = start_query(spark, writer, job, large_state=True)
+    query.awaitTermination()
+    assert 0 < query.recentProgress[0].stateOperators[0].numRowsUpdated < count / 10
+    states = stored_states(spark, job.stream_folder, ["key_text"], RUNNING_TOTALS.state.schema)
+    assert_same_rows(states.collect(), [(f"k{seq}", 1, seq, None) for seq in range(count)])
+
+
+def test_one_key_among_very_many_moves_only_its_own_page():
+    class CountingState(dict):
+        n_bytes = 0
+
+        def getValue(self, key):
+            self.n_bytes += len(self.get(key, [b""])[0])
+            return self.get(key)
+
+        def updateValue(self, key, value):
+            self.n_bytes += len(value[0])
+            self[key] = value
+
+    rng, stored = random.Random(1), CountingState()
+    states = [(rng.randrange(-LARGEST, LARGEST), rng.randbytes(100)) for _ in range(30_000)]
+    for batch in (states[:100], states[100:2000], states[2000:], states[:1]):
+        pages, stored.n_bytes = Pages(stored), 0
+        for key_hash, state in batch:
+            pages.page_of(key_hash)[key_hash] = state
+        pages.save()
+    assert stored.n_bytes < 2**16
+    assert_same_rows([state for (page,) in stored.values() for state in Pages.states_on(page)], dict(states).values())
+
+
+def test_keys_that_share_a_hash_keep_their_own_state(evaluate):
+    @dataclass
+    class Seen:
+        seqs: list = field(default_factory=list)
+
+    def note(seen, row):
+        seen.seqs.append(row.seq)
+        return (list(seen.seqs),)
+
+    def histories(records):
+        # Spark's hashes skip nulls, so these two keys have the same.
+        keyed = records.selectExpr("IF(seq % 2 = 0, array('k', NULL), array(NULL, 'k')) AS key", "seq")
+        function = KeyedFunction.map(note, KeyedState(Seen, "seqs ARRAY<BIGINT>"), "seqs ARRAY<BIGINT>")
+        return apply_keyed(keyed, function, ["key"]).drop("key")
+
+    records = [record(seq, "k", "") for seq in range(5)]
+    assert evaluate(histories, records) == [(0, [0]), (1, [1]), (2, [0, 2]), (3, [1, 3]), (4, [0, 2, 4])]
