@@ -30,6 +30,9 @@ SNAPSHOT_COLUMNS = ("family_id", "seq", "record_ts", "members")
 ENTRY_KEY = ("member_id", "family_id")
 N_DELTAS = "size(array_union(members, previous_members))"
 
+SNAPSHOT_WEIGHT = 4
+"""How many records a snapshot counts as when tasks are sized, since its task turns it into several deltas."""
+
 
 def decode_snapshots(records: DataFrame) -> Checked:
     """Read records as ``family_id`` and ``members``, the distinct ids sorted by code point."""
@@ -57,7 +60,8 @@ def transitions(
     if snapshots.isStreaming:
         return state_store.with_previous_set(snapshots, order)
     previous = {"previous": Running("last", "struct(seq, members)", before=True)}
-    linked = with_running(snapshots, ["family_id"], order, previous, earlier=earlier, hot_keys=hot_keys, distinct=True)
+    options = {"earlier": earlier, "hot_keys": hot_keys, "distinct": True, "weight": SNAPSHOT_WEIGHT}
+    linked = with_running(snapshots, ["family_id"], order, previous, **options)
     return linked.selectExpr(
         *SNAPSHOT_COLUMNS, "previous.seq AS previous_seq", "coalesce(previous.members, array()) AS previous_members"
     )

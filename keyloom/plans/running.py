@@ -61,6 +61,7 @@ def with_running(
     distinct: bool = False,
     descending: bool = False,
     stored: bool = False,
+    weight: int = 1,
 ) -> DataFrame:
     """Add or replace ``columns`` with running values over each key's rows in ``order``.
 
@@ -73,6 +74,7 @@ def with_running(
         descending: Whether to run from the last row to the first, so that values look ahead.
         stored: Whether ``rows`` are cheap to read again by column, as files and caches are. The rows
             of hot keys are then shuffled only once, unless copies must be kept out of a sum.
+        weight: How many records a row counts as when tasks are sized, if the same tasks go on to multiply it.
     """
     copies_matter = distinct and any(running.kind == "sum" for running in columns.values())
     slices = cut_hot_keys(
@@ -90,7 +92,7 @@ def with_running(
     if earlier is not None or openers is not None:
         values = {name: F.when(F.col(_OWN), value).otherwise(F.col(_carried(name))) for name, value in values.items()}
 
-    arranged = union_all([slices.rows.withColumn(_OWN, F.lit(True)), earlier, openers]).repartition(*slices.groups)
+    arranged = slices.shuffled(union_all([slices.rows.withColumn(_OWN, F.lit(True)), earlier, openers]), weight)
     window = Window.partitionBy(*slices.groups).orderBy(_OWN, *(map(F.desc, order) if descending else order))
     place = F.struct(_OWN, *order)
     is_copy = place.eqNullSafe(F.lag(place).over(window)) if distinct else F.lit(False)
