@@ -2,6 +2,8 @@
 
 import pytest
 
+from keyloom.jobs import membership as jobs
+from keyloom.operators import membership
 from keyloom.plans.slices import SLICE, SLICE_ROWS, cut_hot_keys
 from keyloom.queries import membership as queries
 from keyloom.queries import membership_sql
@@ -23,6 +25,14 @@ def families(tmp_path):
     return deliver(tmp_path / "family_log.parquet", records)
 
 
+@pytest.fixture
+def merged(monkeypatch):
+    """List, for every merge of deltas into entries, the most deltas that one task has to sort."""
+    sizes, merge = [], membership.winning_entries
+    monkeypatch.setattr(membership, "winning_entries", lambda rows: sizes.append(largest_task(rows)) or merge(rows))
+    return sizes
+
+
 def test_winning_entries_are_found_in_tasks_of_bounded_size(spark, tmp_path, families):
     entries = queries.last_write_wins(spark, str(tmp_path))
     assert_matches_sql(entries, membership_sql.LAST_WRITE_WINS, tmp_path)
@@ -32,3 +42,9 @@ def test_winning_entries_are_found_in_tasks_of_bounded_size(spark, tmp_path, fam
 def test_a_longer_key_gets_more_slices_instead_of_longer_ones(spark):
     slices = cut_hot_keys(spark.range(10_000), [], ["id"])
     assert max(row["count"] for row in slices.rows.groupBy(SLICE).count().collect()) < 300
+
+
+def test_a_backfill_sorts_a_bounded_number_of_deltas_per_task(spark, tmp_path, families, merged):
+    views = jobs.run_backfill_job(spark, families, str(tmp_path / "members"), str(tmp_path / "quarantine"))
+    assert views.count() == 1200
+    assert max(merged) < 500
