@@ -126,7 +126,7 @@ def member_view_history(
     inherited = None if earlier is None else earlier.withColumn(SLICE, F.lit(WHOLE))
     if slices.cut is not None:
         inherited = union_all([inherited, _entries_at_cuts(slices, slices.of_hot_keys(inherited))])
-    rows = union_all([slices.rows.withColumn("is_new", F.lit(True)), inherited]).repartition(*slices.groups)
+    rows = slices.shuffled(union_all([slices.rows.withColumn("is_new", F.lit(True)), inherited]))
 
     member = ", ".join(slices.groups)
     timeline = f"PARTITION BY {member} ORDER BY is_new, seq ROWS BETWEEN UNBOUNDED PRECEDING AND"
@@ -149,10 +149,10 @@ def member_view_history(
         f"coalesce(lead(IF(applied, step, NULL)) IGNORE NULLS OVER ({entry}) - 1, last_step) AS holds_until",
         f"count_if(held IS NULL) OVER (PARTITION BY {member}) AS n_families",
     )
-    return _views_of(spans, slices.groups)
+    return _views_of(spans, slices.groups, slices.hot_keys.n_rows)
 
 
-def _views_of(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _views_of(spans: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:
     """Gather, for each step of each group, its ``cause`` and the sets whose spans reach it."""
     spark = spans.sparkSession
     sized = spans.selectExpr(
@@ -165,7 +165,7 @@ def _views_of(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     blocks = sized.selectExpr("*", "explode(sequence(step DIV width, until DIV width)) AS block")
     within_block = "sequence(greatest(step, block * width), least(until, (block + 1) * width - 1))"
-    dealt = blocks.repartition(task_count(spark), *groups, "block")
+    dealt = blocks.repartition(task_count(spark, n_rows), *groups, "block")
     visible = dealt.selectExpr("*", f"explode({within_block}) AS shown_at")
     views = visible.where("shown_at > 0").groupBy(*groups, "block", "shown_at")
     own_cause = F.expr("any_value(IF(shown_at = step, cause, NULL), true) AS cause")

@@ -48,3 +48,9 @@ def test_a_backfill_sorts_a_bounded_number_of_deltas_per_task(spark, tmp_path, f
     views = jobs.run_backfill_job(spark, families, str(tmp_path / "members"), str(tmp_path / "quarantine"))
     assert views.count() == 1200
     assert max(merged) < 500
+
+
+def test_the_history_of_views_is_built_in_tasks_of_bounded_size(spark, tmp_path, families):
+    history = queries.member_groups_history(spark, str(tmp_path))
+    assert_matches_sql(history, membership_sql.MEMBER_GROUPS_HISTORY, tmp_path)
+    assert largest_task(history) < 400
