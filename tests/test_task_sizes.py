@@ -54,3 +54,10 @@ def test_the_history_of_views_is_built_in_tasks_of_bounded_size(spark, tmp_path,
     history = queries.member_groups_history(spark, str(tmp_path))
     assert_matches_sql(history, membership_sql.MEMBER_GROUPS_HISTORY, tmp_path)
     assert largest_task(history) < 400
+
+
+def test_the_state_for_a_repair_is_built_in_tasks_of_bounded_size(spark, tmp_path, families, merged):
+    deliver(tmp_path / "family_log.parquet", [snapshot(600, "f0", ["a0"], 0), snapshot(601, "f0", ["a0"], 601)])
+    repaired = queries.membership_repair_job(spark, str(tmp_path))
+    assert len(assert_matches_sql(repaired, membership_sql.MEMBERSHIP_REPAIR_JOB, tmp_path)) == 2
+    assert max(merged) < 500
