@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.json import RecordType
@@ -30,6 +30,9 @@ SNAPSHOT_COLUMNS = ("family_id", "seq", "record_ts", "members")
 ENTRY_KEY = ("member_id", "family_id")
 N_DELTAS = "size(array_union(members, previous_members))"
 
+# The most members that a plan names one by one.
+_NAMED_MEMBERS = 10_000
+
 SNAPSHOT_WEIGHT = 4
 """How many records a snapshot counts as when tasks are sized, since its task turns it into several deltas."""
 
@@ -113,15 +116,44 @@ def member_view_history(
     delta won, and ``changed`` whether the view differs from the one before.
 
     A member's deltas are numbered, and each winning set is copied to just the steps during which it
-    holds, so the work is that of writing the views out. It is dealt over the tasks in blocks of steps,
-    which are the shorter the more families a member has. An ``own_seq`` of the deltas is carried along.
+    holds, so the work is that of writing the views out. For most members that takes one shuffle. The work for
+    a busy member is dealt over the tasks again in blocks of steps, which are the shorter the more families
+    it has. An ``own_seq`` of the deltas is carried along.
 
     Args:
         earlier: The winning entries before these deltas.
-        hot_keys: The hot members, if they are already known.
+        hot_keys: The hot members, if they are already known. No search is made then, and all count as busy.
     """
     if deltas.isStreaming:
         return state_store.with_member_views(deltas)
+    busy = _busy_members(union_all([deltas, earlier])) if hot_keys is None else None
+    if busy is None:
+        return _history(deltas, earlier, hot_keys, in_blocks=True)
+    quiet = HotKeys(n_rows=busy.n_rows)
+    if not busy:
+        return _history(deltas, earlier, quiet, in_blocks=False)
+
+    def of_members(chosen: Column) -> tuple[DataFrame, DataFrame | None]:
+        return deltas.where(chosen), None if earlier is None else earlier.where(chosen)
+
+    is_busy = busy.include(["member_id"])
+    of_busy = _history(*of_members(is_busy), None, in_blocks=True)
+    return of_busy.unionByName(_history(*of_members(~is_busy), quiet, in_blocks=False))
+
+
+def _busy_members(deltas: DataFrame) -> HotKeys | None:
+    """Find the members whose views may hold more than a slice's worth of sets, or ``None`` if there are too many."""
+    entries = deltas.groupBy(F.xxhash64("member_id").alias("member"), F.xxhash64("family_id")).count()
+    members = entries.groupBy("member").agg(F.expr("count(*) AS n_families"), F.expr("sum(count) AS n_rows"))
+    is_busy = F.expr(f"DOUBLE(n_families) * n_rows > {slice_rows(deltas.sparkSession)}")
+    totals = members.groupBy(F.when(is_busy, F.col("member"))).sum("n_rows").take(_NAMED_MEMBERS + 1)
+    if len(totals) > _NAMED_MEMBERS:
+        return None
+    return HotKeys(tuple(member for member, _ in totals if member is not None), sum(n_rows for _, n_rows in totals))
+
+
+def _history(deltas: DataFrame, earlier: DataFrame | None, hot_keys: HotKeys | None, *, in_blocks: bool) -> DataFrame:
+    """Work out the span of steps during which each set holds, and gather the views from the spans."""
     slices = cut_hot_keys(deltas, ["member_id"], BY_ARRIVAL, hot_keys)
     inherited = None if earlier is None else earlier.withColumn(SLICE, F.lit(WHOLE))
     if slices.cut is not None:
@@ -149,25 +181,33 @@ def member_view_history(
         f"coalesce(lead(IF(applied, step, NULL)) IGNORE NULLS OVER ({entry}) - 1, last_step) AS holds_until",
         f"count_if(held IS NULL) OVER (PARTITION BY {member}) AS n_families",
     )
-    return _views_of(spans, slices.groups, slices.hot_keys.n_rows)
+    spans = spans.withColumn("until", F.expr("IF(members IS NULL, step, holds_until)"))
+    if in_blocks:
+        return _views_in_blocks(spans, slices.groups, slices.hot_keys.n_rows)
+    return _views_of(spans, slices.groups, "sequence(step, until)")
 
 
-def _views_of(spans: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:
-    """Gather, for each step of each group, its ``cause`` and the sets whose spans reach it."""
+def _views_in_blocks(spans: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:
+    """Deal the spans of each group over the tasks by blocks of steps, and gather the views there."""
     spark = spans.sparkSession
     sized = spans.selectExpr(
         *groups,
         "step",
         "cause",
         "members",
-        "IF(members IS NULL, step, holds_until) AS until",
+        "until",
         f"greatest({slice_rows(spark)} DIV n_families, ceil(sqrt(last_step + 1))) AS width",
     )
     blocks = sized.selectExpr("*", "explode(sequence(step DIV width, until DIV width)) AS block")
     within_block = "sequence(greatest(step, block * width), least(until, (block + 1) * width - 1))"
     dealt = blocks.repartition(task_count(spark, n_rows), *groups, "block")
-    visible = dealt.selectExpr("*", f"explode({within_block}) AS shown_at")
-    views = visible.where("shown_at > 0").groupBy(*groups, "block", "shown_at")
+    return _views_of(dealt, [*groups, "block"], within_block)
+
+
+def _views_of(spans: DataFrame, groups: Sequence[str], reached: str) -> DataFrame:
+    """Gather, for each step of each group, its ``cause`` and the sets that have it among their ``reached`` steps."""
+    visible = spans.selectExpr("*", f"explode({reached}) AS shown_at")
+    views = visible.where("shown_at > 0").groupBy(*groups, "shown_at")
     own_cause = F.expr("any_value(IF(shown_at = step, cause, NULL), true) AS cause")
     gathered = views.agg(own_cause, F.expr("sort_array(collect_list(members)) AS family_states"))
     return gathered.select("member_id", "cause.*", "family_states")

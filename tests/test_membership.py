@@ -5,7 +5,8 @@ from datetime import timedelta
 from keyloom.analytics import membership_audits, membership_history
 from keyloom.operators import membership
 from keyloom.operators.records import from_records
-from tests.support import at, frame, record, rows_of, snapshot
+from keyloom.plans.slices import HotKeys
+from tests.support import assert_same_rows, at, frame, plan_of, record, rows_of, snapshot
 
 IN_ORDER = [
     snapshot(1, "f1", "AB", 100),
@@ -69,6 +70,28 @@ def test_the_views_of_a_member_in_thousands_of_families_are_spread_over_the_task
     assert sizes.groupby("task")["size"].sum().max() < 0.4 * sizes["size"].sum()
 
 
+def test_the_views_of_members_in_few_families_take_one_shuffle(spark, capsys):
+    deltas = spark.range(100).selectExpr(
+        "STRING(id % 10) member_id", "STRING(id % 3) family_id", "id seq", "NULL record_ts", "array('A') members"
+    )
+    assert plan_of(membership.member_view_history(deltas), capsys).count("Exchange ") == 1
+
+
+def test_views_are_the_same_whoever_counts_as_busy(spark, monkeypatch):
+    deltas = spark.range(1000).selectExpr(
+        "IF(id % 2 = 0, 'hub', nullif(STRING(id % 50), '1')) member_id",
+        "STRING(id % 700) family_id",
+        "id seq",
+        "timestamp_seconds(id * 7 % 11) record_ts",
+        "IF(id % 9 = 0, NULL, array(STRING(id))) members",
+    )
+    earlier, later = membership.winning_entries(deltas.where("seq < 300")), deltas.where("seq >= 300")
+    expected = membership.member_view_history(later, earlier=earlier, hot_keys=HotKeys()).collect()
+    assert_same_rows(membership.member_view_history(later, earlier=earlier).collect(), expected)
+    monkeypatch.setattr(membership, "_NAMED_MEMBERS", 1)
+    assert_same_rows(membership.member_view_history(later, earlier=earlier).collect(), expected)
+
+
 def test_an_invalid_record_is_never_read_as_an_empty_family(evaluate):
     def removals(records):
         return membership.removed_members(steps_of(records)).select("seq", "member_id", "previous_seq")
