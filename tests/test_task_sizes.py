@@ -1,6 +1,7 @@
 """More input takes more tasks instead of larger ones. The records are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.jobs import membership as jobs
 from keyloom.operators import membership
@@ -61,3 +62,15 @@ def test_the_state_for_a_repair_is_built_in_tasks_of_bounded_size(spark, tmp_pat
     repaired = queries.membership_repair_job(spark, str(tmp_path))
     assert len(assert_matches_sql(repaired, membership_sql.MEMBERSHIP_REPAIR_JOB, tmp_path)) == 2
     assert max(merged) < 500
+
+
+def test_the_job_merges_the_deltas_of_a_family_before_it_shuffles_them(spark, tmp_path, families, monkeypatch):
+    shuffled, merge = [], membership.winning_entries
+
+    def counting(deltas):
+        shuffled.append(deltas.select(*membership.ENTRY_KEY, F.spark_partition_id()).distinct().count())
+        return merge(deltas)
+
+    monkeypatch.setattr(membership, "winning_entries", counting)
+    assert_matches_sql(queries.membership_job(spark, str(tmp_path)), membership_sql.MEMBERSHIP_JOB, tmp_path)
+    assert shuffled == [1200]
