@@ -64,6 +64,17 @@ def test_tables_and_the_state_store_give_the_same_well_placed_records_and_state_
         run(spark, start_job, folder, second, replace(settings, state_store=False))
 
 
+def test_the_state_store_drops_late_copies_without_a_row_for_every_record(spark, tmp_path):
+    settings, output = JobSettings(tmp_path / "checkpoint", state_store=True), FolderTopic(str(tmp_path / "output"))
+    right = deliver(tmp_path / "right", [record(0, "k", "r")])
+    for seqs in (range(2, 20_002, 2), [2, 8194, 8195, 20_000, 20_001]):
+        left = deliver(tmp_path / "left", [record(seq, "k", str(seq)) for seq in seqs])
+        query = text_joins.start_mirrored_join_job(spark, left, right, output, settings)
+        query.awaitTermination()
+    assert output.read_output(spark).count() == 2 * 10_002
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) < 10
+
+
 def test_a_reader_from_the_latest_offset_gets_the_new_records_only_and_in_order(spark, tmp_path):
     start_job, _, first, second = JOBS["products"]
     marked, reader = FolderTopic(str(tmp_path / "marked")), JobSettings(tmp_path / "reader", LATEST)
