@@ -8,6 +8,7 @@ reach the same hubs at the same distances. Lastly, the people within reach of a
 bitmaps of 64 each, and counted by their bits.
 
 Every step multiplies its rows by the degrees of their nodes, so it works out first how many tasks that takes.
+A node with many neighbours has its bitmaps in several *lanes*, so that no one task makes all their copies.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ Links = tuple[DataFrame, DataFrame]
 
 # A row here is a few numbers, so a task can take this many of them in place of one record.
 _ROWS_PER_RECORD = 5
+# A row that also names a hub or a route is as wide as this many.
+_SEARCH_ROW_WIDTH = 2
+_NEIGHBOURS_PER_LANE = 8
 
 
 def relatives_by_distance(sets: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -83,9 +87,21 @@ def _bitmaps(pairs: DataFrame, *keys: str) -> DataFrame:
     return pairs.selectExpr(*keys, word, "shiftleft(1L, INT(target.node & 63)) AS bits")
 
 
+def _n_lanes(degree: str) -> str:
+    return f"ceil({degree} / {_NEIGHBOURS_PER_LANE})"
+
+
+def _in_lanes(bitmaps: DataFrame) -> DataFrame:
+    """Replace the ``degree`` of each bitmap's node with the ``lane`` that its word belongs to."""
+    return bitmaps.selectExpr("node", f"pmod(word.number, {_n_lanes('degree')}) AS lane", "word", "bits")
+
+
 def _united(bitmaps: DataFrame, *keys: str) -> DataFrame:
-    united = bitmaps.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
-    return united.withColumn("n_people", F.expr("BIGINT(word.weight) * bit_count(bits)"))
+    return _counted(bitmaps.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits")))
+
+
+def _counted(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.withColumn("n_people", F.expr("BIGINT(word.weight) * bit_count(bits)"))
 
 
 def _load(rows: DataFrame, count: str) -> int:
@@ -97,15 +113,17 @@ def _within_reach(links: Links, hub_degree: int, max_distance: int) -> DataFrame
     """Return the bitmaps of the people within each ``distance`` of each ``node``, by chains through no hub."""
 
     def taken_over(ties: DataFrame, bitmaps: DataFrame, load: int) -> DataFrame:
-        offered = bitmaps.selectExpr("node AS neighbour", "word", "bits")
-        asking = ties.where(F.col("target.degree") <= hub_degree).selectExpr("node", "target.node AS neighbour")
-        return partitioned(asking, load, "neighbour").hint("shuffle_hash").join(offered, "neighbour").drop("neighbour")
+        offered, on = bitmaps.selectExpr("node AS neighbour", "lane", "word", "bits"), ["neighbour", "lane"]
+        asking = ties.where(F.col("target.degree") <= hub_degree).selectExpr(
+            "node", "degree", "target.node AS neighbour", f"explode(sequence(0, {_n_lanes('target.degree')} - 1)) lane"
+        )
+        return _in_lanes(partitioned(asking, load, *on).hint("shuffle_hash").join(offered, on))
 
     def per_node(bitmaps: DataFrame, load: int) -> DataFrame:
-        return _united(partitioned(bitmaps, load, "node"), "node")
+        return _united(partitioned(bitmaps, load, "node", "lane"), "node", "lane")
 
     of_people, of_families = (ties.where(F.col("degree") <= hub_degree) for ties in links)
-    own_members = _bitmaps(of_families, "node")
+    own_members = _in_lanes(_bitmaps(of_families, "node", "degree"))
     audiences = of_families.selectExpr("target.node", "degree")
     first_load = _load(audiences, "degree")
     reached = []
@@ -115,47 +133,57 @@ def _within_reach(links: Links, hub_degree: int, max_distance: int) -> DataFrame
             # Each of a person's bitmaps goes to every member of each of their families.
             n_bitmaps = reached[-1].groupBy("node").agg(F.expr("count(*) AS n_bitmaps"))
             load += _load(audiences.join(n_bitmaps, "node"), "degree * n_bitmaps")
-            families = own_members.union(taken_over(of_families, partitioned(reached[-1], load, "node"), load))
+            nearer = partitioned(reached[-1], load, "node", "lane")
+            families = own_members.union(taken_over(of_families, nearer, load))
         people = per_node(taken_over(of_people, per_node(families, load), load), load)
         people = people.withColumn("distance", F.lit(distance))
         reached.append(checkpointed(people) if distance < max_distance else people)
-    return union_all(reached)
+    return union_all(reached).drop("lane")
 
 
 def _search(
-    seeds: DataFrame, links: Links, last_step: int, follow: Callable[[DataFrame, DataFrame], DataFrame]
+    seeds: DataFrame, links: Links, last_step: int, follow: Callable[[DataFrame, DataFrame, int], DataFrame]
 ) -> list[DataFrame]:
     """Return the people and the families that each ``source`` reaches from its seeds, with their least ``steps``.
 
     People are reached in even steps and families in odd ones, so each step merges with one half only.
+    The nodes that a source reaches end up in one task per ``number`` of their bitmap's word.
     """
     reached = [seeds.where("node >= 0"), seeds.where("node < 0")]
     for step in range(1, last_step + 1):
         here, there = (step - 1) % 2, step % 2
         frontier = reached[here].where(f"steps = {step - 1} AND (degree > 1 OR steps = 0)")
-        found = follow(frontier.select("source", "node", "degree"), links[here])
-        merged = reached[there].unionByName(found.selectExpr("source", "target.*", f"{step} AS steps"))
         sizes = frontier.select("degree").union(reached[there].selectExpr("1L"))
-        merged = partitioned(merged, _load(sizes, "degree"), "source", "node")
-        nearest = merged.groupBy("source", "node", "weight", "degree").agg(F.expr("min(steps) AS steps"))
+        load = _load(sizes, f"{_SEARCH_ROW_WIDTH} * degree")
+        found = follow(frontier.select("source", "node", "degree"), links[here], load)
+        merged = union_all([reached[there], found.selectExpr("source", "target.*", f"{step} AS steps")])
+        merged = partitioned(merged.withColumn("number", F.shiftright("node", 6)), load, "source", "number")
+        nearest = merged.groupBy("source", "number", "node", "weight", "degree").agg(F.expr("min(steps) AS steps"))
         reached[there] = checkpointed(nearest) if 1 < step < last_step - 1 else nearest
     return reached
 
 
 def _with_hub_routes(near: DataFrame, links: Links, hub_degree: int, max_distance: int) -> DataFrame:
     """Add the people behind each node's hubs, less those who are counted both ways."""
+
+    def through_hubs(frontier: DataFrame, onward: DataFrame, load: int) -> DataFrame:
+        return tiled_join(frontier, onward, "node", "degree", load)
+
     last_step = 2 * max_distance
     routes = checkpointed(_routes(links, hub_degree, last_step))
     seeds = routes.dropDuplicates(["route"]).selectExpr("route AS source", "inline(hubs)")
-    found, _ = _search(seeds, links, last_step, lambda frontier, onward: tiled_join(frontier, onward, "node", "degree"))
+    found, _ = _search(seeds, links, last_step, through_hubs)
     distances = f"explode(sequence(greatest(INT(steps / 2), 1), {max_distance})) AS distance"
-    targets = found.selectExpr("source AS route", "struct(node, weight) AS target", distances)
-    far = checkpointed(_united(_bitmaps(targets, "route", "distance"), "route", "distance"))
+    # Grouped by the columns that the search was partitioned by, the bitmaps are made in its own tasks.
+    words = found.selectExpr("*", distances).groupBy("source", "number", "weight", "distance")
+    united = words.agg(F.expr("bit_or(shiftleft(1L, INT(node & 63))) AS bits"))
+    far = checkpointed(_counted(united.selectExpr("source route", "distance", "struct(number, weight) word", "bits")))
 
     routes, stop = routes.select("node", "route"), "struct(route, distance, word) AS stop"
     behind = lookup_join(routes, far.groupBy("route", "distance").agg(F.expr("sum(n_people) AS n_people")), "route")
     load = _load(near, "1L")
     routed = partitioned(near, load, "node").join(routes, "node").selectExpr("*", stop)
+    load = _SEARCH_ROW_WIDTH * (load + _load(far, "1L"))
     twice = lookup_join(routed, far.selectExpr(stop, "bits far_bits"), "stop", n_rows=load)
     surplus = twice.withColumn("n_people", F.expr("-BIGINT(word.weight) * bit_count(bits & far_bits)"))
     return union_all(part.select("node", "distance", "n_people") for part in (near, behind, surplus))
@@ -164,13 +192,14 @@ def _with_hub_routes(near: DataFrame, links: Links, hub_degree: int, max_distanc
 def _routes(links: Links, hub_degree: int, last_step: int) -> DataFrame:
     """Give each person the ``hubs`` that it reaches first, with their ``steps``, by searching outwards from them."""
 
-    def around_hubs(frontier: DataFrame, onward: DataFrame) -> DataFrame:
-        return frontier.join(onward.where(F.col("target.degree") <= hub_degree), "node")
+    def around_hubs(frontier: DataFrame, onward: DataFrame, load: int) -> DataFrame:
+        return partitioned(frontier, load, "node").join(onward.where(F.col("target.degree") <= hub_degree), "node")
 
     hubs = union_all(links).where(F.col("target.degree") > hub_degree).select("target").distinct()
     # The search expects families at odd steps, so those from a family run one ahead.
     seeds = hubs.selectExpr("target AS source", "target.*", "INT(target.node < 0) AS steps")
     people, _ = _search(checkpointed(seeds), links, last_step, around_hubs)
     entries = people.selectExpr("node", "struct(source.*, steps - INT(source.node < 0) AS steps) AS hub")
-    listed = entries.where(F.col("hub.steps") < last_step).groupBy("node")
+    entries = checkpointed(entries.where(F.col("hub.steps") < last_step))
+    listed = partitioned(entries, _load(entries, f"{_SEARCH_ROW_WIDTH}L"), "node").groupBy("node")
     return listed.agg(F.expr("sort_array(collect_list(hub)) AS hubs")).withColumn("route", F.sha1(F.to_json("hubs")))

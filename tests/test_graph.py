@@ -7,7 +7,7 @@ import pytest
 
 from keyloom.analytics import kinship, neighbourhoods, overlaps
 from keyloom.operators.graph import connected_components
-from keyloom.plans.frames import checkpointed
+from keyloom.plans.frames import checkpointed, partitioned
 from keyloom.plans.slices import SLICE_ROWS
 from keyloom.queries import kinship as kinship_queries
 from keyloom.queries.kinship_sql import KINSHIP_COMPONENTS
@@ -85,6 +85,28 @@ def test_more_relatives_take_more_tasks_instead_of_larger_ones(spark, monkeypatc
     assert max(largest_task(rows) for rows in stored if "bits" in rows.columns) < 1000
 
 
+def test_a_large_family_passes_its_relatives_on_in_many_tasks(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(neighbourhoods, "partitioned", lambda rows, *how: sent.append(rows) or partitioned(rows, *how))
+    large = [f"p{number}" for number in range(200)]
+    pairs = [[person, f"{person}-{number}"] for person in large for number in range(10)]
+    with settings(spark, {TASK_ROWS: 2000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        counts = neighbourhoods.relatives_by_distance(sets_of(spark, [large, *pairs]), 2).groupBy("n_step1", "n_step2")
+        assert sorted(rows_of(counts.count())) == [(1, 208, 2000), (209, 1990, 200)]
+        assert largest_task(sent[-1]) < 4000
+
+
+def test_more_relatives_behind_hubs_take_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbourhoods, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    grid = [[f"p{row}-{column}" for column in range(12)] for row in range(12)]
+    with settings(spark, {TASK_ROWS: 200, SLICE_ROWS: 100}):
+        counts = neighbourhoods.relatives_by_distance(sets_of(spark, [*grid, *zip(*grid)]), 1)
+        assert rows_of(counts.groupBy("n_step1").count()) == [(22, 144)]
+    (far,) = (rows for rows in stored if {"route", "bits"} <= set(rows.columns))
+    assert largest_task(far) < far.count() / 4
+
+
 def test_relatives_of_a_person_in_very_many_families_are_not_paired_up(spark):
     count = 30_000
     sets = spark.range(count).selectExpr("STRING(id) AS family_id", "array('hub', concat('p', id)) AS members")
