@@ -1,15 +1,17 @@
 """More input takes more tasks instead of larger ones. The records are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.jobs import membership as jobs
 from keyloom.operators import membership
+from keyloom.plans.frames import checkpointed, tasks_sized_for
 from keyloom.plans.slices import SLICE, SLICE_ROWS, cut_hot_keys
 from keyloom.queries import membership as queries
 from keyloom.queries import membership_sql
 from keyloom.session import TASK_ROWS, settings
-from tests.support import assert_matches_sql, deliver, largest_task, snapshot
+from tests.support import assert_matches_sql, assert_same_rows, deliver, largest_task, snapshot
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +36,11 @@ def merged(monkeypatch):
     return sizes
 
 
+def rows_per_file(folder):
+    """List how many rows each task has written to a table."""
+    return [pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")]
+
+
 def test_winning_entries_are_found_in_tasks_of_bounded_size(spark, tmp_path, families):
     entries = queries.last_write_wins(spark, str(tmp_path))
     assert_matches_sql(entries, membership_sql.LAST_WRITE_WINS, tmp_path)
@@ -74,3 +81,40 @@ def test_the_job_merges_the_deltas_of_a_family_before_it_shuffles_them(spark, tm
     monkeypatch.setattr(membership, "winning_entries", counting)
     assert_matches_sql(queries.membership_job(spark, str(tmp_path)), membership_sql.MEMBERSHIP_JOB, tmp_path)
     assert shuffled == [1200]
+
+
+def test_a_backfill_gathers_a_bounded_number_of_views_per_task(spark, tmp_path, families):
+    jobs.run_backfill_job(spark, families, str(tmp_path / "members"), str(tmp_path / "quarantine"))
+    written = rows_per_file(tmp_path / "members")
+    assert sum(written) == 1200
+    assert max(written) < 300
+
+
+def test_a_backfill_spreads_the_sets_of_one_large_family(spark, tmp_path, monkeypatch):
+    sorted_columns, merge = set(), membership.winning_entries
+    monkeypatch.setattr(membership, "winning_entries", lambda rows: sorted_columns.update(rows.columns) or merge(rows))
+    members = [f"m{number:03d}" for number in range(200)]
+    archive = deliver(tmp_path / "archive", [snapshot(0, "f", members, 0), snapshot(1, "f", members[1:], 1)])
+    views = jobs.run_backfill_job(spark, archive, str(tmp_path / "members"), str(tmp_path / "quarantine"))
+    assert_same_rows(views.collect(), [(members[0], []), *((member, [members[1:]]) for member in members[1:])])
+    assert "member_id" in sorted_columns and "members" not in sorted_columns
+    assert max(rows_per_file(tmp_path / "members")) < 25
+
+
+def test_winners_get_their_own_sets_back_despite_nulls_and_copies(spark):
+    rows = [("f", None, None, ["a", "b"]), ("g", None, 5, ["a", "c"]), ("g", 0, 4, ["d"]), ("h", 0, None, ["a", "e"])]
+    rows += [("h", 1, None, ["e"]), ("i", 2, 1, []), (None, 3, 1, ["a"])]
+    snapshots = spark.createDataFrame(rows * 2, "family_id STRING, seq LONG, record_ts LONG, members ARRAY<STRING>")
+    steps = checkpointed(membership.transitions(snapshots))
+    expected = membership.winning_entries(membership.membership_deltas(steps)).collect()
+    assert len(expected) == 8
+    assert_same_rows(membership.entries_after(steps).collect(), expected)
+    assert membership.entries_after(steps.limit(0)).collect() == []
+
+
+def test_sized_tasks_reach_aggregations_and_leave_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), tasks_sized_for(spark, 10_000):
+        assert largest_task(spark.range(10_000).groupBy(F.expr("md5(STRING(id))")).count()) < 400
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
