@@ -118,3 +118,26 @@ def test_sized_tasks_reach_aggregations_and_leave_the_settings_as_they_were(spar
         assert largest_task(spark.range(10_000).groupBy(F.expr("md5(STRING(id))")).count()) < 400
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_the_state_is_written_in_tasks_of_bounded_size(spark, tmp_path, families):
+    jobs.backfill_state(spark, families, str(tmp_path / "state"), cut=600)
+    written = rows_per_file(tmp_path / "state" / "entries")
+    assert sum(written) == 1200
+    assert max(written) < 300
+
+
+def test_a_repair_corrects_a_bounded_number_of_views_per_task(spark, tmp_path, families, monkeypatch):
+    sizes = []
+
+    def counting(rows):
+        stored = checkpointed(rows)
+        sizes.append(largest_task(stored))
+        return stored
+
+    monkeypatch.setattr(jobs, "checkpointed", counting)
+    late = [snapshot(600 + n, f"f{n}", [], 0) for n in range(300)]
+    deliver(tmp_path / "family_log.parquet", late + [snapshot(900 + n, f"f{n}", [], 900) for n in range(300)])
+    repaired = queries.membership_repair_job(spark, str(tmp_path))
+    assert len(assert_matches_sql(repaired, membership_sql.MEMBERSHIP_REPAIR_JOB, tmp_path)) == 900
+    assert max(sizes) < 300
