Scan each batch less often in consumer_progress_job

Symptom: Every job read its cached batch four more times to save its positions, and the two join jobs scanned it once per input to look for hot keys.
Evidence: On 1.86 M records the plans held 86 cache scans and 85 exchanges, and 113 stages ran, 28 of them for positions.
Fix: Take the rejects' seq range from the summary that admits the batch, count rows and rejects in one aggregation, and sample both inputs of a join together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1934 -> 1725 s, shuffle 4.36 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 52.76 -> 34.25 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7545 -> 7261 s, shuffle 27.06 -> 26.03 GB, spill 0.23 -> 0.20 GB, read 305.01 -> 201.44 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1870 -> 1849 s, shuffle 4.36 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 52.77 -> 34.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -25,16 +25,27 @@ class Positions:
         self._table = positions_table(settings)
         self._rejected = DeliveredRows(settings.state_path("rejected"))
 
-    def save(self, records: DataFrame, label: str) -> None:
-        """Add the decoded records of the batch ``label``, whose output must have been written."""
-        read = records.selectExpr("topic", "partition_id", "record_offset + 1 AS next_offset", "1L AS n_rows")
-        rejects = records.where(f"{REASON} IS NOT NULL").select("topic", "partition_id", *IDENTITY).distinct()
-        first, last = rejects.agg(F.min("seq"), F.max("seq")).first()
-        if first is not None:
+    def save(self, records: DataFrame, label: str, reject_range: tuple[int, int] | None) -> None:
+        """Add the decoded records of the batch ``label``, whose output must have been written.
+
+        ``reject_range`` is the least and the greatest ``seq`` of the rejected ones, if there are any.
+        """
+        spark, is_rejected = records.sparkSession, F.isnotnull(REASON)
+        # A partition's usable records make one row, and each rejected record another with its copies.
+        identity = [F.when(is_rejected, F.col(name)).alias(name) for name in IDENTITY]
+        read = records.groupBy("topic", "partition_id", *identity).agg(
+            F.expr("max(record_offset) + 1 AS next_offset"),
+            F.expr("count(*) AS n_rows"),
+            F.max(is_rejected.cast("long")).alias("n_rejected"),
+        )
+        if reject_range is not None:
+            first, last = reject_range
+            rejects = records.where(is_rejected).select("topic", "partition_id", *IDENTITY).distinct()
             self._rejected.record(rejects, label, last)
-            rejects = self._rejected.without_repeats(rejects, label, first, last)
-        saved = self._table.lookup(records.sparkSession, before=label)
-        counts = union_all([read, rejects.withColumn("n_rejected", F.lit(1).cast("long")), saved])
+            if self._rejected.overlaps(spark, label, first):
+                unseen = self._rejected.without_repeats(rejects, label, first, last)
+                read = union_all([read.drop("n_rejected"), unseen.withColumn("n_rejected", F.lit(1).cast("long"))])
+        counts = union_all([read, self._table.lookup(spark, before=label)])
         totals = counts.groupBy(F.lit(self._group).alias("consumer_group"), "topic", "partition_id").agg(
             F.expr("max(next_offset) AS next_offset"),
             F.expr("current_timestamp() AS committed_at"),

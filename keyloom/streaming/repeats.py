@@ -22,12 +22,16 @@ class DeliveredRows:
     def without_repeats(self, rows: DataFrame, label: str, first: int, last: int) -> DataFrame:
         """Drop the rows, numbered ``first`` to ``last``, that a batch before ``label`` has delivered."""
         spark = rows.sparkSession
-        reached = self.last_seq(spark, label)
-        if reached is None or reached < first:
+        if not self.overlaps(spark, label, first):
             return rows
         delivered = self._table.lookup(spark, before=self._write_label(spark, label, last))
         return rows.join(delivered.where(f"seq BETWEEN {first} AND {last}"), IDENTITY, "left_anti").select(rows.columns)
 
+    def overlaps(self, spark: SparkSession, label: str, first: int) -> bool:
+        """Tell whether a batch before ``label`` has delivered a row numbered ``first`` or above."""
+        reached = self.last_seq(spark, label)
+        return reached is not None and reached >= first
+
     def last_seq(self, spark: SparkSession, label: str) -> int | None:
         """Return the greatest ``seq`` that a batch before ``label`` has delivered."""
         writes = (each.rpartition(".") for each in self._table.labels(spark))

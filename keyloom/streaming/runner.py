@@ -26,7 +26,7 @@ from keyloom import session
 from keyloom.operators.ordering import with_own_seq, with_replay_rank
 from keyloom.operators.records import OWN_SEQ, REASON, Checked
 from keyloom.plans.frames import union_all
-from keyloom.plans.slices import HotKeys, hot_keys_among
+from keyloom.plans.slices import HotKeys, find_hot_keys, hot_keys_among
 from keyloom.sources import files
 from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import RECORD_COLUMNS, FolderTopic, Topic
@@ -60,6 +60,7 @@ class MicroBatch:
     Attributes:
         rows: The usable records of all inputs, with the input's name in ``source``.
         first_seq: The least ``seq`` in the batch, unless it is empty.
+        reject_range: The least and the greatest ``seq`` of its unusable records, if it has any.
         hot_keys: To be passed to operators. It spares them the search if the batch is too small
             to have a hot key.
     """
@@ -69,6 +70,7 @@ class MicroBatch:
         self.rows = rows
         self.label = label
         self.first_seq: int | None = None
+        self.reject_range: tuple[int, int] | None = None
         self.hot_keys: HotKeys | None = None
         self._counter = counter
         self._pool = ThreadPoolExecutor()
@@ -90,6 +92,10 @@ class MicroBatch:
         """Return the usable records of one input."""
         return self.rows.where(F.col("source") == source)
 
+    def hot_keys_of(self, keys: Sequence[str]) -> HotKeys:
+        """Search all inputs at once for hot ``keys``, unless the batch is too small to have any."""
+        return find_hot_keys(self.rows, keys) if self.hot_keys is None else self.hot_keys
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and cache them until the end of the batch, for use in several writes."""
         self._kept.append(rows.persist())
@@ -194,7 +200,7 @@ def start_job(
             process(batch)
             if settings.group is not None:
                 batch.await_writes()
-                positions.save(records, label)
+                positions.save(records, label, batch.reject_range)
 
     def run_whole(records: DataFrame, batch_id: int) -> None:
         run(records, batch_label(job_id, batch_id), batch_id)
@@ -250,7 +256,7 @@ def start_stream_job(
             publish(batch, rows.where("result IS NOT NULL").select(*aliases).toDF(*names))
             if settings.group is not None:
                 batch.await_writes()
-                positions.save(records, batch.label)
+                positions.save(records, batch.label, batch.reject_range)
 
     # The records travel beside the results, so that one query sees to the quarantine and the positions too.
     writer = union_all([decoded.select("source", *RECORD_COLUMNS, REASON), results]).writeStream
@@ -304,11 +310,13 @@ def _numbered(records: DataFrame, sources: list[str], batch_id: int, interleaved
 def _admit(batch: MicroBatch, settings: JobSettings, delivered: DeliveredRows | None) -> None:
     """Quarantine the batch's rejects, and narrow its rows to those that the job should see."""
     records = batch.rows
-    summary = records.selectExpr("count(*)", "count(seq)", f"count({REASON})", "min(seq)", "max(seq)")
-    size, numbered, rejects, first, last = summary.first()
+    seqs = records.selectExpr("seq", f"IF({REASON} IS NULL, NULL, seq) AS reject")
+    summary = seqs.selectExpr("count(*)", "count(seq)", "min(seq)", "max(seq)", "min(reject)", "max(reject)")
+    size, numbered, first, last, first_reject, last_reject = summary.first()
     if numbered < size:
         raise ValueError(f"{size - numbered} captured records have no seq, so their order and copies are unknown")
-    if rejects:
+    if first_reject is not None:
+        batch.reject_range = first_reject, last_reject
         rejected = records.where(f"{REASON} IS NOT NULL").select("source", *RECORD_COLUMNS, REASON)
         batch.publish(settings.quarantine_topic, rejected.hint("rebalance"))
     usable = batch.rows = records.where(f"{REASON} IS NULL").drop(REASON)
