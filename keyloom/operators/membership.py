Drop idle deltas early in stream_membership_changes

Symptom: Restated and losing deltas went through the last window and the shuffle of busy members, and were dropped only just before publishing.
Evidence: On 606,600 snapshots, 2,333,157 rows entered the stage that gathers views, for 1,137,710 published ones.
Fix: member_view_history takes only_changes and drops such deltas as soon as they are judged, without another sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 1250 s, shuffle 3.62 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 33.03 -> 20.26 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5610 -> 5060 s, shuffle 22.52 -> 20.82 GB, spill 0.22 -> 0.11 GB, read 188.23 -> 119.52 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1435 -> 1299 s, shuffle 3.62 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 33.03 -> 20.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,6 +12,7 @@ finds those.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +133,7 @@ def member_views(entries: DataFrame) -> DataFrame:
 
 
 def member_view_history(
-    deltas: DataFrame, *, earlier: DataFrame | None = None, hot_keys: HotKeys | None = None
+    deltas: DataFrame, *, earlier: DataFrame | None = None, hot_keys: HotKeys | None = None, only_changes: bool = False
 ) -> DataFrame:
     """Return the receiver's view after every delta, in a batch or a stream.
 
@@ -147,22 +148,25 @@ def member_view_history(
     Args:
         earlier: The winning entries before these deltas.
         hot_keys: The hot members, if they are already known. No search is made then, and all count as busy.
+        only_changes: Whether to return just the ``changed`` views. Other deltas are then dropped early.
     """
     if deltas.isStreaming:
-        return state_store.with_member_views(deltas)
+        views = state_store.with_member_views(deltas)
+        return views.where("changed") if only_changes else views
+    history = partial(_history, only_changes=only_changes)
     busy = _busy_members(union_all([deltas, earlier])) if hot_keys is None else None
     if busy is None:
-        return _history(deltas, earlier, hot_keys, in_blocks=True)
+        return history(deltas, earlier, hot_keys, in_blocks=True)
     quiet = HotKeys(n_rows=busy.n_rows)
     if not busy:
-        return _history(deltas, earlier, quiet, in_blocks=False)
+        return history(deltas, earlier, quiet, in_blocks=False)
 
     def of_members(chosen: Column) -> tuple[DataFrame, DataFrame | None]:
         return deltas.where(chosen), None if earlier is None else earlier.where(chosen)
 
     is_busy = busy.include(["member_id"])
-    of_busy = _history(*of_members(is_busy), None, in_blocks=True)
-    return of_busy.unionByName(_history(*of_members(~is_busy), quiet, in_blocks=False))
+    of_busy = history(*of_members(is_busy), None, in_blocks=True)
+    return of_busy.unionByName(history(*of_members(~is_busy), quiet, in_blocks=False))
 
 
 def _busy_members(deltas: DataFrame) -> HotKeys | None:
@@ -176,7 +180,9 @@ def _busy_members(deltas: DataFrame) -> HotKeys | None:
     return HotKeys(tuple(member for member, _ in totals if member is not None), sum(n_rows for _, n_rows in totals))
 
 
-def _history(deltas: DataFrame, earlier: DataFrame | None, hot_keys: HotKeys | None, *, in_blocks: bool) -> DataFrame:
+def _history(
+    deltas: DataFrame, earlier: DataFrame | None, hot_keys: HotKeys | None, *, in_blocks: bool, only_changes: bool
+) -> DataFrame:
     """Work out the span of steps during which each set holds, and gather the views from the spans."""
     slices = cut_hot_keys(deltas, ["member_id"], BY_ARRIVAL, hot_keys)
     inherited = None if earlier is None else earlier.withColumn(SLICE, F.lit(WHOLE))
@@ -195,7 +201,11 @@ def _history(deltas: DataFrame, earlier: DataFrame | None, hot_keys: HotKeys | N
     held = f"max(struct(record_ts, seq, members)) OVER ({entry} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     applied = "held IS NULL OR struct(record_ts, seq) > struct(held.record_ts, held.seq)"
     contested = numbered.selectExpr("*", f"{held} AS held").selectExpr("*", f"{applied} AS applied")
-    cause = ["seq", "family_id", "applied", "applied AND NOT members <=> held.members AS changed"]
+    changed = "applied AND NOT members <=> held.members"
+    if only_changes:
+        # A set's span then runs on over its restatements. Each entry's first row stays, as it counts the family.
+        contested = contested.where(f"step = 0 OR held IS NULL OR ({changed})")
+    cause = ["seq", "family_id", "applied", f"{changed} AS changed"]
     spans = contested.selectExpr(
         *slices.groups,
         "step",
@@ -207,8 +217,10 @@ def _history(deltas: DataFrame, earlier: DataFrame | None, hot_keys: HotKeys | N
     )
     spans = spans.withColumn("until", F.expr("IF(members IS NULL, step, holds_until)"))
     if in_blocks:
-        return _views_in_blocks(spans, slices.groups, slices.hot_keys.n_rows)
-    return _views_of(spans, slices.groups, "sequence(step, until)")
+        views = _views_in_blocks(spans, slices.groups, slices.hot_keys.n_rows)
+    else:
+        views = _views_of(spans, slices.groups, "sequence(step, until)")
+    return views.where("changed") if only_changes else views
 
 
 def _views_in_blocks(spans: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:

@@ -92,6 +92,22 @@ def test_views_are_the_same_whoever_counts_as_busy(spark, monkeypatch):
     assert_same_rows(membership.member_view_history(later, earlier=earlier).collect(), expected)
 
 
+def test_only_changes_gives_the_changed_rows_of_the_whole_history_despite_nulls_and_copies(spark, any_slices):
+    deltas = spark.range(200).selectExpr(
+        "IF(id % 2 = 0, 'hub', nullif(STRING(id % 50), '1')) member_id",
+        "nullif(STRING(id % 3), '0') family_id",
+        "id seq",
+        "IF(id % 11 = 0, NULL, timestamp_seconds(id DIV 10 + id % 4)) record_ts",
+        "IF(id % 7 = 0, NULL, array(STRING(id DIV 40))) members",
+    )
+    earlier, later = membership.winning_entries(deltas.where("seq < 50")), deltas.where("seq >= 50")
+    later = later.union(later.where("seq % 5 = 0"))
+    whole = membership.member_view_history(later, earlier=earlier, hot_keys=HotKeys()).collect()
+    expected = [row for row in whole if row.changed]
+    assert 0 < len(expected) < sum(row.applied for row in whole) < len(whole)
+    assert_same_rows(membership.member_view_history(later, earlier=earlier, only_changes=True).collect(), expected)
+
+
 def test_an_invalid_record_is_never_read_as_an_empty_family(evaluate):
     def removals(records):
         return membership.removed_members(steps_of(records)).select("seq", "member_id", "previous_seq")

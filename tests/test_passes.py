@@ -3,12 +3,14 @@
 import pytest
 
 from keyloom.jobs import products, sums, text_joins
+from keyloom.jobs.membership import start_membership_job
+from keyloom.operators import membership
 from keyloom.plans import slices
 from keyloom.sources.topics import FolderTopic
 from keyloom.streaming import runner
 from keyloom.streaming.positions import Positions, positions_table
 from keyloom.streaming.settings import JobSettings
-from tests.support import assert_same_rows, deliver, forget_last_commit, plan_of, record
+from tests.support import assert_same_rows, deliver, forget_last_commit, plan_of, record, snapshot
 
 
 @pytest.fixture
@@ -67,3 +69,14 @@ def test_a_join_job_samples_both_inputs_in_one_scan(spark, tmp_path, tiny_slices
     start_job(spark, left, right, output, JobSettings(tmp_path / "checkpoint")).awaitTermination()
     ((rows, _),) = searches
     assert plan_of(rows, capsys).count("Scan ") == 1
+
+
+def test_deltas_that_change_nothing_are_not_dealt_out_again(spark, tmp_path, monkeypatch):
+    dealt, deal = [], membership._views_in_blocks
+    monkeypatch.setattr(membership, "_views_in_blocks", lambda *given: dealt.append(given[0].count()) or deal(*given))
+    # The restated snapshot publishes nothing, yet it makes the third one lose.
+    records = [snapshot(1, "f", "A", 1), snapshot(2, "f", "A", 9), snapshot(3, "f", "", 5), snapshot(4, "g", "A")]
+    families, output = deliver(tmp_path / "families", records), FolderTopic(str(tmp_path / "output"))
+    start_membership_job(spark, families, output, JobSettings(tmp_path / "job"), only_changes=True).awaitTermination()
+    assert_same_rows(output.read_output(spark).select("cause_seq", "seq").collect(), [(1, 0), (4, 3)])
+    assert dealt == [2]
