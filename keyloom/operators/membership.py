Reuse the cached steps and their counts in membership_job

Symptom: The job shuffled its snapshots by family again to save the last sets, carried whole previous sets through every pass, and sampled its caches for counts that it already had.
Evidence: On 606,600 snapshots it ran 50 stages, 29 of them scans; 12 stages only sampled again, and the last sets cost 21 MB of shuffle.
Fix: Cache the steps with just the dropped members, take the last sets from them, and derive the keys to slice from the known counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1419 -> 1345 s, shuffle 3.62 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 33.23 -> 20.46 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5637 -> 5655 s, shuffle 22.52 -> 21.47 GB, spill 0.22 -> 0.23 GB, read 189.48 -> 120.92 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1317 -> 1522 s, shuffle 3.62 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 33.23 -> 20.46 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,7 +22,7 @@ from keyloom.operators.latest import BY_ARRIVAL, BY_EVENT_TIME, latest_per_key
 from keyloom.operators.records import OWN_SEQ, Checked, decode_json
 from keyloom.plans.frames import checkpointed, partitioned, tasks_sized_for, union_all
 from keyloom.plans.running import Running, with_running
-from keyloom.plans.slices import SLICE, WHOLE, HotKeys, Slices, cut_hot_keys, slice_rows
+from keyloom.plans.slices import SLICE, WHOLE, HotKeys, Slices, cut_hot_keys, hot_keys_by_size, slice_rows
 from keyloom.session import task_count
 from keyloom.streaming import state_store
 
@@ -90,6 +90,11 @@ def joins_and_leaves(steps: DataFrame) -> DataFrame:
     return listed.selectExpr(*ENTRY_KEY, "seq", "record_ts", "place < size(gained) AS joined")
 
 
+def trimmed_for_deltas(steps: DataFrame) -> DataFrame:
+    """Shrink :func:`transitions` to what gives the same deltas: of the ``previous_members``, just the dropped ones."""
+    return steps.selectExpr(*SNAPSHOT_COLUMNS, "array_except(previous_members, members) AS previous_members")
+
+
 def membership_deltas(steps: DataFrame) -> DataFrame:
     """Return what each of the :func:`transitions` sends: its set to members, null to those it drops.
 
@@ -154,9 +159,10 @@ def member_view_history(
         views = state_store.with_member_views(deltas)
         return views.where("changed") if only_changes else views
     history = partial(_history, only_changes=only_changes)
-    busy = _busy_members(union_all([deltas, earlier])) if hot_keys is None else None
-    if busy is None:
+    found = _busy_members(deltas, earlier) if hot_keys is None else None
+    if found is None:
         return history(deltas, earlier, hot_keys, in_blocks=True)
+    busy, hot = found
     quiet = HotKeys(n_rows=busy.n_rows)
     if not busy:
         return history(deltas, earlier, quiet, in_blocks=False)
@@ -165,19 +171,26 @@ def member_view_history(
         return deltas.where(chosen), None if earlier is None else earlier.where(chosen)
 
     is_busy = busy.include(["member_id"])
-    of_busy = history(*of_members(is_busy), None, in_blocks=True)
+    of_busy = history(*of_members(is_busy), hot, in_blocks=True)
     return of_busy.unionByName(history(*of_members(~is_busy), quiet, in_blocks=False))
 
 
-def _busy_members(deltas: DataFrame) -> HotKeys | None:
-    """Find the members whose views may hold more than a slice's worth of sets, or ``None`` if there are too many."""
-    entries = deltas.groupBy(F.xxhash64("member_id").alias("member"), F.xxhash64("family_id")).count()
-    members = entries.groupBy("member").agg(F.expr("count(*) AS n_families"), F.expr("sum(count) AS n_rows"))
+def _busy_members(deltas: DataFrame, earlier: DataFrame | None) -> tuple[HotKeys, HotKeys] | None:
+    """Find the members whose views may hold more than a slice's worth of sets, or ``None`` if there are too many.
+
+    The second result names those of them that are hot among the ``deltas``.
+    """
+    rows = union_all([deltas.withColumn("is_new", F.lit(True)), earlier])
+    by_entry = rows.groupBy(F.xxhash64("member_id").alias("member"), F.xxhash64("family_id"))
+    entries = by_entry.agg(F.expr("count(*) AS n_rows"), F.expr("count(is_new) AS n_new"))
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_new")]
+    members = entries.groupBy("member").agg(F.expr("count(*) AS n_families"), *sums)
     is_busy = F.expr(f"DOUBLE(n_families) * n_rows > {slice_rows(deltas.sparkSession)}")
-    totals = members.groupBy(F.when(is_busy, F.col("member"))).sum("n_rows").take(_NAMED_MEMBERS + 1)
+    totals = members.groupBy(F.when(is_busy, F.col("member"))).agg(*sums).take(_NAMED_MEMBERS + 1)
     if len(totals) > _NAMED_MEMBERS:
         return None
-    return HotKeys(tuple(member for member, _ in totals if member is not None), sum(n_rows for _, n_rows in totals))
+    sizes = {member: n_new for member, _, n_new in totals if member is not None}
+    return HotKeys(tuple(sizes), sum(row.n_rows for row in totals)), hot_keys_by_size(deltas.sparkSession, sizes)
 
 
 def _history(

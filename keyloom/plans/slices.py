@@ -10,7 +10,7 @@ Samples decide which keys are cut and where. They affect the balance of the work
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,6 +111,19 @@ def hot_keys_among(spark: SparkSession, n_rows: int) -> HotKeys | None:
     return HotKeys(n_rows=n_rows) if n_rows <= slice_rows(spark) else None
 
 
+def hot_keys_by_size(spark: SparkSession, sizes: Mapping[int, int]) -> HotKeys:
+    """Pick the hot keys without a search, given the number of rows for the hash of every key."""
+    n_rows = sum(sizes.values())
+    share = min(n_rows / _slice_limit(spark), task_rows(spark))
+    threshold = max(share, n_rows / _MAX_SLICES, slice_rows(spark))
+    return HotKeys(tuple(sorted(key for key, size in sizes.items() if size > threshold)), n_rows)
+
+
+def as_one_key(spark: SparkSession, n_rows: int) -> HotKeys:
+    """Return the hot keys of about ``n_rows`` rows that are read without a key, and so all have the hash 0."""
+    return hot_keys_by_size(spark, {0: n_rows})
+
+
 def cut_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],

@@ -26,7 +26,7 @@ from keyloom import session
 from keyloom.operators.ordering import with_own_seq, with_replay_rank
 from keyloom.operators.records import OWN_SEQ, REASON, Checked
 from keyloom.plans.frames import union_all
-from keyloom.plans.slices import HotKeys, find_hot_keys, hot_keys_among
+from keyloom.plans.slices import HotKeys, as_one_key, find_hot_keys, hot_keys_among
 from keyloom.sources import files
 from keyloom.sources.tables import KeyedTable
 from keyloom.sources.topics import RECORD_COLUMNS, FolderTopic, Topic
@@ -114,14 +114,18 @@ class MicroBatch:
         self.replace(self._counter, numbered.selectExpr(f"{start} + coalesce(sum({count}), 0) AS next_seq"))
         return numbered
 
-    def number_kept(self, rows: DataFrame, order: Sequence[str], count: str = "1L") -> DataFrame:
+    def number_kept(
+        self, rows: DataFrame, order: Sequence[str], count: str = "1L", *, n_rows: int | None = None
+    ) -> DataFrame:
         """Stand in for :meth:`number` where the rows are kept already and would get the same ``order`` again.
 
         Their other columns are then shuffled once and never stored. The result is not kept.
+        Given about how many rows there are, in ``n_rows``, they need not be sampled to find out.
         """
         start = next_output_seq(self.spark, self._counter, self.label)
         self.replace(self._counter, rows.selectExpr(f"{start} + coalesce(sum({count}), 0) AS next_seq"))
-        return with_own_seq(rows, order, start, count, self.hot_keys, stored=True)
+        hot_keys = self.hot_keys if n_rows is None else as_one_key(self.spark, n_rows)
+        return with_own_seq(rows, order, start, count, hot_keys, stored=True)
 
     def recall(self, table: KeyedTable, wanted: DataFrame | None = None) -> DataFrame | None:
         """Return the table's rows for the ``wanted`` keys as of before this batch, or ``None`` if it is new."""

@@ -6,11 +6,13 @@ from keyloom.jobs import products, sums, text_joins
 from keyloom.jobs.membership import start_membership_job
 from keyloom.operators import membership
 from keyloom.plans import slices
+from keyloom.queries import membership_sql
+from keyloom.queries.membership import membership_job
 from keyloom.sources.topics import FolderTopic
 from keyloom.streaming import runner
 from keyloom.streaming.positions import Positions, positions_table
 from keyloom.streaming.settings import JobSettings
-from tests.support import assert_same_rows, deliver, forget_last_commit, plan_of, record, snapshot
+from tests.support import assert_matches_sql, assert_same_rows, deliver, forget_last_commit, plan_of, record, snapshot
 
 
 @pytest.fixture
@@ -80,3 +82,27 @@ def test_deltas_that_change_nothing_are_not_dealt_out_again(spark, tmp_path, mon
     start_membership_job(spark, families, output, JobSettings(tmp_path / "job"), only_changes=True).awaitTermination()
     assert_same_rows(output.read_output(spark).select("cause_seq", "seq").collect(), [(1, 0), (4, 3)])
     assert dealt == [2]
+
+
+def test_the_membership_job_samples_and_groups_its_snapshots_once(spark, tmp_path, tiny_slices, searches, monkeypatch):
+    n_groups, current_sets = [], membership.current_sets
+
+    def counting(rows, order):
+        n_groups.append(len(set(rows.selectExpr("family_id", "spark_partition_id()").collect())))
+        return current_sets(rows, order)
+
+    monkeypatch.setattr(membership, "current_sets", counting)
+    records = [snapshot(seq, f"f{seq % 4}", ["hub", f"m{seq % 3}"], seq % 7 or None) for seq in range(16)]
+    records += [snapshot(16, None, "A"), snapshot(17, "f0", "", 9), record(18, "f1", None)]
+    for piece in (records[:10], records[5:]):
+        deliver(tmp_path / "family_log.parquet", piece)
+    assert_matches_sql(membership_job(spark, str(tmp_path)), membership_sql.MEMBERSHIP_JOB, tmp_path)
+    assert ([keys for _, keys in searches], n_groups) == ([["family_id"]], [4])
+
+
+def test_trimmed_steps_give_the_same_deltas(spark):
+    rows = [("f", 1, None, ["a", "b", "c"]), ("f", 2, 5, ["b"]), ("f", 3, 1, []), (None, 4, 1, ["a"])]
+    snapshots = spark.createDataFrame(rows * 2, "family_id STRING, seq LONG, record_ts LONG, members ARRAY<STRING>")
+    steps = membership.transitions(snapshots, hot_keys=slices.HotKeys())
+    trimmed = membership.trimmed_for_deltas(steps)
+    assert_same_rows(membership.membership_deltas(trimmed).collect(), membership.membership_deltas(steps).collect())
